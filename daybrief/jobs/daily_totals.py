@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
@@ -17,16 +17,17 @@ _SCHEMA = """
 class DailyTotals:
     """Views, likes, messages and audience per day, and how many rows came from collector lines."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = Table(spark, folder, _SCHEMA)
+    def __init__(self, store: LogStore) -> None:
+        self.store = store
+        self.table = Table(store.spark, f"{store.folder}/daily_totals", _SCHEMA)
 
-    def refresh(self, store: LogStore) -> list[date]:
+    def refresh(self) -> list[date]:
         """Recompute the days whose row count in the store is not the one last seen, and return them.
 
         The store only grows, so its counts, which Parquet gives without reading rows, show what is stale.
         Nothing needs to be handed over from the job that added the rows, and a stop in between is harmless.
         """
-        activity = store.read().where(m.present("event_date"))
+        activity = self.store.read().where(m.present("event_date"))
         sizes = activity.groupBy("event_date").agg(F.count("*").alias("row_count"))
         stale = sorted(day for day, _ in sizes.join(self.table.read(), sizes.columns, "left_anti").collect())
         if stale:

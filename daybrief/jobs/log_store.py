@@ -1,13 +1,16 @@
 """Both logs stored by day, fed by bulk loads and by a collector's raw lines."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.functions.clock import event_day
+from daybrief.jobs.concurrency import run_together
 from daybrief.operators.activity import union_activity
 from daybrief.periods import Period
 from daybrief.sources.landing import ACCEPTED, EVENT_FIELDS, parse_lines
-from daybrief.sources.schemas import LOGS, Log
+from daybrief.sources.schemas import FEED, LOGS, MESSAGES, Log
 from daybrief.storage.events import event_table
 from daybrief.storage.scratch import cached
 from daybrief.storage.table import Batch, Table
@@ -20,12 +23,18 @@ class LogStore:
     """A table per log, partitioned by the day of each event, and a quarantine for rejected lines."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
         self.tables = {log.name: event_table(spark, f"{folder}/{log.table}") for log in LOGS}
         self.quarantine = Table(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, partition_by="load_date")
 
-    def load(self, log: Log, rows: DataFrame, delivery: str) -> None:
-        """Store every row of a delivery, once. It stays invisible unless the stored row count is the input's."""
-        self.tables[log.name].append(rows, Batch(delivery), expected_rows=rows.count())
+    def load(self, feed: DataFrame, messages: DataFrame, delivery: str) -> None:
+        """Store every row of a delivery, once. A log's rows show only if their stored count is the input's."""
+
+        def store(log: Log, rows: DataFrame) -> None:
+            self.tables[log.name].append(rows, Batch(delivery), expected_rows=rows.count())
+
+        run_together(self.spark, partial(store, FEED, feed), partial(store, MESSAGES, messages))
 
     def ingest(self, lines: DataFrame) -> None:
         """Add each valid line to its log and each other to the quarantine, unless its id is there already.
@@ -35,9 +44,10 @@ class LogStore:
         days = {"event_date": event_day(), "load_date": event_day("loaded_at")}
         accepted = F.col("status") == ACCEPTED
         with cached(parse_lines(lines.distinct()).withColumns(days)) as parsed:
-            for name, table in self.tables.items():
-                table.append_missing(parsed.where(accepted & (F.col("log_name") == name)), "line_id")
-            self.quarantine.append_missing(parsed.where(~accepted), "line_id")
+            parts = {table: accepted & (F.col("log_name") == name) for name, table in self.tables.items()}
+            parts[self.quarantine] = ~accepted
+            writes = (partial(table.append_missing, parsed.where(part), "line_id") for table, part in parts.items())
+            run_together(self.spark, *writes)
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The activity of both logs with its ``line_id``. For a period, only its days' folders are opened."""

@@ -10,10 +10,8 @@ from daybrief.functions.clock import HOUR, event_day, slot_start
 from daybrief.operators.activity import hourly_audience, idle_days
 from daybrief.periods import Period
 
-# A day's weight in the trend halves with every this many days of age.
-TREND_HALF_LIFE_DAYS = 21
-# A day that is off the surrounding week by more than this share is an outage or a spike, and is not fitted.
-UNUSUAL_DAY_SHARE = 0.2
+# The share of the past growth that is expected to go on.
+TREND_DAMPING = 0.8
 
 STATES = ("new", "active", "idle", "dormant")
 DORMANT_AFTER_DAYS = 7
@@ -22,37 +20,31 @@ DORMANT_AFTER_DAYS = 7
 def hourly_audience_forecast(activity: DataFrame, history_start: date, horizon: Period) -> DataFrame:
     """The forecast and the actual audience of Android and iOS for every hour of ``horizon``.
 
-    The model is a linear trend of the daily volume, times a weekday factor, times the hour's share of a
-    day. It is fitted per system on the hourly counts from ``history_start`` up to the horizon.
+    The model is a damped linear trend of the daily volume, times a weekday factor, times the hour's share
+    of a day. It is fitted per system on the hourly counts from ``history_start`` up to the horizon. Level,
+    slope and weekday factors are medians over days, so an outage or a campaign does not bend them.
     """
     hours = hourly_audience(activity, Period(history_start, horizon.last), os=m.SYSTEMS)
     hours = hours.withColumn("hour_start", slot_start("hour", HOUR))
     hours = hours.withColumn("day", F.datediff(event_day("hour_start"), F.lit(horizon.first)))
 
-    day, level = F.col("day"), F.col("level")
+    day, volume, slope = F.col("day"), F.col("volume"), F.col("slope")
     known = F.when(day < 0, F.col("active_users"))
     system = Window.partitionBy("os")
     same_hour = Window.partitionBy("os", F.hour("hour_start"))
     same_weekday = Window.partitionBy("os", F.pmod(day, F.lit(7)))
-    is_usual = F.abs(level - F.col("typical")) <= UNUSUAL_DAY_SHARE * F.col("typical")
-    decomposed = (
+    surrounding_week = system.orderBy(day).rangeBetween(-3, 3)
+    weekly_gain = volume - F.lag(volume, 7 * 24).over(system.orderBy("hour"))
+    recent_level = F.when(day >= -7, F.try_divide(volume, "weekday_factor") - slope * day)
+    forecast = (F.col("level") + slope * day) * F.col("weekday_factor") * F.col("hour_share")
+    return (
         hours.withColumn("hour_share", F.try_divide(F.sum(known).over(same_hour), F.sum(known).over(system)))
         .withColumn("volume", F.sum(known).over(Window.partitionBy("os", "day")))
-        .withColumn("typical", F.percentile_approx("volume", 0.5).over(system.orderBy(day).rangeBetween(-3, 3)))
-        .withColumn("weekday_factor", F.median(F.try_divide("volume", "typical")).over(same_weekday))
-        .withColumn("level", F.try_divide("volume", "weekday_factor"))
-        .withColumn("weight", F.when(is_usual, F.pow(2, day / TREND_HALF_LIFE_DAYS)))
-    )
-
-    def mean(value: Column) -> Column:
-        return F.sum(F.col("weight") * value).over(system) / F.sum("weight").over(system)
-
-    centred = decomposed.withColumns({"offset": day - mean(day), "mean_level": mean(level)})
-    offset = F.col("offset")
-    slope = F.zeroifnull(F.try_divide(mean(offset * (level - F.col("mean_level"))), mean(offset * offset)))
-    forecast = (F.col("mean_level") + slope * offset) * F.col("weekday_factor") * F.col("hour_share")
-    return (
-        centred.withColumn("forecast", F.greatest(F.round(forecast, 6), F.lit(0.0)))
+        .withColumns({"gain": weekly_gain, "relative": F.try_divide(volume, F.avg(volume).over(surrounding_week))})
+        .withColumn("slope", F.zeroifnull(F.median("gain").over(system)) / 7 * TREND_DAMPING)
+        .withColumn("weekday_factor", F.median("relative").over(same_weekday))
+        .withColumn("level", F.median(recent_level).over(system))
+        .withColumn("forecast", F.greatest(forecast, F.lit(0.0)))
         .where(day >= 0)
         .select("os", "hour_start", "active_users", "forecast")
     )

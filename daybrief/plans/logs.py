@@ -45,11 +45,11 @@ LANDING_INGEST_SQL = f"WITH {sql.PARSED_LINES} SELECT * EXCLUDE (loaded_at) FROM
 
 def landing_merge_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A backlog of collector lines merged into the stored logs, and the totals of its days restated."""
-    folder = out_dir or new_folder(spark, "log-store")
-    store, totals = _load_logs(spark, data_dir, folder), DailyTotals(spark, f"{folder}/daily_totals")
-    totals.refresh(store)
+    store = _load_logs(spark, data_dir, out_dir or new_folder(spark, "log-store"))
+    totals = DailyTotals(store)
+    totals.refresh()
     store.ingest(inputs.landing_lines(spark, data_dir))
-    totals.refresh(store)
+    totals.refresh()
     return totals.read()
 
 
@@ -72,6 +72,5 @@ def sampled_user_panel(
 
 def _load_logs(spark: SparkSession, data_dir: str, folder: str) -> LogStore:
     store = LogStore(spark, folder)
-    store.load(FEED, inputs.feed(spark, data_dir), delivery=str(data_dir))
-    store.load(MESSAGES, inputs.messages(spark, data_dir), delivery=str(data_dir))
+    store.load(inputs.feed(spark, data_dir), inputs.messages(spark, data_dir), delivery=str(data_dir))
     return store
