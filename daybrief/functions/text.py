@@ -15,7 +15,7 @@ def format_percent(ratio: Column, decimals: int = 2, signed: bool = False) -> Co
     """A ratio as a percentage, with ties rounded to even: 1/32 is '3.12%'. Null stays null."""
     digits = f"0.{'0' * decimals}" if decimals else "0"
     pattern = f"+{digits};-{digits}" if signed else digits
-    # format_string rounds ties up, and only the SQL form of format_number takes a pattern.
+    # format_string breaks ties upwards, and only the SQL form of format_number takes a pattern.
     return F.concat(F.call_function("format_number", ratio * 100, F.lit(pattern)), F.lit("%"))
 
 

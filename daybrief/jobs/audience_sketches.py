@@ -8,7 +8,7 @@ from daybrief.storage.table import Table
 
 
 class AudienceSketches:
-    """One sketch of about 8 KB per day and system, whatever the number of users."""
+    """One sketch of at most 16 KB per day and system, whatever the number of users."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = Table(spark, folder, "event_date date, os_group string, sketch binary")

@@ -1,7 +1,5 @@
 """Daily totals over a log store, restated for the days that gain rows."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +8,8 @@ from daybrief.jobs.log_store import LogStore
 from daybrief.storage.table import Table
 
 _SCHEMA = """
-    event_date date, views bigint, likes bigint, messages bigint, app_dau bigint,
-    added_rows bigint, row_count bigint"""
+    event_date date, views bigint, likes bigint, messages bigint, app_dau bigint, added_rows bigint,
+    stamp string"""
 
 
 class DailyTotals:
@@ -21,30 +19,26 @@ class DailyTotals:
         self.store = store
         self.table = Table(store.spark, f"{store.folder}/daily_totals", _SCHEMA)
 
-    def refresh(self) -> list[date]:
-        """Recompute the days whose row count in the store is not the one last seen, and return them.
+    def refresh(self) -> list[str]:
+        """Recompute the days that changed in the store since their totals were taken, and return them.
 
-        The store only grows, so its counts, which Parquet gives without reading rows, show what is stale.
-        Nothing needs to be handed over from the job that added the rows, and a stop in between is harmless.
+        Each total keeps the stamp that its day had then. Nothing needs to be handed over from the job that
+        added the rows, so a stop in between is harmless.
         """
-        activity = self.store.read().where(m.present("event_date"))
-        sizes = activity.groupBy("event_date").agg(F.count("*").alias("row_count"))
-        stale = sorted(day for day, _ in sizes.join(self.table.read(), sizes.columns, "left_anti").collect())
+        seen = {str(day): stamp for day, stamp in self.table.read().select("event_date", "stamp").collect()}
+        stale = {day: stamp for day, stamp in self.store.day_stamps().items() if seen.get(day) != stamp}
         if stale:
-            totals = (
-                activity.where(F.col("event_date").isin(stale))
-                .groupBy("event_date")
-                .agg(
-                    m.views(),
-                    m.likes(),
-                    m.messages(),
-                    F.count_distinct("user_id").alias("app_dau"),
-                    F.count("line_id").alias("added_rows"),
-                    F.count("*").alias("row_count"),
-                )
+            stamps = F.map_from_arrays(F.lit(list(stale)).cast("array<date>"), F.lit(list(stale.values())))
+            days = self.store.read(stale).groupBy("event_date")
+            totals = days.agg(
+                m.views(),
+                m.likes(),
+                m.messages(),
+                F.count_distinct("user_id").alias("app_dau"),
+                F.count("line_id").alias("added_rows"),
             )
-            self.table.upsert(totals, ["event_date"])
-        return stale
+            self.table.upsert(totals.withColumn("stamp", stamps[F.col("event_date")]), ["event_date"])
+        return sorted(stale)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("row_count")
+        return self.table.read().drop("stamp")

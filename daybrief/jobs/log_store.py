@@ -1,5 +1,7 @@
 """Both logs stored by day, fed by bulk loads and by a collector's raw lines."""
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +10,11 @@ from pyspark.sql import functions as F
 from daybrief.functions.clock import event_day
 from daybrief.jobs.concurrency import run_together
 from daybrief.operators.activity import union_activity
-from daybrief.periods import Period
 from daybrief.sources.landing import ACCEPTED, EVENT_FIELDS, parse_lines
 from daybrief.sources.schemas import FEED, LOGS, MESSAGES, Log
 from daybrief.storage.events import event_table
 from daybrief.storage.scratch import cached
-from daybrief.storage.table import Batch, Table
+from daybrief.storage.table import NULL_PARTITION, Batch, Table
 
 _QUARANTINE_SCHEMA = """
     load_date date, line_id bigint, log_name string, status string, loaded_at timestamp_ntz, payload string"""
@@ -49,9 +50,14 @@ class LogStore:
             writes = (partial(table.append_missing, parsed.where(part), "line_id") for table, part in parts.items())
             run_together(self.spark, *writes)
 
-    def read(self, period: Period | None = None) -> DataFrame:
-        """The activity of both logs with its ``line_id``. For a period, only its days' folders are opened."""
-        days = None if period is None else period.days()
+    def day_stamps(self) -> dict[str, str]:
+        """The days that have rows, each with a stamp that changes when either log gains rows for it."""
+        logs = [table.partitions() for table in self.tables.values()]
+        days = set().union(*logs) - {NULL_PARTITION}
+        return {day: " ".join(stamps.get(day, "") for stamps in logs) for day in days}
+
+    def read(self, days: Collection[date | str] | None = None) -> DataFrame:
+        """The activity of both logs with its ``line_id``. Given ``days``, only their folders are opened."""
         logs = (
             self.tables[log.name].read(days).select(*log.schema.names, "event_date", "line_id", _name_of(log))
             for log in LOGS

@@ -10,6 +10,7 @@ from daybrief.functions import measures as m
 from daybrief.metrics.users import system_days, system_versions
 from daybrief.operators.activity import user_totals
 from daybrief.periods import Period
+from daybrief.storage.scratch import durable
 from daybrief.storage.table import Batch, Table
 
 _USER_DAY_SCHEMA = """
@@ -51,7 +52,7 @@ class SystemHistory:
     def merge(self, activity: DataFrame, period: Period, delivery: str) -> None:
         """Add the newly loaded rows that are dated within ``period``, and revise their users' versions."""
         bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
-        counts = system_days(activity, period).withColumn("bucket", bucket)
+        counts = durable(system_days(activity, period)).withColumn("bucket", bucket)
         buckets = self.days.append(counts, Batch(delivery))
         affected = self.days.read(buckets).join(counts, "user_id", "left_semi")
         self.versions.upsert(system_versions(affected).withColumn("bucket", bucket), ["user_id"])

@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,8 +165,9 @@ def ctr_bootstrap_interval(
 def _poisson_draws(mean: Column, seed: Column, size: int) -> Column:
     """An array of Poisson draws that depends only on the row, so that retries and reruns agree."""
 
-    @F.udf("array<bigint>")
-    def draw(row_mean: int, row_seed: int) -> list[int]:
-        return np.random.default_rng(row_seed % 2**64).poisson(row_mean, size).tolist()
+    @F.pandas_udf("array<bigint>")
+    def draw(means: pd.Series, seeds: pd.Series) -> pd.Series:
+        generators = map(np.random.default_rng, seeds.astype("uint64"))
+        return pd.Series([generator.poisson(n, size) for generator, n in zip(generators, means, strict=True)])
 
     return draw(mean, seed)

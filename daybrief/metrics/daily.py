@@ -3,7 +3,6 @@
 Each covers the last complete days before the run date ``as_of``. Days without rows are not filled in.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -66,20 +65,20 @@ def new_users_daily(
     as_of: date,
     days: int = APP_REPORT_DAYS,
     lookback_days: int = LOOKBACK_DAYS,
-    keys: Sequence[str] = NEWCOMER_KEYS,
+    per_source: bool = True,
 ) -> DataFrame:
     """New users per day, in total and from organic and paid traffic.
 
-    A user is new on the first day of each of their sources within the lookback. Someone who comes
-    back after a longer absence, or under a second source, is therefore new again. Further ``keys``,
-    such as ``os``, make a change in those columns count as well.
+    A user is new on their first day within the lookback, so someone who comes back after a longer absence is
+    new again. With ``per_source``, as in the report, so is someone who shows up under another source.
     """
-    arrivals = first_seen(activity.where(Period.before(as_of, lookback_days).covers()), keys)
-    newcomers = (
-        arrivals.where(Period.before(as_of, days).covers())
-        .groupBy("event_date", "user_id")
-        .agg(*(F.bool_or(F.col("source") == channel).alias(channel) for channel in m.CHANNELS))
-    )
+    arrivals = first_seen(activity.where(Period.before(as_of, lookback_days).covers()))
+    channels = (F.bool_or(F.col("source") == channel).alias(channel) for channel in m.CHANNELS)
+    newcomers = arrivals.groupBy("event_date", "user_id").agg(*channels)
+    if not per_source:
+        first_day = F.min("event_date").over(Window.partitionBy("user_id"))
+        newcomers = newcomers.withColumn("is_first", F.col("event_date") == first_day).where("is_first")
+    newcomers = newcomers.where(Period.before(as_of, days).covers())
     return newcomers.groupBy("event_date").agg(
         F.count("user_id").alias("new_users"),
         *(m.users_where(F.col(channel)).alias(f"new_{channel}") for channel in m.CHANNELS),

@@ -131,28 +131,27 @@ def source_attribution(activity: DataFrame, period: Period) -> DataFrame:
         identified(activity, period)
         .where(m.present("source"))
         .groupBy("user_id", "source")
-        .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+        .agg(
+            F.struct(F.min("time"), "source").alias("first"),
+            F.struct(-slot_number(F.max("time"), MICROSECOND), "source").alias("last"),
+        )
         .withColumn("part", F.pmod(F.hash("source"), F.lit(SOURCE_PARTS)))
     )
-    parts = touches.groupBy("user_id", "part").agg(
-        F.count("*").alias("sources"),
-        F.min(F.struct("first_time", "source")).alias("first"),
-        F.min(F.struct(-slot_number("last_time", MICROSECOND), "source")).alias("last"),
-    )
     user = Window.partitionBy("user_id")
-    verdicts = parts.select(
-        "user_id",
-        "part",
-        F.sum("sources").over(user).alias("source_count"),
-        F.min("first").over(user)["source"].alias("first_source"),
-        F.min("last").over(user)["source"].alias("last_source"),
-    )
-    credited = touches.join(verdicts, ["user_id", "part"])
-    return credited.groupBy("source").agg(
-        F.count("*").alias("any_touch"),
-        F.count_if(F.col("source") == F.col("first_source")).alias("first_touch"),
-        F.count_if(F.col("source") == F.col("last_source")).alias("last_touch"),
-        F.sum(1 / F.col("source_count")).alias("split_credit"),
+    overall = touches.groupBy("user_id", "part").agg(
+        F.sum(F.count("*")).over(user).alias("sources"),
+        F.min(F.min("first")).over(user).alias("very_first"),
+        F.min(F.min("last")).over(user).alias("very_last"),
+    )
+    return (
+        touches.join(overall, ["user_id", "part"])
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("any_touch"),
+            F.count_if(F.col("first") == F.col("very_first")).alias("first_touch"),
+            F.count_if(F.col("last") == F.col("very_last")).alias("last_touch"),
+            F.sum(1 / F.col("sources")).alias("split_credit"),
+        )
     )
 
 

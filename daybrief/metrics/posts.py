@@ -14,8 +14,8 @@ from daybrief.periods import Period
 
 # A view is early if it comes less than this long after the post's first.
 EARLY_LIFE = timedelta(hours=24)
-# A post's view times are ranked in bands of this width.
-VIEW_BAND = timedelta(minutes=30)
+# The view times of a very popular post are ranked in bands of this width.
+VIEW_BAND = timedelta(minutes=1)
 # A view converts if a like follows within this time.
 CONVERSION_WINDOW = timedelta(minutes=10)
 
@@ -49,8 +49,10 @@ def top_posts_daily(feed: DataFrame, places: int = 10) -> DataFrame:
 def post_lifecycle(feed: DataFrame, period: Period) -> DataFrame:
     """Each viewed post's reach, the share of its views that came early, and when half of them were in."""
     rows = feed.where(period.covers() & m.present("post_id"))
-    moments = rows.where(m.is_view()).groupBy("post_id", "time").count()
-    moments = moments.withColumn("band", slot_number("time", VIEW_BAND))
+    views = rows.where(m.is_view()).select("post_id", "time")
+    skew = Skew.measure(views, "post_id")
+    band = F.when(skew.is_hot(), slot_number("time", VIEW_BAND)).otherwise(0)
+    moments = skew.fold_copies(views).withColumn("band", band)
 
     post = Window.partitionBy("post_id")
     bands = rank_bands(moments, ["post_id"], "time").withColumns(

@@ -9,6 +9,7 @@ from daybrief.metrics.audience import ACTIVE_WINDOWS
 from daybrief.operators.activity import identified
 from daybrief.operators.series import calendar
 from daybrief.periods import Period
+from daybrief.storage.scratch import durable
 
 # Sketch sizes as powers of two. Their standard errors are about 0.8%, 1.1% and 0.55%.
 AUDIENCE_SKETCH_BITS = 14
@@ -64,7 +65,7 @@ def approx_post_reach(feed: DataFrame) -> DataFrame:
 def approx_return_matrix(activity: DataFrame, period: Period, max_days: int = 30) -> DataFrame:
     """For each day and each of the ``max_days`` after it, the users active on both, from Theta sketches."""
     sketch = F.theta_sketch_agg("user_id", RETURN_SKETCH_BITS)
-    days = identified(activity, period).groupBy("event_date").agg(sketch)
+    days = durable(identified(activity, period).groupBy("event_date").agg(sketch))
     later_days = F.sequence(F.date_add("base_date", 1), F.date_add("base_date", max_days))
     returned = F.theta_sketch_estimate(F.theta_intersection("base", "later"))
     return (

@@ -1,10 +1,10 @@
 """Which accounts behave unlike people, learned without labels from how most accounts behave."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
-from daybrief.functions.clock import HOUR, seconds_between, slot_number
+from daybrief.functions.clock import SECOND, slot_number
 from daybrief.operators.skew import Skew
 from daybrief.storage.scratch import durable
 
@@ -61,32 +61,35 @@ def account_behaviour(activity: DataFrame) -> DataFrame:
     """Each account's pace, hours, regularity and mix of actions.
 
     ``gap_spread`` is the standard deviation of the logarithm of the pauses between actions: 0 for a
-    metronome. Pauses are taken within clock hours, which spreads a busy account over many tasks.
+    metronome. Pauses are taken between the active seconds of each clock hour, of which even the busiest
+    account has at most 3,600.
     """
-    moments = (
+    hours = (
         activity.where(m.present("user_id", "time"))
-        .groupBy("user_id", "time")
-        .agg(F.count("*").alias("rows"), m.views(), m.likes(), m.messages())
-        .withColumn("hour", slot_number("time", HOUR))
-    )
-    previous = F.lag("time").over(Window.partitionBy("user_id", "hour").orderBy("time"))
-    gap = F.col("gap")
-    days = (
-        moments.withColumn("gap", F.log(seconds_between(previous, "time")))
-        .groupBy("user_id", F.floor(F.col("hour") / 24))
+        .withColumn("second", slot_number("time", SECOND))
+        .groupBy("user_id", "event_date", F.floor(F.col("second") / 3600))
         .agg(
-            *m.sums("rows", "views", "likes", "messages", "gap"),
-            F.count_if(gap.isNull()).alias("hours"),
-            F.count(gap).alias("gaps"),
-            F.sum(gap * gap).alias("gap_squares"),
+            F.count("*").alias("rows"),
+            m.views(),
+            m.likes(),
+            m.messages(),
+            F.sort_array(F.collect_set("second")).alias("seconds"),
         )
+        .withColumn("pauses", F.array_compact(F.transform("seconds", _log_pause)))
+    )
+    days = hours.groupBy("user_id", "event_date").agg(
+        *m.sums("rows", "views", "likes", "messages"),
+        F.count("*").alias("hours"),
+        F.sum(F.size("pauses")).alias("gaps"),
+        F.sum(F.aggregate("pauses", F.lit(0.0), lambda total, x: total + x)).alias("gap_sum"),
+        F.sum(F.aggregate("pauses", F.lit(0.0), lambda total, x: total + x * x)).alias("gap_squares"),
     )
-    rows, views, likes, hours, gaps = (F.sum(name) for name in ("rows", "views", "likes", "hours", "gaps"))
-    variance = F.greatest(F.sum("gap_squares") / gaps - (F.sum("gap") / gaps) ** 2, F.lit(0.0))
+    rows, views, likes, gaps = (F.sum(name) for name in ("rows", "views", "likes", "gaps"))
+    variance = F.greatest(F.sum("gap_squares") / gaps - (F.sum("gap_sum") / gaps) ** 2, F.lit(0.0))
     return days.groupBy("user_id").agg(
         rows.alias("row_count"),
         F.count("*").alias("active_days"),
-        (rows / hours).alias("rows_per_hour"),
+        (rows / F.sum("hours")).alias("rows_per_hour"),
         F.avg("hours").alias("hours_per_day"),
         F.when(gaps >= EVIDENCE_ROWS // 2, F.round(F.sqrt(variance), 6)).alias("gap_spread"),
         (F.greatest(views, likes, F.sum("messages")) / rows).alias("top_action_share"),
@@ -94,6 +97,10 @@ def account_behaviour(activity: DataFrame) -> DataFrame:
     )
 
 
+def _log_pause(second: Column, index: Column) -> Column:
+    return F.log(second - F.get("seconds", index - 1))
+
+
 def _excess(trait: Column, quartiles: list[float] | None) -> Column:
     """How many robust standard deviations a trait lies above the median; 0 if below or unknown."""
     if quartiles is None:

@@ -35,8 +35,8 @@ def _fit_centres(users: DataFrame, point: list[Column], segments: int, seed: int
     """Cluster the distinct points, weighted by their users: there are far fewer of them than users."""
     points = durable(users.groupBy(*COUNTS).count())
     point_count = points.count()
-    if not point_count:
-        return [[0.0] * len(point)]
+    if point_count <= segments:
+        return sorted((list(row) for row in points.select(*point).collect()), key=sum) or [[0.0] * len(point)]
     # The seeding samples by position, so the points are laid out in a way that depends only on their values.
     ordered = points.repartition(math.ceil(point_count / POINTS_PER_TASK), *COUNTS).sortWithinPartitions(*COUNTS)
     vectors = ordered.select(array_to_vector(F.array(*point)).alias("features"), "count")

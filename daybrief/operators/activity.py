@@ -34,10 +34,10 @@ def distinct_user_days(activity: DataFrame, *dimensions: str) -> DataFrame:
     return dated.select("log_name", "event_date", "user_id", *dimensions).distinct()
 
 
-def first_seen(activity: DataFrame, keys: Sequence[str] = NEWCOMER_KEYS) -> DataFrame:
-    """The first day of each key in the feed, in the messenger and, as ``event_date``, in either."""
+def first_seen(activity: DataFrame) -> DataFrame:
+    """The first day of each user and source in the feed, in the messenger and, as ``event_date``, in either."""
     day = F.col("event_date")
-    return activity.groupBy(*keys).agg(
+    return activity.groupBy(*NEWCOMER_KEYS).agg(
         F.min(F.when(m.in_feed(), day)).alias("feed_first_day"),
         F.min(F.when(m.in_messenger(), day)).alias("messenger_first_day"),
         F.min(day).alias("event_date"),

@@ -27,11 +27,9 @@ def with_nearest_time(
     keys, hot = skew.keys, skew.is_hot()
     nearest, order = (F.min, F.desc) if later else (F.max, F.asc)
 
-    events = events.select(*keys, "time")
-    if skew.parts:
-        events = events.where(~hot).union(events.where(hot).distinct())
     timeline = (
-        events.withColumns({alias: F.col("time"), "_asks": F.lit(False)})
+        skew.fold_copies(events.select(*keys, "time"))
+        .select(*keys, "time", F.col("time").alias(alias), F.lit(False).alias("_asks"))
         .unionByName(rows.withColumn("_asks", F.lit(True)), allowMissingColumns=True)
         .withColumn("_slot", F.when(hot, slot_number("time", HOT_SLOT)).otherwise(0))
     )

@@ -6,11 +6,11 @@ with reliable checkpoints, so the loss of an executor costs a few steps and not
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.operators.skew import Skew
-from daybrief.storage.scratch import cached, durable
+from daybrief.storage.scratch import cached, durable, durable_table
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -18,24 +18,28 @@ STEPS_PER_CHECKPOINT = 5
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, label)``, with equal labels exactly for connected vertices. Direction is ignored.
 
-    Each step merges every vertex into the neighbour that comes first in a fresh random order. That
+    Each step merges every vertex into the neighbour that comes first in a random order. A fresh order
     removes a constant share of the vertices whatever the graph's shape, so even a long chain takes a
     logarithmic number of steps, each on a smaller graph (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    connected component analysis", 2020). An order is kept while it halves the edges, which lets the
+    group around a hub take in all its neighbours at once.
     """
     edges = durable(_undirected(edges))
     merges: list[tuple[DataFrame, int]] = []
+    seed = 0
     while edge_count := edges.count():
-        leaders = durable(_pick_leaders(edges, seed=len(merges)))
-        merges.append((leaders, 2 * edge_count))
+        if len(merges) > seed + 1 and edge_count > merges[-1][1] / 2:
+            seed = len(merges)
+        leaders = durable(_pick_leaders(edges, seed))
+        merges.append((leaders, edge_count))
         merged = edges
         for end in ("src", "dst"):
             merged = _relabel(merged, leaders, Skew.measure(edges, end, row_count=edge_count))
-        edges = durable(_undirected(merged.where(F.col("src") != F.col("dst"))))
+        edges = durable_table(_undirected(merged.where(F.col("src") != F.col("dst"))))
 
     labels = merges.pop()[0] if merges else _pick_leaders(edges, seed=0)
-    for leaders, most_rows in reversed(merges):
-        labels = _relabel(leaders, labels, Skew.measure(leaders, "label", row_count=most_rows))
+    for leaders, edge_count in reversed(merges):
+        labels = _relabel(leaders, labels, Skew.measure(leaders, "label", row_count=2 * edge_count))
     return labels
 
 
@@ -57,32 +61,17 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     ends = edges.select("src", "weight").union(edges.select("dst", F.lit(0)))
     vertices = durable(ends.groupBy("src").agg(F.sum("weight").alias("sent")))
     count, dead_ends = vertices.agg(F.count("*"), F.count_if(F.col("sent") == 0)).first()
-    if not count:
-        return vertices.select(F.col("src").alias("vertex"), F.lit(0.0).alias("score"))
-
-    real, pool = F.lit(False), F.lit(True)
-    given = Skew.measure(edges, "src").join(edges, vertices)
-    links = durable(
-        given.select("src", real, "dst", real, damping * F.col("weight") / F.col("sent"))
-        .union(vertices.select(F.lit(0), pool, "src", real, F.lit(1 / count)))
-        .toDF("src", "src_is_pool", "dst", "dst_is_pool", "share")
-    )
-    sinks = vertices.where(F.col("sent") == 0).select(F.col("src").alias("dst"))
-    lost = Skew.measure(links, "dst").join(links, sinks)
-    links = links.union(
-        lost.groupBy("src", "src_is_pool").agg(F.lit(0), pool, damping * F.sum("share"))
-    )
+    equal_share = 1 / max(count, 1)
 
-    first_pool = 1 - damping + damping * dead_ends / count
-    start = vertices.select("src", real.alias("src_is_pool"), F.lit(1 / count).alias("score"))
-    start = start.union(edges.sparkSession.range(1).select(F.lit(0), pool, F.lit(first_pool)))
+    pool = _pool(edges.sparkSession).withColumn("score", F.lit(1 - damping + damping * dead_ends * equal_share))
+    start = pool.union(vertices.select("src", F.lit(False), F.lit(equal_share)))
     refill = F.when(F.col("dst_is_pool"), 1 - damping).otherwise(0)
-    inflow = F.sum(F.col("score") * F.col("share")) + refill
 
-    def collect_scores(sent: DataFrame) -> DataFrame:
-        return sent.groupBy("dst", "dst_is_pool").agg(inflow)
+    def add_up(sent: DataFrame) -> DataFrame:
+        return sent.groupBy("dst", "dst_is_pool").agg(F.sum(F.col("score") * F.col("share")) + refill)
 
-    scores = _propagate(links, start, ("src", "src_is_pool"), collect_scores, iterations)
+    links = _pooled_links(edges, vertices, equal_share, damping)
+    scores = _propagate(links, start, ("src", "src_is_pool"), add_up, iterations)
     return scores.where(~F.col("src_is_pool")).select(F.col("src").alias("vertex"), "score")
 
 
@@ -124,7 +113,7 @@ def trace_roots(forest: DataFrame) -> DataFrame:
         ancestors = paths.select(F.col("vertex").alias("root"), F.struct(*paths.columns[2:]).alias("onward"))
         joined = Skew.measure(climbing, "root", row_count=open_count).join(climbing, ancestors)
         jumped = joined.select("vertex", "parent", "onward.root", depth, "onward.root_value", "onward.arrived")
-        paths = durable(paths.where("arrived").union(jumped))
+        paths = durable_table(paths.where("arrived").union(jumped))
     return paths.drop("arrived")
 
 
@@ -151,6 +140,31 @@ def _propagate(
     return state
 
 
+def _pool(spark: SparkSession) -> DataFrame:
+    """PageRank's extra vertex. Any id may be a real one, so a flag tells it apart."""
+    return spark.sql("SELECT 0L AS src, true AS src_is_pool")
+
+
+def _pooled_links(edges: DataFrame, vertices: DataFrame, equal_share: float, damping: float) -> DataFrame:
+    """The ``share`` of its score that each vertex, the pool included, passes to each other in a step."""
+    along_edges = Skew.measure(edges, "src").join(edges, vertices)
+    to_vertices = (
+        along_edges.select("src", F.lit(False), "dst", damping * F.col("weight") / F.col("sent"))
+        .union(vertices.select(F.lit(0), F.lit(True), "src", F.lit(equal_share)))
+        .toDF("src", "src_is_pool", "dst", "share")
+    )
+    dead_ends = vertices.where(F.col("sent") == 0).select(F.col("src").alias("dst"))
+    to_pool = (
+        Skew.measure(edges, "dst")
+        .join(to_vertices, dead_ends)
+        # An empty link to itself keeps the pool alive in a graph without dead ends.
+        .unionByName(_pool(edges.sparkSession).withColumn("share", F.lit(0.0)), allowMissingColumns=True)
+        .groupBy("src", "src_is_pool")
+        .agg(F.lit(0).alias("dst"), (damping * F.sum("share")).alias("share"), F.lit(True).alias("dst_is_pool"))
+    )
+    return to_vertices.withColumn("dst_is_pool", F.lit(False)).unionByName(to_pool)
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 

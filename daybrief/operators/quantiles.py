@@ -1,4 +1,4 @@
-"""Exact quantiles from histograms: frames with one row per group and value, counted in ``count``.
+"""Exact quantiles from histograms: frames of group keys, a value, and the ``count`` of that value.
 
 A histogram with few values per group is ranked directly. One that may have any number, such as the
 view times of a viral post, is first cut into bands of neighbouring values. The bands are ranked,

@@ -45,6 +45,11 @@ class Skew:
         """Whether a row's key lies in an overfull bucket."""
         return _bucket(self.keys).isin(*self.parts) if self.parts else F.lit(False)
 
+    def fold_copies(self, rows: DataFrame) -> DataFrame:
+        """Add a ``count`` to each row, with the copies of a hot row folded into one. Other rows are not shuffled."""
+        single = rows.where(~self.is_hot()).withColumn("count", F.lit(1).cast("long"))
+        return single.union(rows.where(self.is_hot()).groupBy(*rows.columns).count()) if self.parts else single
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Assign each of the distinct ``rows`` to a part by its content, so that a retried task agrees."""
         return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), self._parts())) if self.parts else rows

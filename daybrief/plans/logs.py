@@ -23,7 +23,7 @@ def partitioned_log_store(
 ) -> DataFrame:
     """Both logs checked and stored by day without loss; returns the reports' 30-day window."""
     store = _load_logs(spark, data_dir, out_dir or new_folder(spark, "log-store"))
-    return store.read(Period.before(as_of, LOOKBACK_DAYS)).select(
+    return store.read(Period.before(as_of, LOOKBACK_DAYS).days()).select(
         "log_name", "event_date", "user_id", "post_id", "receiver_id", "action", "time", "os", "source", "loaded_at"
     )
 

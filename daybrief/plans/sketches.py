@@ -30,7 +30,7 @@ def approx_return_matrix(spark: SparkSession, data_dir: str, period: Period = HI
 
 
 def approx_load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late rows reach the logs, to judge how soon after midnight a report can be trusted."""
+    """How late rows reach the logs, to tell how soon after midnight a report can be trusted."""
     return sketches.approx_load_delay_quantiles(inputs.activity(spark, data_dir))
 
 

@@ -34,6 +34,17 @@ def durable(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def durable_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`durable`, but as Parquet, whose true size Spark knows.
+
+    A checkpoint inherits its plan's estimated size. In a loop that joins a frame with itself, that estimate
+    is squared with every pass until planning stalls.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost parts are recomputed from their lineage."""

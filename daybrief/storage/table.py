@@ -81,9 +81,13 @@ class Table:
         """The rows of the whole table or of some partitions. Later changes do not affect the result."""
         return self._read(self._current(), partitions)
 
-    def partitions(self) -> set[str]:
-        """The partitions that were written, including those written empty."""
-        return set(self._current().writes)
+    def partitions(self) -> dict[str, str]:
+        """The partitions that were written, even if empty, each with a stamp that changes when it does."""
+        return {value: "".join(writes[-1:]) for value, writes in self._current().writes.items()}
+
+    def includes(self, batch: Batch) -> bool:
+        """Whether a batch was applied before."""
+        return self._current().includes(batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, expected_rows: int | None = None) -> list[str]:
         """Add rows, unless ``batch`` was applied before. Returns the partitions they belong to."""

@@ -11,7 +11,7 @@ from daybrief.jobs.log_store import LogStore
 from daybrief.sources.landing import ACCEPTED
 from daybrief.sources.schemas import FEED, LOGS
 from daybrief.storage.table import Table
-from daybrief.streaming.job import StreamJob, each_batch
+from daybrief.streaming.job import StreamJob, each_batch, each_new_batch
 from daybrief.streaming.state import admit, first_arrivals
 
 # How long after an event a copy of it is still recognised.
@@ -58,7 +58,7 @@ class CleanFeed(StreamJob):
         events = fresh.select(*_EVENT, event_day().alias("event_date"))
         refused = stream.where(~loaded_within(RESEND_HORIZON)).select(*FEED.schema.names)
         return {
-            "events": each_batch(events, self.events.append).outputMode("update"),
+            "events": each_new_batch(events, self.events, self.events.append).outputMode("update"),
             "set_aside": refused.writeStream.format("parquet").option("path", f"{self.folder}/set_aside"),
         }
 

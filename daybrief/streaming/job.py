@@ -7,7 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from daybrief.storage.table import Batch
+from daybrief.storage.table import Batch, Table
+
+BatchStep = Callable[[DataFrame, Batch], object]
 
 # Applied to a query when it starts, unless the session has its own value.
 _STATE_SETTINGS = {
@@ -16,11 +18,19 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Saves a lookup with every write to the state.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result waits for the watermark, so expired state can stay until the next batch with data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Folds a busy account's rows into sessions before they are shuffled to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
+class OutOfOrderError(RuntimeError):
+    """Files came so far out of the order of ``loaded_at`` that a watermark dropped rows which should count."""
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints in one folder, and resumes from there when started again."""
 
@@ -53,13 +63,14 @@ class StreamJob(ABC):
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=5)]
+                _check_nothing_dropped(queries)
         finally:
             for query in queries:
                 query.stop()
         return self.read()
 
 
-def each_batch(stream: DataFrame, store: Callable[[DataFrame, Batch], object]) -> DataStreamWriter:
+def each_batch(stream: DataFrame, store: BatchStep) -> DataStreamWriter:
     """Hand each micro-batch to ``store``, with the token by which a table recognises it when it is replayed."""
 
     def handle(rows: DataFrame, number: int) -> None:
@@ -68,6 +79,27 @@ def each_batch(stream: DataFrame, store: Callable[[DataFrame, Batch], object]) -
     return stream.writeStream.foreachBatch(handle)
 
 
+def each_new_batch(stream: DataFrame, table: Table, store: BatchStep) -> DataStreamWriter:
+    """Like :func:`each_batch`, for a stream with state that ``store`` applies to ``table``.
+
+    A replayed batch that the table holds already is still run to its end, since that is what saves its state.
+    """
+
+    def store_or_drain(rows: DataFrame, batch: Batch) -> None:
+        if table.includes(batch):
+            rows.write.save(format="noop", mode="append")
+        else:
+            store(rows, batch)
+
+    return each_batch(stream, store_or_drain)
+
+
+def _check_nothing_dropped(queries: list[StreamingQuery]) -> None:
+    for progress in (progress for query in queries for progress in query.recentProgress):
+        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            raise OutOfOrderError(f"Batch {progress.batchId} lost rows; rebuild the job in a new folder")
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need to hold only until then."""

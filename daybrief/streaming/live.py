@@ -10,9 +10,10 @@ from daybrief.functions import measures as m
 from daybrief.functions.clock import DAY, HOUR, MICROSECOND, as_wall_time, event_day, loaded_within, seconds_between
 from daybrief.metrics.posts import hourly_view_conversion
 from daybrief.metrics.users import SESSION_GAP
+from daybrief.operators.activity import union_activity
 from daybrief.storage.files import Location
 from daybrief.storage.table import Batch, Table
-from daybrief.streaming.job import StreamJob, each_batch
+from daybrief.streaming.job import StreamJob, each_batch, each_new_batch
 from daybrief.streaming.state import admit, duration, first_arrivals
 
 SLIDE = timedelta(minutes=15)
@@ -40,12 +41,14 @@ class SlidingActivity(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         window = F.window("instant", duration(HOUR), duration(SLIDE))
-        rows = admit(stream.select("log_name", "user_id", "action", "time", "loaded_at"), ACTIVITY_DELAY)
+        events = stream.select("log_name", "user_id", "action", "time", "loaded_at")
+        # Each log has its own watermark and Spark follows the slower, so either log may run ahead.
+        rows = union_activity(*(admit(events.where(log), ACTIVITY_DELAY) for log in (m.in_feed(), m.in_messenger())))
         kinds = {"views": m.is_view(), "likes": m.is_like(), "messages": m.is_message()}
         volumes = rows.select(window, *(kind.cast("long").alias(name) for name, kind in kinds.items()))
         joined = first_arrivals(rows.where(m.present("user_id")).select(window, "user_id"))
         gains = volumes.unionByName(joined.select("window", F.lit(1).alias("active_users")), allowMissingColumns=True)
-        return {"windows": each_batch(gains, self._store).outputMode("update")}
+        return {"windows": each_new_batch(gains, self.windows, self._store).outputMode("update")}
 
     def read(self) -> DataFrame:
         return self.windows.read()
@@ -75,7 +78,7 @@ class FeedSessions(StreamJob):
         spans = rows.groupBy("user_id", session).agg(
             F.min("time").alias("min"), F.max("time").alias("max"), F.count("*").alias("count")
         )
-        return {"sessions": each_batch(_describe_sessions(spans), self._store)}
+        return {"sessions": each_new_batch(_describe_sessions(spans), self.closed, self._store)}
 
     def read(self) -> DataFrame:
         """The number, users, rows and mean length of the sessions that start on each day, open or closed."""

@@ -1,5 +1,7 @@
-"""Comparing a Spark result with plain SQL over the same data folder."""
+"""Looking at Spark results, and comparing them with plain SQL over the same data folder."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -36,6 +38,19 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
             raise AssertionError(f"'{name}' differs:\n   found {one}\nexpected {other}")
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a frame, or some of its columns, as tuples in ascending order with nulls first."""
+    chosen = columns or frame.columns
+    return [tuple(row) for row in frame.select(*chosen).orderBy(*chosen).collect()]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
