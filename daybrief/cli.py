@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from daybrief.jobs.daily_totals import DailyTotals
 from daybrief.jobs.log_store import LogStore
 from daybrief.jobs.outbox import TEXT_SEQ, MissingReportDayError
-from daybrief.jobs.reports import run_app_report, run_feed_report
+from daybrief.jobs.reports import publish_app_report, run_app_report, run_feed_report
+from daybrief.jobs.rollup import ActivityRollup
 from daybrief.jobs.snapshots import AppSnapshots, FeedSnapshots
 from daybrief.jobs.user_tables import SystemHistory, UserDays
 from daybrief.metrics.reports import APP_TEMPLATE, FEED_TEMPLATE
@@ -27,18 +28,30 @@ from daybrief.sources.sql import run_sql
 
 def feed_report(args: Namespace) -> None:
     """Publish the feed report to an outbox and print its text."""
-    template = args.template.read_text("utf-8") if args.template else FEED_TEMPLATE
+    template = _template(args, FEED_TEMPLATE)
     feed = _source(args, args.feed)
     _print_text(run_feed_report(build_session(), args.as_of, feed, args.destination, args.outbox, template))
 
 
 def app_report(args: Namespace) -> None:
     """Publish the app report to an outbox and print its text."""
-    template = args.template.read_text("utf-8") if args.template else APP_TEMPLATE
+    template = _template(args, APP_TEMPLATE)
     logs = _source(args, args.feed), _source(args, args.messages)
     _print_text(run_app_report(build_session(), args.as_of, *logs, args.destination, args.outbox, template))
 
 
+def rollup(args: Namespace) -> None:
+    """Add a delivery of both logs to the rollup from which rollup-report works."""
+    activity = union_activity(*(_read(args, log, UNUSED_BY_REPORTS) for log in LOGS))
+    ActivityRollup(build_session(), args.folder).add(activity, args.delivery)
+
+
+def rollup_report(args: Namespace) -> None:
+    """Publish the app report from a rollup instead of the logs, and print its text."""
+    table = ActivityRollup(build_session(), args.folder).app_daily(args.as_of)
+    _print_text(publish_app_report(table, args.as_of, args.destination, args.outbox, _template(args, APP_TEMPLATE)))
+
+
 def snapshot(args: Namespace) -> None:
     """Store the feed report's table under its run date."""
     FeedSnapshots(build_session(), args.folder).take(_read(args, FEED, UNUSED_BY_REPORTS), args.as_of)
@@ -129,6 +142,8 @@ def build_parser() -> ArgumentParser:
     logs, output = ("--feed", "--messages", *reading), ("--save", "--rows")
     command(feed_report, *report, "--feed", *reading)
     command(app_report, *report, *logs)
+    command(rollup, "--folder", "--delivery", *logs)
+    command(rollup_report, *report, "--folder")
     command(snapshot, "--as-of", "--folder", "--feed", *reading)
     command(backfill, "--first", "--last", "--folder", *logs)
     command(load_logs, "--folder", "--delivery", *logs)
@@ -168,6 +183,10 @@ def _read(args: Namespace, log: Log, optional: Sequence[str] = ()) -> DataFrame:
     return read_log(build_session(), log, _source(args, args.feed if log is FEED else args.messages), optional)
 
 
+def _template(args: Namespace, default: str) -> str:
+    return args.template.read_text("utf-8") if args.template else default
+
+
 def _print_text(entries: DataFrame) -> None:
     print(entries.where(entries["seq"] == TEXT_SEQ).first()["text"])
 

@@ -42,9 +42,13 @@ class LogStore:
 
         Copies of a line land in the same table and day, so only those days are searched for it.
         """
-        days = {"event_date": event_day(), "load_date": event_day("loaded_at")}
         accepted = F.col("status") == ACCEPTED
-        with cached(parse_lines(lines.distinct()).withColumns(days)) as parsed:
+        for_storage = {
+            "event_date": event_day(),
+            "load_date": event_day("loaded_at"),
+            "payload": F.when(~accepted, F.col("payload")),
+        }
+        with cached(parse_lines(lines.distinct()).withColumns(for_storage)) as parsed:
             parts = {table: accepted & (F.col("log_name") == name) for name, table in self.tables.items()}
             parts[self.quarantine] = ~accepted
             writes = (partial(table.append_missing, parsed.where(part), "line_id") for table, part in parts.items())

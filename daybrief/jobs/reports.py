@@ -41,17 +41,24 @@ def run_app_report(
     outbox_folder: str,
     template: str = reports.APP_TEMPLATE,
 ) -> DataFrame:
-    """Publish yesterday's app scorecard and the audience and new-user charts, and return the entries.
-
-    The daily table is computed once and feeds both parts. Raises ``MissingReportDayError`` and writes
-    nothing if that table drops yesterday.
-    """
+    """Compute the app report's table from both logs, and publish it with :func:`publish_app_report`."""
     activity = union_activity(
         read_log(spark, FEED, feed, UNUSED_BY_REPORTS), read_log(spark, MESSAGES, messages, UNUSED_BY_REPORTS)
     )
-    table = durable(daily.app_daily(activity, as_of))
+    return publish_app_report(daily.app_daily(activity, as_of), as_of, destination, outbox_folder, template)
+
+
+def publish_app_report(
+    table: DataFrame, as_of: date, destination: str, outbox_folder: str, template: str = reports.APP_TEMPLATE
+) -> DataFrame:
+    """Publish yesterday's app scorecard and the audience and new-user charts, and return the entries.
+
+    The daily ``table`` is computed once and feeds both parts. Raises ``MissingReportDayError`` and writes
+    nothing if it lacks yesterday.
+    """
+    table = durable(table)
     text, chart = reports.app_report_text(table, as_of, template), reports.app_chart_series(table)
-    return _publish(Outbox(spark, outbox_folder, APP_REPORT), as_of, destination, text, chart)
+    return _publish(Outbox(table.sparkSession, outbox_folder, APP_REPORT), as_of, destination, text, chart)
 
 
 def _publish(outbox: Outbox, as_of: date, destination: str, text: DataFrame, chart: DataFrame) -> DataFrame:

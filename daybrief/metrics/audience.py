@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
 from daybrief.functions.clock import as_instant, local_day
-from daybrief.metrics.daily import AUDIENCES, product_totals
+from daybrief.metrics.daily import AUDIENCES, blank_silent_logs
 from daybrief.operators.activity import activity_totals, idle_days, post_totals
 from daybrief.operators.series import calendar, with_changes
 from daybrief.periods import Period
@@ -19,7 +19,8 @@ ACTIVE_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
 
 def audience_history(activity: DataFrame) -> DataFrame:
     """App, feed and messenger audience of every day. A product whose log is silent that day has null."""
-    return product_totals(activity.where(m.present("event_date"))).select("event_date", *AUDIENCES)
+    totals = activity_totals(activity.where(m.present("event_date")), "event_date")
+    return blank_silent_logs(totals).select("event_date", *AUDIENCES)
 
 
 def dau_change_history(activity: DataFrame) -> DataFrame:

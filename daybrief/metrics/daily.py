@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
-from daybrief.operators.activity import NEWCOMER_KEYS, activity_totals, first_seen, post_totals
+from daybrief.operators.activity import NEWCOMER_KEYS, activity_totals, post_totals
 from daybrief.operators.series import join_daily, on_day, with_changes
 from daybrief.periods import Period, report_day
 
@@ -72,7 +72,8 @@ def new_users_daily(
     A user is new on their first day within the lookback, so someone who comes back after a longer absence is
     new again. With ``per_source``, as in the report, so is someone who shows up under another source.
     """
-    arrivals = first_seen(activity.where(Period.before(as_of, lookback_days).covers()))
+    searched = activity.where(Period.before(as_of, lookback_days).covers())
+    arrivals = searched.groupBy(*NEWCOMER_KEYS).agg(F.min("event_date").alias("event_date"))
     channels = (F.bool_or(F.col("source") == channel).alias(channel) for channel in m.CHANNELS)
     newcomers = arrivals.groupBy("event_date", "user_id").agg(*channels)
     if not per_source:
@@ -97,10 +98,30 @@ def app_daily(
     A day is dropped unless it has feed rows, messenger rows and a newcomer. With
     ``keep_partial_days`` it stays, and the metrics of the missing part are null.
     """
-    how = "full" if keep_partial_days else "inner"
-    usage = _usage_daily(activity.where(Period.before(as_of, days).covers()), how)
-    newcomers = new_users_daily(activity, as_of, days, lookback_days)
-    return join_daily(usage, newcomers, how=how).select("event_date", *APP_COLUMNS)
+    recent = activity.where(Period.before(as_of, days).covers())
+    totals, posts = activity_totals(recent, "event_date"), post_totals(recent, "event_date")
+    return join_app_daily(totals, posts, new_users_daily(activity, as_of, days, lookback_days), keep_partial_days)
+
+
+def join_app_daily(
+    totals: DataFrame, posts: DataFrame, new_users: DataFrame, keep_partial_days: bool = False
+) -> DataFrame:
+    """:func:`app_daily` from its parts. Feed, messenger and audience figures all come from the one ``totals``."""
+    usage = blank_silent_logs(totals).withColumn("ctr", m.ctr())
+    if keep_partial_days:
+        table = join_daily(usage, posts, new_users, how="full")
+    else:
+        table = join_daily(usage.where(m.present("feed_dau", "messenger_dau")), posts, new_users)
+    keys = [name for name in new_users.columns if name not in NEW_USER_COLUMNS]
+    return table.select(*keys, *APP_COLUMNS)
+
+
+def blank_silent_logs(totals: DataFrame) -> DataFrame:
+    """Make a product's figures in ``activity_totals`` null, not 0, where its log has no row."""
+    return totals.withColumns(
+        {name: F.when(F.col("feed_rows") > 0, F.col(name)) for name in ("likes", "views", "feed_dau")}
+        | {name: F.when(F.col("message_rows") > 0, F.col(name)) for name in MESSENGER_COLUMNS}
+    )
 
 
 def app_scorecard(daily: DataFrame, as_of: date) -> DataFrame:
@@ -142,22 +163,5 @@ def app_daily_by_run_date(
             *(m.users_where(F.col(name) <= F.col("as_of")).alias(f"new_{name}") for name in m.CHANNELS),
         )
     )
-    usage = _usage_daily(activity.where(shown.covers()), "inner")
-    return join_daily(new_users, usage).select("as_of", "event_date", *APP_COLUMNS)
-
-
-def product_totals(activity: DataFrame) -> DataFrame:
-    """Daily totals in which a product's metrics are null, not 0, on a day when its log is silent."""
-    feed_spoke, messenger_spoke = F.col("feed_rows") > 0, F.col("message_rows") > 0
-    return activity_totals(activity, "event_date").withColumns(
-        {name: F.when(feed_spoke, F.col(name)) for name in ("likes", "views", "feed_dau")}
-        | {name: F.when(messenger_spoke, F.col(name)) for name in MESSENGER_COLUMNS}
-    )
-
-
-def _usage_daily(activity: DataFrame, how: str) -> DataFrame:
-    """The feed, messenger and audience metrics, which share one pass over the users."""
-    totals = product_totals(activity).withColumn("ctr", m.ctr())
-    if how == "inner":
-        totals = totals.where(m.present("feed_dau", "messenger_dau"))
-    return join_daily(totals, post_totals(activity, "event_date"), how=how)
+    recent = activity.where(shown.covers())
+    return join_app_daily(activity_totals(recent, "event_date"), post_totals(recent, "event_date"), new_users)

@@ -18,7 +18,7 @@ from daybrief.storage.scratch import durable
 
 ONBOARDING_DAYS = 7
 # Sources are free text, so a shared account may have any number. They are summarized in this many parts.
-SOURCE_PARTS = 4096
+SOURCE_PARTS = 2**12
 
 _COHORT = ["cohort_date", "channel"]
 
@@ -135,7 +135,7 @@ def source_attribution(activity: DataFrame, period: Period) -> DataFrame:
             F.struct(F.min("time"), "source").alias("first"),
             F.struct(-slot_number(F.max("time"), MICROSECOND), "source").alias("last"),
         )
-        .withColumn("part", F.pmod(F.hash("source"), F.lit(SOURCE_PARTS)))
+        .withColumn("part", F.hash("source").bitwiseAND(SOURCE_PARTS - 1))
     )
     user = Window.partitionBy("user_id")
     overall = touches.groupBy("user_id", "part").agg(

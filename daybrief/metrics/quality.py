@@ -36,6 +36,34 @@ def log_quality_audit(activity: DataFrame) -> DataFrame:
     )
 
 
+def unrecognized_values(activity: DataFrame) -> DataFrame:
+    """Each action, system and source that the reports do not recognise, with its rows, users and first load.
+
+    ``likely_meant`` is the known value from which it differs only in case or outer white space. A client that
+    starts to misspell a value shows up here as a recent entry with many users.
+    """
+    known = {"action": m.ACTIONS, "os": m.SYSTEMS, "source": m.CHANNELS}
+    strays = (F.when(~F.col(field).isin(*values), F.col(field)).alias(field) for field, values in known.items())
+    spelling = F.lower(F.regexp_replace("value", r"^\s+|\s+$", ""))
+    near_misses = (
+        F.when((F.col("field") == field) & (spelling == value.lower()), value)
+        for field, values in known.items()
+        for value in values
+    )
+    return (
+        activity.select("user_id", "loaded_at", *strays)
+        .unpivot(["user_id", "loaded_at"], None, "field", "value")
+        .where(m.present("value"))
+        .groupBy("field", "value")
+        .agg(
+            F.coalesce(*near_misses).alias("likely_meant"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("user_id").alias("users"),
+            F.min("loaded_at").alias("first_loaded_at"),
+        )
+    )
+
+
 def report_restatement(activity: DataFrame, period: Period) -> DataFrame:
     """Each day's final figures beside those that the next morning's report saw."""
     volumes = {"views": m.is_view(), "likes": m.is_like(), "messages": m.is_message(), "rows": F.lit(True)}

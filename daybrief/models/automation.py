@@ -14,6 +14,8 @@ EVIDENCE_ROWS = 20
 AUTOMATED_SCORE = 6.0
 # A trait's spread is taken to be at least this, so that a uniform population does not magnify trifles.
 MIN_SPREAD = 0.15
+# Up to this many flagged accounts are sent to every executor, which spares the log a shuffle.
+MAX_BROADCAST_IDS = 1_000_000
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
@@ -54,7 +56,11 @@ def automated_account_scores(activity: DataFrame, threshold: float = AUTOMATED_S
 def without_automated(log: DataFrame, scores: DataFrame) -> DataFrame:
     """The rows of a log, less those of the accounts that look automated. Rows without a user stay."""
     flagged = scores.where("looks_automated").select("user_id")
-    return Skew.measure(log, "user_id").join(log, flagged, "left_anti").select(*log.columns)
+    if flagged.count() <= MAX_BROADCAST_IDS:
+        kept = log.join(F.broadcast(flagged), "user_id", "left_anti")
+    else:
+        kept = Skew.measure(log, "user_id").join(log, flagged, "left_anti")
+    return kept.select(*log.columns)
 
 
 def account_behaviour(activity: DataFrame) -> DataFrame:

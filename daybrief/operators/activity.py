@@ -87,7 +87,11 @@ def user_totals(activity: DataFrame, *keys: str) -> DataFrame:
 
 def activity_totals(activity: DataFrame, *keys: str) -> DataFrame:
     """Volumes and distinct users of each group. A user counts in every segment they were seen in."""
-    per_user = user_totals(activity, *keys)
+    return group_totals(user_totals(activity, *keys), *keys)
+
+
+def group_totals(per_user: DataFrame, *keys: str) -> DataFrame:
+    """:func:`activity_totals` from the rows of :func:`user_totals`."""
     return per_user.groupBy(*keys).agg(
         *m.sums("feed_rows", "message_rows", "views", "likes", "messages"),
         F.count("user_id").alias("app_dau"),

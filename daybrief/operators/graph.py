@@ -5,6 +5,7 @@ with reliable checkpoints, so the loss of an executor costs a few steps and not
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,13 @@ from daybrief.storage.scratch import cached, durable, durable_table
 STEPS_PER_CHECKPOINT = 5
 
 
+class _Contraction(NamedTuple):
+    """One step of merging vertices: the ``(vertex, label)`` that each joins, and the edges before the step."""
+
+    leaders: DataFrame
+    edge_count: int
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, label)``, with equal labels exactly for connected vertices. Direction is ignored.
 
@@ -25,21 +33,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     group around a hub take in all its neighbours at once.
     """
     edges = durable(_undirected(edges))
-    merges: list[tuple[DataFrame, int]] = []
+    steps: list[_Contraction] = []
     seed = 0
     while edge_count := edges.count():
-        if len(merges) > seed + 1 and edge_count > merges[-1][1] / 2:
-            seed = len(merges)
-        leaders = durable(_pick_leaders(edges, seed))
-        merges.append((leaders, edge_count))
-        merged = edges
-        for end in ("src", "dst"):
-            merged = _relabel(merged, leaders, Skew.measure(edges, end, row_count=edge_count))
-        edges = durable_table(_undirected(merged.where(F.col("src") != F.col("dst"))))
-
-    labels = merges.pop()[0] if merges else _pick_leaders(edges, seed=0)
-    for leaders, edge_count in reversed(merges):
-        labels = _relabel(leaders, labels, Skew.measure(leaders, "label", row_count=2 * edge_count))
+        if len(steps) > seed + 1 and edge_count > steps[-1].edge_count / 2:
+            seed = len(steps)
+        steps.append(_Contraction(durable(_pick_leaders(edges, seed)), edge_count))
+        edges = durable_table(_remaining_edges(edges, steps[-1]))
+
+    labels = steps.pop().leaders if steps else _pick_leaders(edges, seed)
+    for leaders, edge_count in reversed(steps):
+        followed = _look_up(leaders, labels, Skew.measure(leaders, "label", row_count=2 * edge_count), "final")
+        labels = followed.select("vertex", F.coalesce("final", "label").alias("label"))
     return labels
 
 
@@ -180,8 +185,15 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("vertex").agg(F.min_by("label", place("label")).alias("label"))
 
 
-def _relabel(rows: DataFrame, labels: DataFrame, skew: Skew) -> DataFrame:
-    """Replace the vertex in the column that ``skew`` was measured on by its label, if it has one."""
-    (column,) = skew.keys
-    joined = skew.join(rows, labels.select(F.col("vertex").alias(column), F.col("label").alias("new")), "left")
-    return joined.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
+def _remaining_edges(edges: DataFrame, step: _Contraction) -> DataFrame:
+    """The edges that remain between groups once every vertex has joined its leader's."""
+    ends = edges
+    for end in ("src", "dst"):
+        ends = _look_up(ends, step.leaders, Skew.measure(edges, end, row_count=step.edge_count), f"{end}_label")
+    merged = ends.select("src_label", "dst_label").toDF("src", "dst")
+    return _undirected(merged.where(F.col("src") != F.col("dst")))
+
+
+def _look_up(rows: DataFrame, labels: DataFrame, skew: Skew, alias: str) -> DataFrame:
+    """Add ``alias``: the label, if any, of the vertex in the column that ``skew`` was measured on."""
+    return skew.join(rows, labels.toDF(*skew.keys, alias), "left")

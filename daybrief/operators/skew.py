@@ -61,7 +61,7 @@ class Skew:
         return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._parts() - 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An 'inner' or 'left' join of skewed ``rows`` with a ``lookup`` that has one row per key."""
+        """An inner, left or anti join of skewed ``rows`` with a ``lookup`` that has one row per key."""
         return self.scatter(rows).join(self.replicate(lookup), self.join_keys, how).drop(_SALT)
 
     def _parts(self) -> Column:

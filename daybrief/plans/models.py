@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybrief.metrics.daily import LOOKBACK_DAYS, app_daily
 from daybrief.models import automation, churn, forecast, likes, segments
 from daybrief.periods import Period
 from daybrief.plans import inputs
@@ -37,6 +38,13 @@ def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return automation.automated_account_scores(inputs.activity(spark, data_dir))
 
 
+def app_daily_without_automated(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """The app report's table with the accounts that look automated left out."""
+    activity = inputs.activity(spark, data_dir)
+    searched = activity.where(Period.before(as_of, LOOKBACK_DAYS).covers())
+    return app_daily(automation.without_automated(searched, automation.automated_account_scores(activity)), as_of)
+
+
 def audience_state_projection(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """The audience 30 days ahead, from the rates at which users move between active, idle and dormant."""
     return forecast.audience_state_projection(inputs.activity(spark, data_dir), period)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybrief.jobs.deliveries import DeliveryLog
 from daybrief.jobs.outbox import Outbox
 from daybrief.jobs.reports import APP_REPORT, FEED_REPORT, run_app_report, run_feed_report
+from daybrief.jobs.rollup import ActivityRollup
 from daybrief.jobs.snapshots import AppSnapshots
 from daybrief.periods import Period
 from daybrief.plans import inputs, reports
@@ -87,6 +88,18 @@ FROM seen WHERE {sql.last_days(8, "as_of")}
 GROUP BY as_of, event_date HAVING count(DISTINCT log_name) = 2 AND bool_or(is_new)"""
 
 
+def app_daily_from_rollup(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """The logs added to a rollup by day, user and source, and the app report's table read from that alone."""
+    rollup = ActivityRollup(spark, out_dir or new_folder(spark, "rollup"))
+    rollup.add(inputs.activity(spark, data_dir), delivery=str(data_dir))
+    return rollup.app_daily(as_of)
+
+
+APP_DAILY_FROM_ROLLUP_SQL = reports.APP_DAILY_SQL
+
+
 def scheduled_report_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The scheduler's attempts replayed into an outbox with each part once, and the figures known then."""
     deliveries = DeliveryLog(spark, out_dir or new_folder(spark, "deliveries"))

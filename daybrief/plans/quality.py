@@ -28,6 +28,24 @@ SELECT log_name, loaded_at::DATE AS load_date, count(*) AS row_count,
 FROM activity GROUP BY log_name, load_date"""
 
 
+def unrecognized_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actions, systems and sources that fall outside the reports' segments, and what they likely mean."""
+    return quality.unrecognized_values(inputs.activity(spark, data_dir))
+
+
+UNRECOGNIZED_VALUES_SQL = rf"""{sql.WITH_LOGS},
+known(field, value) AS (VALUES
+    ('action', 'view'), ('action', 'like'), ('os', 'Android'), ('os', 'iOS'), ('source', 'organic'), ('source', 'ads')),
+strays AS (
+    SELECT * FROM (FROM activity UNPIVOT (value FOR field IN (action, os, source)))
+    ANTI JOIN known USING (field, value))
+SELECT strays.field, strays.value, known.value AS likely_meant, count(*) AS row_count, {sql.USERS} AS users,
+    min(loaded_at) AS first_loaded_at
+FROM strays LEFT JOIN known
+    ON known.field = strays.field AND regexp_full_match(strays.value, '\s*' || known.value || '\s*', 'i')
+GROUP BY ALL"""
+
+
 def report_restatement(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """Each day's figures as the 11:00 report saw them, beside the figures after late rows arrived."""
     return quality.report_restatement(inputs.activity(spark, data_dir), period)

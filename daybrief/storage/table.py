@@ -148,11 +148,13 @@ class Table:
         wanted = version.writes if partitions is None else sorted({str(value) for value in partitions})
         folders = [self._folder(write, value) for value in wanted for write in version.writes.get(value, ())]
         if not folders:
-            columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-            return self.spark.range(0).where("false").selectExpr(*columns)
+            return self._empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
+    def _empty(self) -> DataFrame:
+        return self.spark.sql("SELECT 1 WHERE false").to(self.schema)
+
     def _commit(
         self,
         base: _Version,
@@ -178,8 +180,10 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str, expected_rows: int | None) -> None:
         columns = [self.partition_by] if self.partition_by else []
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows.to(self.schema).hint("rebalance", *columns).write.parquet(folder, partitionBy=columns)
+        # Rebalancing gives a small partition one file and splits a large one over many tasks. A stream's own
+        # session cannot rebalance, so the union moves the rows into the table's.
+        balanced = self._empty().union(rows.to(self.schema)).hint("rebalance", *columns)
+        balanced.write.parquet(folder, partitionBy=columns)
         if expected_rows is not None:
             stored_rows = self.spark.read.schema(self.schema).parquet(folder).count()
             if stored_rows != expected_rows:

@@ -29,6 +29,11 @@ def test_app_report(run):
     assert run(f"app-report {REPORT} {LOGS}") == APP_TEXT + "\n"
 
 
+def test_app_report_from_a_rollup(run):
+    run(f"rollup --folder {{out}}/rollup --delivery first {LOGS}")
+    assert run(f"rollup-report {REPORT} --folder {{out}}/rollup") == APP_TEXT + "\n"
+
+
 def test_from_loading_and_ingesting_to_a_report_with_its_own_wording(run, tmp_path):
     (tmp_path / "wording.txt").write_text("Vues : {views}", "utf-8")
     run(f"load-logs --folder {{out}}/store --delivery first {LOGS}")

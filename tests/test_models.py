@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from daybrief.models.automation import automated_account_scores, without_automated
+from daybrief.metrics.daily import app_daily
+from daybrief.models import automation
 from daybrief.models.churn import churn_prediction
 from daybrief.models.forecast import hourly_audience_forecast
 from daybrief.models.likes import like_propensity
@@ -148,8 +149,22 @@ def test_scripted_accounts_stand_out_from_people(spark):
     for hour in range(48):
         rows += session(102, at("03-01") + timedelta(hours=hour), human_pauses(4), usual)
 
-    activity = activity_of(spark, rows)
-    scores = automated_account_scores(activity)
+    scores = automation.automated_account_scores(activity_of(spark, rows))
     flagged = rows_of(scores.where("looks_automated"), "user_id", "main_signal")
     assert flagged == [(100, "regularity"), (101, "pace"), (102, "stamina")]
-    assert without_automated(activity, scores).count() == sum(row["user_id"] not in (100, 101, 102) for row in rows)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_only_the_flagged_accounts_are_left_out(spark, awkward_dir, low_skew_limit, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(automation, "MAX_BROADCAST_IDS", broadcast_limit)
+    feed = inputs.feed(spark, awkward_dir)
+    scores = spark.sql("VALUES (1L, true), (2L, false), (3L, true) AS t(user_id, looks_automated)")
+    expected = feed.where("user_id IS NULL OR user_id NOT IN (1, 3)")
+    assert_same_rows(automation.without_automated(feed, scores), expected)
+
+
+def test_the_report_without_automated_accounts(spark, data_dir):
+    flagged = [row.user_id for row in models.automated_account_scores(spark, data_dir).collect() if row.looks_automated]
+    people = inputs.activity(spark, data_dir).where(F.col("user_id").isNull() | ~F.col("user_id").isin(flagged))
+    assert 1 <= len(flagged) <= 10
+    assert_same_rows(models.app_daily_without_automated(spark, data_dir), app_daily(people, AS_OF))

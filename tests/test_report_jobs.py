@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from daybrief.jobs.deliveries import DeliveryLog
 from daybrief.jobs.outbox import MissingReportDayError, Outbox
 from daybrief.jobs.reports import run_app_report, run_feed_report
+from daybrief.jobs.rollup import ActivityRollup
 from daybrief.jobs.snapshots import AppSnapshots, FeedSnapshots
 from daybrief.metrics import daily
 from daybrief.periods import Period
 from daybrief.plans import inputs, publishing, reports
+from daybrief.storage import table
 from tests.comparison import assert_same_rows, rows_of, run_plain_sql
 from tests.failures import stopped_before_commit
 from tests.samples import AS_OF, action, day, feed_of, write_data_folder
@@ -88,6 +90,17 @@ def test_a_stopped_backfill_goes_on_with_the_missing_run_dates(spark, tmp_path,
     assert_same_rows(snapshots.read(), daily.app_daily_by_run_date(activity, runs))
 
 
+def test_the_rollup_gives_the_report_after_late_repeated_and_compacted_deliveries(
+    spark, tmp_path, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(table, "MAX_WRITES_PER_PARTITION", 1)
+    activity, early = inputs.activity(spark, awkward_dir), F.col("loaded_at").cast("date") < day("03-07")
+    rollup = ActivityRollup(spark, str(tmp_path / "rollup"))
+    for delivery, rows in (("early", early), ("late", ~early), ("late", ~early)):
+        rollup.add(activity.where(rows), delivery)
+    assert_same_rows(rollup.app_daily(AS_OF), run_plain_sql(reports.APP_DAILY_SQL, awkward_dir))
+
+
 def test_attempts_may_be_replayed_in_pieces_and_repeatedly(spark, tmp_path, awkward_dir):
     attempts, activity = inputs.report_runs(spark, awkward_dir), inputs.activity(spark, awkward_dir)
     expected = run_plain_sql(publishing.SCHEDULED_REPORT_RUNS_SQL, awkward_dir)
