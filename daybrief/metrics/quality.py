@@ -44,9 +44,8 @@ def unrecognized_values(activity: DataFrame) -> DataFrame:
     """
     known = {"action": m.ACTIONS, "os": m.SYSTEMS, "source": m.CHANNELS}
     strays = (F.when(~F.col(field).isin(*values), F.col(field)).alias(field) for field, values in known.items())
-    spelling = F.lower(F.regexp_replace("value", r"^\s+|\s+$", ""))
     near_misses = (
-        F.when((F.col("field") == field) & (spelling == value.lower()), value)
+        F.when((F.col("field") == field) & F.col("value").rlike(rf"(?i)\A\s*{value}\s*\z"), value)
         for field, values in known.items()
         for value in values
     )

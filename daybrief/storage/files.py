@@ -22,8 +22,8 @@ class Location:
         return self._files.isDirectory(self._path) and len(self._files.listStatus(self._path)) == 0
 
     def names(self) -> list[str]:
-        """The names of the entries in this folder."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        """The names of the entries in this folder; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

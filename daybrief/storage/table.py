@@ -134,15 +134,12 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer names, for a retention policy to clear while no job runs."""
-        version = self._current()
-        if not version.number:
-            return []
-        return [
-            self._folder(write, partition)
-            for write in self._values_in(self.path, "write")
-            for partition in self._partitions_in(write)
-            if write not in version.writes.get(partition, ())
-        ]
+        writes, unused = self._current().writes, []
+        for write in self._values_in(self.path, "write"):
+            partitions = self._partitions_in(write)
+            stale = [self._folder(write, value) for value in partitions if write not in writes.get(value, ())]
+            unused += stale if len(stale) < len(partitions) else [self._folder(write)]
+        return unused
 
     def _read(self, version: _Version, partitions: Iterable[Partition] | None) -> DataFrame:
         wanted = version.writes if partitions is None else sorted({str(value) for value in partitions})
@@ -164,7 +161,7 @@ class Table:
         expected_rows: int | None = None,
     ) -> list[str]:
         write = f"v{base.number + 1}-{uuid4().hex[:12]}"
-        self._write(rows, f"{self.path}/write={write}", expected_rows)
+        self._write(rows, self._folder(write), expected_rows)
         written = self._partitions_in(write)
         if replaced and (strays := set(written) - set(replaced)):
             raise ValueError(f"Rows for {sorted(strays)} lie outside the partitions being replaced")
@@ -198,15 +195,15 @@ class Table:
     def _partitions_in(self, write: str) -> list[str]:
         if not self.partition_by:
             return [_WHOLE_TABLE]
-        return self._values_in(f"{self.path}/write={write}", self.partition_by)
+        return self._values_in(self._folder(write), self.partition_by)
 
     def _values_in(self, folder: str, column: str) -> list[str]:
         entries = (name.partition("=") for name in Location(self.spark, folder).names())
         return sorted(value for name, _, value in entries if name == column)
 
-    def _folder(self, write: str, partition: str) -> str:
+    def _folder(self, write: str, partition: str = _WHOLE_TABLE) -> str:
         folder = f"{self.path}/write={write}"
-        return f"{folder}/{self.partition_by}={partition}" if self.partition_by else folder
+        return folder if partition == _WHOLE_TABLE else f"{folder}/{self.partition_by}={partition}"
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:08d}.json")
