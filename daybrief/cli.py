@@ -20,6 +20,7 @@ from daybrief.operators.activity import union_activity
 from daybrief.periods import Period, report_day
 from daybrief.plans.catalog import QUERIES
 from daybrief.plans.inputs import HISTORY, RUN_DATE
+from daybrief.plans.streams import Pace
 from daybrief.session import build_session
 from daybrief.sources.readers import Source, read_log, read_table
 from daybrief.sources.schemas import FEED, LANDING_LINES, LOGS, MESSAGES, UNUSED_BY_REPORTS, Log, SchemaError
@@ -95,9 +96,10 @@ def query(args: Namespace) -> None:
     """Run a named query or streaming job over a data folder."""
     named = QUERIES[args.name]
     accepted = inspect.signature(named).parameters
-    settings = {name: vars(args)[name] for name in ("as_of", "out_dir", "interval") if name in accepted}
+    settings = {"as_of": args.as_of, "out_dir": args.out_dir, "pace": Pace(args.interval, args.batch_bytes)}
     if "period" in accepted:
         settings["period"] = Period(args.since, report_day(args.as_of))
+    settings = {name: value for name, value in settings.items() if name in accepted}
     _deliver(named(build_session(), args.data, **settings), args)
 
 
@@ -156,6 +158,7 @@ def build_parser() -> ArgumentParser:
     named.add_argument("--as-of", **day, default=RUN_DATE, help="run date (default %(default)s)")
     named.add_argument("--out-dir", help="where a job keeps its tables; a new scratch folder by default")
     named.add_argument("--interval", help="keep a streaming job running, with a batch every '15 minutes'")
+    named.add_argument("--batch-bytes", type=int, help="the most input that a streaming job takes per batch")
     command(list_queries)
     return parser
 

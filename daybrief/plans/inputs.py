@@ -16,8 +16,8 @@ RUN_DATE = date(2024, 3, 10)
 HISTORY = Period(date(2024, 1, 1), report_day(RUN_DATE))
 
 
-def source(data_dir: str, table: str) -> Source:
-    return Source(f"{data_dir}/{table}.parquet")
+def source(data_dir: str, table: str, **options: str) -> Source:
+    return Source(f"{data_dir}/{table}.parquet", options=options)
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +40,13 @@ def report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, source(data_dir, "report_runs"), REPORT_RUNS)
 
 
-def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_log(spark, FEED, source(data_dir, FEED.table))
+def feed_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
+    return stream_log(spark, FEED, source(data_dir, FEED.table, **options))
 
 
-def activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return union_activity(*(stream_log(spark, log, source(data_dir, log.table)) for log in LOGS))
+def activity_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
+    return union_activity(*(stream_log(spark, log, source(data_dir, log.table, **options)) for log in LOGS))
 
 
-def landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, source(data_dir, "landing_lines"), LANDING_LINES)
+def landing_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
+    return stream_table(spark, source(data_dir, "landing_lines", **options), LANDING_LINES)

@@ -1,6 +1,6 @@
 """Jobs that store reports. Each writes to ``out_dir``, or to a new folder, and returns what it reads back."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,16 +9,15 @@ from daybrief.jobs.outbox import Outbox
 from daybrief.jobs.reports import APP_REPORT, FEED_REPORT, run_app_report, run_feed_report
 from daybrief.jobs.rollup import ActivityRollup
 from daybrief.jobs.snapshots import AppSnapshots
+from daybrief.metrics.daily import APP_REPORT_DAYS
 from daybrief.periods import Period
 from daybrief.plans import inputs, reports
 from daybrief.plans import sql_parts as sql
-from daybrief.plans.inputs import RUN_DATE
+from daybrief.plans.inputs import HISTORY, RUN_DATE
 from daybrief.sources.schemas import FEED, MESSAGES
 from daybrief.storage.scratch import new_folder
 
 DESTINATION = "product-team"
-# From the first run whose eight days all lie in the history.
-BACKFILL_RUNS = Period(date(2024, 1, 9), RUN_DATE)
 
 
 def feed_report_job(
@@ -64,16 +63,17 @@ def report_outbox(
 
 
 def app_report_backfill(
-    spark: SparkSession, data_dir: str, run_dates: Period = BACKFILL_RUNS, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, period: Period = HISTORY, out_dir: str | None = None
 ) -> DataFrame:
-    """The app report's table rebuilt for a range of past run dates, each with its own lookback."""
+    """The app report's table rebuilt for every run date whose eight days lie in the period."""
+    run_dates = Period(period.first + timedelta(days=APP_REPORT_DAYS), period.last + timedelta(days=1))
     snapshots = AppSnapshots(spark, out_dir or new_folder(spark, "app-snapshots"))
     snapshots.backfill(inputs.activity(spark, data_dir), run_dates)
     return snapshots.read()
 
 
 APP_REPORT_BACKFILL_SQL = f"""{sql.WITH_LOGS},
-runs AS (SELECT day + 1 AS as_of FROM calendar WHERE day + 1 >= DATE '{BACKFILL_RUNS.first}'),
+runs AS (SELECT day + 1 AS as_of FROM calendar WHERE day + 1 >= {sql.FIRST_DAY} + 8),
 seen AS (
     SELECT *, event_date = min(event_date) OVER (PARTITION BY as_of, user_id, source) AS is_new
     FROM runs JOIN activity ON {sql.last_days(30, "as_of")})

@@ -1,9 +1,10 @@
-"""The streaming jobs, each run over the input that is there and then stopped.
+"""The streaming jobs. By default each takes all the input that is there as one batch, and then stops.
 
 Given the same ``out_dir`` again, a job resumes from its checkpoint and reads only the files that are new.
-Given an ``interval`` such as '15 minutes', it keeps following its input and does not return.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybrief.periods import Period
@@ -16,12 +17,31 @@ from daybrief.streaming.ingest import CleanFeed, LineIngest
 from daybrief.streaming.live import FeedSessions, SlidingActivity, ViewConversion
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a job takes its input.
+
+    With an ``interval`` such as '15 minutes' it keeps following its input and does not return. ``batch_bytes``
+    cuts a backlog into batches of that size, oldest files first, which bounds the state that it builds up.
+    """
+
+    interval: str | None = None
+    batch_bytes: int | None = None
+
+    @property
+    def reader_options(self) -> dict[str, str]:
+        return {"maxBytesPerTrigger": str(self.batch_bytes)} if self.batch_bytes else {}
+
+
+CATCH_UP = Pace()
+
+
 def stream_landing_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Collector lines parsed into the two logs as they come; returns stored and rejected lines per hour."""
     job = LineIngest(spark, out_dir or new_folder(spark, "line-ingest"))
-    return job.run(inputs.landing_stream(spark, data_dir), interval)
+    return job.run(inputs.landing_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
 
 STREAM_LANDING_INGEST_SQL = f"""
@@ -34,11 +54,11 @@ FROM lines GROUP BY load_hour"""
 
 
 def stream_feed_kpis(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """The feed report's daily metrics kept current, with old days corrected when late rows arrive."""
     job = FeedKpis(spark, out_dir or new_folder(spark, "feed-kpis"))
-    return job.run(inputs.feed_stream(spark, data_dir), interval)
+    return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
 
 STREAM_FEED_KPIS_SQL = f"""{sql.WITH_LOGS}
@@ -46,11 +66,11 @@ SELECT event_date, {sql.FEED_FIGURES} FROM feed WHERE time IS NOT NULL GROUP BY
 
 
 def stream_audience_day_close(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """The app's daily audience from both streams, closed at the 11:00 report, with later rows set aside."""
     job = ClosedDayAudience(spark, out_dir or new_folder(spark, "closed-days"))
-    return job.run(inputs.activity_stream(spark, data_dir), interval)
+    return job.run(inputs.activity_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
 
 STREAM_AUDIENCE_DAY_CLOSE_SQL = f"""{sql.WITH_LOGS}
@@ -65,11 +85,11 @@ def stream_first_seen(
     data_dir: str,
     period: Period = HISTORY,
     out_dir: str | None = None,
-    interval: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """A registry of when each user and source was first and last seen, from the period's first day on."""
     job = FirstSeenRegistry(spark, out_dir or new_folder(spark, "first-seen"), since=period.first)
-    return job.run(inputs.activity_stream(spark, data_dir), interval)
+    return job.run(inputs.activity_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
 
 STREAM_FIRST_SEEN_SQL = f"""{sql.WITH_LOGS}
@@ -80,11 +100,11 @@ GROUP BY user_id, source"""
 
 
 def stream_drop_resends(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """The feed stream as a clean log, in which each repeated or resent event appears once."""
     job = CleanFeed(spark, out_dir or new_folder(spark, "clean-feed"))
-    return job.run(inputs.feed_stream(spark, data_dir), interval)
+    return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
 
 STREAM_DROP_RESENDS_SQL = """
@@ -93,11 +113,11 @@ FROM feed_actions WHERE time BETWEEN loaded_at - INTERVAL 7 DAY AND loaded_at"""
 
 
 def stream_sliding_activity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Audience and volume of the whole app over the past hour, for every quarter of an hour."""
     job = SlidingActivity(spark, out_dir or new_folder(spark, "sliding-activity"))
-    return job.run(inputs.activity_stream(spark, data_dir), interval)
+    return job.run(inputs.activity_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
 
 STREAM_SLIDING_ACTIVITY_SQL = f"""{sql.WITH_LOGS}
@@ -108,11 +128,11 @@ WHERE time BETWEEN loaded_at - INTERVAL 2 HOUR AND loaded_at GROUP BY window_sta
 
 
 def stream_session_metrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Feed sessions tracked as events arrive; returns their number and length per day."""
     job = FeedSessions(spark, out_dir or new_folder(spark, "feed-sessions"))
-    return job.run(inputs.feed_stream(spark, data_dir), interval)
+    return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
 
 STREAM_SESSION_METRICS_SQL = """
@@ -131,11 +151,11 @@ FROM spans GROUP BY event_date"""
 
 
 def stream_view_conversion(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Live views matched with the likes that follow within ten minutes; returns the hourly conversion."""
     job = ViewConversion(spark, out_dir or new_folder(spark, "view-conversion"))
-    return job.run(inputs.feed_stream(spark, data_dir), interval)
+    return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
 
 STREAM_VIEW_CONVERSION_SQL = """

@@ -18,6 +18,6 @@ SETTINGS = {
 def build_session(name: str = "daybrief", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and parallelism are left to ``spark-submit``.
 
-    No result depends on these settings: every function in the library accepts any session.
+    No result depends on these settings: the library works with a session of your own as well.
     """
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()

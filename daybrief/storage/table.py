@@ -7,7 +7,8 @@ that make up the table::
     <table>/write=<id>/event_date=2024-03-09/part-....parquet
     <table>/_versions/00000007.json
 
-Nothing is overwritten or deleted. A table takes one writer at a time.
+Nothing is overwritten or deleted, and a table takes one writer at a time. The jobs use only append, replace
+and merge, so where Delta Lake or Iceberg is at hand, this class is the one place to change.
 """
 
 import json
@@ -60,6 +61,7 @@ class _Version:
 class Table:
     """A stored table with a declared schema, optionally partitioned by one date or integer column.
 
+    Rows are matched to the schema by name: other columns are dropped and missing ones are null.
     A table of partial aggregates can name a ``fold`` that combines them whenever appends are compacted.
     """
 

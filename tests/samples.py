@@ -1,6 +1,7 @@
 """Builders for test inputs. Every id, text and broken payload here is made up for the tests."""
 
 import json
+import os
 import random
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
@@ -83,7 +84,11 @@ def add_file(folder: Path, table: str, rows: Iterable[Row]) -> str:
     """Add one more file to a table of a data folder, and return the table's path."""
     path = folder / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), path / f"part-{len(list(path.iterdir()))}.parquet")
+    number = len(list(path.iterdir()))
+    file = path / f"part-{number}.parquet"
+    pq.write_table(arrow_table(table, rows), file)
+    # Streams take files in the order of their times, which could tie for files written in quick succession.
+    os.utime(file, (file.stat().st_atime, file.stat().st_mtime + number))
     return str(path)
 
 

@@ -8,6 +8,7 @@ from tests.comparison import assert_same_rows, run_plain_sql
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 SPLIT_WHEN_HOT = [
     "like_view_attribution",
+    "post_lifecycle",
     "messenger_reply_times",
     "onboarding_funnel",
     "invitation_chains",
@@ -19,18 +20,15 @@ SPLIT_WHEN_HOT = [
 
 def check(spark, name, folder):
     query = QUERIES[name]
-    assert_same_rows(query(spark, folder), run_plain_sql(plain_sql(query), folder))
+    expected = run_plain_sql(plain_sql(query), folder)
+    assert expected.num_rows > 0
+    assert_same_rows(query(spark, folder), expected)
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "data_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_rows(spark, awkward_dir, name):
-    assert run_plain_sql(plain_sql(QUERIES[name]), awkward_dir).num_rows > 0
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_realistic_logs(spark, data_dir, name):
-    check(spark, name, data_dir)
+def test_the_query_equals_its_sql(request, spark, name, folder):
+    check(spark, name, request.getfixturevalue(folder))
 
 
 @pytest.mark.parametrize("name", SPLIT_WHEN_HOT)

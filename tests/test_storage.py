@@ -57,7 +57,9 @@ def test_replacing_with_nothing_empties_a_partition_and_deletes_no_file(table, r
     table.replace(rows((1, 1, 1)).limit(0), [1])
     assert rows_of(table.read(), "key") == [(2,), (3,)]
     assert before.count() == 3
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=1"]
+    old_partition, empty_write = map(Path, table.unused_folders())
+    assert old_partition.name == "part=1"
+    assert empty_write.name.startswith("write=v2") and not list(empty_write.rglob("*.parquet"))
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(table, rows):

@@ -1,5 +1,7 @@
 """The streaming jobs over several batches, with restarts and a crash in between."""
 
+from itertools import batched
+
 import pytest
 
 from daybrief.plans import inputs, streams
@@ -24,6 +26,7 @@ LAST_TABLE = {
     "stream_session_metrics": "closed",
     "stream_view_conversion": "hours",
 }
+WITH_STATE = ["stream_drop_resends", "stream_sliding_activity", "stream_session_metrics"]
 
 
 @pytest.fixture
@@ -50,7 +53,20 @@ def test_batches_restarts_and_a_crash_change_nothing(tmp_path, deliver, name):
     assert_same_rows(deliver(query), run_plain_sql(plain_sql(query), tmp_path / "data"))
 
 
-@pytest.mark.parametrize("name", ["stream_drop_resends", "stream_sliding_activity", "stream_session_metrics"])
+@pytest.mark.parametrize("name", WITH_STATE)
+def test_a_backlog_can_be_taken_in_small_batches(spark, tmp_path, name):
+    for table in ("feed_actions", "message_actions"):
+        rows = sorted(awkward_tables()[table], key=lambda row: row["loaded_at"])
+        for part in batched(rows, 700):
+            add_file(tmp_path / "data", table, part)
+    query = QUERIES[name]
+    result = query(spark, str(tmp_path / "data"), str(tmp_path / "job"), streams.Pace(batch_bytes=1))
+    assert_same_rows(result, run_plain_sql(plain_sql(query), tmp_path / "data"))
+    assert list(tmp_path.glob("job/checkpoints/*/commits/3"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("name", WITH_STATE)
 def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(tmp_path, deliver, name):
     query = QUERIES[name]
     deliver(query, feed_actions=[action(1, 1, "view", "03-01 10:00"), action(1, 1, "view", "03-05 10:00")])
