@@ -1,6 +1,6 @@
 """Structured Streaming jobs whose results do not depend on how the input is cut into batches.
 
-Where lateness is bounded, the state lives in Spark's state store and a watermark expires it. Where a
-row may matter however late it comes, the state is a stored table, of which a batch reads only the days
-that it touches.
+Deduplication, sliding windows and sessions keep their state in Spark's state store, where a watermark expires
+it. The other jobs keep theirs in a stored table, of which a batch reads only the days that it touches: either
+no row is too late for them, or the state store would have to pair the rows of a busy key.
 """
