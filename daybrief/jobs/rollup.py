@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from daybrief.functions import measures as m
 from daybrief.jobs.concurrency import run_together
 from daybrief.metrics import daily
-from daybrief.operators.activity import group_totals, user_totals
+from daybrief.operators.activity import USER_COUNTS, add_user_totals, group_totals, user_totals
 from daybrief.periods import Period
 from daybrief.storage.table import Batch, Table
 
-_COUNTS = ("feed_rows", "message_rows", "views", "likes", "messages", "android_rows", "ios_rows")
-_USER_SCHEMA = "event_date date, user_id bigint, source string, " + ", ".join(f"{name} bigint" for name in _COUNTS)
+_USER_SCHEMA = "event_date date, user_id bigint, source string, " + ", ".join(f"{n} bigint" for n in USER_COUNTS)
 _POST_SCHEMA = "event_date date, post_id bigint"
 
 
@@ -26,8 +25,8 @@ class ActivityRollup:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.users = Table(spark, f"{folder}/users", _USER_SCHEMA, "event_date", lambda rows: _add_up(rows, "source"))
-        self.posts = Table(spark, f"{folder}/posts", _POST_SCHEMA, "event_date", lambda rows: rows.distinct())
+        self.users = Table(spark, f"{folder}/users", _USER_SCHEMA, "event_date", fold=_fold_users)
+        self.posts = Table(spark, f"{folder}/posts", _POST_SCHEMA, "event_date", fold=lambda rows: rows.distinct())
 
     def add(self, activity: DataFrame, delivery: str) -> None:
         """Add a batch of newly loaded rows, unless a delivery of that name was added before."""
@@ -40,11 +39,11 @@ class ActivityRollup:
         """The same table as ``metrics.daily.app_daily`` gives for all the rows added so far."""
         shown, searched = (Period.before(as_of, days).days() for days in (daily.APP_REPORT_DAYS, daily.LOOKBACK_DAYS))
         return daily.join_app_daily(
-            totals=group_totals(_add_up(self.users.read(shown)), "event_date"),
+            totals=group_totals(add_user_totals(self.users.read(shown), "event_date"), "event_date"),
             posts=self.posts.read(shown).groupBy("event_date").agg(F.count_distinct("post_id").alias("posts")),
             new_users=daily.new_users_daily(self.users.read(searched), as_of),
         )
 
 
-def _add_up(counts: DataFrame, *dimensions: str) -> DataFrame:
-    return counts.groupBy("event_date", "user_id", *dimensions).agg(*m.sums(*_COUNTS))
+def _fold_users(counts: DataFrame) -> DataFrame:
+    return add_user_totals(counts, "event_date", "source")

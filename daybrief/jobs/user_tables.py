@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
 from daybrief.metrics.users import system_days, system_versions
-from daybrief.operators.activity import user_totals
+from daybrief.operators.activity import add_user_totals, user_totals
 from daybrief.periods import Period
 from daybrief.storage.scratch import durable
 from daybrief.storage.table import Batch, Table
@@ -32,7 +32,7 @@ class UserDays:
     def merge(self, activity: DataFrame, delivery: str) -> None:
         """Add a batch of newly loaded rows, however old their days are."""
         totals = user_totals(activity.where(m.present("user_id", "event_date")), "event_date")
-        self.table.merge(totals.select(*self.table.schema.names), _add_user_days, Batch(delivery))
+        self.table.merge(totals, _add_user_days, Batch(delivery))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -62,12 +62,4 @@ class SystemHistory:
 
 
 def _add_user_days(stored: DataFrame, added: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(added)
-        .groupBy("event_date", "user_id")
-        .agg(
-            *m.sums("feed_rows", "views", "likes", "messages"),
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-        )
-    )
+    return add_user_totals(stored.unionByName(added), "event_date")

@@ -1,6 +1,6 @@
 """The reports' audience and volume figures over the whole history, and by other cuts than the UTC day."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybrief.functions import measures as m
 from daybrief.functions.clock import as_instant, local_day
 from daybrief.metrics.daily import AUDIENCES, blank_silent_logs
-from daybrief.operators.activity import activity_totals, idle_days, post_totals
+from daybrief.operators.activity import activity_totals, add_user_totals, group_totals, idle_days, post_totals, user_totals
 from daybrief.operators.series import calendar, with_changes
 from daybrief.periods import Period
 
@@ -30,15 +30,10 @@ def dau_change_history(activity: DataFrame) -> DataFrame:
 
 def local_day_metrics(activity: DataFrame, zones: Sequence[str]) -> DataFrame:
     """Volumes and audience per day, with days cut at midnight in each zone. Log times are read as UTC."""
-    local_dates = F.array(*(local_day("instant", zone) for zone in zones))
-    rows = (
-        activity.where(m.present("time"))
-        .withColumn("instant", as_instant("time"))
-        .select("*", F.posexplode(local_dates).alias("zone_number", "local_date"))
-    )
-    time_zone = F.lit(list(zones))[F.col("zone_number")].alias("time_zone")
-    totals = activity_totals(rows, "zone_number", "local_date")
-    return totals.select(time_zone, "local_date", "views", "likes", "messages", "app_dau")
+    local_dates = {zone: local_day("instant", zone) for zone in zones}
+    rows = activity.where(m.present("time")).withColumn("instant", as_instant("time"))
+    totals = _totals_by_calendars(rows, local_dates, "time_zone", "local_date")
+    return totals.select("time_zone", "local_date", "views", "likes", "messages", "app_dau")
 
 
 def product_overlap_daily(activity: DataFrame) -> DataFrame:
@@ -73,10 +68,12 @@ def calendar_period_metrics(activity: DataFrame, period: Period) -> DataFrame:
     A week or month is ``complete`` if it lies wholly in the period; only then is its change given.
     """
     start, is_week = F.col("period_start"), F.col("grain") == "week"
-    starts = F.create_map(*(part for g in ("week", "month") for part in (F.lit(g), F.trunc("event_date", g))))
+    starts = {grain: F.trunc("event_date", grain) for grain in ("week", "month")}
     keys = ["grain", "period_start"]
-    rows = activity.where(period.covers()).select("*", F.explode(starts).alias(*keys))
-    totals = activity_totals(rows, *keys).join(post_totals(rows, *keys), keys, "left")
+    rows = activity.where(period.covers())
+    posts = rows.withColumns(starts).select("log_name", "post_id", *starts).distinct()
+    posts = post_totals(posts.unpivot(["log_name", "post_id"], None, *keys), *keys)
+    totals = _totals_by_calendars(rows, starts, *keys).join(posts, keys, "left")
 
     end = F.when(is_week, F.date_add(start, 6)).otherwise(F.last_day(start))
     complete = (start >= period.first) & (end <= period.last)
@@ -138,6 +135,18 @@ def segment_cube(activity: DataFrame) -> DataFrame:
     )
 
 
+def _totals_by_calendars(activity: DataFrame, dates: Mapping[str, Column], label: str, date: str) -> DataFrame:
+    """``activity_totals`` for each of several named ways to date a row.
+
+    Users are first totalled for the stretches of time on which all the ways agree, so that those totals are
+    copied for each way and not the events.
+    """
+    columns = {f"date_{number}": value for number, value in enumerate(dates.values())}
+    by_name = F.map_from_arrays(F.lit(list(dates)), F.array(*columns))
+    stretches = user_totals(activity.withColumns(columns), *columns).select("*", F.explode(by_name).alias(label, date))
+    return group_totals(add_user_totals(stretches, label, date), label, date)
+
+
 def _position(column: str, known: Sequence[str]) -> Column:
     """The index of the column's value in ``known``, or the next index for any other value."""
     matches = (F.when(F.col(column) == value, index) for index, value in enumerate(known))

@@ -131,7 +131,7 @@ def ctr_source_test(feed: DataFrame) -> DataFrame:
 
 
 def ctr_bootstrap_interval(
-    feed: DataFrame, as_of: date, days: int = FEED_REPORT_DAYS, resamples: int = 1000, seed: int = 0
+    feed: DataFrame, as_of: date, days: int = FEED_REPORT_DAYS, resamples: int = 2000, seed: int = 0
 ) -> DataFrame:
     """The CTR of each day's viewers with a 95% interval, from a Poisson bootstrap over users.
 

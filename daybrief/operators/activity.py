@@ -16,6 +16,7 @@ from daybrief.functions.clock import HOUR, slot_number
 from daybrief.periods import Period
 
 NEWCOMER_KEYS = ("user_id", "source")
+USER_COUNTS = ("feed_rows", "message_rows", "views", "likes", "messages", "android_rows", "ios_rows")
 
 
 def union_activity(*logs: DataFrame) -> DataFrame:
@@ -85,6 +86,13 @@ def user_totals(activity: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def add_user_totals(parts: DataFrame, *keys: str) -> DataFrame:
+    """One row per group and user, from any columns of :func:`user_totals` taken for batches or finer groups."""
+    combine = dict.fromkeys(USER_COUNTS, F.sum) | {"first_time": F.min, "last_time": F.max}
+    totals = (combine[name](name).alias(name) for name in parts.columns if name in combine)
+    return parts.groupBy(*keys, "user_id").agg(*totals)
+
+
 def activity_totals(activity: DataFrame, *keys: str) -> DataFrame:
     """Volumes and distinct users of each group. A user counts in every segment they were seen in."""
     return group_totals(user_totals(activity, *keys), *keys)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from daybrief.functions import measures as m
 from daybrief.functions.clock import loaded_in_time
 from daybrief.metrics.daily import feed_user_days, kpis_of_user_days
-from daybrief.operators.activity import NEWCOMER_KEYS
+from daybrief.operators.activity import NEWCOMER_KEYS, add_user_totals
 from daybrief.operators.series import join_daily
 from daybrief.sources.schemas import FEED, MESSAGES
 from daybrief.storage.table import Batch, Table
@@ -131,8 +131,7 @@ class FirstSeenRegistry(StreamJob):
 
 
 def _sum_user_days(rows: DataFrame) -> DataFrame:
-    keys = ("event_date", "user_id")
-    return rows.groupBy(*keys).agg(*m.sums(*(name for name in rows.columns if name not in keys)))
+    return add_user_totals(rows, "event_date")
 
 
 def _merge_sightings(sightings: DataFrame) -> DataFrame:
