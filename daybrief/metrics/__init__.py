@@ -2,4 +2,6 @@
 
 A ``feed`` or ``messages`` argument is one log as ``sources.readers`` returns it. An ``activity``
 argument is both, joined by ``operators.activity.union_activity``.
+
+Most only build a plan. Those that weigh their keys for skew, or that iterate, run Spark jobs when called.
 """

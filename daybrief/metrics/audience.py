@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from daybrief.functions import measures as m
 from daybrief.functions.clock import as_instant, local_day
 from daybrief.metrics.daily import AUDIENCES, blank_silent_logs
-from daybrief.operators.activity import activity_totals, add_user_totals, group_totals, idle_days, post_totals, user_totals
+from daybrief.operators.activity import (
+    activity_totals,
+    add_user_totals,
+    group_totals,
+    idle_days,
+    post_totals,
+    user_totals,
+)
 from daybrief.operators.series import calendar, with_changes
 from daybrief.periods import Period
 

@@ -20,7 +20,7 @@ audiences AS (
 
 
 def dau_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """App, feed and messenger audience of every day, with daily and weekly change."""
+    """The scorecard's audience changes for the whole history, including days that the report drops."""
     return audience.dau_change_history(inputs.activity(spark, data_dir))
 
 
@@ -29,7 +29,7 @@ SELECT *, {sql.changes("audiences", dod=1, wow=7)} FROM audiences AS today"""
 
 
 def local_day_metrics(spark: SparkSession, data_dir: str, zones: Sequence[str] = REPORTING_ZONES) -> DataFrame:
-    """Daily volumes and audience, with days cut at local midnight in each reporting time zone."""
+    """How the daily figures look to teams whose day does not start at UTC midnight."""
     return audience.local_day_metrics(inputs.activity(spark, data_dir), zones)
 
 
@@ -43,7 +43,7 @@ FROM activity, zones WHERE time IS NOT NULL GROUP BY ALL"""
 
 
 def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily metrics for every combination of system and source, with exact subtotals."""
+    """The daily figures by system, source, both or neither, for a dashboard to drill into."""
     return audience.segment_cube(inputs.activity(spark, data_dir))
 
 
@@ -55,7 +55,7 @@ GROUP BY event_date, CUBE (system, channel)"""
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """Exact daily, weekly, monthly and cumulative active users, with stickiness."""
+    """DAU, WAU, MAU and all users so far, and what share of the monthly audience comes on a day."""
     return audience.rolling_active_users(inputs.activity(spark, data_dir), period)
 
 
@@ -67,7 +67,7 @@ GROUP BY day"""
 
 
 def calendar_period_metrics(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """Volumes and audience by calendar week and month, with the change against the period before."""
+    """The figures for weekly and monthly summaries, whose users cannot be summed from days."""
     return audience.calendar_period_metrics(inputs.activity(spark, data_dir), period)
 
 
@@ -86,7 +86,7 @@ LEFT JOIN periods AS base ON base.grain = this.grain AND base.period_start + bas
 
 
 def product_overlap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's audience as users of only the feed, only the messenger, or both."""
+    """Whether feed and messenger serve the same people: who used one of them or both, per day."""
     return audience.product_overlap_daily(inputs.activity(spark, data_dir))
 
 

@@ -11,7 +11,7 @@ from daybrief.plans.inputs import RUN_DATE
 
 
 def unique_ctr_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily CTR counted once per user and post, beside the report's raw CTR."""
+    """What share of the posts that people saw they liked, free of the repeats in the reported CTR."""
     return ctr.unique_ctr_daily(inputs.feed(spark, data_dir))
 
 
@@ -27,7 +27,7 @@ LEFT JOIN pairs USING (event_date) GROUP BY event_date, raw_ctr"""
 
 
 def heavy_account_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far a few very busy accounts distort each day's views, likes and CTR."""
+    """What the feed's figures would be without shared and hyperactive accounts."""
     return ctr.heavy_account_impact(inputs.feed(spark, data_dir))
 
 
@@ -48,7 +48,7 @@ FROM marked GROUP BY event_date, median_rows"""
 
 
 def ctr_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's weekly CTR change, split into shifts of audience mix and changes within segments."""
+    """Whether CTR moved in a week because different people came or because they behaved differently."""
     return ctr.ctr_change_drivers(inputs.feed(spark, data_dir))
 
 
@@ -67,7 +67,7 @@ WHERE event_date IN (SELECT event_date FROM segments INTERSECT SELECT event_date
 
 
 def ctr_source_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weekly test of whether ads users and organic users differ in CTR."""
+    """Whether the weekly gap in CTR between paid and organic users is more than chance."""
     return ctr.ctr_source_test(inputs.feed(spark, data_dir))
 
 
@@ -88,5 +88,5 @@ WHERE ads.channel = 'ads' AND organic.channel = 'organic'"""
 
 
 def ctr_bootstrap_interval(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, seed: int = 0) -> DataFrame:
-    """A 95% interval for each day of the feed report's CTR chart, from resampling users."""
+    """How much of the movement in the feed report's CTR chart may be noise: a 95% band per day."""
     return ctr.ctr_bootstrap_interval(inputs.feed(spark, data_dir), as_of, seed=seed)

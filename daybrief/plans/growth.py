@@ -19,7 +19,7 @@ cohorts AS (
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """Day-by-day retention of each daily cohort of new users, by channel."""
+    """Whether newcomers keep coming, by the day and the channel that brought them."""
     return growth.cohort_retention(inputs.activity(spark, data_dir), period)
 
 
@@ -33,7 +33,7 @@ GROUP BY cohort_date, channel, day"""
 
 
 def weekly_growth_accounting(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """Each week's change in audience, explained as new, retained, returning and lost users."""
+    """Why the weekly audience moved: who joined, stayed, came back or left."""
     return growth.weekly_growth_accounting(inputs.activity(spark, data_dir), period)
 
 
@@ -52,7 +52,7 @@ FROM states GROUP BY week_start"""
 
 
 def new_user_breakdown(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """The new users in the report on the period's last day: really new, back again, or under another source."""
+    """How far the latest report overstates new users by counting people who were here before."""
     as_of = period.last + timedelta(days=1)
     return growth.new_user_breakdown(inputs.activity(spark, data_dir), as_of, period.first)
 
@@ -73,7 +73,7 @@ FROM classed GROUP BY day"""
 
 
 def onboarding_funnel(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """How many newcomers view a post, then like one, then send a message in their first week."""
+    """Where newcomers drop off in their first week on the way from viewing to liking to writing."""
     return growth.onboarding_funnel(inputs.activity(spark, data_dir), period)
 
 
@@ -91,7 +91,7 @@ FROM liking GROUP BY cohort_date, channel"""
 
 
 def source_attribution(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """Users credited to acquisition sources by first touch, last touch and equal split."""
+    """How many users each source can claim, under four rules for those seen with several."""
     return growth.source_attribution(inputs.activity(spark, data_dir), period)
 
 
@@ -106,7 +106,7 @@ FROM (SELECT *, unnest(sources) AS source FROM users) GROUP BY source"""
 
 
 def invitation_chains(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """Users who were messaged before they arrived, traced back along their inviters to a source."""
+    """Who brought whom through the messenger, and which source started each chain."""
     return growth.invitation_chains(inputs.activity(spark, data_dir), period)
 
 

@@ -21,7 +21,7 @@ from daybrief.storage.scratch import new_folder
 def partitioned_log_store(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
-    """Both logs checked and stored by day without loss; returns the reports' 30-day window."""
+    """Files both logs by day, so that reports open only what they need; returns the last 30 days."""
     store = _load_logs(spark, data_dir, out_dir or new_folder(spark, "log-store"))
     return store.read(Period.before(as_of, LOOKBACK_DAYS).days()).select(
         "log_name", "event_date", "user_id", "post_id", "receiver_id", "action", "time", "os", "source", "loaded_at"
@@ -34,7 +34,7 @@ FROM activity WHERE {sql.last_days(30)}"""
 
 
 def landing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collector lines parsed into the two logs or quarantined; returns what became of each line."""
+    """Sorts a collector's lines into the two logs and a quarantine; returns what became of each line."""
     store = LogStore(spark, out_dir or new_folder(spark, "log-store"))
     store.ingest(inputs.landing_lines(spark, data_dir))
     return store.ingested_lines().drop("loaded_at")
@@ -44,7 +44,7 @@ LANDING_INGEST_SQL = f"WITH {sql.PARSED_LINES} SELECT * EXCLUDE (loaded_at) FROM
 
 
 def landing_merge_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A backlog of collector lines merged into the stored logs, and the totals of its days restated."""
+    """Adds a collector's lines to the stored logs; returns the daily totals with their days corrected."""
     store = _load_logs(spark, data_dir, out_dir or new_folder(spark, "log-store"))
     totals = DailyTotals(store)
     totals.refresh()
@@ -63,7 +63,7 @@ FROM (SELECT * FROM activity UNION ALL BY NAME SELECT * FROM lines) WHERE time I
 def sampled_user_panel(
     spark: SparkSession, data_dir: str, rate: float = 0.1, seed: int = 0, out_dir: str | None = None
 ) -> DataFrame:
-    """A stable tenth of the users written as a data folder of its own; returns each one's row counts."""
+    """Writes a tenth of the users as a small data folder to try things on; returns their row counts."""
     folder = out_dir or new_folder(spark, "panel")
     logs = {FEED: inputs.feed(spark, data_dir), MESSAGES: inputs.messages(spark, data_dir)}
     panel = [read_log(spark, log, write_panel(log, rows, folder, rate, seed)) for log, rows in logs.items()]

@@ -13,7 +13,7 @@ edges AS MATERIALIZED (
 
 
 def messenger_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily share of messages that get an answer within a day, and the median wait."""
+    """How responsive people are: how many messages are answered within a day, and how soon."""
     return messenger.messenger_reply_times(inputs.messages(spark, data_dir))
 
 
@@ -31,7 +31,7 @@ FROM waits GROUP BY event_date"""
 
 
 def messenger_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messenger's audience, split into groups of users connected by messages."""
+    """Whether the messenger is one network or many islands, and who is on which."""
     return messenger.messenger_components(inputs.messages(spark, data_dir))
 
 
@@ -49,7 +49,7 @@ SELECT user_id, label AS component_id, count(*) OVER (PARTITION BY label) AS com
 
 
 def messenger_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messenger users scored by how much attention reaches them from other well-connected users."""
+    """Who is central in the messenger, by PageRank over who writes to whom."""
     return messenger.messenger_influence(inputs.messages(spark, data_dir))
 
 
@@ -69,7 +69,7 @@ SELECT user_id, score FROM scores WHERE step = 20"""
 
 
 def messenger_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Circles of users who write to each other, found by spreading labels along mutual contacts."""
+    """The circles of friends within the messenger's network, and their sizes."""
     return messenger.messenger_communities(inputs.messages(spark, data_dir))
 
 

@@ -23,7 +23,7 @@ def like_propensity(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE)
 
 
 def user_segments(spark: SparkSession, data_dir: str, period: Period = HISTORY, seed: int = 0) -> DataFrame:
-    """Five behavioural segments of users, learned from their active days, views, likes and messages."""
+    """Five kinds of user, found from how often they come and how much they view, like and write."""
     return segments.user_segments(inputs.activity(spark, data_dir), period, seed=seed)
 
 
@@ -46,7 +46,7 @@ def app_daily_without_automated(spark: SparkSession, data_dir: str, as_of: date
 
 
 def audience_state_projection(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """The audience 30 days ahead, from the rates at which users move between active, idle and dormant."""
+    """Where the audience will be in 30 days if people keep arriving, lapsing and returning as now."""
     return forecast.audience_state_projection(inputs.activity(spark, data_dir), period)
 
 

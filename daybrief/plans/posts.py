@@ -10,7 +10,7 @@ from daybrief.plans.inputs import HISTORY
 
 
 def like_view_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every like matched to the view that led to it, with the time between them."""
+    """How long people take to like a post, and which likes come without any view."""
     return posts.like_view_attribution(inputs.feed(spark, data_dir))
 
 
@@ -24,7 +24,7 @@ FROM likes ASOF LEFT JOIN (SELECT * FROM feed_actions WHERE action = 'view' AND
 
 
 def top_posts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten posts that reached the most users on each day, with their views, likes and CTR."""
+    """Each day's ten most widely seen posts."""
     return posts.top_posts_daily(inputs.feed(spark, data_dir))
 
 
@@ -40,7 +40,7 @@ FROM reach QUALIFY place <= 10"""
 
 
 def post_lifecycle(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """Each post's total reach, and how quickly attention fades after its first view."""
+    """How long posts stay alive: their reach, their first day's share of views, and their half-way point."""
     return posts.post_lifecycle(inputs.feed(spark, data_dir), period)
 
 

@@ -23,7 +23,7 @@ DESTINATION = "product-team"
 def feed_report_job(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
-    """The feed report from log to outbox: yesterday's text, then seven days of chart points."""
+    """Publishes the morning's feed report, and returns its text and chart points from the outbox."""
     outbox = out_dir or new_folder(spark, "outbox")
     entries = run_feed_report(spark, as_of, inputs.source(data_dir, FEED.table), DESTINATION, outbox)
     return entries.drop("report", "destination", "panel")
@@ -38,7 +38,7 @@ UNION ALL SELECT {sql.AS_OF}, 2, event_date, metric, value, NULL FROM ({reports.
 def app_report_job(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
-    """The app report from both logs to outbox: yesterday's scorecard text, then its chart points."""
+    """Publishes the morning's app report, and returns its text and chart points from the outbox."""
     feed, messages = inputs.source(data_dir, FEED.table), inputs.source(data_dir, MESSAGES.table)
     entries = run_app_report(spark, as_of, feed, messages, DESTINATION, out_dir or new_folder(spark, "outbox"))
     return entries.drop("report", "destination")
@@ -65,7 +65,7 @@ def report_outbox(
 def app_report_backfill(
     spark: SparkSession, data_dir: str, period: Period = HISTORY, out_dir: str | None = None
 ) -> DataFrame:
-    """The app report's table rebuilt for every run date whose eight days lie in the period."""
+    """What the app report would show on each past morning whose eight days lie in the period."""
     run_dates = Period(period.first + timedelta(days=APP_REPORT_DAYS), period.last + timedelta(days=1))
     snapshots = AppSnapshots(spark, out_dir or new_folder(spark, "app-snapshots"))
     snapshots.backfill(inputs.activity(spark, data_dir), run_dates)
@@ -101,7 +101,7 @@ APP_DAILY_FROM_ROLLUP_SQL = reports.APP_DAILY_SQL
 
 
 def scheduled_report_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The scheduler's attempts replayed into an outbox with each part once, and the figures known then."""
+    """What each chat was told in the end, once retries and manual reruns are accounted for."""
     deliveries = DeliveryLog(spark, out_dir or new_folder(spark, "deliveries"))
     deliveries.replay(inputs.report_runs(spark, data_dir), inputs.activity(spark, data_dir))
     return deliveries.read()

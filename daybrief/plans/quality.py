@@ -12,7 +12,7 @@ from daybrief.plans.inputs import HISTORY
 
 
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per log and load day, the rows that the reports skip, leave out of segments or count twice."""
+    """How dirty each day's load was: nulls, future times, unknown values and repeats, per log."""
     return quality.log_quality_audit(inputs.activity(spark, data_dir))
 
 
@@ -47,7 +47,7 @@ GROUP BY ALL"""
 
 
 def report_restatement(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """Each day's figures as the 11:00 report saw them, beside the figures after late rows arrived."""
+    """How much each morning's report missed because rows had not been loaded yet."""
     return quality.report_restatement(inputs.activity(spark, data_dir), period)
 
 
@@ -62,7 +62,7 @@ FROM marked GROUP BY event_date"""
 
 
 def intraday_alerts(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """Hours in which a product's audience on one system is unusual. The first 14 days are only a baseline."""
+    """Outages and spikes too short to show in a daily figure. The first 14 days serve as a baseline."""
     watched = Period(period.first + timedelta(days=quality.ALERT_BASELINE_DAYS), period.last)
     return quality.intraday_alerts(inputs.activity(spark, data_dir), watched)
 

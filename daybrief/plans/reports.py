@@ -35,7 +35,7 @@ SELECT event_date, {sql.FEED_FIGURES} FROM feed WHERE {sql.last_days(7)} GROUP B
 
 
 def feed_daily(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Likes, views, CTR, active users and posts of the feed on each of the last eight days."""
+    """How the feed did on the app report's eight days: likes, views, CTR, users and posts."""
     return daily.feed_daily(inputs.feed(spark, data_dir), as_of)
 
 
@@ -45,7 +45,7 @@ FROM feed WHERE {sql.last_days(8)} GROUP BY event_date"""
 
 
 def messenger_daily(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Senders and messages on each of the last eight days."""
+    """How many people wrote, and how many messages, on the app report's eight days."""
     return daily.messenger_daily(inputs.messages(spark, data_dir), as_of)
 
 
@@ -55,7 +55,7 @@ FROM messenger WHERE {sql.last_days(8)} GROUP BY event_date"""
 
 
 def audience_daily(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Active users of the whole app on each of the last eight days, in total and by system."""
+    """How many people used either product on the app report's eight days, and on which system."""
     return daily.audience_daily(inputs.activity(spark, data_dir), as_of)
 
 
@@ -66,7 +66,7 @@ FROM activity WHERE {sql.last_days(8)} GROUP BY event_date"""
 
 
 def new_users_daily(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Users first seen under a source within 30 days, on each of the last eight days."""
+    """How many newcomers the app report's eight days brought, and how many of them were paid for."""
     return daily.new_users_daily(inputs.activity(spark, data_dir), as_of)
 
 
@@ -80,7 +80,7 @@ FROM arrivals WHERE {sql.last_days(8)} GROUP BY event_date"""
 
 
 def app_daily(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The app report's table: feed, messenger, audience and new users for the last eight days."""
+    """The thirteen figures per day that the app report's text and charts are both drawn from."""
     return daily.app_daily(inputs.activity(spark, data_dir), as_of).orderBy("event_date")
 
 
@@ -92,7 +92,7 @@ JOIN ({NEW_USERS_DAILY_SQL}) USING (event_date)"""
 
 
 def app_scorecard(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Yesterday's app metrics, with the daily and weekly change of the three audiences."""
+    """Yesterday at a glance: its figures, and how each audience compares with a day and a week before."""
     return daily.app_scorecard(daily.app_daily(inputs.activity(spark, data_dir), as_of), as_of)
 
 
@@ -115,7 +115,7 @@ FROM ({FEED_KPIS_SQL}) WHERE event_date = {sql.AS_OF} - 1"""
 def app_report_text(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, template: str = reports.APP_TEMPLATE
 ) -> DataFrame:
-    """The app report's message on yesterday, in three blocks: app, feed and messenger."""
+    """The scorecard in the words that the team reads each morning."""
     return reports.app_report_text(daily.app_daily(inputs.activity(spark, data_dir), as_of), as_of, template)
 
 

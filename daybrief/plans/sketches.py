@@ -13,27 +13,27 @@ from daybrief.storage.scratch import new_folder
 def approx_active_users(
     spark: SparkSession, data_dir: str, period: Period = HISTORY, out_dir: str | None = None
 ) -> DataFrame:
-    """Daily, weekly and monthly audience per system, estimated from small stored daily summaries."""
+    """DAU, WAU and MAU per system at a fraction of the exact cost, from stored daily sketches."""
     summaries = AudienceSketches(spark, out_dir or new_folder(spark, "audience-sketches"))
     summaries.summarize(inputs.activity(spark, data_dir), period)
     return summaries.active_users(period)
 
 
 def approx_post_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many different users viewed and liked every post."""
+    """Each post's viewers and likers, without shuffling every user of a viral post."""
     return sketches.approx_post_reach(inputs.feed(spark, data_dir))
 
 
 def approx_return_matrix(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """For every two days up to 30 days apart, an estimate of the users active on both."""
+    """How many of each day's users were back on each of the next 30 days, from sketches."""
     return sketches.approx_return_matrix(inputs.activity(spark, data_dir), period)
 
 
 def approx_load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late rows reach the logs, to tell how soon after midnight a report can be trusted."""
+    """How long rows take to be loaded, and so how long a report should wait for them."""
     return sketches.approx_load_delay_quantiles(inputs.activity(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts and posts that take at least 1% of a day's feed traffic."""
+    """Which accounts and posts make up 1% or more of a day's feed rows."""
     return sketches.approx_heavy_hitters(inputs.feed(spark, data_dir))

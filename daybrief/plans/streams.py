@@ -39,7 +39,7 @@ CATCH_UP = Pace()
 def stream_landing_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Collector lines parsed into the two logs as they come; returns stored and rejected lines per hour."""
+    """Ingests collector lines as they land; returns the stored and rejected lines per hour."""
     job = LineIngest(spark, out_dir or new_folder(spark, "line-ingest"))
     return job.run(inputs.landing_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
@@ -56,7 +56,7 @@ FROM lines GROUP BY load_hour"""
 def stream_feed_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The feed report's daily metrics kept current, with old days corrected when late rows arrive."""
+    """The feed's daily figures without waiting for the morning; late rows correct their own day."""
     job = FeedKpis(spark, out_dir or new_folder(spark, "feed-kpis"))
     return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
@@ -68,7 +68,7 @@ SELECT event_date, {sql.FEED_FIGURES} FROM feed WHERE time IS NOT NULL GROUP BY
 def stream_audience_day_close(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The app's daily audience from both streams, closed at the 11:00 report, with later rows set aside."""
+    """A running daily audience that stops changing once its report is sent, and what came too late."""
     job = ClosedDayAudience(spark, out_dir or new_folder(spark, "closed-days"))
     return job.run(inputs.activity_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
@@ -87,7 +87,7 @@ def stream_first_seen(
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """A registry of when each user and source was first and last seen, from the period's first day on."""
+    """The first and latest sighting of each user and source, from the period's first day on."""
     job = FirstSeenRegistry(spark, out_dir or new_folder(spark, "first-seen"), since=period.first)
     return job.run(inputs.activity_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
@@ -102,7 +102,7 @@ GROUP BY user_id, source"""
 def stream_drop_resends(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """The feed stream as a clean log, in which each repeated or resent event appears once."""
+    """The feed without the copies that retrying clients and loaders add."""
     job = CleanFeed(spark, out_dir or new_folder(spark, "clean-feed"))
     return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
@@ -115,7 +115,7 @@ FROM feed_actions WHERE time BETWEEN loaded_at - INTERVAL 7 DAY AND loaded_at"""
 def stream_sliding_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Audience and volume of the whole app over the past hour, for every quarter of an hour."""
+    """How busy the app is right now: the last hour's users and volumes, every 15 minutes."""
     job = SlidingActivity(spark, out_dir or new_folder(spark, "sliding-activity"))
     return job.run(inputs.activity_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
@@ -130,7 +130,7 @@ WHERE time BETWEEN loaded_at - INTERVAL 2 HOUR AND loaded_at GROUP BY window_sta
 def stream_session_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Feed sessions tracked as events arrive; returns their number and length per day."""
+    """How many feed visits start each day and how long they last, those under way included."""
     job = FeedSessions(spark, out_dir or new_folder(spark, "feed-sessions"))
     return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), pace.interval)
 
@@ -153,7 +153,7 @@ FROM spans GROUP BY event_date"""
 def stream_view_conversion(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Live views matched with the likes that follow within ten minutes; returns the hourly conversion."""
+    """What share of each hour's views earn a like within ten minutes."""
     job = ViewConversion(spark, out_dir or new_folder(spark, "view-conversion"))
     return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), pace.interval)
 

@@ -10,7 +10,7 @@ from daybrief.plans.inputs import HISTORY
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
-    """One profile per user across feed and messenger: recency, frequency, longest streak and volumes."""
+    """Everything about a user in one row, for looking one up or picking a group to contact."""
     return users.user_activity_summary(inputs.activity(spark, data_dir), period)
 
 
@@ -29,7 +29,7 @@ GROUP BY user_id, longest_streak"""
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's activity across feed and messenger, cut into sessions by 30 idle minutes."""
+    """Each visit to the app with what happened in it; half an hour of silence ends a visit."""
     return users.user_sessions(inputs.activity(spark, data_dir))
 
 
@@ -44,7 +44,7 @@ FROM activity ASOF JOIN sessions USING (user_id, time) WHERE time IS NOT NULL GR
 
 
 def engagement_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact daily distribution of views, likes and messages per active user."""
+    """How much the typical and the keenest users do in a day, which a mean cannot tell."""
     return users.engagement_percentiles(inputs.activity(spark, data_dir))
 
 
