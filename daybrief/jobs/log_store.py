@@ -49,6 +49,8 @@ class LogStore:
             "payload": F.when(~accepted, F.col("payload")),
         }
         with cached(parse_lines(lines.distinct()).withColumns(for_storage)) as parsed:
+            # Fill the cache first, or each of the writes that run together would parse the lines itself.
+            parsed.count()
             parts = {table: accepted & (F.col("log_name") == name) for name, table in self.tables.items()}
             parts[self.quarantine] = ~accepted
             writes = (partial(table.append_missing, parsed.where(part), "line_id") for table, part in parts.items())

@@ -44,8 +44,8 @@ def feed_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFrame
     return stream_log(spark, FEED, source(data_dir, FEED.table, **options))
 
 
-def activity_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
-    return union_activity(*(stream_log(spark, log, source(data_dir, log.table, **options)) for log in LOGS))
+def log_streams(spark: SparkSession, data_dir: str, **options: str) -> list[DataFrame]:
+    return [stream_log(spark, log, source(data_dir, log.table, **options)) for log in LOGS]
 
 
 def landing_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:

@@ -41,7 +41,7 @@ def stream_landing_ingest(
 ) -> DataFrame:
     """Ingests collector lines as they land; returns the stored and rejected lines per hour."""
     job = LineIngest(spark, out_dir or new_folder(spark, "line-ingest"))
-    return job.run(inputs.landing_stream(spark, data_dir, **pace.reader_options), pace.interval)
+    return job.run(inputs.landing_stream(spark, data_dir, **pace.reader_options), interval=pace.interval)
 
 
 STREAM_LANDING_INGEST_SQL = f"""
@@ -58,7 +58,7 @@ def stream_feed_kpis(
 ) -> DataFrame:
     """The feed's daily figures without waiting for the morning; late rows correct their own day."""
     job = FeedKpis(spark, out_dir or new_folder(spark, "feed-kpis"))
-    return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), pace.interval)
+    return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), interval=pace.interval)
 
 
 STREAM_FEED_KPIS_SQL = f"""{sql.WITH_LOGS}
@@ -70,7 +70,7 @@ def stream_audience_day_close(
 ) -> DataFrame:
     """A running daily audience that stops changing once its report is sent, and what came too late."""
     job = ClosedDayAudience(spark, out_dir or new_folder(spark, "closed-days"))
-    return job.run(inputs.activity_stream(spark, data_dir, **pace.reader_options), pace.interval)
+    return job.run(*inputs.log_streams(spark, data_dir, **pace.reader_options), interval=pace.interval)
 
 
 STREAM_AUDIENCE_DAY_CLOSE_SQL = f"""{sql.WITH_LOGS}
@@ -89,7 +89,7 @@ def stream_first_seen(
 ) -> DataFrame:
     """The first and latest sighting of each user and source, from the period's first day on."""
     job = FirstSeenRegistry(spark, out_dir or new_folder(spark, "first-seen"), since=period.first)
-    return job.run(inputs.activity_stream(spark, data_dir, **pace.reader_options), pace.interval)
+    return job.run(*inputs.log_streams(spark, data_dir, **pace.reader_options), interval=pace.interval)
 
 
 STREAM_FIRST_SEEN_SQL = f"""{sql.WITH_LOGS}
@@ -104,7 +104,7 @@ def stream_drop_resends(
 ) -> DataFrame:
     """The feed without the copies that retrying clients and loaders add."""
     job = CleanFeed(spark, out_dir or new_folder(spark, "clean-feed"))
-    return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), pace.interval)
+    return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), interval=pace.interval)
 
 
 STREAM_DROP_RESENDS_SQL = """
@@ -117,7 +117,7 @@ def stream_sliding_activity(
 ) -> DataFrame:
     """How busy the app is right now: the last hour's users and volumes, every 15 minutes."""
     job = SlidingActivity(spark, out_dir or new_folder(spark, "sliding-activity"))
-    return job.run(inputs.activity_stream(spark, data_dir, **pace.reader_options), pace.interval)
+    return job.run(*inputs.log_streams(spark, data_dir, **pace.reader_options), interval=pace.interval)
 
 
 STREAM_SLIDING_ACTIVITY_SQL = f"""{sql.WITH_LOGS}
@@ -132,7 +132,7 @@ def stream_session_metrics(
 ) -> DataFrame:
     """How many feed visits start each day and how long they last, those under way included."""
     job = FeedSessions(spark, out_dir or new_folder(spark, "feed-sessions"))
-    return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), pace.interval)
+    return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), interval=pace.interval)
 
 
 STREAM_SESSION_METRICS_SQL = """
@@ -155,7 +155,7 @@ def stream_view_conversion(
 ) -> DataFrame:
     """What share of each hour's views earn a like within ten minutes."""
     job = ViewConversion(spark, out_dir or new_folder(spark, "view-conversion"))
-    return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), pace.interval)
+    return job.run(inputs.feed_stream(spark, data_dir, **pace.reader_options), interval=pace.interval)
 
 
 STREAM_VIEW_CONVERSION_SQL = """

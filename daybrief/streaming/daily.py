@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from daybrief.functions import measures as m
 from daybrief.functions.clock import loaded_in_time
 from daybrief.metrics.daily import feed_user_days, kpis_of_user_days
-from daybrief.operators.activity import NEWCOMER_KEYS, add_user_totals
+from daybrief.operators.activity import NEWCOMER_KEYS, add_user_totals, union_activity
 from daybrief.operators.series import join_daily
 from daybrief.sources.schemas import FEED, MESSAGES
 from daybrief.storage.table import Batch, Table
@@ -39,8 +39,8 @@ class FeedKpis(StreamJob):
         self.users = Table(spark, f"{folder}/users", _FEED_USER_SCHEMA, "event_date", fold=_sum_user_days)
         self.days = Table(spark, f"{folder}/days", _FEED_DAY_SCHEMA)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        dated = stream.where(m.present("event_date")).select("event_date", "user_id", "action")
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        dated = feed.where(m.present("event_date")).select("event_date", "user_id", "action")
         return {"days": each_batch(dated, self._store)}
 
     def read(self) -> DataFrame:
@@ -62,14 +62,15 @@ class ClosedDayAudience(StreamJob):
         self.users = Table(spark, f"{folder}/users", _AUDIENCE_USER_SCHEMA, "event_date", fold=_sum_user_days)
         self.days = Table(spark, f"{folder}/days", _AUDIENCE_DAY_SCHEMA)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        in_time = stream.where(loaded_in_time()).select(
+    def writers(self, *logs: DataFrame) -> dict[str, DataStreamWriter]:
+        activity = union_activity(*logs)
+        in_time = activity.where(loaded_in_time()).select(
             "event_date",
             "user_id",
             (F.col("os") == m.ANDROID).cast("long").alias("android_rows"),
             (F.col("os") == m.IOS).cast("long").alias("ios_rows"),
         )
-        late = stream.where(~loaded_in_time())
+        late = activity.where(~loaded_in_time())
         return {
             "days": each_batch(in_time, self._store),
             "late_rows": late.writeStream.format("parquet").option("path", f"{self.folder}/late_rows"),
@@ -110,10 +111,11 @@ class FirstSeenRegistry(StreamJob):
         self.since = since
         self.pairs = Table(spark, f"{folder}/pairs", _REGISTRY_SCHEMA, fold=_merge_sightings)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writers(self, *logs: DataFrame) -> dict[str, DataStreamWriter]:
+        activity = union_activity(*logs)
         time = F.col("time")
         plausible = (F.col("event_date") >= self.since) & (time <= F.col("loaded_at"))
-        sightings = stream.where(m.present("user_id") & plausible).select(
+        sightings = activity.where(m.present("user_id") & plausible).select(
             *NEWCOMER_KEYS,
             time.alias("first_time"),
             time.alias("last_time"),

@@ -30,8 +30,8 @@ class LineIngest(StreamJob):
         super().__init__(spark, folder)
         self.store = LogStore(spark, folder)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"lines": each_batch(stream, lambda lines, _: self.store.ingest(lines))}
+    def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"lines": each_batch(lines, lambda rows, _: self.store.ingest(rows))}
 
     def read(self) -> DataFrame:
         """The events stored in each log and the lines rejected, per hour of loading."""
@@ -53,10 +53,10 @@ class CleanFeed(StreamJob):
         super().__init__(spark, folder)
         self.events = Table(spark, f"{folder}/events", _CLEAN_SCHEMA, partition_by="event_date")
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        fresh = first_arrivals(admit(stream, RESEND_HORIZON).select(*_EVENT, "instant"))
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        fresh = first_arrivals(admit(feed, RESEND_HORIZON).select(*_EVENT, "instant"))
         events = fresh.select(*_EVENT, event_day().alias("event_date"))
-        refused = stream.where(~loaded_within(RESEND_HORIZON)).select(*FEED.schema.names)
+        refused = feed.where(~loaded_within(RESEND_HORIZON)).select(*FEED.schema.names)
         return {
             "events": each_new_batch(events, self.events, self.events.append).outputMode("update"),
             "set_aside": refused.writeStream.format("parquet").option("path", f"{self.folder}/set_aside"),

@@ -39,8 +39,8 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by name, complete but for trigger and checkpoint."""
+    def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's queries over its input streams, by name and complete but for trigger and checkpoint."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -49,7 +49,7 @@ class StreamJob(ABC):
     def checkpoint_folder(self, query: str) -> str:
         return f"{self.folder}/checkpoints/{query}"
 
-    def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
+    def run(self, *streams: DataFrame, interval: str | None = None) -> DataFrame:
         """Process the input that is there and return the result or, given an ``interval``, keep going.
 
         If one of the job's queries fails, the others are stopped and its error is raised.
@@ -58,7 +58,7 @@ class StreamJob(ABC):
         queries: list[StreamingQuery] = []
         try:
             with _state_settings(self.spark):
-                for name, writer in self.writers(stream).items():
+                for name, writer in self.writers(*streams).items():
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_folder(name)))
             running = queries
             while running:

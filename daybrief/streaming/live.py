@@ -39,11 +39,10 @@ class SlidingActivity(StreamJob):
         super().__init__(spark, folder)
         self.windows = Table(spark, f"{folder}/windows", _WINDOW_SCHEMA)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writers(self, *logs: DataFrame) -> dict[str, DataStreamWriter]:
         window = F.window("instant", duration(HOUR), duration(SLIDE))
-        events = stream.select("log_name", "user_id", "action", "time", "loaded_at")
         # Each log has its own watermark and Spark follows the slower, so either log may run ahead.
-        rows = union_activity(*(admit(events.where(log), ACTIVITY_DELAY) for log in (m.in_feed(), m.in_messenger())))
+        rows = union_activity(*(admit(log, ACTIVITY_DELAY) for log in logs))
         kinds = {"views": m.is_view(), "likes": m.is_like(), "messages": m.is_message()}
         volumes = rows.select(window, *(kind.cast("long").alias(name) for name, kind in kinds.items()))
         joined = first_arrivals(rows.where(m.present("user_id")).select(window, "user_id"))
@@ -70,10 +69,10 @@ class FeedSessions(StreamJob):
         super().__init__(spark, folder)
         self.closed = Table(spark, f"{folder}/closed", _SESSION_SCHEMA, partition_by="event_date")
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         # Spark joins rows that are exactly one gap apart, and here such a pause ends the session.
         session = F.session_window("instant", duration(SESSION_GAP - MICROSECOND))
-        rows = admit(stream.where(m.present("user_id")).select("user_id", "time", "loaded_at"), SESSION_DELAY)
+        rows = admit(feed.where(m.present("user_id")).select("user_id", "time", "loaded_at"), SESSION_DELAY)
         # Named as in the state store, so that open and closed sessions are read alike.
         spans = rows.groupBy("user_id", session).agg(
             F.min("time").alias("min"), F.max("time").alias("max"), F.count("*").alias("count")
@@ -120,9 +119,9 @@ class ViewConversion(StreamJob):
         self.actions = Table(spark, f"{folder}/actions", _ACTION_SCHEMA, partition_by="event_date")
         self.hours = Table(spark, f"{folder}/hours", _CONVERSION_SCHEMA)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         matchable = m.present("user_id", "post_id") & F.col("action").isin(*m.ACTIONS)
-        admitted = stream.where(matchable & loaded_within(CONVERSION_DELAY))
+        admitted = feed.where(matchable & loaded_within(CONVERSION_DELAY))
         return {"hours": each_batch(admitted.select(*self.actions.schema.names), self._store)}
 
     def read(self) -> DataFrame:

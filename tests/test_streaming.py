@@ -125,7 +125,7 @@ def test_rows_that_miss_the_report_go_to_the_side_table(spark, tmp_path):
     too_late = message(2, 1, "03-08 10:00", loaded_at=at("03-09 11:00") + TICK)
     folder = write_data_folder(tmp_path, feed_actions=[just_in_time], message_actions=[too_late])
     job = ClosedDayAudience(spark, str(tmp_path / "job"))
-    assert rows_of(job.run(inputs.activity_stream(spark, folder))) == [(day("03-08"), 1, 1, 0, 1)]
+    assert rows_of(job.run(*inputs.log_streams(spark, folder))) == [(day("03-08"), 1, 1, 0, 1)]
     assert rows_of(job.late_rows(), *too_late) == [tuple(too_late.values())]
 
 
