@@ -10,7 +10,7 @@ from daybrief.models.logistic import fit_probability
 from daybrief.operators.activity import identified
 from daybrief.operators.skew import Skew
 from daybrief.periods import Period
-from daybrief.storage.scratch import durable
+from daybrief.storage.scratch import durable_table
 
 HISTORY_DAYS = 28
 # A user's or post's like rate starts from this many views at the overall rate.
@@ -26,14 +26,14 @@ def like_propensity(feed: DataFrame, period: Period, training_days: int = 7) ->
     days. Their weights are fitted on the ``training_days`` before the period.
     """
     training = Period.before(period.first, training_days)
-    pairs = durable(_viewed_pairs(feed, Period(training.first - timedelta(days=HISTORY_DAYS), period.last)))
+    pairs = durable_table(_viewed_pairs(feed, Period(training.first - timedelta(days=HISTORY_DAYS), period.last)))
     views, likes = pairs.where(training.covers()).agg(F.count("*"), F.count_if("liked")).first()
     overall_rate = (likes + 1) / (views + 2)
 
     examples = recent = pairs.where(F.col("event_date") >= training.first)
     for side, column in _SIDES.items():
         examples = Skew.measure(recent, column, "event_date").join(examples, _record(pairs, side, column))
-    examples = durable(examples)
+    examples = durable_table(examples)
 
     features = {f"{side}_odds": _log_odds(side, overall_rate) for side in _SIDES}
     features |= {name: F.col(name) for name in ("on_ios", "from_ads")}

@@ -35,7 +35,7 @@ def durable(rows: DataFrame) -> DataFrame:
 
 
 def durable_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`durable`, but as Parquet, whose true size Spark knows.
+    """Like :func:`durable`, but as Parquet: far smaller for large frames, and of a size that Spark knows.
 
     A checkpoint inherits its plan's estimated size. In a loop that joins a frame with itself, that estimate
     is squared with every pass until planning stalls.
