@@ -2,15 +2,20 @@
 
 from collections.abc import Mapping
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Views belong to the whole session, so another thread must not replace them before a statement is resolved.
+_VIEWS_IN_USE = Lock()
+
 
 def run_sql(spark: SparkSession, text: str, as_of: date, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run Spark SQL over ``tables``, which become temporary views under their names.
 
     The run date is bound to the parameter ``:as_of``, so one text serves every day.
     """
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(text, args={"as_of": as_of})
+    with _VIEWS_IN_USE:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+        return spark.sql(text, args={"as_of": as_of})

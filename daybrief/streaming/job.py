@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,6 +26,7 @@ _STATE_SETTINGS = {
     # Folds a busy account's rows into sessions before they are shuffled to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_SETTINGS_IN_USE = Lock()
 
 
 class OutOfOrderError(RuntimeError):
@@ -57,7 +59,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
-            with _state_settings(self.spark):
+            with _SETTINGS_IN_USE, _state_settings(self.spark):
                 for name, writer in self.writers(*streams).items():
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_folder(name)))
             running = queries

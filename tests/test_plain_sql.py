@@ -1,11 +1,15 @@
 """Every named query that plain SQL can state, held to that SQL."""
 
+from functools import partial
+
 import pytest
 
+from daybrief.jobs.concurrency import run_together
 from daybrief.plans.catalog import QUERIES, plain_sql
 from tests.comparison import assert_same_rows, run_plain_sql
 
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
+REFUSE_EMPTY_LOGS = {"feed_report_job", "app_report_job", "report_outbox"}
 SPLIT_WHEN_HOT = [
     "like_view_attribution",
     "post_lifecycle",
@@ -18,19 +22,30 @@ SPLIT_WHEN_HOT = [
 ]
 
 
-def check(spark, name, folder):
+def check(spark, name, folder, least_rows=1):
     query = QUERIES[name]
     expected = run_plain_sql(plain_sql(query), folder)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, folder), expected)
+    try:
+        assert expected.num_rows >= least_rows
+        assert_same_rows(query(spark, folder), expected)
+    except AssertionError as error:
+        error.add_note(f"over {folder}")
+        raise
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "data_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_the_query_equals_its_sql(request, spark, name, folder):
-    check(spark, name, request.getfixturevalue(folder))
+def test_the_query_equals_its_sql(spark, data_dir, awkward_dir, empty_dir, name):
+    checks = [partial(check, spark, name, data_dir), partial(check, spark, name, awkward_dir)]
+    if name not in REFUSE_EMPTY_LOGS:
+        checks.append(partial(check, spark, name, empty_dir, least_rows=0))
+    run_together(spark, *checks)
 
 
 @pytest.mark.parametrize("name", SPLIT_WHEN_HOT)
 def test_splitting_hot_keys_changes_nothing(spark, awkward_dir, low_skew_limit, name):
     check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED - REFUSE_EMPTY_LOGS))
+def test_the_other_queries_cope_with_empty_logs(spark, empty_dir, name):
+    assert all(column.null_count == 0 for column in QUERIES[name](spark, empty_dir).toArrow().columns)

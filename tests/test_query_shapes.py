@@ -1,13 +1,12 @@
-"""What must hold for every named query: it copes with empty logs, and its plan can scale."""
+"""What the physical plans must look like in order to scale."""
 
 import re
 
 import pytest
 
-from daybrief.plans.catalog import QUERIES, plain_sql
-from tests.comparison import assert_same_rows, plan_of, run_plain_sql
+from daybrief.plans.catalog import QUERIES
+from tests.comparison import plan_of
 
-REFUSE_EMPTY_LOGS = {"feed_report_job", "app_report_job", "report_outbox"}
 REPORT_TABLES = ["feed_kpis", "feed_daily", "messenger_daily", "audience_daily", "new_users_daily", "app_daily"]
 LARGE_SHUFFLES = [
     "app_scorecard",
@@ -24,15 +23,6 @@ LARGE_SHUFFLES = [
 ]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in REFUSE_EMPTY_LOGS])
-def test_empty_logs(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir).toArrow()
-    if text := plain_sql(QUERIES[name]):
-        assert_same_rows(result, run_plain_sql(text, empty_dir))
-    else:
-        assert all(column.null_count == 0 for column in result.columns)
-
-
 @pytest.mark.parametrize("name", REPORT_TABLES)
 def test_the_window_and_the_columns_reach_every_scan(spark, awkward_dir, name):
     plan = plan_of(QUERIES[name](spark, awkward_dir))
