@@ -40,20 +40,17 @@ def with_baselines(
     Each row is sent to the days that it is a baseline for, so a gap gives null and never a
     neighbour's value. A day that has a baseline but no row is included, with ``observed`` false.
     """
-    lag = F.col("lag")
-    own_columns = [name for name in series.columns if name not in ("event_date", *segments)]
+    is_own = F.col("lag") == 0
+    is_base = {suffix: F.col("lag") == days for suffix, days in lags.items()}
+    own_row = F.struct(*(name for name in series.columns if name not in ("event_date", *segments)))
+    baselines = {
+        f"{metric}_{suffix}": F.max(F.when(is_base[suffix], F.col(metric))) for metric in metrics for suffix in lags
+    }
     return (
         series.withColumn("lag", F.explode(F.lit([0, *lags.values()])))
-        .groupBy(F.date_add("event_date", lag).alias("event_date"), *segments)
-        .agg(
-            F.bool_or(lag == 0).alias("observed"),
-            *(F.max(F.when(lag == 0, F.col(name))).alias(name) for name in own_columns),
-            *(
-                F.max(F.when(lag == days, F.col(metric))).alias(f"{metric}_{suffix}")
-                for metric in metrics
-                for suffix, days in lags.items()
-            ),
-        )
+        .groupBy(F.date_add("event_date", "lag").alias("event_date"), *segments)
+        .agg(F.max(F.when(is_own, own_row)).alias("own"), *(value.alias(name) for name, value in baselines.items()))
+        .select("event_date", *segments, F.col("own").isNotNull().alias("observed"), "own.*", *baselines)
     )
 
 
@@ -69,14 +66,7 @@ def with_changes(series: DataFrame, metrics: Sequence[str], lags: Mapping[str, i
 
 def chart_series(series: DataFrame, panels: Mapping[str, Sequence[str]]) -> DataFrame:
     """A wide series as chart points ``(panel, metric, event_date, value)``. Null values stay."""
-    points = [
-        F.struct(
-            F.lit(panel).alias("panel"),
-            F.lit(metric).alias("metric"),
-            "event_date",
-            F.col(metric).cast("double").alias("value"),
-        )
-        for panel, metrics in panels.items()
-        for metric in metrics
-    ]
-    return series.select(F.inline(F.array(*points)))
+    metrics = [metric for drawn in panels.values() for metric in drawn]
+    panel = F.coalesce(*(F.when(F.col("metric").isin(*drawn), name) for name, drawn in panels.items()))
+    points = series.unpivot("event_date", metrics, "metric", "value")
+    return points.select(panel.alias("panel"), "metric", "event_date", F.col("value").cast("double"))
