@@ -24,17 +24,19 @@ def automated_account_scores(activity: DataFrame, threshold: float = AUTOMATED_S
     """Each account's behaviour, its ``automation_score``, its ``main_signal`` and a verdict.
 
     Five traits are compared with the population's median and spread: a fast pace, long hours, evenly
-    spaced actions, a single kind of action, and many likes per view. The score is the length of the
+    spaced actions, liking without viewing, and viewing without liking. The score is the length of the
     vector of their excesses, discounted for accounts with few rows. To leave the accounts out of a
     report, pass the result to :func:`without_automated`.
     """
     accounts = durable(account_behaviour(activity))
+    views, likes = F.col("views"), F.col("likes")
+    like_odds = F.when(views + likes >= EVIDENCE_ROWS, F.log((likes + 1) / (views + 1)))
     traits = {
         "pace": F.log("rows_per_hour"),
         "stamina": F.log("hours_per_day"),
         "regularity": -F.log(F.col("gap_spread") + 0.1),
-        "monotony": F.col("top_action_share"),
-        "liking": F.col("like_share"),
+        "liking": like_odds,
+        "scraping": -like_odds,
     }
     established = accounts.where(F.col("row_count") >= EVIDENCE_ROWS)
     # Quartiles are exact over values cut to two decimals, which bounds what the aggregate must hold.
@@ -90,16 +92,15 @@ def account_behaviour(activity: DataFrame) -> DataFrame:
         F.sum(F.aggregate("pauses", F.lit(0.0), lambda total, x: total + x)).alias("gap_sum"),
         F.sum(F.aggregate("pauses", F.lit(0.0), lambda total, x: total + x * x)).alias("gap_squares"),
     )
-    rows, views, likes, gaps = (F.sum(name) for name in ("rows", "views", "likes", "gaps"))
+    rows, gaps = F.sum("rows"), F.sum("gaps")
     variance = F.greatest(F.sum("gap_squares") / gaps - (F.sum("gap_sum") / gaps) ** 2, F.lit(0.0))
     return days.groupBy("user_id").agg(
         rows.alias("row_count"),
+        *m.sums("views", "likes", "messages"),
         F.count("*").alias("active_days"),
         (rows / F.sum("hours")).alias("rows_per_hour"),
         F.avg("hours").alias("hours_per_day"),
         F.when(gaps >= EVIDENCE_ROWS // 2, F.round(F.sqrt(variance), 6)).alias("gap_spread"),
-        (F.greatest(views, likes, F.sum("messages")) / rows).alias("top_action_share"),
-        F.try_divide(likes, views + likes).alias("like_share"),
     )
 
 

@@ -145,13 +145,17 @@ def test_scripted_accounts_stand_out_from_people(spark):
         for n in range(4):
             rows += session(user, at("03-01 09:00") + timedelta(days=n), human_pauses(draw.randint(5, 20)), usual)
     rows += session(100, at("03-01 09:00"), [120] * 59, usual)
-    rows += session(101, at("03-01 09:00"), human_pauses(40), ["like"]) * 3
+    rows += session(101, at("03-01 09:00"), human_pauses(40), usual) * 3
+    for n in range(20):
+        rows += session(103, at("02-01 09:00") + timedelta(days=n), human_pauses(12), ["like"])
+    for n in range(60):
+        rows += session(104, at("01-01 09:00") + timedelta(days=n), human_pauses(12), ["view"])
     for hour in range(48):
         rows += session(102, at("03-01") + timedelta(hours=hour), human_pauses(4), usual)
 
     scores = automation.automated_account_scores(activity_of(spark, rows))
     flagged = rows_of(scores.where("looks_automated"), "user_id", "main_signal")
-    assert flagged == [(100, "regularity"), (101, "pace"), (102, "stamina")]
+    assert flagged == [(100, "regularity"), (101, "pace"), (102, "stamina"), (103, "liking"), (104, "scraping")]
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10])
