@@ -129,10 +129,11 @@ class ViewConversion(StreamJob):
 
     def _store(self, actions: DataFrame, batch: Batch) -> None:
         touched = {date.fromisoformat(day) for day in self.actions.append(actions, batch)}
-        # A like just after midnight converts a view of the day before.
-        affected = touched | {day - DAY for day in touched}
-        hours = hourly_view_conversion(self.actions.read(affected | {day + DAY for day in affected}))
-        self.hours.upsert(hours.where(event_day("hour_start").isin(affected)), ["hour_start"])
+        nearby = self.actions.read(day + step * DAY for day in touched for step in (-1, 0, 1))
+        # A like just after midnight converts a view in the last hour of the day before.
+        hour = F.col("hour_start")
+        affected = event_day(hour).isin(touched) | event_day(hour + F.lit(HOUR)).isin(touched)
+        self.hours.upsert(hourly_view_conversion(nearby).where(affected), ["hour_start"])
 
 
 def _describe_sessions(spans: DataFrame) -> DataFrame:
