@@ -28,11 +28,15 @@ class Skew:
     parts: Mapping[int, int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, *keys: str, row_count: int | None = None) -> Self:
-        """Scan ``rows`` once, now. A ``row_count`` that is too small to be skewed saves the scan."""
+    def measure(cls, rows: DataFrame, *keys: str, row_count: int | None = None, weight: str | None = None) -> Self:
+        """Scan ``rows`` once, now. A ``row_count`` that is too small to be skewed saves the scan.
+
+        If the rows are totals, ``weight`` names the column that says how many rows each stands for.
+        """
         if row_count is not None and row_count <= MIN_PART_ROWS:
             return cls(keys, {})
-        sizes = dict(rows.groupBy(_bucket(keys)).count().where(F.col("count") > MIN_PART_ROWS).collect())
+        size = (F.sum(weight) if weight else F.count("*")).alias("size")
+        sizes = dict(rows.groupBy(_bucket(keys)).agg(size).where(F.col("size") > MIN_PART_ROWS).collect())
         limit = max(MIN_PART_ROWS, 2 * sum(sizes.values()) / BUCKETS)
         return cls(keys, {bucket: math.ceil(size / limit) for bucket, size in sizes.items() if size > limit})
 
@@ -50,9 +54,11 @@ class Skew:
         single = rows.where(~self.is_hot()).withColumn("count", F.lit(1).cast("long"))
         return single.union(rows.where(self.is_hot()).groupBy(*rows.columns).count()) if self.parts else single
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Assign each of the distinct ``rows`` to a part by its content, so that a retried task agrees."""
-        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), self._parts())) if self.parts else rows
+    def scatter(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
+        """Assign each row to a part by its content, or by the integer ``by``, on which a retried task must agree."""
+        if not self.parts:
+            return rows
+        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns) if by is None else by, self._parts()))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each row of ``lookup`` to every part of its key."""
@@ -60,9 +66,9 @@ class Skew:
             return lookup
         return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._parts() - 1)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", by: Column | None = None) -> DataFrame:
         """An inner, left or anti join of skewed ``rows`` with a ``lookup`` that has one row per key."""
-        return self.scatter(rows).join(self.replicate(lookup), self.join_keys, how).drop(_SALT)
+        return self.scatter(rows, by).join(self.replicate(lookup), self.join_keys, how).drop(_SALT)
 
     def _parts(self) -> Column:
         by_bucket = F.map_from_arrays(F.lit(list(self.parts)), F.lit(list(self.parts.values())))

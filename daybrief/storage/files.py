@@ -12,6 +12,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The one full spelling of this path, with its file system's scheme."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -32,13 +36,17 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
+
+    def remove_on_exit(self) -> None:
+        """Have this folder, which the running application made for itself, removed when the application ends."""
+        self._files.deleteOnExit(self._path)

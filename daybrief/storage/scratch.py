@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybrief.storage.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,14 +36,17 @@ def durable(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def durable_table(rows: DataFrame) -> DataFrame:
+def durable_table(rows: DataFrame, **options: str) -> DataFrame:
     """Like :func:`durable`, but as Parquet: far smaller for large frames, and of a size that Spark knows.
 
     A checkpoint inherits its plan's estimated size. In a loop that joins a frame with itself, that estimate
     is squared with every pass until planning stalls.
+
+    ``options`` go to the Parquet writer. The table's new folder is removed when the application ends.
     """
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
+    Location(rows.sparkSession, folder).remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -109,6 +109,10 @@ class Table:
         """Make ``rows`` the content of ``partitions``. A partition that gets no row is left empty."""
         self._commit(self._current(), rows, replaced=[str(value) for value in partitions])
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the whole table."""
+        self._commit(_Version(self._current().number), rows, replaced=())
+
     def merge(
         self,
         changes: DataFrame,
@@ -171,7 +175,7 @@ class Table:
         writes = base.writes | {partition: [] for partition in replaced}
         writes |= {partition: [*writes.get(partition, ()), write] for partition in written}
         version = _Version(base.number + 1, writes, base.batches | dict([batch] if batch else []))
-        self._version_file(version.number).publish_text(json.dumps(asdict(version)))
+        self._version_file(version.number).publish(json.dumps(asdict(version)).encode())
 
         if crowded := [value for value, ids in writes.items() if len(ids) > MAX_WRITES_PER_PARTITION]:
             self._commit(version, self.fold(self._read(version, crowded)), replaced=crowded)
