@@ -16,10 +16,12 @@ from these covers every byte and does not depend on how the corpus is partitione
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +87,21 @@ class Shape:
         return places
 
 
+@dataclass(frozen=True)
+class BitCounts:
+    """The zeros and ones that followed the contexts of each slot. The table travels as compressed ``blocks``."""
+
+    table_bits: int
+    blocks: dict[int, bytes]
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        table = np.zeros((1 << self.table_bits - _BLOCK_BITS, 2 << _BLOCK_BITS), np.float32)
+        for number, block in self.blocks.items():
+            table[number] = np.frombuffer(zstandard.decompress(block), "<f4")
+        return table.reshape(-1, 2)
+
+
 class _Prediction(NamedTuple):
     """What was computed for each bit of some windows, as learning needs it."""
 
@@ -99,7 +116,7 @@ class _Prediction(NamedTuple):
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """A model of fixed size: the broadcast ``counts``, and the mixer's and refiner's ``parameters`` in one vector."""
+    """A model of fixed size: broadcast :class:`BitCounts`, and the refiner's and mixer's ``parameters``."""
 
     shape: Shape
     counts: Broadcast
@@ -144,7 +161,7 @@ class ContextMixer:
     def _predict(self, windows: np.ndarray, counted: bool) -> _Prediction:
         """A bit that was ``counted`` is taken out of the counts first, or rare contexts would seem infallible."""
         nodes, bits = _bit_paths(self.shape.next_bytes(windows))
-        seen = self.counts.value.take(self.shape.homes(windows)[:, None, :] ^ nodes[:, :, None], axis=0)
+        seen = self.counts.value.table.take(self.shape.homes(windows)[:, None, :] ^ nodes[:, :, None], axis=0)
         zeros, ones = seen[..., 0], seen[..., 1]
         if counted:
             zeros, ones = zeros - (1 - bits[..., None]), ones - bits[..., None]
@@ -209,8 +226,8 @@ def fit_context_mixer(windows: DataFrame, shape: Shape) -> ContextMixer:
     return model
 
 
-def _count_bits(windows: DataFrame, shape: Shape) -> np.ndarray:
-    """The zeros and ones that followed the contexts of each slot. Each block of the table is totalled by one task."""
+def _count_bits(windows: DataFrame, shape: Shape) -> BitCounts:
+    """Count every training bit under each of its contexts. Each block of the table is totalled by one task."""
 
     def by_context(batch: pa.RecordBatch) -> Columns:
         packed = batch["window"].to_numpy().view(np.uint64)
@@ -224,7 +241,7 @@ def _count_bits(windows: DataFrame, shape: Shape) -> np.ndarray:
             nodes, bits = _bit_paths(events & 255)
             cells = ((events[:, None] >> 8 ^ nodes) * 2 + bits) % len(totals)
             totals += np.bincount(cells.ravel(), batch["count"].to_numpy().repeat(8), len(totals))
-        yield pa.record_batch({"block": [key[0].as_py()], "totals": [totals.astype("<f4").tobytes()]})
+        yield pa.record_batch({"block": [key[0].as_py()], "totals": [zstandard.compress(totals.astype("<f4"))]})
 
     blocks = (
         map_batches(windows, lambda batches: map(by_context, batches), "event bigint, count bigint")
@@ -234,10 +251,7 @@ def _count_bits(windows: DataFrame, shape: Shape) -> np.ndarray:
         .groupBy("block")
         .applyInArrow(total_block, "block bigint, totals binary")
     )
-    table = np.zeros((1 << shape.table_bits - _BLOCK_BITS, 2 << _BLOCK_BITS), np.float32)
-    for block, totals in blocks.collect():
-        table[block] = np.frombuffer(totals, "<f4")
-    return table.reshape(-1, 2)
+    return BitCounts(shape.table_bits, dict(blocks.collect()))
 
 
 def _learner_streams(windows: DataFrame) -> DataFrame:

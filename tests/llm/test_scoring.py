@@ -51,10 +51,10 @@ def test_remembered_costs_equal_fresh_ones(model):
 
 def test_the_model_does_not_depend_on_partitioning(spark, model):
     other = fit_context_mixer(count_windows(corpus(spark, TRAINING[::-1], partitions=1), SHAPE), SHAPE)
-    assert (other.counts.value == model.counts.value).all()
+    assert other.counts.value == model.counts.value
     assert other.parameters == pytest.approx(model.parameters)
     bits = 8 * sum(len(b" ".join(tokens(text))) for _, text in TRAINING)
-    assert model.counts.value.sum(dtype=float) == bits * (SHAPE.order + 1)
+    assert model.counts.value.table.sum(dtype=float) == bits * (SHAPE.order + 1)
 
 
 def test_scores_of_odd_and_scrambled_texts(spark, large_scale_plans):
