@@ -23,6 +23,8 @@ from daybrief.storage.files import Location
 _MANIFEST_SCHEMA = f"{FILE_SCHEMA}, n_documents bigint, n_tokens bigint, min_doc_id bigint, max_doc_id bigint"
 _DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
 _NOTE_ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?")])
+# Encoding holds several Python objects for every distinct word of a chunk.
+_ENCODED_BYTES = 2 << 20
 
 
 def write_tokens(
@@ -47,7 +49,7 @@ def write_tokens(
     definition, folder_uri = spark.sparkContext.broadcast(tokenizer_json), Location(spark, folder).uri()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, limit=_ENCODED_BYTES):
             ids = shared_encoder(definition.value).encode(chunk["text"].to_pylist())
             yield from zip(chunk["doc_id"].to_pylist(), ids, strict=True)
 

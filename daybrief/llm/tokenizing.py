@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from daybrief.llm.batches import offsets_of
 
 # A worker remembers this many pieces, of at most this many bytes each.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
 _REMEMBERED_BYTES = 48
 # New pieces are handed to the tokenizer joined, this many at a time.
 _JOINED_PIECES = 256
@@ -77,8 +77,9 @@ class Encoder:
         return encoded
 
     def _ids(self, texts: list[bytes]) -> np.ndarray:
-        encodings = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.id_type)
+        """Texts go one at a time: an encoding is fifty times their size, and a task is meant to take one core."""
+        encodings = (self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False) for text in texts)
+        return np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), self.id_type)
 
 
 @lru_cache(maxsize=1)
