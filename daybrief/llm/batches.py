@@ -18,6 +18,7 @@ from daybrief.storage.files import Location
 from daybrief.storage.scratch import new_folder
 
 CHUNK_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -27,13 +28,21 @@ _supplied_applications: set[str] = set()
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Hand each partition's batches to ``work``, which yields the columns of ``schema`` as arrays or lists."""
-    ship_library(rows.sparkSession)
+    """Hand each partition's batches to ``work``, which yields the columns of ``schema`` as arrays or lists.
+
+    Both an executor and its Python workers hold copies of a batch. So a session that has no limit of its own for
+    the size of batches is given one, a little under that of a chunk.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, CHUNK_BYTES * 15 // 16)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

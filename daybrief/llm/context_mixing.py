@@ -44,7 +44,7 @@ _CONFIDENCE_LEVELS = 8
 _MAX_ODDS = 16
 _KNOTS = 2 * _MAX_ODDS + 2
 _BLOCK_BITS = 14
-_CACHE_BITS = 22
+_CACHE_BITS = 21
 # The windows that are predicted at once; their intermediate arrays should fit the processor's cache.
 _PREDICTED_WINDOWS = 2048
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)

@@ -16,7 +16,7 @@ from daybrief.llm.unigrams import FREQUENT_TOKENS, PARTIAL_SCHEMA, Unigrams, loo
 from daybrief.storage.scratch import durable_table
 
 # Scoring holds several arrays of eight bytes for every byte of text.
-_SCORED_BYTES = 1 << 20
+_SCORED_BYTES = 1 << 18
 
 
 def score_documents(

@@ -21,7 +21,7 @@ from daybrief.storage.scratch import durable_table
 
 SMOOTHING = 0.5
 # At most this many tokens, of at most this many bytes each, are broadcast.
-FREQUENT_TOKENS = 1 << 19
+FREQUENT_TOKENS = 1 << 18
 _FREQUENT_TOKEN_BYTES = 48
 
 PARTIAL_SCHEMA = "n_tokens bigint, n_known bigint, log_counts double, rare array<binary>"
