@@ -85,6 +85,15 @@ REPORT_RUNS = _schema(
     outcome=StringType(),
 )
 
+ACCOUNT_REVIEWS = _schema(
+    review_id=LongType(),
+    user_id=LongType(),
+    reviewed_at=TimestampNTZType(),
+    verdict=StringType(),
+)
+
+ACCOUNTS = _schema(user_id=LongType())
+
 # Types that are accepted in place of a declared one.
 _CONVERTIBLE = {
     LongType(): (IntegerType(), ShortType(), ByteType()),

@@ -1,9 +1,13 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -16,6 +20,11 @@ class Location:
         """The one full spelling of this path, with its file system's scheme."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def stamp(self) -> str:
+        """A short text that changes with this file's place, size or time of modification."""
+        status = self._files.getFileStatus(self._path)
+        return sha256(f"{self.uri()} {status.getLen()} {status.getModificationTime()}".encode()).hexdigest()[:24]
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -47,6 +56,23 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def rename(self, name: str) -> None:
+        """Give this file another name within its folder. No file may have that name yet."""
+        target = self._path.getParent().suffix(f"/{name}")
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise FileExistsError(target.toString())
+
+    def claim(self) -> None:
+        """Note that this process is about to make this folder, which must not exist yet."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        _own_folders.add(self.uri())
+
+    def remove_if_own(self) -> bool:
+        """Remove this folder if this process made it, or the one around it. Returns whether it is gone."""
+        is_own = not _own_folders.isdisjoint((self.uri(), self.uri().rpartition("/")[0]))
+        return is_own and self._files.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
-        """Have this folder, which the running application made for itself, removed when the application ends."""
+        """Have this file or folder, which this process made for itself, removed when the application ends."""
         self._files.deleteOnExit(self._path)

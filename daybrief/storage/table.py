@@ -7,7 +7,7 @@ that make up the table::
     <table>/write=<id>/event_date=2024-03-09/part-....parquet
     <table>/_versions/00000007.json
 
-Nothing is overwritten or deleted, and a table takes one writer at a time. The jobs use only append, replace
+No file is overwritten, and a table takes one writer at a time. The jobs use little more than append, replace
 and merge, so where Delta Lake or Iceberg is at hand, this class is the one place to change.
 """
 
@@ -48,11 +48,12 @@ class RowCountError(RuntimeError):
 
 @dataclass
 class _Version:
-    """The writes that hold each partition's rows, and the last batch applied under each name."""
+    """The writes that hold each partition's rows, the last batch applied under each name, and the files loaded."""
 
     number: int = 0
     writes: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    inputs: list[str] = field(default_factory=list)
 
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.name, -1) >= batch.number
@@ -91,11 +92,22 @@ class Table:
         """Whether a batch was applied before."""
         return self._current().includes(batch)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, expected_rows: int | None = None) -> list[str]:
+    def batches(self) -> dict[str, int]:
+        """The number of the last batch that was applied under each name."""
+        return self._current().batches
+
+    def inputs(self) -> set[str]:
+        """The stamps of the input files that the rows were said to come from."""
+        return set(self._current().inputs)
+
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, expected_rows: int | None = None, inputs: Iterable[str] = ()
+    ) -> list[str]:
         """Add rows, unless ``batch`` was applied before. Returns the partitions they belong to."""
         version = self._current()
         if version.includes(batch):
             return self._partitions_of(rows)
+        version.inputs += inputs
         return self._commit(version, rows, replaced=(), batch=batch, expected_rows=expected_rows)
 
     def append_missing(self, rows: DataFrame, key: str) -> None:
@@ -105,13 +117,18 @@ class Table:
             rows = rows.join(self._read(version, self._partitions_of(rows)), key, "left_anti")
         self._commit(version, rows, replaced=())
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
-        """Make ``rows`` the content of ``partitions``. A partition that gets no row is left empty."""
-        self._commit(self._current(), rows, replaced=[str(value) for value in partitions])
+    def replace(self, rows: DataFrame, partitions: Iterable[Partition], batch: Batch | None = None) -> None:
+        """Make ``rows`` the content of ``partitions``, noting ``batch``. A partition that gets no row is left empty."""
+        self._commit(self._current(), rows, [str(value) for value in partitions], batch)
+
+    def overwrite(self, rows: DataFrame, expected_rows: int | None = None, inputs: Iterable[str] = ()) -> None:
+        """Make ``rows`` the content of the whole table, and forget which batches it held."""
+        blank = _Version(self._current().number, inputs=list(inputs))
+        self._commit(blank, rows, replaced=(), expected_rows=expected_rows)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the whole table."""
-        self._commit(_Version(self._current().number), rows, replaced=())
+    def compact(self) -> None:
+        """Rewrite each partition that several writes have added to in one piece."""
+        self._compact(self._current(), max_writes=1)
 
     def merge(
         self,
@@ -147,6 +164,10 @@ class Table:
             unused += stale if len(stale) < len(partitions) else [self._folder(write)]
         return unused
 
+    def remove_unused(self) -> list[str]:
+        """Remove the unused folders that this process wrote, and return those that earlier runs have left."""
+        return [folder for folder in self.unused_folders() if not Location(self.spark, folder).remove_if_own()]
+
     def _read(self, version: _Version, partitions: Iterable[Partition] | None) -> DataFrame:
         wanted = version.writes if partitions is None else sorted({str(value) for value in partitions})
         folders = [self._folder(write, value) for value in wanted for write in version.writes.get(value, ())]
@@ -167,6 +188,7 @@ class Table:
         expected_rows: int | None = None,
     ) -> list[str]:
         write = f"v{base.number + 1}-{uuid4().hex[:12]}"
+        Location(self.spark, self._folder(write)).claim()
         self._write(rows, self._folder(write), expected_rows)
         written = self._partitions_in(write)
         if replaced and (strays := set(written) - set(replaced)):
@@ -174,12 +196,14 @@ class Table:
 
         writes = base.writes | {partition: [] for partition in replaced}
         writes |= {partition: [*writes.get(partition, ()), write] for partition in written}
-        version = _Version(base.number + 1, writes, base.batches | dict([batch] if batch else []))
+        version = _Version(base.number + 1, writes, base.batches | dict([batch] if batch else []), base.inputs)
         self._version_file(version.number).publish(json.dumps(asdict(version)).encode())
+        self._compact(version, MAX_WRITES_PER_PARTITION)
+        return written
 
-        if crowded := [value for value, ids in writes.items() if len(ids) > MAX_WRITES_PER_PARTITION]:
+    def _compact(self, version: _Version, max_writes: int) -> None:
+        if crowded := [value for value, writes in version.writes.items() if len(writes) > max_writes]:
             self._commit(version, self.fold(self._read(version, crowded)), replaced=crowded)
-        return written
 
     def _write(self, rows: DataFrame, folder: str, expected_rows: int | None) -> None:
         columns = [self.partition_by] if self.partition_by else []

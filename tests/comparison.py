@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("feed_actions", "message_actions", "landing_lines", "report_runs")
+TABLES = ("feed_actions", "message_actions", "landing_lines", "report_runs", "account_reviews")
 
 
 def run_plain_sql(text: str, data_dir: Path | str) -> pa.Table:

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from daybrief.operators.activity import union_activity
 from daybrief.sources.readers import as_log
-from daybrief.sources.schemas import FEED, LANDING_LINES, MESSAGES, REPORT_RUNS
+from daybrief.sources.schemas import ACCOUNT_REVIEWS, FEED, LANDING_LINES, MESSAGES, REPORT_RUNS
 
 AS_OF = date(2024, 3, 10)
 TICK = timedelta(microseconds=1)
@@ -23,6 +23,7 @@ SCHEMAS = {
     "message_actions": MESSAGES.schema,
     "landing_lines": LANDING_LINES,
     "report_runs": REPORT_RUNS,
+    "account_reviews": ACCOUNT_REVIEWS,
 }
 
 Row = dict[str, object]
@@ -58,6 +59,10 @@ def attempt(attempt_id, started_at, outcome, report="feed", as_of=AS_OF, chat_id
     return dict(zip(REPORT_RUNS.names, values, strict=True))
 
 
+def review(review_id, user_id, reviewed_at, verdict) -> Row:
+    return dict(zip(ACCOUNT_REVIEWS.names, (review_id, user_id, at(reviewed_at), verdict), strict=True))
+
+
 def arrow_table(table: str, rows: Iterable[Row]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
 
@@ -151,10 +156,15 @@ def awkward_tables(seed: int = 7) -> dict[str, list[Row]]:
         report = draw.choice(["feed", "app", "App"])
         return attempt(attempt_id, started_at, outcome, report, run_day.date(), draw.choice([-1, 1]))
 
+    def look(review_id: int) -> Row:
+        verdict = draw.choice(["automated", "automated", "Automated", "person", "shared", "", None])
+        return review(review_id, draw.choice([None, 999, *users[:25]]), draw.choice(days[-2:]), verdict)
+
     lines = [collector_line(line_id) for line_id in range(300)]
     return {
         "feed_actions": feed,
         "message_actions": messages,
         "landing_lines": lines + draw.sample(lines, 40),
         "report_runs": [run(attempt_id) for attempt_id in draw.sample(range(150), 150)],
+        "account_reviews": [look(review_id) for review_id in range(70)] * 2,
     }
