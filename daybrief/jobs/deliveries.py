@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from daybrief.functions import measures as m
 from daybrief.jobs.outbox import CHART_SEQ, TEXT_SEQ
 from daybrief.jobs.reports import APP_REPORT
+from daybrief.operators.skew import join_lookup
 from daybrief.periods import Period, report_day
+from daybrief.storage.scratch import durable_table
 from daybrief.storage.table import Table
 
 # The parts that an attempt wrote, by its outcome. Any other outcome wrote nothing.
@@ -53,10 +55,14 @@ class DeliveryLog:
 def _with_known_figures(entries: DataFrame, activity: DataFrame) -> DataFrame:
     """Add the views, likes and audience of each entry's day that had been loaded by its ``started_at``.
 
-    The logs are first reduced to what each load added to each day, where a user is added by their first
-    row. Entries are joined with that, so retries do not multiply the log.
+    Each row is credited to the first attempt on its day that could see it, and a user to that of their first row.
+    This leaves a row per day and attempt, however finely the loads are stamped, and entries add those up.
     """
     loaded_at = F.col("loaded_at")
+    cutoffs = entries.groupBy("event_date").agg(F.sort_array(F.collect_set("started_at")).alias("cutoffs"))
+    seen_from = F.get(F.filter("cutoffs", lambda cutoff: cutoff >= loaded_at), 0)
+    activity = join_lookup(activity, durable_table(cutoffs), "event_date").withColumn("loaded_at", seen_from)
+
     users = activity.where(m.present("user_id")).groupBy("event_date", "user_id")
     first_loads = users.agg(F.min(loaded_at).alias("app"), F.min(F.when(m.in_feed(), loaded_at)).alias("feed"))
     added_users = (

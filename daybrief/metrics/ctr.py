@@ -148,6 +148,8 @@ def ctr_bootstrap_interval(
     resampled = (
         viewers.groupBy(*profile)
         .count()
+        # By their own size the profiles would fit one task, but each is about to become thousands of rows.
+        .repartition(int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*profile))
         .select("*", F.posexplode(draws).alias("resample", "drawn"))
         .groupBy("event_date", "resample")
         .agg(

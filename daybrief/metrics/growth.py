@@ -14,7 +14,7 @@ from daybrief.operators.graph import trace_roots
 from daybrief.operators.series import calendar, with_baselines
 from daybrief.operators.skew import Skew
 from daybrief.periods import Period, report_day
-from daybrief.storage.scratch import durable
+from daybrief.storage.scratch import durable, durable_table
 
 ONBOARDING_DAYS = 7
 # Sources are free text, so a shared account may have any number. They are summarized in this many parts.
@@ -48,14 +48,14 @@ def onboarding_funnel(activity: DataFrame, period: Period, days: int = ONBOARDIN
     last_day = F.date_add("cohort_date", days - 1)
     first_view = F.min(F.when(m.is_view(), F.col("time"))).alias("first_view")
     last_message = F.max(F.when(m.is_message(), F.col("time"))).alias("last_message")
-    newcomers = (
+    newcomers = durable_table(
         _cohort_days(rows, first_view, last_message)
         .where(F.col("event_date") <= last_day)
         .groupBy("user_id", *_COHORT)
         .agg(F.min("first_view").alias("time"), F.max("last_message").alias("last_message"))
     )
 
-    likes = rows.where(m.is_like())
+    likes = durable_table(rows.where(m.is_like()).select("user_id", "time").distinct())
     journeys = with_nearest_time(newcomers, likes, Skew.measure(likes, "user_id"), "next_like", later=True)
     viewed = F.col("time").isNotNull()
     liked = viewed & (F.col("next_like").cast("date") <= last_day)

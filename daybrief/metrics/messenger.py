@@ -12,6 +12,7 @@ from daybrief.operators.asof import with_nearest_time
 from daybrief.operators.graph import connected_components, page_rank, spread_labels, with_label_groups
 from daybrief.operators.quantiles import holds_quantile, quantile, rank_bands, rank_within
 from daybrief.operators.skew import Skew
+from daybrief.storage.scratch import durable_table
 
 # A message that comes back later than this is not a reply.
 REPLY_WINDOW = timedelta(hours=24)
@@ -23,10 +24,10 @@ def messenger_reply_times(messages: DataFrame, window: timedelta = REPLY_WINDOW)
     A reply is the next message in the opposite direction; one reply may answer several messages.
     """
     pair = ("user_id", "receiver_id")
-    sent = _between_users(messages).where(m.present("time")).select(*pair, "time")
+    sent = durable_table(_between_users(messages).where(m.present("time")).select(*pair, "time").distinct())
     returning = sent.select("receiver_id", "user_id", "time").toDF(*sent.columns)
     skew = Skew.measure(sent.union(returning), *pair)
-    matched = with_nearest_time(sent.distinct(), returning, skew, "reply_time", later=True, strict=True)
+    matched = with_nearest_time(sent, returning, skew, "reply_time", later=True, strict=True)
 
     # An unanswered message waits forever, which ranks it after all the answered ones.
     seconds = seconds_between("time", "reply_time")

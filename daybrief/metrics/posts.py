@@ -11,6 +11,7 @@ from daybrief.operators.asof import with_nearest_time
 from daybrief.operators.quantiles import holds_quantile, quantile, rank_bands, rank_within
 from daybrief.operators.skew import Skew
 from daybrief.periods import Period
+from daybrief.storage.scratch import durable_table
 
 # A view is early if it comes less than this long after the post's first.
 EARLY_LIFE = timedelta(hours=24)
@@ -49,10 +50,10 @@ def top_posts_daily(feed: DataFrame, places: int = 10) -> DataFrame:
 def post_lifecycle(feed: DataFrame, period: Period) -> DataFrame:
     """Each viewed post's reach, the share of its views that came early, and when half of them were in."""
     rows = feed.where(period.covers() & m.present("post_id"))
-    views = rows.where(m.is_view()).select("post_id", "time")
+    views = durable_table(rows.where(m.is_view()).groupBy("post_id", "time").count())
     skew = Skew.measure(views, "post_id")
     band = F.when(skew.is_hot(), slot_number("time", VIEW_BAND)).otherwise(0)
-    moments = skew.fold_copies(views).withColumn("band", band)
+    moments = views.withColumn("band", band)
 
     post = Window.partitionBy("post_id")
     bands = rank_bands(moments, ["post_id"], "time").withColumns(
@@ -75,9 +76,10 @@ def post_lifecycle(feed: DataFrame, period: Period) -> DataFrame:
 def like_view_attribution(feed: DataFrame) -> DataFrame:
     """Each like with the same user's latest view of that post up to then, or null if there was none."""
     pair = ("user_id", "post_id")
-    rows = feed.where(m.present(*pair, "time"))
-    likes = rows.where(m.is_like()).groupBy(*pair, "time").agg(F.count("*").alias("like_rows"))
-    matched = with_nearest_time(likes, rows.where(m.is_view()), Skew.measure(rows, *pair), "view_time")
+    rows = feed.where(m.present(*pair, "time") & F.col("action").isin(*m.ACTIONS))
+    moments = durable_table(rows.groupBy(*pair, "time").agg(m.views(), m.likes()))
+    likes = moments.where(F.col("likes") > 0).select(*pair, "time", F.col("likes").alias("like_rows"))
+    matched = with_nearest_time(likes, moments.where(F.col("views") > 0), Skew.measure(moments, *pair), "view_time")
     return matched.select(
         *pair,
         F.col("time").alias("like_time"),
@@ -113,5 +115,4 @@ def hourly_view_conversion(feed: DataFrame, window: timedelta = CONVERSION_WINDO
         .join(likes, keys, "left")
         .groupBy(slot_start(slot_number(time, HOUR), HOUR).alias("hour_start"))
         .agg(F.count("*").alias("views"), F.count_if(converted).alias("converted"))
-        .withColumn("conversion", F.col("converted") / F.col("views"))
     )

@@ -18,8 +18,9 @@ def with_nearest_time(
     """Add ``alias``: the latest ``time`` in ``events`` up to each row's ``time``, or null if there is none.
 
     ``later`` looks for the earliest one from that time on instead, and ``strict`` excludes equal
-    times. Both frames hold the keys that ``skew`` was measured on. No two ``rows`` may agree in keys
-    and time, and the match of a row without a time means nothing.
+    times. Both frames hold the keys that ``skew`` was measured on. No two rows of either should agree
+    in keys and time, and the match of a row without a time means nothing. With a hot key both are read twice,
+    so they should be stored.
 
     Rows and events are merged into one timeline per key and never paired. A hot key's timeline is
     spread over many tasks by slot, and each slot is given the nearest event outside it.
@@ -28,8 +29,7 @@ def with_nearest_time(
     nearest, order = (F.min, F.desc) if later else (F.max, F.asc)
 
     timeline = (
-        skew.fold_copies(events.select(*keys, "time"))
-        .select(*keys, "time", F.col("time").alias(alias), F.lit(False).alias("_asks"))
+        events.select(*keys, "time", F.col("time").alias(alias), F.lit(False).alias("_asks"))
         .unionByName(rows.withColumn("_asks", F.lit(True)), allowMissingColumns=True)
         .withColumn("_slot", F.when(hot, slot_number("time", HOT_SLOT)).otherwise(0))
     )

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 BUCKETS = 8192
 # A bucket with no more rows than this is never split.
 MIN_PART_ROWS = 250_000
+# A lookup of narrow rows is sent to every executor if it has no more than this many.
+MAX_BROADCAST_ROWS = 1_000_000
 
 _SALT = "_salt"
 
@@ -49,11 +51,6 @@ class Skew:
         """Whether a row's key lies in an overfull bucket."""
         return _bucket(self.keys).isin(*self.parts) if self.parts else F.lit(False)
 
-    def fold_copies(self, rows: DataFrame) -> DataFrame:
-        """Add a ``count`` to each row, with the copies of a hot row folded into one. Other rows are not shuffled."""
-        single = rows.where(~self.is_hot()).withColumn("count", F.lit(1).cast("long"))
-        return single.union(rows.where(self.is_hot()).groupBy(*rows.columns).count()) if self.parts else single
-
     def scatter(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
         """Assign each row to a part by its content, or by the integer ``by``, on which a retried task must agree."""
         if not self.parts:
@@ -75,5 +72,12 @@ class Skew:
         return F.when(self.is_hot(), by_bucket[_bucket(self.keys)]).otherwise(1)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a log to a stored ``lookup`` of one narrow row per key: by broadcast if it is small, else in parts."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    return Skew.measure(rows, key).join(rows, lookup, how, by=F.spark_partition_id())
+
+
 def _bucket(keys: tuple[str, ...]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
