@@ -1,6 +1,7 @@
 """What counts as a view, a like, a message or a segment. Every metric builds on these."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,15 @@ OTHER = "other"
 ALL = "all"
 
 
+class Segments(NamedTuple):
+    """How the logs spell the two systems and the two channels that the app report breaks out."""
+
+    android: str = ANDROID
+    ios: str = IOS
+    organic: str = ORGANIC
+    ads: str = ADS
+
+
 def is_view() -> Column:
     return F.col("action") == VIEW
 

@@ -54,10 +54,12 @@ def messenger_daily(messages: DataFrame, as_of: date, days: int = APP_REPORT_DAY
     return recent.groupBy("event_date").agg(F.count_distinct("user_id").alias("messenger_dau"), m.messages())
 
 
-def audience_daily(activity: DataFrame, as_of: date, days: int = APP_REPORT_DAYS) -> DataFrame:
+def audience_daily(
+    activity: DataFrame, as_of: date, days: int = APP_REPORT_DAYS, segments: m.Segments = m.Segments()
+) -> DataFrame:
     """Active users of either product per day, in total and on Android and iOS."""
     recent = activity.where(Period.before(as_of, days).covers())
-    return activity_totals(recent, "event_date").select("event_date", *AUDIENCE_COLUMNS)
+    return activity_totals(recent, "event_date", segments=segments).select("event_date", *AUDIENCE_COLUMNS)
 
 
 def new_users_daily(
@@ -66,6 +68,7 @@ def new_users_daily(
     days: int = APP_REPORT_DAYS,
     lookback_days: int = LOOKBACK_DAYS,
     per_source: bool = True,
+    segments: m.Segments = m.Segments(),
 ) -> DataFrame:
     """New users per day, in total and from organic and paid traffic.
 
@@ -74,7 +77,7 @@ def new_users_daily(
     """
     searched = activity.where(Period.before(as_of, lookback_days).covers())
     arrivals = searched.groupBy(*NEWCOMER_KEYS).agg(F.min("event_date").alias("event_date"))
-    channels = (F.bool_or(F.col("source") == channel).alias(channel) for channel in m.CHANNELS)
+    channels = (F.bool_or(F.col("source") == getattr(segments, channel)).alias(channel) for channel in m.CHANNELS)
     newcomers = arrivals.groupBy("event_date", "user_id").agg(*channels)
     if not per_source:
         first_day = F.min("event_date").over(Window.partitionBy("user_id"))
@@ -92,6 +95,7 @@ def app_daily(
     days: int = APP_REPORT_DAYS,
     lookback_days: int = LOOKBACK_DAYS,
     keep_partial_days: bool = False,
+    segments: m.Segments = m.Segments(),
 ) -> DataFrame:
     """The app report's table: feed, messenger, audience and new-user metrics side by side.
 
@@ -99,8 +103,9 @@ def app_daily(
     ``keep_partial_days`` it stays, and the metrics of the missing part are null.
     """
     recent = activity.where(Period.before(as_of, days).covers())
-    totals, posts = activity_totals(recent, "event_date"), post_totals(recent, "event_date")
-    return join_app_daily(totals, posts, new_users_daily(activity, as_of, days, lookback_days), keep_partial_days)
+    totals, posts = activity_totals(recent, "event_date", segments=segments), post_totals(recent, "event_date")
+    new_users = new_users_daily(activity, as_of, days, lookback_days, segments=segments)
+    return join_app_daily(totals, posts, new_users, keep_partial_days)
 
 
 def join_app_daily(

@@ -71,7 +71,7 @@ def idle_days(activity: DataFrame, period: Period) -> DataFrame:
     return gaps.select(F.posexplode(until_next).alias("idle_days", "event_date"), *gaps.columns[1:])
 
 
-def user_totals(activity: DataFrame, *keys: str) -> DataFrame:
+def user_totals(activity: DataFrame, *keys: str, segments: m.Segments = m.Segments()) -> DataFrame:
     """What each user did within each group. Spark reads only the inputs of the columns that are used."""
     return activity.groupBy(*keys, "user_id").agg(
         F.count_if(m.in_feed()).alias("feed_rows"),
@@ -79,8 +79,8 @@ def user_totals(activity: DataFrame, *keys: str) -> DataFrame:
         m.views(),
         m.likes(),
         m.messages(),
-        F.count_if(F.col("os") == m.ANDROID).alias("android_rows"),
-        F.count_if(F.col("os") == m.IOS).alias("ios_rows"),
+        F.count_if(F.col("os") == segments.android).alias("android_rows"),
+        F.count_if(F.col("os") == segments.ios).alias("ios_rows"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
     )
@@ -93,9 +93,9 @@ def add_user_totals(parts: DataFrame, *keys: str) -> DataFrame:
     return parts.groupBy(*keys, "user_id").agg(*totals)
 
 
-def activity_totals(activity: DataFrame, *keys: str) -> DataFrame:
+def activity_totals(activity: DataFrame, *keys: str, segments: m.Segments = m.Segments()) -> DataFrame:
     """Volumes and distinct users of each group. A user counts in every segment they were seen in."""
-    return group_totals(user_totals(activity, *keys), *keys)
+    return group_totals(user_totals(activity, *keys, segments=segments), *keys)
 
 
 def group_totals(per_user: DataFrame, *keys: str) -> DataFrame:

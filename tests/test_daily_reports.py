@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from daybrief.functions.measures import Segments
 from daybrief.metrics import daily, reports
 from daybrief.periods import Period
 from tests.comparison import assert_same_rows, rows_of
@@ -88,3 +89,8 @@ def test_invariants_of_the_daily_table(spark, rows):
     assert (once.app_dau <= once.feed_dau + once.messenger_dau).all()
     once[["likes", "views", "messages"]] *= 2
     assert once.equals(twice)
+
+
+def test_other_segment_values(activity):
+    table = daily.app_daily(activity, AS_OF, segments=Segments(android="Web", ads="referral", organic="none"))
+    assert rows_of(table, "event_date", "android_dau", "ios_dau", "new_organic", "new_ads")[-1][1:] == (1, 2, 0, 1)
