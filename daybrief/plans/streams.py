@@ -1,4 +1,4 @@
-"""The streaming jobs. By default each takes all the input that is there as one batch, and then stops.
+"""The streaming jobs. By default each works through the input that is there, and then stops.
 
 Given the same ``out_dir`` again, a job resumes from its checkpoint and reads only the files that are new.
 """
@@ -26,11 +26,11 @@ class Pace:
     """
 
     interval: str | None = None
-    batch_bytes: int | None = None
+    batch_bytes: int = 2 << 30
 
     @property
     def reader_options(self) -> dict[str, str]:
-        return {"maxBytesPerTrigger": str(self.batch_bytes)} if self.batch_bytes else {}
+        return {"maxBytesPerTrigger": str(self.batch_bytes)}
 
 
 CATCH_UP = Pace()

@@ -17,6 +17,8 @@ _TEXT_FORMAT_OPTIONS = {
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
+# Spark skips a file that is a week older than the newest it has seen, such as one of a backlog that is moved in.
+_FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,8 @@ def stream_table(spark: SparkSession, source: Source, schema: StructType) -> Dat
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     folder, separator, name = source.location.rpartition("/")
     pattern = f"{folder}{separator}{{{name}}}" if location.is_file() else source.location
-    return conform(spark.readStream.load(pattern, source.format, found, **source.reader_options), schema)
+    options = _FILES_OF_ANY_AGE | source.reader_options
+    return conform(spark.readStream.load(pattern, source.format, found, **options), schema)
 
 
 def stream_log(spark: SparkSession, log: Log, source: Source) -> DataFrame:

@@ -1,10 +1,11 @@
 """Streams that keep the reports' daily figures and the first-seen registry current.
 
-No row is too late for these jobs, so they have no watermark. Each batch appends its per-user totals to a
-stored table, and the figures of the days that it touches are recomputed from there.
+No row is too late for these jobs, so they have no watermark. Their state is kept on disk by key, and a batch looks
+up only its own keys: it adds its rows and the users who are new to a day, and never rereads the day.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,23 +13,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybrief.functions import measures as m
 from daybrief.functions.clock import loaded_in_time
-from daybrief.metrics.daily import feed_user_days, kpis_of_user_days
-from daybrief.operators.activity import NEWCOMER_KEYS, add_user_totals, union_activity
+from daybrief.operators.activity import NEWCOMER_KEYS, union_activity
 from daybrief.operators.series import join_daily
-from daybrief.sources.schemas import FEED, MESSAGES
 from daybrief.storage.table import Batch, Table
-from daybrief.streaming.job import StreamJob, each_batch
+from daybrief.streaming.job import StreamJob, add_counts, each_new_batch
+from daybrief.streaming.state import first_arrivals
 
-_FEED_USER_SCHEMA = "event_date date, user_id bigint, likes bigint, views bigint"
-_FEED_DAY_SCHEMA = "event_date date, likes bigint, views bigint, ctr double, feed_dau bigint"
-_AUDIENCE_USER_SCHEMA = "event_date date, user_id bigint, android_rows bigint, ios_rows bigint"
+_FEED_DAY_SCHEMA = "event_date date, likes bigint, views bigint, feed_dau bigint"
 _AUDIENCE_DAY_SCHEMA = "event_date date, app_dau bigint, android_dau bigint, ios_dau bigint"
 _LATE_ROW_SCHEMA = """
     log_name string, event_date date, user_id bigint, post_id bigint, receiver_id bigint, action string,
     time timestamp_ntz, os string, source string, loaded_at timestamp_ntz"""
-_REGISTRY_SCHEMA = """
-    user_id bigint, source string, first_time timestamp_ntz, last_time timestamp_ntz,
-    first_feed_time timestamp_ntz"""
+_CHANGE_SCHEMA = """
+    user_id bigint, source string, first_time timestamp_ntz, last_time timestamp_ntz, first_log string,
+    batch_no bigint, changed_on date"""
 
 
 class FeedKpis(StreamJob):
@@ -36,19 +34,18 @@ class FeedKpis(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.users = Table(spark, f"{folder}/users", _FEED_USER_SCHEMA, "event_date", fold=_sum_user_days)
         self.days = Table(spark, f"{folder}/days", _FEED_DAY_SCHEMA)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        dated = feed.where(m.present("event_date")).select("event_date", "user_id", "action")
-        return {"days": each_batch(dated, self._store)}
+        dated = feed.where(m.present("event_date"))
+        kinds = {"likes": m.is_like(), "views": m.is_view()}
+        volumes = dated.select("event_date", *(kind.cast("long").alias(name) for name, kind in kinds.items()))
+        joined = first_arrivals(dated.where(m.present("user_id")).select("event_date", "user_id"))
+        gains = volumes.unionByName(joined.select("event_date", F.lit(1).alias("feed_dau")), allowMissingColumns=True)
+        return {"days": each_new_batch(gains, self.days, partial(add_counts, self.days)).outputMode("update")}
 
     def read(self) -> DataFrame:
-        return self.days.read()
-
-    def _store(self, rows: DataFrame, batch: Batch) -> None:
-        touched = self.users.append(feed_user_days(rows), batch)
-        self.days.upsert(kpis_of_user_days(_sum_user_days(self.users.read(touched))), ["event_date"])
+        return self.days.read().select("event_date", "likes", "views", m.ctr().alias("ctr"), "feed_dau")
 
 
 class ClosedDayAudience(StreamJob):
@@ -59,20 +56,19 @@ class ClosedDayAudience(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.users = Table(spark, f"{folder}/users", _AUDIENCE_USER_SCHEMA, "event_date", fold=_sum_user_days)
         self.days = Table(spark, f"{folder}/days", _AUDIENCE_DAY_SCHEMA)
 
     def writers(self, *logs: DataFrame) -> dict[str, DataStreamWriter]:
         activity = union_activity(*logs)
-        in_time = activity.where(loaded_in_time()).select(
-            "event_date",
-            "user_id",
-            (F.col("os") == m.ANDROID).cast("long").alias("android_rows"),
-            (F.col("os") == m.IOS).cast("long").alias("ios_rows"),
-        )
+        audiences = F.explode(F.array(F.lit(m.ALL), m.known_or_other("os", m.SYSTEMS))).alias("audience")
+        in_time = activity.where(loaded_in_time()).select("event_date", "user_id", audiences)
+        columns = {"app_dau": m.ALL, "android_dau": m.ANDROID, "ios_dau": m.IOS}
+        joins = {name: m.present("user_id") & (F.col("audience") == audience) for name, audience in columns.items()}
+        joined = first_arrivals(in_time.where(F.col("audience") != m.OTHER))
+        gains = joined.select("event_date", *(joins[name].cast("long").alias(name) for name in columns))
         late = activity.where(~loaded_in_time())
         return {
-            "days": each_batch(in_time, self._store),
+            "days": each_new_batch(gains, self.days, partial(add_counts, self.days)).outputMode("update"),
             "late_rows": late.writeStream.format("parquet").option("path", f"{self.folder}/late_rows"),
         }
 
@@ -85,60 +81,49 @@ class ClosedDayAudience(StreamJob):
         """The rows that missed their day's report, unchanged."""
         return self.spark.read.schema(_LATE_ROW_SCHEMA).parquet(f"{self.folder}/late_rows")
 
-    def _store(self, rows: DataFrame, batch: Batch) -> None:
-        touched = self.users.append(_sum_user_days(rows), batch)
-        audience = (
-            _sum_user_days(self.users.read(touched))
-            .groupBy("event_date")
-            .agg(
-                F.count("user_id").alias("app_dau"),
-                m.users_where(F.col("android_rows") > 0).alias("android_dau"),
-                m.users_where(F.col("ios_rows") > 0).alias("ios_dau"),
-            )
-        )
-        self.days.upsert(audience, ["event_date"])
-
 
 class FirstSeenRegistry(StreamJob):
     """When each user and source was first and last seen, so that finding new users needs no rescan.
 
-    A batch writes only the pairs that it changes. They are merged with the stored ones on reading, and for
-    good whenever the table is compacted. Rows dated before ``since`` or after their loading are ignored.
+    The registry is the query's checkpointed state, which holds one row per pair and is updated by key. The pairs that
+    a batch changes are also logged in ``changes``, for those who keep a copy. Rows dated before ``since`` or after
+    their loading are ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, since: date) -> None:
         super().__init__(spark, folder)
         self.since = since
-        self.pairs = Table(spark, f"{folder}/pairs", _REGISTRY_SCHEMA, fold=_merge_sightings)
+        self.changes = Table(spark, f"{folder}/changed_pairs", _CHANGE_SCHEMA, partition_by="changed_on")
 
     def writers(self, *logs: DataFrame) -> dict[str, DataStreamWriter]:
-        activity = union_activity(*logs)
-        time = F.col("time")
-        plausible = (F.col("event_date") >= self.since) & (time <= F.col("loaded_at"))
-        sightings = activity.where(m.present("user_id") & plausible).select(
-            *NEWCOMER_KEYS,
-            time.alias("first_time"),
-            time.alias("last_time"),
-            F.when(m.in_feed(), time).alias("first_feed_time"),
+        plausible = (F.col("event_date") >= self.since) & (F.col("time") <= F.col("loaded_at"))
+        # Each bound carries the time of the first batch that brought it. 'feed' sorts first and so wins a tie.
+        now = F.unix_micros(F.current_timestamp())
+        bounds = (
+            union_activity(*logs)
+            .where(m.present("user_id") & plausible)
+            .withColumn("set_at", now)
+            .groupBy(*NEWCOMER_KEYS)
+            .agg(
+                F.min(F.struct("time", "log_name", "set_at")).alias("min"),
+                F.max(F.struct("time", (-F.col("set_at")).alias("seniority"))).alias("max"),
+            )
         )
-        return {"pairs": each_batch(sightings, self._store)}
+        changed = bounds.where((F.col("min.set_at") == now) | (F.col("max.seniority") == -now))
+        return {"pairs": each_new_batch(_describe_pairs(changed), self.changes, self._store).outputMode("update")}
 
     def read(self) -> DataFrame:
-        """The registry, with the log that saw each pair first; the feed wins a tie."""
-        first_log = F.when(F.col("first_feed_time") == F.col("first_time"), FEED.name).otherwise(MESSAGES.name)
-        return _merge_sightings(self.pairs.read()).withColumn("first_log", first_log).drop("first_feed_time")
-
-    def _store(self, sightings: DataFrame, batch: Batch) -> None:
-        self.pairs.append(_merge_sightings(sightings), batch)
-
+        """The registry, with the log that saw each pair first."""
+        if (last_batch := self.last_batch("pairs")) < 0:
+            return self.changes.read(()).drop("batch_no", "changed_on")
+        state = self.spark.read.load(self.checkpoint_folder("pairs"), "statestore", batchId=last_batch)
+        return _describe_pairs(state.select("key.*", "value.*"))
 
-def _sum_user_days(rows: DataFrame) -> DataFrame:
-    return add_user_totals(rows, "event_date")
+    def _store(self, pairs: DataFrame, batch: Batch) -> None:
+        self.changes.append(pairs.withColumns({"batch_no": F.lit(batch.number), "changed_on": F.current_date()}), batch)
 
 
-def _merge_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*NEWCOMER_KEYS).agg(
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.min("first_feed_time").alias("first_feed_time"),
-    )
+def _describe_pairs(bounds: DataFrame) -> DataFrame:
+    """The bounds are named as in the state store, so that a batch's pairs and the stored ones are read alike."""
+    described = bounds.select(*NEWCOMER_KEYS, "min.time", "max.time", "min.log_name")
+    return described.toDF(*NEWCOMER_KEYS, "first_time", "last_time", "first_log")

@@ -8,6 +8,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from daybrief.functions.measures import sums
+from daybrief.storage.files import Location
 from daybrief.storage.table import Batch, Table
 
 BatchStep = Callable[[DataFrame, Batch], object]
@@ -51,11 +53,18 @@ class StreamJob(ABC):
     def checkpoint_folder(self, query: str) -> str:
         return f"{self.folder}/checkpoints/{query}"
 
+    def last_batch(self, query: str) -> int:
+        """The number of a query's last completed batch; -1 before the first."""
+        commits = Location(self.spark, f"{self.checkpoint_folder(query)}/commits").names()
+        return max((int(name) for name in commits if name.isdigit()), default=-1)
+
     def run(self, *streams: DataFrame, interval: str | None = None) -> DataFrame:
         """Process the input that is there and return the result or, given an ``interval``, keep going.
 
-        If one of the job's queries fails, the others are stopped and its error is raised.
+        If one of the job's queries fails, the others are stopped and its error is raised. Once a
+        watermark has dropped rows, this run and every later one raise :class:`OutOfOrderError`.
         """
+        self._refuse_after_loss()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
@@ -65,12 +74,28 @@ class StreamJob(ABC):
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=5)]
-                _check_nothing_dropped(queries)
+                self._record_loss(queries)
+                self._refuse_after_loss()
         finally:
             for query in queries:
                 query.stop()
+            self._record_loss(queries)
         return self.read()
 
+    def _loss_note(self) -> Location:
+        return Location(self.spark, f"{self.folder}/ROWS_WERE_LOST")
+
+    def _record_loss(self, queries: list[StreamingQuery]) -> None:
+        """Spark reports dropped rows only in memory and will not offer them again, so a retry must find a note."""
+        for progress in (progress for query in queries for progress in query.recentProgress):
+            dropped = any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if dropped and not self._loss_note().exists():
+                self._loss_note().publish(f"Batch {progress.batchId} lost rows; rebuild in a new folder".encode())
+
+    def _refuse_after_loss(self) -> None:
+        if self._loss_note().exists():
+            raise OutOfOrderError(self._loss_note().read_text())
+
 
 def each_batch(stream: DataFrame, store: BatchStep) -> DataStreamWriter:
     """Hand each micro-batch to ``store``, with the token by which a table recognises it when it is replayed."""
@@ -96,10 +121,14 @@ def each_new_batch(stream: DataFrame, table: Table, store: BatchStep) -> DataStr
     return each_batch(stream, store_or_drain)
 
 
-def _check_nothing_dropped(queries: list[StreamingQuery]) -> None:
-    for progress in (progress for query in queries for progress in query.recentProgress):
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            raise OutOfOrderError(f"Batch {progress.batchId} lost rows; rebuild the job in a new folder")
+def add_counts(table: Table, gains: DataFrame, batch: Batch) -> None:
+    """Add a batch's ``gains``, once, to a small table whose first column is its key and whose others are counts."""
+    key, *counts = table.schema.names
+
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(*sums(*counts)).fillna(0)
+
+    table.merge(total(gains), lambda stored, added: total(stored.unionByName(added)), batch)
 
 
 @contextmanager

@@ -7,13 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybrief.functions import measures as m
-from daybrief.functions.clock import DAY, HOUR, MICROSECOND, as_wall_time, event_day, loaded_within, seconds_between
+from daybrief.functions.clock import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    as_wall_time,
+    event_day,
+    loaded_within,
+    seconds_between,
+    slot_number,
+    slot_start,
+)
 from daybrief.metrics.posts import hourly_view_conversion
 from daybrief.metrics.users import SESSION_GAP
 from daybrief.operators.activity import union_activity
-from daybrief.storage.files import Location
+from daybrief.operators.skew import MAX_BROADCAST_ROWS
+from daybrief.storage.scratch import cached
 from daybrief.storage.table import Batch, Table
-from daybrief.streaming.job import StreamJob, each_batch, each_new_batch
+from daybrief.streaming.job import StreamJob, add_counts, each_batch, each_new_batch
 from daybrief.streaming.state import admit, duration, first_arrivals
 
 SLIDE = timedelta(minutes=15)
@@ -24,15 +35,16 @@ CONVERSION_DELAY = timedelta(hours=24)
 
 _WINDOW_SCHEMA = "window_start timestamp_ntz, views bigint, likes bigint, messages bigint, active_users bigint"
 _SESSION_SCHEMA = "event_date date, user_id bigint, row_count bigint, seconds double, closed_in_batch bigint"
-_ACTION_SCHEMA = "event_date date, user_id bigint, post_id bigint, action string, time timestamp_ntz"
-_CONVERSION_SCHEMA = "hour_start timestamp_ntz, views bigint, converted bigint, conversion double"
+_ACTION_SCHEMA = """
+    event_date date, user_id bigint, post_id bigint, action string, time timestamp_ntz, hour bigint, batch_no bigint"""
+_CONVERSION_SCHEMA = "hour_start timestamp_ntz, views bigint, converted bigint"
 
 
 class SlidingActivity(StreamJob):
     """Volumes and exact audience of the hour that begins at every quarter hour, open windows included.
 
     The state remembers who was already counted in each open window. A batch adds its rows and its newly
-    seen users to the stored windows.
+    seen users to the stored windows. Rows are totalled per quarter hour before they go to its four windows.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -44,19 +56,28 @@ class SlidingActivity(StreamJob):
         # Each log has its own watermark and Spark follows the slower, so either log may run ahead.
         rows = union_activity(*(admit(log, ACTIVITY_DELAY) for log in logs))
         kinds = {"views": m.is_view(), "likes": m.is_like(), "messages": m.is_message()}
-        volumes = rows.select(window, *(kind.cast("long").alias(name) for name, kind in kinds.items()))
-        joined = first_arrivals(rows.where(m.present("user_id")).select(window, "user_id"))
-        gains = volumes.unionByName(joined.select("window", F.lit(1).alias("active_users")), allowMissingColumns=True)
+        volumes = rows.select(
+            slot_number("time", SLIDE).alias("quarter"),
+            F.lit(HOUR // SLIDE).alias("windows"),
+            *(kind.cast("long").alias(name) for name, kind in kinds.items()),
+        )
+        joined = first_arrivals(rows.where(m.present("user_id")).select(window, "user_id")).select(
+            slot_number(as_wall_time("window.start"), SLIDE).alias("quarter"),
+            F.lit(1).alias("windows"),
+            F.lit(1).alias("active_users"),
+        )
+        gains = volumes.unionByName(joined, allowMissingColumns=True)
         return {"windows": each_new_batch(gains, self.windows, self._store).outputMode("update")}
 
     def read(self) -> DataFrame:
         return self.windows.read()
 
     def _store(self, gains: DataFrame, batch: Batch) -> None:
-        totals = m.sums("views", "likes", "messages", "active_users")
-        added = gains.groupBy("window.start").agg(*totals).fillna(0)
-        added = added.withColumn("window_start", as_wall_time("start")).drop("start")
-        self.windows.merge(added, lambda old, new: old.unionByName(new).groupBy("window_start").agg(*totals), batch)
+        """A gain counts for so many ``windows``, of which the last starts at its ``quarter``."""
+        totals = gains.groupBy("quarter", "windows").agg(*m.sums("views", "likes", "messages", "active_users"))
+        starts = F.explode(F.sequence(F.col("quarter") - F.col("windows") + 1, "quarter"))
+        by_window = totals.withColumn("start", starts).withColumn("window_start", slot_start("start", SLIDE))
+        add_counts(self.windows, by_window, batch)
 
 
 class FeedSessions(StreamJob):
@@ -94,9 +115,7 @@ class FeedSessions(StreamJob):
 
     def sessions(self) -> DataFrame:
         """The stored and the open sessions, both as of the last completed batch, so that none shows twice."""
-        checkpoint = self.checkpoint_folder("sessions")
-        commits = Location(self.spark, f"{checkpoint}/commits").names()
-        last_batch = max((int(name) for name in commits if name.isdigit()), default=-1)
+        checkpoint, last_batch = self.checkpoint_folder("sessions"), self.last_batch("sessions")
         closed = self.closed.read().where(F.col("closed_in_batch") <= last_batch).drop("closed_in_batch")
         if last_batch < 0:
             return closed
@@ -110,8 +129,9 @@ class FeedSessions(StreamJob):
 class ViewConversion(StreamJob):
     """The hourly share of views that a like follows soon, whichever of the two arrives first.
 
-    Views and likes wait in a table by day, and a batch recomputes the days that it can affect. A
-    stream-stream join would compare every view of a busy pair with every like of it.
+    Views and likes wait in a table. A batch picks out the earlier ones of its own users and posts, from its own hours
+    and their neighbours, and adds the difference that it makes to them. A stream-stream join would compare every view
+    of a busy pair with every like of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -122,18 +142,25 @@ class ViewConversion(StreamJob):
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         matchable = m.present("user_id", "post_id") & F.col("action").isin(*m.ACTIONS)
         admitted = feed.where(matchable & loaded_within(CONVERSION_DELAY))
-        return {"hours": each_batch(admitted.select(*self.actions.schema.names), self._store)}
+        actions = admitted.withColumn("hour", slot_number("time", HOUR))
+        return {"hours": each_batch(actions.select(*self.actions.schema.names[:-1]), self._store)}
 
     def read(self) -> DataFrame:
-        return self.hours.read()
+        return self.hours.read().withColumn("conversion", F.col("converted") / F.col("views"))
 
     def _store(self, actions: DataFrame, batch: Batch) -> None:
-        touched = {date.fromisoformat(day) for day in self.actions.append(actions, batch)}
-        nearby = self.actions.read(day + step * DAY for day in touched for step in (-1, 0, 1))
-        # A like just after midnight converts a view in the last hour of the day before.
-        hour = F.col("hour_start")
-        affected = event_day(hour).isin(touched) | event_day(hour + F.lit(HOUR)).isin(touched)
-        self.hours.upsert(hourly_view_conversion(nearby).where(affected), ["hour_start"])
+        with cached(actions.withColumn("batch_no", F.lit(batch.number))) as added:
+            if not (touched := self.actions.append(added, batch)):
+                return
+            count, first_hour, last_hour = added.agg(F.count("*"), F.min("hour"), F.max("hour")).first()
+            pairs = added.select("user_id", "post_id").distinct()
+            earlier = (
+                self.actions.read(date.fromisoformat(day) + step * DAY for day in touched for step in (-1, 0, 1))
+                .where(F.col("hour").between(first_hour - 1, last_hour + 1) & (F.col("batch_no") < batch.number))
+                .join(F.broadcast(pairs) if count <= MAX_BROADCAST_ROWS else pairs, pairs.columns, "left_semi")
+            )
+            before = hourly_view_conversion(earlier).select("hour_start", -F.col("views"), -F.col("converted"))
+            add_counts(self.hours, hourly_view_conversion(earlier.unionByName(added)).union(before), batch)
 
 
 def _describe_sessions(spans: DataFrame) -> DataFrame:

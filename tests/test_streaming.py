@@ -1,6 +1,9 @@
 """The streaming jobs over several batches, with restarts and a crash in between."""
 
+import os
+import time
 from itertools import batched
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +11,7 @@ from daybrief.plans import inputs, streams
 from daybrief.plans.catalog import QUERIES, plain_sql
 from daybrief.sources.readers import Source, stream_log
 from daybrief.sources.schemas import FEED
-from daybrief.streaming.daily import ClosedDayAudience, FeedKpis
+from daybrief.streaming.daily import ClosedDayAudience, FeedKpis, FirstSeenRegistry
 from daybrief.streaming.ingest import CleanFeed
 from daybrief.streaming.job import OutOfOrderError
 from tests.comparison import assert_same_rows, rows_of, run_plain_sql
@@ -40,14 +43,17 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", LAST_TABLE)
-def test_batches_restarts_and_a_crash_change_nothing(tmp_path, deliver, name):
-    query, tables = QUERIES[name], awkward_tables() | {"report_runs": []}
+def test_batches_old_files_restarts_and_a_crash_change_nothing(tmp_path, deliver, name):
+    query, tables = QUERIES[name], awkward_tables() | {"report_runs": [], "account_reviews": []}
 
     def loaded(start, end):
         return {table: [r for r in rows if at(start) < r["loaded_at"] <= at(end)] for table, rows in tables.items()}
 
     deliver(query, **loaded(at("01-01").replace(year=2023), "03-03 00:20"))
-    deliver(query, **loaded("03-03 00:20", "03-08 00:20"))
+    month_ago = time.time() - 30 * 24 * 3600
+    for file in Path(write_data_folder(tmp_path / "data", **loaded("03-03 00:20", "03-08 00:20"))).glob("*/part-1.*"):
+        os.utime(file, (month_ago, month_ago))
+    assert_same_rows(deliver(query), run_plain_sql(plain_sql(query), tmp_path / "data"))
     with stopped_before_commit(LAST_TABLE[name]):
         deliver(query, **loaded("03-08 00:20", "12-31") | {"landing_lines": tables["landing_lines"]})
     assert_same_rows(deliver(query), run_plain_sql(plain_sql(query), tmp_path / "data"))
@@ -99,11 +105,22 @@ def test_one_log_may_run_days_ahead_of_the_other(tmp_path, deliver):
     assert_same_rows(windows, run_plain_sql(plain_sql(query), tmp_path / "data"))
 
 
-def test_files_far_out_of_order_are_reported(deliver):
-    for time in ("03-08", "03-09"):
-        deliver(streams.stream_drop_resends, feed_actions=[action(1, 1, "view", time)])
-    with pytest.raises(OutOfOrderError):
-        deliver(streams.stream_drop_resends, feed_actions=[action(1, 1, "view", "01-05")])
+def test_files_far_out_of_order_are_reported_and_a_retry_fails_too(deliver):
+    for moment in ("03-08", "03-09"):
+        deliver(streams.stream_drop_resends, feed_actions=[action(1, 1, "view", moment)])
+    for rows in ([action(1, 1, "view", "01-05")], []):
+        with pytest.raises(OutOfOrderError):
+            deliver(streams.stream_drop_resends, feed_actions=rows)
+
+
+def test_the_registry_holds_each_pair_once_and_logs_only_changes(spark, tmp_path, deliver):
+    for moments in (["03-02", "03-08"], ["03-05", "03-08"], ["03-01"]):
+        rows = [message(1, 2, moment, loaded_at="03-09") for moment in moments]
+        registry = deliver(streams.stream_first_seen, message_actions=rows)
+    job = FirstSeenRegistry(spark, str(tmp_path / "job"), day("01-01"))
+    assert rows_of(registry) == [(1, "organic", at("03-01"), at("03-08"), "message")]
+    assert spark.read.load(job.checkpoint_folder("pairs"), "statestore").count() == 1
+    assert rows_of(job.changes.read(), "batch_no", "first_time") == [(0, at("03-02")), (2, at("03-01"))]
 
 
 def test_state_expires_and_refused_rows_are_kept_aside(spark, tmp_path):
