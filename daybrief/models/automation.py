@@ -1,11 +1,11 @@
 """Which accounts behave unlike people, learned without labels from how most accounts behave."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
 from daybrief.functions.clock import SECOND, slot_number
-from daybrief.operators.skew import Skew
+from daybrief.operators.skew import join_lookup
 from daybrief.storage.scratch import durable
 
 # Norms are learned from accounts with at least this many rows. At this many, evidence counts half.
@@ -14,8 +14,6 @@ EVIDENCE_ROWS = 20
 AUTOMATED_SCORE = 6.0
 # A trait's spread is taken to be at least this, so that a uniform population does not magnify trifles.
 MIN_SPREAD = 0.15
-# Up to this many flagged accounts are sent to every executor, which spares the log a shuffle.
-MAX_BROADCAST_IDS = 1_000_000
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
@@ -58,24 +56,21 @@ def automated_account_scores(activity: DataFrame, threshold: float = AUTOMATED_S
 def without_automated(log: DataFrame, scores: DataFrame) -> DataFrame:
     """The rows of a log, less those of the accounts that look automated. Rows without a user stay."""
     flagged = scores.where("looks_automated").select("user_id")
-    if flagged.count() <= MAX_BROADCAST_IDS:
-        kept = log.join(F.broadcast(flagged), "user_id", "left_anti")
-    else:
-        kept = Skew.measure(log, "user_id").join(log, flagged, "left_anti")
-    return kept.select(*log.columns)
+    return join_lookup(log, flagged, "user_id", "left_anti").select(*log.columns)
 
 
 def account_behaviour(activity: DataFrame) -> DataFrame:
     """Each account's pace, hours, regularity and mix of actions.
 
     ``gap_spread`` is the standard deviation of the logarithm of the pauses between actions: 0 for a
-    metronome. Pauses are taken between the active seconds of each clock hour, of which even the busiest
-    account has at most 3,600.
+    metronome. Pauses are taken between all successive active seconds. These are gathered by clock hour, of
+    which even the busiest account fills 3,600, and each hour is handed the last second of the one before.
     """
+    second_before = F.lag(F.element_at("seconds", -1)).over(Window.partitionBy("user_id").orderBy("hour"))
     hours = (
         activity.where(m.present("user_id", "time"))
         .withColumn("second", slot_number("time", SECOND))
-        .groupBy("user_id", "event_date", F.floor(F.col("second") / 3600))
+        .groupBy("user_id", "event_date", F.floor(F.col("second") / 3600).alias("hour"))
         .agg(
             F.count("*").alias("rows"),
             m.views(),
@@ -83,6 +78,7 @@ def account_behaviour(activity: DataFrame) -> DataFrame:
             m.messages(),
             F.sort_array(F.collect_set("second")).alias("seconds"),
         )
+        .withColumn("second_before", second_before)
         .withColumn("pauses", F.array_compact(F.transform("seconds", _log_pause)))
     )
     days = hours.groupBy("user_id", "event_date").agg(
@@ -105,7 +101,7 @@ def account_behaviour(activity: DataFrame) -> DataFrame:
 
 
 def _log_pause(second: Column, index: Column) -> Column:
-    return F.log(second - F.get("seconds", index - 1))
+    return F.log(second - F.coalesce(F.get("seconds", index - 1), "second_before"))
 
 
 def _excess(trait: Column, quartiles: list[float] | None) -> Column:

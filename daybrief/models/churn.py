@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
-from daybrief.models.logistic import fit_probability
+from daybrief.models.logistic import FEATURE_DECIMALS, fit_probability
 from daybrief.operators.activity import identified
 from daybrief.periods import Period
 from daybrief.storage.scratch import durable
@@ -15,28 +15,35 @@ WEEK = 7
 HISTORY_DAYS = 28
 
 
-def churn_prediction(activity: DataFrame, cutoff: date, training_weeks: int = 3) -> DataFrame:
+def churn_prediction(
+    activity: DataFrame,
+    cutoff: date,
+    training_weeks: int = 3,
+    history_days: int = HISTORY_DAYS,
+    feature_decimals: int = FEATURE_DECIMALS,
+) -> DataFrame:
     """For each user of the week before ``cutoff``, the chance that they are absent in the week from it on.
 
     The model learns from the same question asked one to ``training_weeks`` weeks earlier, so neither its
-    features nor its labels use a row from ``cutoff`` on. ``churned`` is what the logs show so far.
+    features nor its labels use a row from ``cutoff`` on. The features describe a user's last ``history_days``.
+    ``churned`` is what the logs show so far.
     """
-    examples = durable(_examples(activity, cutoff, training_weeks))
-    probability = fit_probability(examples.where(F.col("weeks_back") > 0), _features(), "churned")
+    examples = durable(_examples(activity, cutoff, training_weeks, history_days))
+    probability = fit_probability(examples.where(F.col("weeks_back") > 0), _features(), "churned", feature_decimals)
     current = examples.where(F.col("weeks_back") == 0)
     return current.select("user_id", "churned", probability.alias("churn_probability"))
 
 
-def _examples(activity: DataFrame, cutoff: date, training_weeks: int) -> DataFrame:
+def _examples(activity: DataFrame, cutoff: date, training_weeks: int, history_days: int) -> DataFrame:
     """Each user's history as it stood ``weeks_back`` weeks before the cutoff, if they had just been active."""
-    first_day = cutoff - timedelta(days=HISTORY_DAYS + WEEK * training_weeks)
+    first_day = cutoff - timedelta(days=history_days + WEEK * training_weeks)
     user_days = (
         identified(activity, Period(first_day, cutoff + timedelta(days=WEEK - 1)))
         .groupBy("user_id", "event_date")
         .agg(F.count("*").alias("rows"), m.messages(), F.count_if(F.col("source") == m.ADS).alias("ad_rows"))
     )
     days_ago = F.datediff(F.lit(cutoff), "event_date") - F.col("weeks_back") * WEEK
-    known = days_ago.between(1, HISTORY_DAYS)
+    known = days_ago.between(1, history_days)
     return (
         user_days.withColumn("weeks_back", F.explode(F.lit(list(range(training_weeks + 1)))))
         .groupBy("user_id", "weeks_back")

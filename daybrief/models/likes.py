@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
-from daybrief.models.logistic import fit_probability
+from daybrief.models.logistic import FEATURE_DECIMALS, fit_probability
 from daybrief.operators.activity import identified
 from daybrief.operators.skew import Skew
 from daybrief.periods import Period
@@ -19,25 +19,32 @@ PRIOR_VIEWS = 15
 _SIDES = {"user": "user_id", "post": "post_id"}
 
 
-def like_propensity(feed: DataFrame, period: Period, training_days: int = 7) -> DataFrame:
+def like_propensity(
+    feed: DataFrame,
+    period: Period,
+    training_days: int = 7,
+    history_days: int = HISTORY_DAYS,
+    feature_decimals: int = FEATURE_DECIMALS,
+) -> DataFrame:
     """For each day of the period, user and post they viewed: the chance of a like, and whether one came.
 
-    The features are the pair's system and source, and the like rates of its user and its post on earlier
-    days. Their weights are fitted on the ``training_days`` before the period.
+    The features are the pair's system and source, and the like rates of its user and its post over the
+    ``history_days`` before. Their weights are fitted on the ``training_days`` before the period.
     """
     training = Period.before(period.first, training_days)
-    pairs = durable_table(_viewed_pairs(feed, Period(training.first - timedelta(days=HISTORY_DAYS), period.last)))
+    pairs = durable_table(_viewed_pairs(feed, Period(training.first - timedelta(days=history_days), period.last)))
     views, likes = pairs.where(training.covers()).agg(F.count("*"), F.count_if("liked")).first()
     overall_rate = (likes + 1) / (views + 2)
 
     examples = recent = pairs.where(F.col("event_date") >= training.first)
     for side, column in _SIDES.items():
-        examples = Skew.measure(recent, column, "event_date").join(examples, _record(pairs, side, column))
+        record = _record(pairs, side, column, history_days)
+        examples = Skew.measure(recent, column, "event_date").join(examples, record)
     examples = durable_table(examples)
 
     features = {f"{side}_odds": _log_odds(side, overall_rate) for side in _SIDES}
     features |= {name: F.col(name) for name in ("on_ios", "from_ads")}
-    probability = fit_probability(examples.where(training.covers()), features, "liked")
+    probability = fit_probability(examples.where(training.covers()), features, "liked", feature_decimals)
     scored = examples.where(period.covers())
     return scored.select("event_date", "user_id", "post_id", "liked", probability.alias("like_probability"))
 
@@ -59,9 +66,9 @@ def _viewed_pairs(feed: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def _record(pairs: DataFrame, side: str, column: str) -> DataFrame:
+def _record(pairs: DataFrame, side: str, column: str, history_days: int) -> DataFrame:
     """For each user or post and day, its viewed and liked pairs over the days before."""
-    earlier = Window.partitionBy(column).orderBy(F.unix_date("event_date")).rangeBetween(-HISTORY_DAYS, -1)
+    earlier = Window.partitionBy(column).orderBy(F.unix_date("event_date")).rangeBetween(-history_days, -1)
     daily = pairs.groupBy(column, "event_date").agg(F.count("*").alias("views"), F.count_if("liked").alias("likes"))
     totals = (F.zeroifnull(F.sum(name).over(earlier)).alias(f"{side}_{name}") for name in ("views", "likes"))
     return daily.select(column, "event_date", *totals)

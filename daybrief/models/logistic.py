@@ -11,19 +11,23 @@ from daybrief.functions.measures import sum_where
 from daybrief.storage.scratch import durable
 
 REGULARIZATION = 1e-4
-# Training sees features to this many decimals, so that equal examples can be counted instead of repeated.
+# Features are taken to this many decimals, so that equal examples can be counted instead of repeated.
 FEATURE_DECIMALS = 1
 # The last digits of a coefficient depend on the order in which tasks finish, and are dropped.
 COEFFICIENT_DECIMALS = 6
 
 
-def fit_probability(examples: DataFrame, features: Mapping[str, Column], label: str) -> Column:
+def fit_probability(
+    examples: DataFrame, features: Mapping[str, Column], label: str, decimals: int = FEATURE_DECIMALS
+) -> Column:
     """Fit the chance that the boolean ``label`` is true, and return it as an expression over ``features``.
 
-    The examples are read once and reduced to counts per feature combination; the optimizer iterates
-    only over those. Without examples of both outcomes, the result is their smoothed base rate.
+    Training and scoring both see the features rounded to ``decimals``. The examples are read once and reduced to
+    counts per feature combination; the optimizer iterates only over those. Without examples of both outcomes, the
+    result is their smoothed base rate.
     """
-    grid = [F.round(value.cast("double"), FEATURE_DECIMALS).alias(name) for name, value in features.items()]
+    features = {name: F.round(value.cast("double"), decimals) for name, value in features.items()}
+    grid = [value.alias(name) for name, value in features.items()]
     cells = durable(examples.groupBy(*grid, F.col(label).cast("double").alias("label")).count())
     total, positive = (n or 0 for n in cells.agg(F.sum("count"), sum_where(F.col("label") == 1, "count")).first())
     if positive in (0, total):
@@ -33,5 +37,5 @@ def fit_probability(examples: DataFrame, features: Mapping[str, Column], label:
     model = LogisticRegression(weightCol="count", regParam=REGULARIZATION).fit(vectors)
     log_odds = F.lit(round(model.intercept, COEFFICIENT_DECIMALS))
     for weight, value in zip(model.coefficients, features.values(), strict=True):
-        log_odds += round(float(weight), COEFFICIENT_DECIMALS) * value.cast("double")
+        log_odds += round(float(weight), COEFFICIENT_DECIMALS) * value
     return 1 / (1 + F.exp(-log_odds))

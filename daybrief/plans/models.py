@@ -39,10 +39,11 @@ def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_daily_without_automated(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The app report's table with the accounts that look automated left out."""
+    """The app report's table with the accounts left out that looked automated before the run date."""
     activity = inputs.activity(spark, data_dir)
+    scores = automation.automated_account_scores(activity.where(activity["event_date"] < as_of))
     searched = activity.where(Period.before(as_of, LOOKBACK_DAYS).covers())
-    return app_daily(automation.without_automated(searched, automation.automated_account_scores(activity)), as_of)
+    return app_daily(automation.without_automated(searched, scores), as_of)
 
 
 def audience_state_projection(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:

@@ -7,17 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from daybrief.metrics.daily import app_daily
 from daybrief.models import automation
 from daybrief.models.churn import churn_prediction
 from daybrief.models.forecast import hourly_audience_forecast
 from daybrief.models.likes import like_propensity
+from daybrief.models.logistic import fit_probability
 from daybrief.models.segments import COUNTS, user_segments
+from daybrief.operators import skew
 from daybrief.periods import Period
 from daybrief.plans import inputs, models
 from daybrief.plans import sql_parts as sql
 from tests.comparison import assert_same_rows, rows_of, run_plain_sql
-from tests.samples import AS_OF, action, activity_of, at, day, message
+from tests.samples import AS_OF, action, activity_of, at, day, message, write_data_folder
 
 LAST_WEEK = Period.before(AS_OF, 7)
 
@@ -152,23 +153,45 @@ def test_scripted_accounts_stand_out_from_people(spark):
         rows += session(104, at("01-01 09:00") + timedelta(days=n), human_pauses(12), ["view"])
     for hour in range(48):
         rows += session(102, at("03-01") + timedelta(hours=hour), human_pauses(4), usual)
+    rows += session(105, at("01-01"), [12 * 3600] * 138, usual)
 
     scores = automation.automated_account_scores(activity_of(spark, rows))
     flagged = rows_of(scores.where("looks_automated"), "user_id", "main_signal")
-    assert flagged == [(100, "regularity"), (101, "pace"), (102, "stamina"), (103, "liking"), (104, "scraping")]
+    assert flagged == list(enumerate(["regularity", "pace", "stamina", "liking", "scraping", "regularity"], 100))
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10])
 def test_only_the_flagged_accounts_are_left_out(spark, awkward_dir, low_skew_limit, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(automation, "MAX_BROADCAST_IDS", broadcast_limit)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_limit)
     feed = inputs.feed(spark, awkward_dir)
     scores = spark.sql("VALUES (1L, true), (2L, false), (3L, true) AS t(user_id, looks_automated)")
     expected = feed.where("user_id IS NULL OR user_id NOT IN (1, 3)")
     assert_same_rows(automation.without_automated(feed, scores), expected)
 
 
-def test_the_report_without_automated_accounts(spark, data_dir):
-    flagged = [row.user_id for row in models.automated_account_scores(spark, data_dir).collect() if row.looks_automated]
-    people = inputs.activity(spark, data_dir).where(F.col("user_id").isNull() | ~F.col("user_id").isin(flagged))
-    assert 1 <= len(flagged) <= 10
-    assert_same_rows(models.app_daily_without_automated(spark, data_dir), app_daily(people, AS_OF))
+def test_few_accounts_of_the_logs_look_automated(spark, data_dir):
+    assert 1 <= models.automated_account_scores(spark, data_dir).where("looks_automated").count() <= 10
+
+
+def test_the_report_leaves_out_only_accounts_that_looked_automated_before_its_run_date(spark, tmp_path):
+    def views(user, start, offsets):
+        return [action(user, 1, "view", at(start) + timedelta(seconds=offset)) for offset in offsets]
+
+    people = [row for user in range(10) for row in views(user, "03-09 09:00", (n**3 for n in range(20)))]
+    script, turncoat = views(100, "03-09 09:00", range(0, 7200, 120)), views(200, "03-09 09:00", [0])
+    logs = {"feed_actions": people + script + turncoat, "message_actions": [message(1, 2, "03-09 09:00")]}
+    data = write_data_folder(tmp_path, **logs)
+    expected = [(day("03-09"), 201, 11, 11)]
+    columns = ("event_date", "views", "app_dau", "new_users")
+    assert rows_of(models.app_daily_without_automated(spark, data), *columns) == expected
+
+    write_data_folder(tmp_path, feed_actions=views(200, "03-10", range(0, 200_000, 120)))
+    assert rows_of(models.automated_account_scores(spark, data).where("looks_automated"), "user_id") == [(100,), (200,)]
+    assert rows_of(models.app_daily_without_automated(spark, data), *columns) == expected
+
+
+def test_training_and_scoring_see_the_same_features(spark):
+    examples = spark.range(400).select((F.col("id") % 20 / 100).alias("x"), (F.col("id") % 20 > 9).alias("label"))
+    for decimals, distinct_scores in ((1, 3), (2, 20)):
+        probability = fit_probability(examples, {"x": F.col("x")}, "label", decimals)
+        assert examples.select(probability).distinct().count() == distinct_scores
