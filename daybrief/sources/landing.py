@@ -1,5 +1,9 @@
 """Validation of the raw JSON lines that a collector delivers."""
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,8 @@ EVENT_FIELDS = ("user_id", "post_id", "receiver_id", "action", "time", "os", "so
 
 # A cast accepts many spellings of a time; events may use only 'yyyy-MM-dd HH:mm:ss'.
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+# Spark's parser refuses values that are nested deeper than this, and numbers with more digits.
+_PARSER_LIMIT = 1000
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -33,12 +39,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # The parser ignores whatever follows the first JSON value. Putting the payload in an array ahead of
     # its own hash makes it read to the end: the hash is found second only after exactly one value.
     seal = F.xxhash64(payload)
-    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def parse(text: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    maybe_over_limit = F.when(F.col("sealed").isNull() & (F.length(payload) > _PARSER_LIMIT), payload)
+    second_try = F.coalesce("sealed", parse(_within_limits(maybe_over_limit)))
+    parsed = lines.withColumn("sealed", parse(payload)).withColumn("sealed", second_try)
     is_object = payload.rlike(r"\A\s*\{") & (F.try_variant_get("sealed", "$[1]", "bigint") == seal)
 
     values = {name: F.try_variant_get("sealed", f"$[0].{name}", "variant") for name in _OPTIONAL_FIELDS}
     time = _parse_time(F.try_variant_get("sealed", "$[0].time", "string"))
-    opened = lines.withColumn("sealed", sealed).withColumns({"is_object": is_object, "time": time, **values})
+    opened = parsed.withColumns({"is_object": is_object, "time": time, **values})
 
     mistyped = [~F.schema_of_variant(name).isin(kind, "VOID") for name, kind in _OPTIONAL_FIELDS.items()]
     status = (
@@ -57,6 +69,35 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _within_limits(payload: Column) -> Column:
+    """The payload with its nested values checked and emptied, and its numbers cut to 40 digits; null if one is broken.
+
+    Neither changes a line's status or fields, since no field of an event may be nested or that large.
+    """
+    tokens = re.compile(r'"(?:[^"\\]|\\.)*+"?|[][{}]|[0-9]+|[^][{}"0-9]+', re.DOTALL)
+
+    def flatten(text: str) -> str | None:
+        levels = [[]]
+        for token in tokens.findall(text):
+            if token in ("[", "{"):
+                levels.append([token])
+            elif token in ("]", "}") and len(levels) > 2:
+                try:
+                    json.loads("".join(levels.pop()) + token, parse_constant=int)
+                except ValueError:
+                    return None
+                levels[-1].append("[]")
+            else:
+                levels[-1].append(token[:40] if token.isdigit() else token)
+        return "".join(token for level in levels for token in level)
+
+    @F.arrow_udf("string")
+    def flatten_all(texts: pa.Array) -> pa.Array:
+        return pa.array([text and flatten(text) for text in texts.to_pylist()], pa.string())
+
+    return flatten_all(payload)
+
+
 def _parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 

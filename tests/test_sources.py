@@ -74,7 +74,14 @@ def test_one_sql_text_serves_any_run_date(spark, as_of):
 
 # Payloads made up for the test, many of them broken on purpose.
 TIME = '"time": "2024-03-10 02:30:00"'
+DEEP = '[{"a": ' * 1200 + '"]}\\\\"' + "}]" * 1200
 STATUS_BY_PAYLOAD = {
+    f'{{"debug": {DEEP}, "size": {"7" * 1200}, "user_id": 7, {TIME}}}': "ok",
+    f'{{"debug": {DEEP.replace(": [", " [", 1)}, {TIME}}}': "malformed",
+    f'{{"debug": {DEEP[:-1]}, {TIME}}}': "malformed",
+    f'{{"debug": {DEEP}, {TIME}}} and more': "malformed",
+    f'{{"os": {DEEP}, {TIME}}}': "bad_field",
+    f'{{"user_id": {"7" * 1200}, {TIME}}}': "bad_field",
     f"{{{TIME}}}": "ok",
     f' \n{{ "user_id" : null, {TIME}, "debug": {{"user_id": "x", "time": 1}} }}\t': "ok",
     f'{{"user_id": {2**63 - 1}, "post_id": {-(2**63)}, "USER_ID": "x", {TIME}}}': "ok",
