@@ -1,6 +1,7 @@
 """Checks on the logs themselves: dirty rows, late rows and outages."""
 
 import math
+import string
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,20 +40,22 @@ def log_quality_audit(activity: DataFrame) -> DataFrame:
 def unrecognized_values(activity: DataFrame) -> DataFrame:
     """Each action, system and source that the reports do not recognise, with its rows, users and first load.
 
-    ``likely_meant`` is the known value from which it differs only in case or outer white space. A client that
-    starts to misspell a value shows up here as a recent entry with many users.
+    Null counts as such a value. ``likely_meant`` is the known value from which it differs, apart from case and outer
+    white space, in one character at most, such as a look-alike from another alphabet. A client that starts to misspell
+    a value shows up here as a recent entry with many users.
     """
     known = {"action": m.ACTIONS, "os": m.SYSTEMS, "source": m.CHANNELS}
-    strays = (F.when(~F.col(field).isin(*values), F.col(field)).alias(field) for field, values in known.items())
+    field = F.col("field")
+    plain = F.translate(F.btrim("value", F.lit(string.whitespace)), string.ascii_uppercase, string.ascii_lowercase)
     near_misses = (
-        F.when((F.col("field") == field) & F.col("value").rlike(rf"(?i)\A\s*{value}\s*\z"), value)
-        for field, values in known.items()
+        F.when((field == name) & (F.levenshtein(plain, F.lit(value.lower()), 1) >= 0), value)
+        for name, values in known.items()
         for value in values
     )
+    recognized = F.coalesce(*(F.when(field == name, F.col("value").isin(*values)) for name, values in known.items()))
     return (
-        activity.select("user_id", "loaded_at", *strays)
-        .unpivot(["user_id", "loaded_at"], None, "field", "value")
-        .where(m.present("value"))
+        activity.unpivot(["log_name", "user_id", "loaded_at"], list(known), "field", "value")
+        .where(~recognized.eqNullSafe(True) & (m.in_feed() | (field != "action")))
         .groupBy("field", "value")
         .agg(
             F.coalesce(*near_misses).alias("likely_meant"),

@@ -37,12 +37,13 @@ UNRECOGNIZED_VALUES_SQL = rf"""{sql.WITH_LOGS},
 known(field, value) AS (VALUES
     ('action', 'view'), ('action', 'like'), ('os', 'Android'), ('os', 'iOS'), ('source', 'organic'), ('source', 'ads')),
 strays AS (
-    SELECT * FROM (FROM activity UNPIVOT (value FOR field IN (action, os, source)))
-    ANTI JOIN known USING (field, value))
+    -- DuckDB measures distances in bytes, so each character beyond ASCII is first made one.
+    SELECT *, lower(regexp_replace(regexp_replace(value, '[^\x00-\x7F]', '?', 'g'), '^\s+|\s+$', '', 'g')) AS plain
+    FROM (FROM activity UNPIVOT INCLUDE NULLS (value FOR field IN (action, os, source)))
+    ANTI JOIN known USING (field, value) WHERE log_name = 'feed' OR field <> 'action')
 SELECT strays.field, strays.value, known.value AS likely_meant, count(*) AS row_count, {sql.USERS} AS users,
     min(loaded_at) AS first_loaded_at
-FROM strays LEFT JOIN known
-    ON known.field = strays.field AND regexp_full_match(strays.value, '\s*' || known.value || '\s*', 'i')
+FROM strays LEFT JOIN known ON known.field = strays.field AND levenshtein(plain, lower(known.value)) <= 1
 GROUP BY ALL"""
 
 
