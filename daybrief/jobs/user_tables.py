@@ -3,6 +3,8 @@
 Each delivery has a name. One that comes again under the same name changes nothing.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,14 @@ from daybrief.functions import measures as m
 from daybrief.metrics.users import system_days, system_versions
 from daybrief.operators.activity import add_user_totals, user_totals
 from daybrief.periods import Period
-from daybrief.storage.scratch import durable
-from daybrief.storage.table import Batch, Table
+from daybrief.storage.scratch import durable_table
+from daybrief.storage.table import NULL_PARTITION, Batch, Table
 
 _USER_DAY_SCHEMA = """
     event_date date, user_id bigint, feed_rows bigint, views bigint, likes bigint, messages bigint,
     first_time timestamp_ntz, last_time timestamp_ntz"""
-_SYSTEM_DAY_SCHEMA = "bucket int, user_id bigint, event_date date, android_rows bigint, ios_rows bigint"
-_VERSION_SCHEMA = "bucket int, user_id bigint, valid_from date, valid_to date, os string, active_days bigint"
-
-# The system history is stored in this many partitions by user. Changing it needs a rebuild of the tables.
-USER_BUCKETS = 16
+_SYSTEM_DAY_SCHEMA = "event_date date, user_id bigint, android_rows bigint, ios_rows bigint, delivery string"
+_VERSION_SCHEMA = "user_id bigint, valid_from date, valid_to date, os string, active_days bigint"
 
 
 class UserDays:
@@ -42,23 +41,55 @@ class SystemHistory:
     """Each user's main operating system over time, as versions with a validity range.
 
     A late row can tip a past day, and so split or join versions. The daily counts behind the versions are
-    therefore kept too, and the versions of the users in a batch are derived afresh from them.
+    therefore kept too. Counts are stored by their day and versions by the day they end, the open ones apart.
+    A delivery opens nothing that lies before its earliest day.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.days = Table(spark, f"{folder}/days", _SYSTEM_DAY_SCHEMA, partition_by="bucket")
-        self.versions = Table(spark, f"{folder}/versions", _VERSION_SCHEMA, partition_by="bucket")
+        self.days = Table(spark, f"{folder}/days", _SYSTEM_DAY_SCHEMA, partition_by="event_date")
+        self.versions = Table(spark, f"{folder}/versions", _VERSION_SCHEMA, partition_by="valid_to")
 
     def merge(self, activity: DataFrame, period: Period, delivery: str) -> None:
         """Add the newly loaded rows that are dated within ``period``, and revise their users' versions."""
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
-        counts = durable(system_days(activity, period)).withColumn("bucket", bucket)
-        buckets = self.days.append(counts, Batch(delivery))
-        affected = self.days.read(buckets).join(counts, "user_id", "left_semi")
-        self.versions.upsert(system_versions(affected).withColumn("bucket", bucket), ["user_id"])
+        batch = Batch(delivery)
+        if self.versions.includes(batch):
+            return
+        added = durable_table(system_days(activity, period).withColumn("delivery", F.lit(delivery)))
+        if not (touched := self.days.append(added, batch)):
+            return
+
+        days = [day for day in self.days.partitions() if day >= min(touched)]
+        # The versions do not reflect this delivery yet, nor any other that was stopped halfway.
+        pending = self.days.batches().keys() - self.versions.batches().keys()
+        known = self.days.read(days).where(~F.col("delivery").isin(pending))
+        endings = [*days, NULL_PARTITION]
+        self.versions.replace(_revise(self.versions.read(endings), known, added), endings, batch)
 
     def read(self) -> DataFrame:
-        return self.versions.read().drop("bucket")
+        return self.versions.read()
+
+
+def _revise(versions: DataFrame, known: DataFrame, added: DataFrame) -> DataFrame:
+    """Derive each user's versions afresh from the first day on that ``added`` has counts for.
+
+    The version that was running then is cut back to the days before, and takes part as a single row.
+    """
+    since, valid_to = F.col("since"), F.coalesce("valid_to", F.lit(date.max))
+    reopened = added.groupBy("user_id").agg(F.min("event_date").alias("since"))
+    known = known.join(reopened, "user_id").where(F.col("event_date") >= since).drop("since")
+    versions = versions.join(reopened, "user_id", "left")
+
+    days_cut = F.count_distinct(F.when(F.col("event_date") < valid_to, F.col("event_date")))
+    running = (
+        versions.where((F.col("valid_from") < since) & (valid_to >= since))
+        .join(known, "user_id", "left")
+        .groupBy("user_id", F.col("valid_from").alias("first_day"), "os", "active_days")
+        .agg((F.col("active_days") - days_cut).alias("days"))
+        .select("user_id", "first_day", *((F.col("os") == system).cast("long") for system in m.SYSTEMS), "days")
+    )
+    counts = known.unionByName(added).select("user_id", "event_date", "android_rows", "ios_rows")
+    revised = system_versions(counts.withColumn("days", F.lit(1)).union(running))
+    return versions.where(since.isNull() | (valid_to < since)).drop("since").unionByName(revised)
 
 
 def _add_user_days(stored: DataFrame, added: DataFrame) -> DataFrame:

@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
-from daybrief.functions.clock import slot_number
+from daybrief.functions.clock import event_day, slot_number
 from daybrief.operators.activity import identified, user_totals
 from daybrief.operators.quantiles import quantile, with_ranks
 from daybrief.periods import Period
 
 # A pause of this length or more ends a session.
 SESSION_GAP = timedelta(minutes=30)
+# The steps of a visit, in the order that they take when they share a moment.
+STEPS = (m.VIEW, m.LIKE, m.OTHER, "message")
 
 
 def user_activity_summary(activity: DataFrame, period: Period) -> DataFrame:
@@ -74,6 +77,47 @@ def user_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
     )
 
 
+def action_flow_daily(activity: DataFrame) -> DataFrame:
+    """How often, and for how many users, each step of a session led to each other, from 'start' to 'end'.
+
+    Rows equal in user, time and step are one event. A move belongs to the day of the event that it leaves, or that it
+    starts with. Events are ordered within half hours, which no session ends in and no midnight cuts; only each half
+    hour's first and last event are needed to connect them. So even the busiest account is never sorted in one task.
+    """
+    step = F.when(m.in_messenger(), "message").otherwise(m.known_or_other("action", m.ACTIONS))
+    event = F.struct("time", F.array_position(F.lit(list(STEPS)), F.col("step")).alias("tie"), "step")
+    pairs = list(product(STEPS, STEPS))
+    inner_moves = (F.count_if((F.col("step") == one) & (F.col("next_step") == other)) for one, other in pairs)
+    slots = (
+        activity.where(m.present("user_id", "time"))
+        .select("user_id", slot_number("time", SESSION_GAP).alias("slot"), "time", step.alias("step"))
+        .distinct()
+        .withColumn("next_step", F.lead("step").over(Window.partitionBy("user_id", "slot").orderBy(event)))
+        .groupBy("user_id", "slot")
+        .agg(F.min(event).alias("first"), F.max(event).alias("last"), F.array(*inner_moves).alias("inner"))
+    )
+
+    def move(origin: Column | str, target: Column | str, count: Column) -> Column:
+        return F.struct(F.lit(origin).alias("from_step"), F.lit(target).alias("to_step"), count.alias("moves"))
+
+    in_order, gap = Window.partitionBy("user_id").orderBy("slot"), F.lit(SESSION_GAP)
+    starts = F.when(F.col("first.time") - F.col("before.time") < gap, 0).otherwise(1)
+    onward = F.when(F.col("after.time") - F.col("last.time") < gap, F.col("after.step")).otherwise("end")
+    moves = F.array(
+        move("start", F.col("first.step"), starts),
+        *(move(one, other, F.col("inner")[place]) for place, (one, other) in enumerate(pairs)),
+        move(F.col("last.step"), onward, F.lit(1)),
+    )
+    return (
+        slots.withColumns({"before": F.lag("last").over(in_order), "after": F.lead("first").over(in_order)})
+        .select("user_id", event_day("first.time").alias("event_date"), F.inline(moves))
+        .where(F.col("moves") > 0)
+        .groupBy("event_date", "from_step", "to_step")
+        .agg(*m.sums("moves"), F.count_distinct("user_id").alias("move_users"))
+        .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("event_date", "from_step")))
+    )
+
+
 def engagement_percentiles(activity: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """The exact daily distribution of views and likes per feed user, and of messages per sender."""
     user_days = user_totals(activity.where(m.present("user_id", "event_date")), "event_date")
@@ -109,16 +153,17 @@ def system_versions(counts: DataFrame) -> DataFrame:
     """Each user's successive main systems, as date ranges, from any number of :func:`system_days` batches.
 
     A day's main system is the one with more rows, and Android on a tie. Idle days do not end a version.
+    Each row says for how many active ``days`` it stands, so that one can sum up the start of a version.
     """
     main_system = F.when(F.sum("ios_rows") > F.sum("android_rows"), m.IOS).otherwise(m.ANDROID)
     by_day = Window.partitionBy("user_id").orderBy("event_date")
     versions = (
         counts.groupBy("user_id", "event_date")
-        .agg(main_system.alias("os"))
+        .agg(main_system.alias("os"), F.max("days").alias("days"))
         .withColumn("switched", F.col("os") != F.lag("os").over(by_day))
         .withColumn("version", F.count_if("switched").over(by_day))
         .groupBy("user_id", "version", "os")
-        .agg(F.min("event_date").alias("valid_from"), F.count("*").alias("active_days"))
+        .agg(F.min("event_date").alias("valid_from"), F.sum("days").alias("active_days"))
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("version"))
     return versions.select("user_id", "valid_from", valid_to.alias("valid_to"), "os", "active_days")

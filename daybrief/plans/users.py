@@ -43,6 +43,29 @@ SELECT user_id, session_no, min(time) AS session_start, max(time) AS session_end
 FROM activity ASOF JOIN sessions USING (user_id, time) WHERE time IS NOT NULL GROUP BY user_id, session_no"""
 
 
+def action_flow_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How visits run through the app: where they start, what follows each step, and where they end."""
+    return users.action_flow_daily(inputs.activity(spark, data_dir))
+
+
+ACTION_FLOW_DAILY_SQL = f"""{sql.WITH_LOGS},
+steps AS (
+    SELECT DISTINCT user_id, time, event_date,
+        if(log_name = 'message', 'message', if(action IN ('view', 'like'), action, 'other')) AS step
+    FROM activity WHERE user_id IS NOT NULL AND time IS NOT NULL),
+linked AS (
+    SELECT *, coalesce(time - lag(time) OVER visit >= INTERVAL 30 MINUTE, true) AS opens,
+        if(lead(time) OVER visit - time < INTERVAL 30 MINUTE, lead(step) OVER visit, 'end') AS next_step
+    FROM steps
+    WINDOW visit AS (PARTITION BY user_id ORDER BY time, list_position(['view', 'like', 'other', 'message'], step)))
+SELECT event_date, from_step, to_step, count(*) AS moves, {sql.USERS} AS move_users,
+    count(*) / sum(count(*)) OVER (PARTITION BY event_date, from_step) AS share
+FROM (
+    SELECT user_id, event_date, step AS from_step, next_step AS to_step FROM linked
+    UNION ALL SELECT user_id, event_date, 'start', step FROM linked WHERE opens)
+GROUP BY event_date, from_step, to_step"""
+
+
 def engagement_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the typical and the keenest users do in a day, which a mean cannot tell."""
     return users.engagement_percentiles(inputs.activity(spark, data_dir))

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from daybrief.operators.skew import Skew
 from daybrief.plans.catalog import QUERIES
 from tests.comparison import plan_of
 
@@ -20,7 +22,9 @@ LARGE_SHUFFLES = [
     "messenger_reply_times",
     "intraday_alerts",
     "approx_return_matrix",
+    "action_flow_daily",
 ]
+BRANCH_WHEN_HOT = ["post_lifecycle", "like_view_attribution", "onboarding_funnel", "messenger_reply_times"]
 
 
 @pytest.mark.parametrize("name", REPORT_TABLES)
@@ -46,3 +50,27 @@ def test_top_posts_are_cut_before_the_shuffle(spark, awkward_dir):
 def test_days_come_in_order(spark, awkward_dir, name):
     days = [row.event_date for row in QUERIES[name](spark, awkward_dir).collect()]
     assert len(days) > 1 and days == sorted(days)
+
+
+@pytest.mark.parametrize("name", BRANCH_WHEN_HOT)
+def test_hot_keys_cost_at_most_two_scans_of_a_log(spark, awkward_dir, low_skew_limit, monkeypatch, name):
+    plans, write, measure = [], DataFrameWriter.parquet, Skew.measure
+
+    def write_noted(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    def measure_noted(rows, *keys):
+        plans.append(plan_of(rows))
+        assert (skew := measure(rows, *keys)).parts
+        return skew
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_noted)
+    monkeypatch.setattr(Skew, "measure", measure_noted)
+    plans.append(plan_of(QUERIES[name](spark, awkward_dir)))
+    scans = re.findall(r"Location: .*/(\w+_actions)", "\n".join(plans))
+    assert scans and all(scans.count(log) <= 2 for log in scans)
+
+
+def test_bootstrap_profiles_are_spread_before_they_are_drawn(spark, awkward_dir):
+    assert "REPARTITION_BY_NUM" in plan_of(QUERIES["ctr_bootstrap_interval"](spark, awkward_dir))
