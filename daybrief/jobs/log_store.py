@@ -1,6 +1,6 @@
 """Both logs stored by day, fed by bulk loads and by a collector's raw lines."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daybrief.functions.clock import event_day
 from daybrief.jobs.concurrency import run_together
+from daybrief.jobs.mirror import mirror
 from daybrief.operators.activity import union_activity
 from daybrief.sources.landing import ACCEPTED, EVENT_FIELDS, parse_lines
 from daybrief.sources.schemas import FEED, LOGS, MESSAGES, Log
@@ -37,6 +38,15 @@ class LogStore:
 
         run_together(self.spark, partial(store, FEED, feed), partial(store, MESSAGES, messages))
 
+    def mirror(self, logs: Mapping[Log, str]) -> None:
+        """Bring the store in step with two growing Parquet logs. Events from collector lines stay."""
+
+        def follow(log: Log) -> None:
+            table = self.tables[log.name]
+            mirror(table, {log: logs[log]}, own_rows=table.read().where(F.col("line_id").isNotNull()))
+
+        run_together(self.spark, *(partial(follow, log) for log in logs))
+
     def ingest(self, lines: DataFrame) -> None:
         """Add each valid line to its log and each other to the quarantine, unless its id is there already.
 
@@ -48,7 +58,7 @@ class LogStore:
             "load_date": event_day("loaded_at"),
             "payload": F.when(~accepted, F.col("payload")),
         }
-        with cached(parse_lines(lines.distinct()).withColumns(for_storage)) as parsed:
+        with cached(parse_lines(lines).withColumns(for_storage).dropDuplicates(["line_id"])) as parsed:
             # Fill the cache first, or each of the writes that run together would parse the lines itself.
             parsed.count()
             parts = {table: accepted & (F.col("log_name") == name) for name, table in self.tables.items()}
@@ -59,7 +69,7 @@ class LogStore:
     def day_stamps(self) -> dict[str, str]:
         """The days that have rows, each with a stamp that changes when either log gains rows for it."""
         logs = [table.partitions() for table in self.tables.values()]
-        days = set().union(*logs) - {NULL_PARTITION}
+        days = {day for stamps in logs for day, stamp in stamps.items() if stamp} - {NULL_PARTITION}
         return {day: " ".join(stamps.get(day, "") for stamps in logs) for day in days}
 
     def read(self, days: Collection[date | str] | None = None) -> DataFrame:
@@ -78,6 +88,10 @@ class LogStore:
         lines = union_activity(*events, self.quarantine.read()).where(F.col("line_id").isNotNull())
         return lines.select("line_id", "log_name", "status", *EVENT_FIELDS, "loaded_at")
 
+    def remove_superseded(self) -> list[str]:
+        """Remove the superseded log files that this process wrote, and return the folders of all others."""
+        return [folder for table in self.tables.values() for folder in table.remove_unused()]
+
 
 def _name_of(log: Log) -> Column:
     return F.lit(log.name).alias("log_name")

@@ -1,10 +1,12 @@
 """A stable sample of users with all their rows, for cheap trial runs of the reports."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.sources.readers import Source
 from daybrief.sources.schemas import Log
+from daybrief.storage.editions import Editions
 
 _TICKETS = 2**32
 
@@ -21,8 +23,9 @@ def in_panel(rate: float, seed: int = 0) -> Column:
     return F.col("user_id").isNotNull() & (ticket < rate * _TICKETS)
 
 
-def write_panel(log: Log, rows: DataFrame, folder: str, rate: float = 0.1, seed: int = 0) -> Source:
-    """Write the panel's rows of a log, with the log's own columns, to a new table in a data folder."""
-    path = f"{folder}/{log.table}.parquet"
-    rows.where(in_panel(rate, seed)).select(*log.schema.names).write.parquet(path)
-    return Source(path)
+def write_panel(panels: Editions, logs: Mapping[Log, DataFrame], rate: float = 0.1, seed: int = 0) -> str:
+    """Write the panel's rows of all logs, with each log's own columns, as a new data folder, and return its path."""
+    with panels.new() as folder:
+        for log, rows in logs.items():
+            rows.where(in_panel(rate, seed)).select(*log.schema.names).write.parquet(f"{folder}/{log.table}.parquet")
+    return folder

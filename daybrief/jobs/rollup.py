@@ -1,5 +1,6 @@
 """A compact stand-in for the logs, so that the morning report need not rescan thirty days of events."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
 from daybrief.jobs.concurrency import run_together
+from daybrief.jobs.mirror import mirror
 from daybrief.metrics import daily
 from daybrief.operators.activity import USER_COUNTS, add_user_totals, group_totals, user_totals
 from daybrief.periods import Period
+from daybrief.sources.schemas import Log
 from daybrief.storage.table import Batch, Table
 
 _USER_SCHEMA = "event_date date, user_id bigint, source string, " + ", ".join(f"{n} bigint" for n in USER_COUNTS)
@@ -27,13 +30,16 @@ class ActivityRollup:
         self.spark = spark
         self.users = Table(spark, f"{folder}/users", _USER_SCHEMA, "event_date", fold=_fold_users)
         self.posts = Table(spark, f"{folder}/posts", _POST_SCHEMA, "event_date", fold=lambda rows: rows.distinct())
+        self._parts = {self.users: _user_counts, self.posts: _daily_posts}
 
     def add(self, activity: DataFrame, delivery: str) -> None:
         """Add a batch of newly loaded rows, unless a delivery of that name was added before."""
-        rows, batch = activity.where(m.present("event_date")), Batch(delivery)
-        users = user_totals(rows, "event_date", "source")
-        posts = rows.where(m.in_feed()).select("event_date", "post_id").distinct()
-        run_together(self.spark, partial(self.users.append, users, batch), partial(self.posts.append, posts, batch))
+        appends = (partial(table.append, part(activity), Batch(delivery)) for table, part in self._parts.items())
+        run_together(self.spark, *appends)
+
+    def mirror(self, logs: Mapping[Log, str]) -> None:
+        """Bring the rollup in step with two growing Parquet logs, instead of adding named deliveries."""
+        run_together(self.spark, *(partial(mirror, table, logs, part) for table, part in self._parts.items()))
 
     def app_daily(self, as_of: date) -> DataFrame:
         """The same table as ``metrics.daily.app_daily`` gives for all the rows added so far."""
@@ -45,5 +51,13 @@ class ActivityRollup:
         )
 
 
+def _user_counts(activity: DataFrame) -> DataFrame:
+    return user_totals(activity.where(m.present("event_date")), "event_date", "source")
+
+
+def _daily_posts(activity: DataFrame) -> DataFrame:
+    return activity.where(m.present("event_date") & m.in_feed()).select("event_date", "post_id").distinct()
+
+
 def _fold_users(counts: DataFrame) -> DataFrame:
     return add_user_totals(counts, "event_date", "source")

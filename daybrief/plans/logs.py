@@ -5,16 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daybrief.jobs.daily_totals import DailyTotals
+from daybrief.jobs.erasure import erase_accounts, last_judged
 from daybrief.jobs.log_store import LogStore
 from daybrief.jobs.panel import write_panel
 from daybrief.metrics.daily import LOOKBACK_DAYS
-from daybrief.operators.activity import union_activity, user_totals
+from daybrief.operators.activity import user_totals
 from daybrief.periods import Period
 from daybrief.plans import inputs
 from daybrief.plans import sql_parts as sql
 from daybrief.plans.inputs import RUN_DATE
-from daybrief.sources.readers import read_log
 from daybrief.sources.schemas import FEED, MESSAGES
+from daybrief.storage.editions import Editions
 from daybrief.storage.scratch import new_folder
 
 
@@ -64,13 +65,32 @@ def sampled_user_panel(
     spark: SparkSession, data_dir: str, rate: float = 0.1, seed: int = 0, out_dir: str | None = None
 ) -> DataFrame:
     """Writes a tenth of the users as a small data folder to try things on; returns their row counts."""
-    folder = out_dir or new_folder(spark, "panel")
     logs = {FEED: inputs.feed(spark, data_dir), MESSAGES: inputs.messages(spark, data_dir)}
-    panel = [read_log(spark, log, write_panel(log, rows, folder, rate, seed)) for log, rows in logs.items()]
-    return user_totals(union_activity(*panel)).select("user_id", "feed_rows", "message_rows")
+    panel = write_panel(Editions(spark, out_dir or new_folder(spark, "panel")), logs, rate, seed)
+    return user_totals(inputs.activity(spark, panel)).select("user_id", "feed_rows", "message_rows")
+
+
+def account_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores the logs and erases the accounts that moderators last found automated; returns the receipt."""
+    store = _load_logs(spark, data_dir, out_dir or new_folder(spark, "log-store"))
+    return erase_accounts(store, last_judged(inputs.account_reviews(spark, data_dir), "automated")).receipt
+
+
+ACCOUNT_ERASURE_SQL = f"""{sql.WITH_LOGS},
+erased AS (
+    SELECT user_id AS id FROM account_reviews WHERE user_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY reviewed_at DESC, review_id DESC) = 1
+        AND verdict = 'automated'),
+marked AS (
+    SELECT *, user_id IS NULL OR user_id NOT IN (FROM erased) AS kept, receiver_id IN (FROM erased) AS masked
+    FROM activity)
+SELECT log_name, event_date, count(*) FILTER (NOT kept) AS erased_rows,
+    count(*) FILTER (kept AND masked) AS masked_rows, count(*) FILTER (kept) AS kept_rows,
+    {sql.USERS} FILTER (kept) AS kept_users, count(DISTINCT receiver_id) FILTER (kept AND NOT masked) AS kept_receivers
+FROM marked GROUP BY log_name, event_date"""
 
 
 def _load_logs(spark: SparkSession, data_dir: str, folder: str) -> LogStore:
     store = LogStore(spark, folder)
-    store.load(inputs.feed(spark, data_dir), inputs.messages(spark, data_dir), delivery=str(data_dir))
+    store.mirror(inputs.log_paths(data_dir))
     return store

@@ -2,21 +2,37 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from daybrief.jobs.daily_totals import DailyTotals
 from daybrief.jobs.log_store import LogStore
-from daybrief.jobs.panel import in_panel
+from daybrief.jobs.panel import in_panel, write_panel
 from daybrief.jobs.user_tables import SystemHistory, UserDays
 from daybrief.operators.activity import user_totals
 from daybrief.periods import Period
 from daybrief.plans import inputs
-from daybrief.plans.logs import sampled_user_panel
+from daybrief.plans.catalog import plain_sql
+from daybrief.plans.logs import landing_merge_refresh, partitioned_log_store, sampled_user_panel
+from daybrief.plans.publishing import app_daily_from_rollup
 from daybrief.sources.readers import Source, read_log
 from daybrief.sources.schemas import FEED, LOGS
-from tests.comparison import assert_same_rows, rows_of
+from daybrief.storage.editions import Editions
+from tests.comparison import assert_same_rows, rows_of, run_plain_sql
 from tests.failures import stopped_before_commit
-from tests.samples import action, activity_of, at, day, feed_of, frame, line, message, messages_of
+from tests.samples import (
+    action,
+    activity_of,
+    add_file,
+    at,
+    day,
+    feed_of,
+    frame,
+    line,
+    message,
+    messages_of,
+    write_data_folder,
+)
 
 FEED_ROWS = [
     action(1, 1, "view", "03-08 23:59:59.999999", os="", source="x" * 4000),
@@ -129,10 +145,53 @@ def test_the_panel_is_a_tenth_and_contains_smaller_panels(spark):
     assert shared_with_other_seed == pytest.approx(1000, abs=150)
 
 
-def test_the_panel_holds_all_rows_of_its_users_unchanged(spark, tmp_path, awkward_dir):
+def test_the_panel_holds_all_rows_of_its_users_unchanged_also_after_a_rerun_and_a_stop(spark, tmp_path, awkward_dir):
+    sampled_user_panel(spark, awkward_dir, rate=0.9, out_dir=str(tmp_path))
     counts = sampled_user_panel(spark, awkward_dir, rate=0.5, out_dir=str(tmp_path))
+    panels = Editions(spark, str(tmp_path))
+    with pytest.raises(AnalysisException):
+        write_panel(panels, dict.fromkeys(LOGS, inputs.feed(spark, awkward_dir)))
+
     is_member = F.col("user_id").isin([row.user_id for row in counts.collect()])
     assert_same_rows(counts, user_totals(inputs.activity(spark, awkward_dir)).where(is_member).select(counts.columns))
     for log in LOGS:
-        whole, panel = (spark.read.parquet(f"{folder}/{log.table}.parquet") for folder in (awkward_dir, tmp_path))
+        whole, panel = (spark.read.parquet(f"{path}/{log.table}.parquet") for path in (awkward_dir, panels.latest()))
         assert_same_rows(panel, whole.where(is_member))
+
+
+def test_a_delivery_of_one_day_leaves_the_system_history_before_it_unopened(spark, tmp_path):
+    history = SystemHistory(spark, str(tmp_path / "history"))
+    systems = ["iOS", "Android", "iOS", "iOS", "iOS"]
+    first = [message(user, 0, f"03-0{n}", os) for user in (1, 2) for n, os in enumerate(systems, 1)]
+    history.merge(activity_of(spark, first), inputs.HISTORY, "first")
+
+    # All files of earlier days are deliberately corrupted while the delivery is merged.
+    earlier = {file: file.read_bytes() for file in tmp_path.glob("history/*/*/*=2024-03-0[1-4]/*.parquet")}
+    for file in earlier:
+        file.write_bytes(b"unreadable")
+    history.merge(activity_of(spark, [message(1, 0, "03-05"), message(2, 0, "03-06", "iOS")]), inputs.HISTORY, "next")
+    for file, content in earlier.items():
+        file.write_bytes(content)
+
+    assert len(earlier) == 6
+    assert rows_of(history.read().where(F.col("valid_from") >= day("03-03"))) == [
+        (1, day("03-03"), day("03-05"), "iOS", 2),
+        (1, day("03-05"), None, "Android", 1),
+        (2, day("03-03"), None, "iOS", 4),
+    ]
+    assert history.read().count() == 7
+
+
+@pytest.mark.parametrize("query", [partitioned_log_store, landing_merge_refresh, app_daily_from_rollup])
+def test_reruns_over_a_growing_log_equal_a_fresh_computation(spark, tmp_path, query):
+    def run_and_check(folder):
+        result = query(spark, folder, out_dir=str(tmp_path / "out"))
+        assert_same_rows(result, run_plain_sql(plain_sql(query), folder))
+
+    tables = {"feed_actions": FEED_ROWS, "message_actions": [message(7, 2, "03-09 08:00")], "landing_lines": LINES}
+    data = write_data_folder(tmp_path / "the logs", **tables)
+    run_and_check(data)
+    add_file(tmp_path / "the logs", FEED.table, [action(5, 1, "view", "03-09 10:00")])
+    run_and_check(data)
+    run_and_check(f"{data}/")
+    run_and_check(write_data_folder(tmp_path / "rewritten", **tables))
