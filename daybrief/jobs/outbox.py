@@ -12,7 +12,8 @@ TEXT_SEQ, CHART_SEQ = 1, 2
 
 _SCHEMA = """
     as_of date, report string, destination string, seq int,
-    event_date date, panel string, metric string, value double, text string"""
+    event_date date, panel string, metric string, value double, text string,
+    chart_title string, panel_no int, panel_title string, line_no int"""
 
 
 class MissingReportDayError(LookupError):
@@ -43,10 +44,14 @@ class Outbox:
         return self.table.read(None if as_of is None else [as_of])
 
     def messages(self, as_of: date | None = None) -> DataFrame:
-        """One row per message to send. Its ``payload`` is the text, or the chart's points as JSON."""
+        """One row per message to send. Its ``payload`` is the text, or the chart as JSON.
+
+        A chart has a ``title`` and its ``points``, in the order of their panel, line and day.
+        """
         is_text = F.col("seq") == TEXT_SEQ
-        points = F.sort_array(F.collect_list(F.struct("panel", "metric", "event_date", "value")))
-        chart = F.to_json(points, {"ignoreNullFields": "false"})
+        point = F.struct("panel_no", "panel_title", "line_no", "panel", "metric", "event_date", "value")
+        drawing = F.struct(F.max("chart_title").alias("title"), F.sort_array(F.collect_list(point)).alias("points"))
+        chart = F.to_json(drawing, {"ignoreNullFields": "false"})
         return (
             self.read(as_of)
             .groupBy("as_of", "report", "destination", "seq")

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybrief.functions.measures import Segments
 from daybrief.jobs.outbox import Outbox
 from daybrief.metrics import daily, reports
+from daybrief.metrics.charts import APP_CHART, FEED_CHART, Chart
 from daybrief.operators.activity import union_activity
 from daybrief.sources.readers import Source, read_log
 from daybrief.sources.schemas import FEED, MESSAGES, UNUSED_BY_REPORTS
@@ -22,14 +24,15 @@ def run_feed_report(
     destination: str,
     outbox_folder: str,
     template: str = reports.FEED_TEMPLATE,
+    chart: Chart = FEED_CHART,
 ) -> DataFrame:
     """Publish yesterday's feed figures and a week of chart points, and return the entries as stored.
 
     Raises ``MissingReportDayError`` and writes nothing if the feed has no rows for yesterday.
     """
     kpis = durable(daily.feed_kpis(read_log(spark, FEED, feed, UNUSED_BY_REPORTS), as_of))
-    text, chart = reports.feed_report_text(kpis, as_of, template), reports.feed_chart_series(kpis)
-    return _publish(Outbox(spark, outbox_folder, FEED_REPORT), as_of, destination, text, chart)
+    text = reports.feed_report_text(kpis, as_of, template)
+    return _publish(Outbox(spark, outbox_folder, FEED_REPORT), as_of, destination, text, chart.laid_out(kpis))
 
 
 def run_app_report(
@@ -40,16 +43,24 @@ def run_app_report(
     destination: str,
     outbox_folder: str,
     template: str = reports.APP_TEMPLATE,
+    chart: Chart = APP_CHART,
+    segments: Segments = Segments(),
 ) -> DataFrame:
     """Compute the app report's table from both logs, and publish it with :func:`publish_app_report`."""
     activity = union_activity(
         read_log(spark, FEED, feed, UNUSED_BY_REPORTS), read_log(spark, MESSAGES, messages, UNUSED_BY_REPORTS)
     )
-    return publish_app_report(daily.app_daily(activity, as_of), as_of, destination, outbox_folder, template)
+    table = daily.app_daily(activity, as_of, segments=segments)
+    return publish_app_report(table, as_of, destination, outbox_folder, template, chart)
 
 
 def publish_app_report(
-    table: DataFrame, as_of: date, destination: str, outbox_folder: str, template: str = reports.APP_TEMPLATE
+    table: DataFrame,
+    as_of: date,
+    destination: str,
+    outbox_folder: str,
+    template: str = reports.APP_TEMPLATE,
+    chart: Chart = APP_CHART,
 ) -> DataFrame:
     """Publish yesterday's app scorecard and the audience and new-user charts, and return the entries.
 
@@ -57,8 +68,8 @@ def publish_app_report(
     nothing if it lacks yesterday.
     """
     table = durable(table)
-    text, chart = reports.app_report_text(table, as_of, template), reports.app_chart_series(table)
-    return _publish(Outbox(table.sparkSession, outbox_folder, APP_REPORT), as_of, destination, text, chart)
+    text, points = reports.app_report_text(table, as_of, template), chart.laid_out(table)
+    return _publish(Outbox(table.sparkSession, outbox_folder, APP_REPORT), as_of, destination, text, points)
 
 
 def _publish(outbox: Outbox, as_of: date, destination: str, text: DataFrame, chart: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from daybrief.functions.text import fill_template
-from daybrief.metrics.daily import AUDIENCE_COLUMNS, NEW_USER_COLUMNS, app_scorecard
-from daybrief.operators.series import chart_series, on_day
+from daybrief.metrics.charts import APP_CHART, FEED_CHART
+from daybrief.metrics.daily import app_scorecard
+from daybrief.operators.series import on_day
 from daybrief.periods import report_day
 
 FEED_TEMPLATE = """\
@@ -36,10 +37,6 @@ Messenger
 DAU: {messenger_dau} ({messenger_dau_dod:+.2%} day over day, {messenger_dau_wow:+.2%} week over week)
 Messages: {messages}"""
 
-# The panels of each report's chart, and the metrics drawn in each.
-FEED_PANELS = {"views": ("views",), "likes": ("likes",), "feed_dau": ("feed_dau",), "ctr": ("ctr",)}
-APP_PANELS = {"dau": AUDIENCE_COLUMNS, "new_users": NEW_USER_COLUMNS}
-
 
 def feed_report_text(kpis: DataFrame, as_of: date, template: str = FEED_TEMPLATE) -> DataFrame:
     """The feed report's text, from ``feed_kpis``. There is no row if the report day is missing."""
@@ -53,9 +50,9 @@ def app_report_text(daily: DataFrame, as_of: date, template: str = APP_TEMPLATE)
 
 def feed_chart_series(kpis: DataFrame) -> DataFrame:
     """The points of the feed report's four panels, from ``feed_kpis``."""
-    return chart_series(kpis, FEED_PANELS)
+    return FEED_CHART.series(kpis)
 
 
 def app_chart_series(daily: DataFrame) -> DataFrame:
     """The points of the app report's audience and new-user panels, from ``app_daily``."""
-    return chart_series(daily, APP_PANELS)
+    return APP_CHART.series(daily)

@@ -3,12 +3,15 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daybrief.jobs.attachment import export_breakdown
 from daybrief.jobs.deliveries import DeliveryLog
-from daybrief.jobs.outbox import Outbox
+from daybrief.jobs.outbox import CHART_SEQ, Outbox
 from daybrief.jobs.reports import APP_REPORT, FEED_REPORT, run_app_report, run_feed_report
 from daybrief.jobs.rollup import ActivityRollup
 from daybrief.jobs.snapshots import AppSnapshots
+from daybrief.metrics.charts import LAYOUT_COLUMNS
 from daybrief.metrics.daily import APP_REPORT_DAYS
 from daybrief.periods import Period
 from daybrief.plans import inputs, reports
@@ -26,7 +29,7 @@ def feed_report_job(
     """Publishes the morning's feed report, and returns its text and chart points from the outbox."""
     outbox = out_dir or new_folder(spark, "outbox")
     entries = run_feed_report(spark, as_of, inputs.source(data_dir, FEED.table), DESTINATION, outbox)
-    return entries.drop("report", "destination", "panel")
+    return entries.drop("report", "destination", "panel", *LAYOUT_COLUMNS)
 
 
 FEED_REPORT_JOB_SQL = f"""
@@ -41,7 +44,7 @@ def app_report_job(
     """Publishes the morning's app report, and returns its text and chart points from the outbox."""
     feed, messages = inputs.source(data_dir, FEED.table), inputs.source(data_dir, MESSAGES.table)
     entries = run_app_report(spark, as_of, feed, messages, DESTINATION, out_dir or new_folder(spark, "outbox"))
-    return entries.drop("report", "destination")
+    return entries.drop("report", "destination", *LAYOUT_COLUMNS)
 
 
 APP_REPORT_JOB_SQL = f"""
@@ -55,13 +58,43 @@ def report_outbox(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Both reports published to one outbox, as the four messages that a sender picks up."""
-    folder = out_dir or new_folder(spark, "outbox")
-    feed_report_job(spark, data_dir, as_of, folder)
-    app_report_job(spark, data_dir, as_of, folder)
-    feed, app = (Outbox(spark, folder, report).messages(as_of) for report in (FEED_REPORT, APP_REPORT))
+    feed, app = (outbox.messages(as_of) for outbox in _publish_both(spark, data_dir, as_of, out_dir))
     return feed.union(app)
 
 
+def report_chart_layout(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Both reports' charts from the outbox, ready to draw: with titles, and with panels and lines numbered."""
+    feed, app = (outbox.read(as_of) for outbox in _publish_both(spark, data_dir, as_of, out_dir))
+    points = feed.union(app).where((F.col("seq") == CHART_SEQ) & (F.col("destination") == DESTINATION))
+    return points.select("report", *LAYOUT_COLUMNS, "metric", "event_date", "value")
+
+
+REPORT_CHART_LAYOUT_SQL = f"""
+WITH lines(panel_no, panel_title, line_no, metric) AS (VALUES
+    (1, 'Views', 1, 'views'), (2, 'Likes', 1, 'likes'), (3, 'DAU', 1, 'feed_dau'), (4, 'CTR', 1, 'ctr'),
+    (1, 'DAU', 1, 'app_dau'), (1, 'DAU', 2, 'android_dau'), (1, 'DAU', 3, 'ios_dau'),
+    (2, 'New users', 1, 'new_users'), (2, 'New users', 2, 'new_organic'), (2, 'New users', 3, 'new_ads'))
+SELECT report, chart_title, lines.*, event_date, value
+FROM lines JOIN (
+    SELECT 'feed' AS report, 'Key metrics for 7 days' AS chart_title, * FROM ({reports.FEED_CHART_SERIES_SQL})
+    UNION ALL SELECT 'app', 'App statistics for the week', * FROM ({reports.APP_CHART_SERIES_SQL})) USING (metric)"""
+
+
+def report_file_export(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Writes the app report's days by every system and source as a CSV file; returns what the file holds."""
+    feed, messages = inputs.source(data_dir, FEED.table), inputs.source(data_dir, MESSAGES.table)
+    return export_breakdown(spark, as_of, feed, messages, out_dir or new_folder(spark, "attachments"))
+
+
+REPORT_FILE_EXPORT_SQL = f"""{sql.WITH_LOGS}
+SELECT event_date, os, source, {sql.VOLUMES}, {sql.CTR} AS ctr, {sql.USERS} AS app_dau
+FROM activity WHERE {sql.last_days(8)} GROUP BY event_date, os, source"""
+
+
 def app_report_backfill(
     spark: SparkSession, data_dir: str, period: Period = HISTORY, out_dir: str | None = None
 ) -> DataFrame:
@@ -93,7 +126,7 @@ def app_daily_from_rollup(
 ) -> DataFrame:
     """The logs added to a rollup by day, user and source, and the app report's table read from that alone."""
     rollup = ActivityRollup(spark, out_dir or new_folder(spark, "rollup"))
-    rollup.add(inputs.activity(spark, data_dir), delivery=str(data_dir))
+    rollup.mirror(inputs.log_paths(data_dir))
     return rollup.app_daily(as_of)
 
 
@@ -118,3 +151,10 @@ SELECT report, as_of, chat_id, seq, attempt_id, writes, {sql.VIEWS} AS views, {s
     {sql.USERS} FILTER (report = 'app' OR log_name = 'feed') AS dau
 FROM entries LEFT JOIN activity ON event_date = as_of - 1 AND loaded_at <= started_at
 GROUP BY report, as_of, chat_id, seq, attempt_id, writes"""
+
+
+def _publish_both(spark: SparkSession, data_dir: str, as_of: date, out_dir: str | None) -> list[Outbox]:
+    folder = out_dir or new_folder(spark, "outbox")
+    feed_report_job(spark, data_dir, as_of, folder)
+    app_report_job(spark, data_dir, as_of, folder)
+    return [Outbox(spark, folder, report) for report in (FEED_REPORT, APP_REPORT)]

@@ -9,7 +9,7 @@ from daybrief.plans.catalog import QUERIES, plain_sql
 from tests.comparison import assert_same_rows, run_plain_sql
 
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
-REFUSE_EMPTY_LOGS = {"feed_report_job", "app_report_job", "report_outbox"}
+REFUSE_EMPTY_LOGS = {"feed_report_job", "app_report_job", "report_outbox", "report_chart_layout"}
 SPLIT_WHEN_HOT = [
     "like_view_attribution",
     "post_lifecycle",

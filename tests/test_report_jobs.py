@@ -1,20 +1,24 @@
+import csv
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from daybrief.jobs.attachment import Attachment
 from daybrief.jobs.deliveries import DeliveryLog
 from daybrief.jobs.outbox import MissingReportDayError, Outbox
 from daybrief.jobs.reports import run_app_report, run_feed_report
 from daybrief.jobs.rollup import ActivityRollup
 from daybrief.jobs.snapshots import AppSnapshots, FeedSnapshots
 from daybrief.metrics import daily
+from daybrief.metrics.charts import APP_CHART
+from daybrief.operators import skew
 from daybrief.periods import Period
 from daybrief.plans import inputs, publishing, reports
 from daybrief.storage import table
 from tests.comparison import assert_same_rows, rows_of, run_plain_sql
 from tests.failures import stopped_before_commit
-from tests.samples import AS_OF, action, day, feed_of, write_data_folder
+from tests.samples import AS_OF, TICK, action, at, attempt, day, feed_of, write_data_folder
 from tests.worked_example import APP_TEXT, FEED_ROWS, FEED_TEXT, MESSAGE_ROWS
 
 
@@ -40,7 +44,53 @@ def test_the_outbox_messages_carry_the_texts_and_chart_points(spark, example_dir
     assert (app_text, feed_text) == (APP_TEXT, FEED_TEXT)
     for payload, series in ((app_chart, reports.app_chart_series), (feed_chart, reports.feed_chart_series)):
         expected = series(spark, example_dir).withColumn("event_date", F.col("event_date").cast("string"))
-        assert [tuple(point.values()) for point in json.loads(payload)] == rows_of(expected)
+        points = json.loads(payload)["points"]
+        assert sorted(tuple(point[name] for name in expected.columns) for point in points) == rows_of(expected)
+
+
+def test_a_chart_message_carries_its_titles_and_order(spark, tmp_path, logs):
+    def drawn(chart):
+        run_app_report(spark, AS_OF, *logs, "team", str(tmp_path / "outbox"), chart=chart)
+        sent = json.loads(Outbox(spark, str(tmp_path / "outbox"), "app").messages().where("seq = 2").first().payload)
+        last_day = (point for point in sent["points"] if point["event_date"] == "2024-03-09")
+        return sent["title"], [(point["panel_title"], point["metric"], point["value"]) for point in last_day]
+
+    audience = [("DAU", "app_dau", 5), ("DAU", "android_dau", 4), ("DAU", "ios_dau", 2)]
+    new = [("new_users", 3), ("new_organic", 1), ("new_ads", 1)]
+    assert drawn(APP_CHART) == ("App statistics for the week", audience + [("New users", *line) for line in new])
+    other = APP_CHART.retitled("Semaine", new_users="Nouveaux").reordered("new_users")
+    assert drawn(other) == ("Semaine", [("Nouveaux", *line) for line in new] + audience)
+
+
+def test_the_attachment_is_standard_csv_and_a_rerun_replaces_only_its_own(spark, tmp_path):
+    def export(folder, as_of, rows):
+        data = write_data_folder(tmp_path / folder, feed_actions=rows)
+        return publishing.report_file_export(spark, data, as_of, str(tmp_path / "files"))
+
+    texts = ["", " ", " a ", '"', '""', 'a,"b"', '",', "a\rb", "a\r\nb", "\n", "\t", "\\", '\\"', "#", "null", "é🌱"]
+    rows = [action(1, 1, "like", "03-02", text, text) for text in (*texts, None)]
+    export("first", day("03-09"), rows[:1])
+    export("second", AS_OF, rows[:2])
+    read_back = export("third", AS_OF, [action(1, 1, "view", "03-09"), *rows])
+    assert rows_of(read_back.where("likes = 1"), "os", "source") == [(text, text) for text in (None, *sorted(texts))]
+    assert Attachment(spark, str(tmp_path / "files"), day("03-09")).read().count() == 1
+
+    with open(Attachment(spark, str(tmp_path / "files"), AS_OF).path(), encoding="utf-8", newline="") as file:
+        header, *lines = csv.reader(file, strict=True)
+    assert header == read_back.columns
+    assert sorted(line[1] for line in lines[:-1]) == ["", *sorted(texts)]
+    assert lines[-1] == ["2024-03-09", "Android", "organic", "1", "0", "0", "0.0", "1"]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_attempts_see_loads_to_the_microsecond(spark, tmp_path, low_skew_limit, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_limit)
+    start = at("03-10 11:00")
+    rows = [action(n // 2, 1, "view", "03-09", loaded_at=start + n * TICK) for n in range(100)]
+    attempts = [attempt(n, start + n * TICK, "failed_after_text", chat_id=n) for n in (-1, 0, 40)]
+    data = write_data_folder(tmp_path / "data", feed_actions=rows, report_runs=attempts)
+    told = publishing.scheduled_report_runs(spark, data)
+    assert rows_of(told, "chat_id", "views", "dau") == [(-1, 0, 0), (0, 1, 1), (40, 41, 21)]
 
 
 def test_a_restart_between_text_and_chart_leaves_one_of_each_and_spares_other_entries(spark, tmp_path, logs):
