@@ -8,22 +8,25 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from daybrief.jobs.attachment import Attachment, export_breakdown
 from daybrief.jobs.daily_totals import DailyTotals
+from daybrief.jobs.erasure import erase_accounts
 from daybrief.jobs.log_store import LogStore
 from daybrief.jobs.outbox import TEXT_SEQ, MissingReportDayError
 from daybrief.jobs.reports import publish_app_report, run_app_report, run_feed_report
+from daybrief.jobs.retention import Retention
 from daybrief.jobs.rollup import ActivityRollup
 from daybrief.jobs.snapshots import AppSnapshots, FeedSnapshots
 from daybrief.jobs.user_tables import SystemHistory, UserDays
+from daybrief.metrics.daily import LOOKBACK_DAYS
 from daybrief.metrics.reports import APP_TEMPLATE, FEED_TEMPLATE
 from daybrief.operators.activity import union_activity
 from daybrief.periods import Period, report_day
 from daybrief.plans.catalog import QUERIES
-from daybrief.plans.inputs import HISTORY, RUN_DATE
 from daybrief.plans.streams import Pace
 from daybrief.session import build_session
 from daybrief.sources.readers import Source, read_log, read_table
-from daybrief.sources.schemas import FEED, LANDING_LINES, LOGS, MESSAGES, UNUSED_BY_REPORTS, Log, SchemaError
+from daybrief.sources.schemas import ACCOUNTS, FEED, LANDING_LINES, LOGS, MESSAGES, UNUSED_BY_REPORTS, Log, SchemaError
 from daybrief.sources.sql import run_sql
 
 
@@ -41,6 +44,12 @@ def app_report(args: Namespace) -> None:
     _print_text(run_app_report(build_session(), args.as_of, *logs, args.destination, args.outbox, template))
 
 
+def attachment(args: Namespace) -> None:
+    """Write the app report's breakdown by system and source as a CSV file, and print its path."""
+    export_breakdown(build_session(), args.as_of, _source(args, args.feed), _source(args, args.messages), args.folder)
+    print(Attachment(build_session(), args.folder, args.as_of).path())
+
+
 def rollup(args: Namespace) -> None:
     """Add a delivery of both logs to the rollup from which rollup-report works."""
     activity = union_activity(*(_read(args, log, UNUSED_BY_REPORTS) for log in LOGS))
@@ -78,6 +87,20 @@ def ingest(args: Namespace) -> None:
     DailyTotals(store).refresh()
 
 
+def upkeep(args: Namespace) -> None:
+    """Replace a log store's old days by their totals, and print the superseded folders that are left to remove."""
+    for folder in Retention(LogStore(build_session(), args.folder)).run(args.as_of, args.keep_days):
+        print(folder)
+
+
+def erase(args: Namespace) -> None:
+    """Erase accounts from a log store, and print the superseded folders that may still name them."""
+    store = LogStore(build_session(), args.folder)
+    accounts = read_table(store.spark, _source(args, args.accounts), ACCOUNTS)
+    for folder in erase_accounts(store, accounts).leftover_folders:
+        print(folder)
+
+
 def merge_users(args: Namespace) -> None:
     """Merge a delivery of both logs into the per-user activity and system history tables."""
     spark, activity = build_session(), union_activity(*(_read(args, log) for log in LOGS))
@@ -96,6 +119,10 @@ def query(args: Namespace) -> None:
     """Run a named query or streaming job over a data folder."""
     named = QUERIES[args.name]
     accepted = inspect.signature(named).parameters
+    if args.as_of is None and {"as_of", "period"} & accepted.keys():
+        raise SystemExit(f"daybrief: {args.name} needs --as-of")
+    if args.since is None and "period" in accepted:
+        raise SystemExit(f"daybrief: {args.name} needs --since")
     settings = {"as_of": args.as_of, "out_dir": args.out_dir, "pace": Pace(args.interval, args.batch_bytes)}
     if "period" in accepted:
         settings["period"] = Period(args.since, report_day(args.as_of))
@@ -117,7 +144,9 @@ def build_parser() -> ArgumentParser:
         "--as-of": {**day, "required": True, "help": "run date; reports are about the day before"},
         "--first": {**day, "required": True, "help": "first run date"},
         "--last": {**day, "required": True, "help": "last run date"},
-        "--since": {**day, "default": HISTORY.first, "help": "first day of the history (default %(default)s)"},
+        "--since": {**day, "required": True, "help": "first day of the history; earlier rows are left out"},
+        "--keep-days": {"type": int, "default": LOOKBACK_DAYS, "help": "days to keep whole (default %(default)s)"},
+        "--accounts": {"required": True, "help": "location of a table with the user_id of each account"},
         "--feed": {"required": True, "help": "location of the feed log"},
         "--messages": {"required": True, "help": "location of the messenger log"},
         "--lines": {"required": True, "help": "location of the collector lines"},
@@ -144,21 +173,25 @@ def build_parser() -> ArgumentParser:
     logs, output = ("--feed", "--messages", *reading), ("--save", "--rows")
     command(feed_report, *report, "--feed", *reading)
     command(app_report, *report, *logs)
+    command(attachment, "--as-of", "--folder", *logs)
     command(rollup, "--folder", "--delivery", *logs)
     command(rollup_report, *report, "--folder")
     command(snapshot, "--as-of", "--folder", "--feed", *reading)
     command(backfill, "--first", "--last", "--folder", *logs)
     command(load_logs, "--folder", "--delivery", *logs)
     command(ingest, "--folder", "--lines", *reading)
+    command(upkeep, "--as-of", "--keep-days", "--folder")
+    command(erase, "--folder", "--accounts", *reading)
     command(merge_users, "--as-of", "--since", "--folder", "--delivery", *logs)
     command(sql, "--as-of", *logs, *output).add_argument("text", help="the statement")
-    named = command(query, "--since", *output)
+    named = command(query, *output)
     named.add_argument("name", choices=QUERIES, metavar="NAME", help="see list-queries")
     named.add_argument("--data", required=True, help="folder that holds the tables as <table>.parquet")
-    named.add_argument("--as-of", **day, default=RUN_DATE, help="run date (default %(default)s)")
+    named.add_argument("--as-of", **day, help="run date; required by the queries that have one or a period")
+    named.add_argument("--since", **day, help="first day; required by the queries that have a period")
     named.add_argument("--out-dir", help="where a job keeps its tables; a new scratch folder by default")
     named.add_argument("--interval", help="keep a streaming job running, with a batch every '15 minutes'")
-    named.add_argument("--batch-bytes", type=int, help="the most input that a streaming job takes per batch")
+    named.add_argument("--batch-bytes", type=int, default=Pace.batch_bytes, help="the most input of a stream's batch")
     command(list_queries)
     return parser
 

@@ -1,6 +1,7 @@
 import pytest
 
 from daybrief.cli import main
+from daybrief.jobs.log_store import LogStore
 from daybrief.jobs.snapshots import AppSnapshots, FeedSnapshots
 from daybrief.jobs.user_tables import UserDays
 from daybrief.plans.catalog import QUERIES
@@ -45,7 +46,7 @@ def test_from_loading_and_ingesting_to_a_report_with_its_own_wording(run, tmp_pa
 def test_commands_that_keep_tables(spark, run, tmp_path):
     run("snapshot --as-of 2024-03-10 --folder {out}/feed --feed {data}/feed_actions.parquet")
     run(f"backfill --first 2024-03-09 --last 2024-03-10 --folder {{out}}/app {LOGS}")
-    run(f"merge-users --as-of 2024-03-10 --folder {{out}} --delivery first {LOGS}")
+    run(f"merge-users --since 2024-01-01 --as-of 2024-03-10 --folder {{out}} --delivery first {LOGS}")
     assert FeedSnapshots(spark, f"{tmp_path}/feed").read().count() == 5
     assert AppSnapshots(spark, f"{tmp_path}/app").read().count() == 4
     assert UserDays(spark, f"{tmp_path}/user_days").read().count() == 18
@@ -70,3 +71,20 @@ def test_every_query_is_listed_with_a_purpose(run):
 def test_refusals_end_with_a_message(run):
     with pytest.raises(SystemExit, match="'post_id' is missing"):
         run(f"feed-report {REPORT} --feed {{data}}/message_actions.parquet")
+
+
+def test_dates_are_never_assumed(run):
+    with pytest.raises(SystemExit, match="needs --as-of"):
+        run("query feed_kpis --data {data}")
+    with pytest.raises(SystemExit, match="needs --since"):
+        run("query cohort_retention --data {data} --as-of 2024-03-10")
+    with pytest.raises(SystemExit):
+        run(f"merge-users --as-of 2024-03-10 --folder {{out}} --delivery first {LOGS}")
+
+
+def test_attachment_upkeep_and_erasure(spark, run, tmp_path):
+    assert run(f"attachment --as-of 2024-03-10 --folder {{out}}/files {LOGS}").endswith("app-report-2024-03-10.csv\n")
+    run(f"load-logs --folder {{out}}/store --delivery first {LOGS}")
+    assert run("upkeep --as-of 2024-03-10 --keep-days 1 --folder {out}/store") == ""
+    assert run("erase --folder {out}/store --accounts {data}/message_actions.parquet") == ""
+    assert rows_of(LogStore(spark, f"{tmp_path}/store").read(), "user_id") == [(None,), (3,), (6,), (9,)]
