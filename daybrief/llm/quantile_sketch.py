@@ -11,8 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.operators.quantiles import quantile, with_ranks
-
 RELATIVE_ERROR = 0.01
 # Below this value, buckets stop getting narrower.
 RESOLUTION = 0.001
@@ -34,6 +32,6 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 def quantiles(sketches: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
     """For each sketch, the ``total`` of its values and a column for each of the named ``percents``."""
     middle = RESOLUTION * F.expm1(F.col("bucket") * _LOG_GROWTH)
-    ranked = with_ranks(sketches, keys, "bucket").withColumn("value", middle)
-    wanted = (quantile("value", percent).alias(name) for name, percent in percents.items())
-    return ranked.groupBy(*keys).agg(F.max("total").alias("total"), *wanted)
+    found = F.percentile(middle, [percent / 100 for percent in percents.values()], F.col("count"))
+    wanted = (found[place].alias(name) for place, name in enumerate(percents))
+    return sketches.groupBy(*keys).agg(F.sum("count").alias("total"), *wanted)
