@@ -57,33 +57,22 @@ def judge_documents(
     repeated ones included; the others fail no further rule. A value on a cutoff passes. A null language or source forms
     a group like any other, a null or empty text fails the base test, and an empty table gives no rows.
     """
-    measured = durable_table(measure_documents(docs))
-    cutoffs = adaptive_cutoffs(sketch_measures(measured), spreads, min_group_documents)
-    by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
-    groups = cutoffs.groupBy(_group()).agg(by_rule.alias("cutoffs"))
-    sizes = measured.groupBy(_group()).agg(F.count("*").alias("weight"))
-    joined = documents.look_up(measured.select("*", _group()), sizes.join(groups, "group", "left"), "group")
-
-    def failure(name: str, rule: Rule) -> Column:
-        cutoff = F.col("cutoffs")[name]
-        return F.when(~F.col("base_failed") & ~rule.value().between(cutoff["low"], cutoff["high"]), name)
-
-    return (
-        joined.withColumn("failed_rules", F.array_compact(F.array(*map(failure, RULES, RULES.values()))))
-        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-        .drop("group", "cutoffs")
-    )
+    return _judge(measure_documents(docs), spreads, min_group_documents)
 
 
 def drop_low_quality(
     docs: DataFrame, spreads: float = SPREADS, min_group_documents: int = MIN_GROUP_DOCUMENTS
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that :func:`judge_documents` keeps."""
-    return documents.without(docs, judge_documents(docs, spreads, min_group_documents).where(~F.col("kept")))
+    """The rows of ``docs``, unchanged, that :func:`judge_documents` keeps.
+
+    The rows are stored beside their measures, so the texts meet only their group's cutoffs and need no shuffle.
+    """
+    measured = measure_documents(docs, F.struct("*").alias("row"))
+    return _judge(measured, spreads, min_group_documents).where("kept").select("row.*")
 
 
-def measure_documents(docs: DataFrame) -> DataFrame:
-    """For every row: ``doc``, ``lang``, ``source``, whether it ``base_failed``, and these counts of its whole text.
+def measure_documents(docs: DataFrame, *carried: Column) -> DataFrame:
+    """For every row: ``doc``, ``lang``, ``source``, any ``carried`` columns, whether it ``base_failed``, and:
 
     - ``n_words``, the runs between ASCII white space, and the ``word_chars`` in them;
     - ``n_symbols``, the characters among ``#*$%&|<>``, and ``n_capitals``, those from A to Z;
@@ -91,8 +80,9 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     - ``n_repeat_words``, the words inside any three-word window that occurs twice or more.
     """
     text, lines = F.col("text"), F.col("lines")
-    split = docs.select(documents.key(), documents.text(), *(F.col(name).cast("string") for name in ("lang", "source")))
-    split = split.withColumns(
+    group = (F.col(name).cast("string") for name in ("lang", "source"))
+    rows = docs.select(documents.text(), documents.key(), *group, *carried)
+    split = rows.withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(_WORD), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)),
@@ -108,7 +98,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _words_in_equal_neighbours(F.col("windows")),
     }
     n_words = F.col("n_words")
-    measured = split.select("doc", "lang", "source", *(counts[name].cast("long").alias(name) for name in counts))
+    measured = split.select(*rows.columns[1:], *(counts[name].cast("long").alias(name) for name in counts))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     return measured.withColumn("base_failed", (n_words < MIN_WORDS) | too_repetitive)
 
@@ -139,6 +129,25 @@ def adaptive_cutoffs(
     return joined.select("lang", "source", "rule", low.alias("low"), high.alias("high"))
 
 
+def _judge(measured: DataFrame, spreads: float, min_group_documents: int) -> DataFrame:
+    measured = durable_table(measured)
+    cutoffs = adaptive_cutoffs(sketch_measures(measured), spreads, min_group_documents)
+    by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
+    groups = cutoffs.groupBy(_group()).agg(by_rule.alias("cutoffs"))
+    sizes = measured.groupBy(_group()).agg(F.count("*").alias("weight"))
+    joined = documents.look_up(measured.select("*", _group()), sizes.join(groups, "group", "left"), "group")
+
+    def failure(name: str, rule: Rule) -> Column:
+        cutoff = F.col("cutoffs")[name]
+        return F.when(~F.col("base_failed") & ~rule.value().between(cutoff["low"], cutoff["high"]), name)
+
+    return (
+        joined.withColumn("failed_rules", F.array_compact(F.array(*map(failure, RULES, RULES.values()))))
+        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+        .drop("group", "cutoffs")
+    )
+
+
 def _group() -> Column:
     return F.struct("lang", "source").alias("group")
 
