@@ -9,7 +9,6 @@ A constant ending in ``_SQL`` states for DuckDB those columns of the query below
 
 import os
 import string
-from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -174,7 +173,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_and_verify(
-    docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None, order_by: Sequence[Column] = ()
+    docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None, keep_order: bool = False
 ) -> DataFrame:
     """Write ``docs`` as token ids and read them back as ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
@@ -184,5 +183,5 @@ def tokenize_and_verify(
     spark = docs.sparkSession
     folder = out_dir or new_folder(spark, "tokens")
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
-    write_tokens(docs, folder, tokenizer, END_ID, order_by)
+    write_tokens(docs, folder, tokenizer, END_ID, keep_order)
     return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

@@ -6,11 +6,14 @@ integers. Before the seek table comes a note with the width of an id in one byte
 """
 
 import struct
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybrief.llm import documents
@@ -20,11 +23,11 @@ from daybrief.llm.seekable import SeekableReader, SeekableWriter
 from daybrief.llm.tokenizing import shared_encoder
 from daybrief.storage.files import Location
 
-_MANIFEST_SCHEMA = f"{FILE_SCHEMA}, n_documents bigint, n_tokens bigint, min_doc_id bigint, max_doc_id bigint"
+# A file's ``origin`` names the piece of stored input that it continues, if the input's order is kept.
+_MANIFEST_SCHEMA = f"""
+    {FILE_SCHEMA}, origin string, n_documents bigint, n_tokens bigint, min_doc_id bigint, max_doc_id bigint"""
 _DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
 _NOTE_ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?")])
-# Encoding holds several Python objects for every distinct word of a chunk.
-_ENCODED_BYTES = 2 << 20
 
 
 def write_tokens(
@@ -32,12 +35,14 @@ def write_tokens(
     folder: str,
     tokenizer_json: str,
     end_id: int,
-    order_by: Sequence[Column] = (),
+    keep_order: bool = False,
     file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
     """Encode every row with the tokenizer that ``tokenizer_json`` defines, write the ids, and return the manifest.
 
-    Rows are written in ascending order of ``order_by``, then of ``doc_id`` with null first, then of their text's hash.
+    Rows are sorted by ``doc_id``, null first, and then by their text's hash. With ``keep_order`` they are not shuffled
+    and stay in the order of the files that they are read from, such as that of a stored mix.
+
     A null or empty text is the end id alone, and a text of any length is one frame. Repeated rows are each written.
     An empty table gives no files. Writing to the folder again replaces what is read from it.
     """
@@ -48,28 +53,27 @@ def write_tokens(
     end = np.array([end_id], encoder.id_type).tobytes()
     definition, folder_uri = spark.sparkContext.broadcast(tokenizer_json), Location(spark, folder).uri()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
-        for chunk in chunks(batches, limit=_ENCODED_BYTES):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int | None, bytes]]:
+        for chunk in chunks(batches):
             ids = shared_encoder(definition.value).encode(chunk["text"].to_pylist())
-            yield from zip(chunk["doc_id"].to_pylist(), ids, strict=True)
+            yield from zip(chunk["origin"].to_pylist(), chunk["doc_id"].to_pylist(), ids, strict=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return write_files(encode(batches), lambda *file: _write_file(*file, end), folder_uri, ".ids.zst", file_bytes)
-
-    # The last key keeps a mass of repeated rows, which tie on all others, out of a single range.
-    keys = (*order_by, documents.doc_id(), F.xxhash64(documents.text()), F.spark_partition_id())
-    named = {f"key_{place}": key for place, key in enumerate(keys)}
-    keyed = docs.select(documents.doc_id(), documents.text_bytes(), *(key.alias(name) for name, key in named.items()))
+        for origin, rows in groupby(encode(batches), itemgetter(0)):
+            for entry in write_files(rows, partial(_write_file, end), folder_uri, ".ids.zst", file_bytes):
+                yield {**entry, "origin": [origin]}
+
+    rows = docs.select(documents.doc_id(), documents.text_bytes())
+    if keep_order:
+        rows = rows.withColumn("origin", F.format_string("%s %019d", F.input_file_name(), F.input_file_block_start()))
+    else:
+        # The last key keeps a mass of repeated rows, which tie on the others, out of a single range.
+        rows = rows.orderBy("doc_id", F.xxhash64("text"), F.spark_partition_id()).withColumn("origin", F.lit(""))
     files = manifest(spark, folder, _MANIFEST_SCHEMA)
-    files.overwrite(map_batches(keyed.orderBy(*named).select("doc_id", "text"), write, _MANIFEST_SCHEMA))
+    files.overwrite(map_batches(rows, write, _MANIFEST_SCHEMA))
     return files.read()
 
 
-def stored_order() -> list[Column]:
-    """Sort keys that keep rows in the order of the files they are read from, as that of a shuffled mix."""
-    return [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
-
-
 def read_tokens(spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None) -> DataFrame:
     """All documents in a folder or, decompressing no other frames, those with the given ids.
 
@@ -80,7 +84,7 @@ def read_tokens(spark: SparkSession, folder: str, doc_ids: Collection[int] | Non
     wanted = None if doc_ids is None else np.array(sorted(doc_ids), np.int64)
 
     # The manifest has one row per file, so this window without partitions stays small.
-    so_far = F.sum("n_tokens").over(Window.orderBy("task", "part"))
+    so_far = F.sum("n_tokens").over(Window.orderBy("origin", "task", "part"))
     files = manifest(spark, folder, _MANIFEST_SCHEMA).read().withColumn("start", so_far - F.col("n_tokens"))
     if wanted is not None:
         files = files.where(F.exists(F.lit(wanted), lambda one: one.between(F.col("min_doc_id"), F.col("max_doc_id"))))
@@ -93,9 +97,9 @@ def read_tokens(spark: SparkSession, folder: str, doc_ids: Collection[int] | Non
     return map_batches(deal_files(files.select("file", "start")), read, _DOCUMENT_SCHEMA)
 
 
-def _write_file(stream: pa.NativeFile, rows: Iterator[tuple[int | None, bytes]], end: bytes) -> dict[str, int | None]:
+def _write_file(end: bytes, stream: pa.NativeFile, rows: Iterator[tuple]) -> dict[str, int | None]:
     writer, entries, size = SeekableWriter(stream), bytearray(), 0
-    for doc_id, ids in rows:
+    for _, doc_id, ids in rows:
         writer.add(ids + end)
         entries += struct.pack("<q?", doc_id or 0, doc_id is None)
         size += len(ids) + len(end)

@@ -38,7 +38,8 @@ def read_back(spark, folder, doc_ids=None):
 def test_encoder_gives_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_PIECES", 100)
     rng, encoder = random.Random(0), Encoder(definition(name))
-    parts = [*"     \n\n\t\r\x1c\x85\u00a0\u1680\u2003\u3000\0'.-7é漢😀“", "'s", "'ll", "the", "A", "<|endoftext|>"]
+    parts = [*"     \n\n\t\r\x1c\x85\u00a0\u1680\u2003\u3000\0'.-7é漢😀“"]
+    parts += ["'s", "'ll", "the", "A", "<|endoftext|>"]
     for _ in range(4):
         texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(1500)]
         encoded = encoder.encode([text.encode() for text in texts])
