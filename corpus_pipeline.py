@@ -16,7 +16,6 @@ from daybrief.llm.mixing import mix_sources
 from daybrief.llm.quality_rules import drop_low_quality
 from daybrief.llm.queries import read_table, tokenize_and_verify
 from daybrief.llm.simhash import drop_near_duplicates
-from daybrief.llm.token_files import stored_order
 from daybrief.session import build_session
 from daybrief.storage.scratch import durable_table
 
@@ -43,7 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every row as token ids, in the order in which the mix was stored, and sum each up as it is read back."""
-    return tokenize_and_verify(docs, out_dir, order_by=stored_order())
+    return tokenize_and_verify(docs, out_dir, keep_order=True)
 
 
 STAGES = [
