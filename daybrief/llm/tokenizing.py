@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from daybrief.llm.batches import offsets_of
 
 # A worker remembers this many pieces, of at most this many bytes each.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 800_000
 _REMEMBERED_BYTES = 48
 # New pieces are handed to the tokenizer joined, this many at a time.
 _JOINED_PIECES = 256
