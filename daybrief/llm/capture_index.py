@@ -8,6 +8,7 @@ The order ends in a record's place in the archives, so no two captures tie, and
 as many ranges as its length calls for.
 """
 
+import math
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from daybrief.llm.warc import CAPTURE_SCHEMA, Capture, scan_archives
 from daybrief.storage.scratch import durable_table
 
 RUN_CAPTURES = 20_000
+# A task merges a range in memory, so there are enough of them for each to hold about this many captures at most.
+RANGE_CAPTURES = 250_000
 # Splitters are chosen from this many sampled captures for each range.
 _SAMPLES_PER_RANGE = 32
 # A merge unpacks the keys of this many captures of a slice at a time.
@@ -55,13 +58,13 @@ def url_key(url: str) -> str:
 
 
 def capture_histories(
-    spark: SparkSession, folder: str, ranges: int | None = None, run_captures: int = RUN_CAPTURES
+    spark: SparkSession, folder: str, run_captures: int = RUN_CAPTURES, range_captures: int = RANGE_CAPTURES
 ) -> DataFrame:
     """Every capture in the archives with its ``url_key``, its ``position`` in the index and its ``capture_no``.
 
     Positions count from 0 in the order of key, time and ``page_id``, in which a null id comes first and equal
-    captures stand in any order. ``capture_no`` counts from 1 within the history of a key. There are as many ``ranges``
-    as the session has shuffle partitions, unless given. Without archives there are no rows.
+    captures stand in any order. ``capture_no`` counts from 1 within the history of a key.
+    Without archives there are no rows.
     """
 
     def sort_runs(captures: Iterator[tuple[Capture, bytes | None]]) -> Iterator[Columns]:
@@ -69,8 +72,9 @@ def capture_histories(
             yield {"entries": [sorted(run, key=lambda entry: [entry[name] for name in _ORDER])]}
 
     runs = durable_table(scan_archives(spark, folder, sort_runs, _RUN_SCHEMA), **_RUN_OPTIONS)
-    ranges = ranges or documents.shuffle_partitions(runs)
-    slices = _slice_runs(runs, _splitters(runs, ranges))
+    total = runs.agg(F.sum(F.size("entries.offset"))).first()[0] or 1
+    ranges = max(documents.shuffle_partitions(runs), math.ceil(total / range_captures))
+    slices = _slice_runs(runs, _splitters(runs, total, ranges))
     merged = slices.repartitionById(ranges, "range").groupBy("range").applyInArrow(_merge_range, _MERGED_SCHEMA)
     return _count_across_ranges(durable_table(merged)).select("position", "url_key", "capture_no", *Capture._fields)
 
@@ -86,10 +90,9 @@ def _sort_keys(entries: pa.StructArray) -> Iterator[tuple]:
         yield from zip(*(ahead.field(name).to_pylist() for name in _ORDER), strict=True)
 
 
-def _splitters(runs: DataFrame, ranges: int) -> list[tuple]:
-    total, wanted = runs.agg(F.sum(F.size("entries.offset"))).first()[0] or 1, ranges * _SAMPLES_PER_RANGE
-    entries = runs.select(F.inline("entries")).select(*_ORDER)
-    sample = sorted(map(tuple, entries.where(documents.uniform("file", "offset") < wanted / total).collect()))
+def _splitters(runs: DataFrame, total: int, ranges: int) -> list[tuple]:
+    drawn = documents.uniform("file", "offset") < ranges * _SAMPLES_PER_RANGE / total
+    sample = sorted(map(tuple, runs.select(F.inline("entries")).select(*_ORDER).where(drawn).collect()))
     return [sample[len(sample) * n // ranges] for n in range(1, ranges)] if sample else []
 
 

@@ -1,5 +1,6 @@
 """The named queries and the pipeline, on the tables of a data folder."""
 
+from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 from zlib import crc32
@@ -8,7 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
-import corpus_pipeline
+from corpus_pipeline import STAGES, run
 from daybrief.llm import queries
 from daybrief.storage.scratch import durable_table
 from tests.comparison import assert_same_rows
@@ -94,7 +95,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     planted = [(500, with_symbols(500), "en", "large"), (600, prose(3), "en", "small"), (700, prose(700), "en")]
     data = data_folder(spark, tmp_path, [*clean, *planted, *odd_documents()])
     docs, ids = queries.read_table(spark, data, "documents"), []
-    for _, stage in corpus_pipeline.STAGES[:-1]:
+    for _, stage in STAGES[:-1]:
         columns, docs = docs.dtypes, durable_table(stage(spark, docs, data), maxRecordsPerFile="20")
         assert docs.dtypes == columns
         ids.append([row.doc_id for row in docs.collect()])
@@ -105,8 +106,20 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert len(set(ids[3])) < len(ids[3])
 
     mixed = [row[:2] for file in sorted(docs.inputFiles()) for row in spark.read.parquet(file).collect()]
-    assert tuples(corpus_pipeline.run(spark, data, str(tmp_path / "tokens"))) == tuples(token_summaries(mixed))
+    assert tuples(run(spark, data, str(tmp_path / "tokens"))) == tuples(token_summaries(mixed))
 
 
 def test_pipeline_on_an_empty_table(spark, tmp_path):
-    assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).count() == 0
+    assert run(spark, data_folder(spark, tmp_path, [])).count() == 0
+
+
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path):
+    data = data_folder(spark, tmp_path, odd_documents())
+    docs = queries.read_table(spark, data, "documents")
+    found = {name: Counter(row.doc_id for row in stage(spark, docs, data).collect()) for name, stage in STAGES}
+    given = Counter(doc for doc, _ in odd_documents())
+
+    assert found["quality_rules"] == given - Counter([9001, 9002, 9003, 9004, 9005, 9006, 9008, None])
+    assert found["simhash_near_dedup"] == given - Counter([9002, 9003, None, 9009])
+    assert found["benchmark_decontamination"] == found["token_ids"] == given
+    assert found["source_mixing"] and found["source_mixing"].keys() <= given.keys()

@@ -71,6 +71,7 @@ def test_only_requested_frames_are_decompressed(spark, tmp_path):
     file = min(tmp_path.glob("*.zst"))
     file.write_bytes(file.read_bytes()[:40] + b"damage" + file.read_bytes()[46:])
     assert read_back(spark, tmp_path, [3, 4, 7, 99]) == [whole[3], whole[4], whole[7]]
+    assert read_back(spark, tmp_path, []) == []
     with pytest.raises(PythonException, match="CorruptFileError"):
         read_back(spark, tmp_path, [0])
 

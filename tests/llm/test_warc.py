@@ -73,7 +73,7 @@ def test_round_trip_stores_each_payload_once(spark, tmp_path):
         return record.fields
 
     assert fields_at(32)["WARC-Refers-To"] == fields_at(31)["WARC-Record-ID"]
-    assert capture_histories(spark, str(tmp_path), ranges=40).count() == len(rows)
+    assert capture_histories(spark, str(tmp_path), range_captures=1).count() == len(rows)
 
 
 def test_histories_are_in_order_across_runs_and_ranges(spark, tmp_path, large_scale_plans):
@@ -82,7 +82,7 @@ def test_histories_are_in_order_across_runs_and_ranges(spark, tmp_path, large_sc
     times = [datetime(2024, 3, 10, 1) + timedelta(minutes=30 * n, microseconds=n) for n in range(9)]
     rows = [(page, rng.choice(urls), "same " * 30, rng.choice(times)) for page in range(400)]
     write_archives(pages(spark, rows), str(tmp_path), time_column="fetched", file_bytes=20_000)
-    found = capture_histories(spark, str(tmp_path), ranges=9, run_captures=17)
+    found = capture_histories(spark, str(tmp_path), run_captures=17, range_captures=45)
 
     seen, expected = Counter(), []
     for position, (key, time, page) in enumerate(sorted((url_key(url), time, page) for page, url, _, time in rows)):
