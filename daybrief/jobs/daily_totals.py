@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
 from daybrief.jobs.log_store import LogStore
+from daybrief.jobs.retention import Retention
 from daybrief.storage.table import Table
 
 _SCHEMA = """
@@ -23,10 +24,11 @@ class DailyTotals:
         """Recompute the days that changed in the store since their totals were taken, and return them.
 
         Each total keeps the stamp that its day had then. Nothing needs to be handed over from the job that
-        added the rows, so a stop in between is harmless.
+        added the rows, so a stop in between is harmless. An archived day keeps the totals that it had.
         """
         seen = {str(day): stamp for day, stamp in self.table.read().select("event_date", "stamp").collect()}
-        stale = {day: stamp for day, stamp in self.store.day_stamps().items() if seen.get(day) != stamp}
+        current, archived = self.store.day_stamps(), Retention(self.store).archived_days()
+        stale = {day: stamp for day, stamp in current.items() if seen.get(day) != stamp and day not in archived}
         if stale:
             stamps = F.map_from_arrays(F.lit(list(stale)).cast("array<date>"), F.lit(list(stale.values())))
             days = self.store.read(stale).groupBy("event_date")

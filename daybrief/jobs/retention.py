@@ -48,6 +48,10 @@ class Retention:
             F.coalesce(first_archived, F.max("active_users")).alias("active_users"),
         )
 
+    def archived_days(self) -> set[str]:
+        """The days of which the store no longer has all rows."""
+        return {str(day) for (day,) in self.archive.read().select("event_date").distinct().collect()}
+
     def _tidy(self, log_name: str, first_kept: date) -> None:
         table = self.store.tables[log_name]
         days = (day for day, stamp in table.partitions().items() if stamp and day != NULL_PARTITION)

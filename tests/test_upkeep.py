@@ -2,6 +2,7 @@
 
 import pytest
 
+from daybrief.jobs.daily_totals import DailyTotals
 from daybrief.jobs.erasure import erase_accounts, last_judged
 from daybrief.jobs.log_store import LogStore
 from daybrief.jobs.retention import Retention
@@ -45,6 +46,15 @@ def test_expired_days_give_way_to_their_totals_once(spark, tmp_path, store, stop
     assert len(log_files(tmp_path, "*02-09")) == 1
 
 
+def test_a_late_row_does_not_replace_the_daily_totals_of_an_archived_day(spark, store):
+    totals = DailyTotals(store)
+    totals.refresh()
+    Retention(store).run(AS_OF)
+    store.load(feed_of(spark, [action(3, 1, "like", "02-08")]), messages_of(spark, []), "late")
+    assert totals.refresh() == []
+    assert rows_of(totals.read(), "event_date", "views")[0] == (day("02-08"), 1)
+
+
 def test_files_of_an_earlier_process_are_reported_and_not_removed(tmp_path, store, monkeypatch):
     monkeypatch.setattr(files, "_own_folders", set())
     (leftover,) = Retention(store).run(AS_OF)
