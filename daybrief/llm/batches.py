@@ -70,6 +70,19 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def sized_batches[Item](sized: Iterable[tuple[Item, int]], limit: int) -> Iterator[list[Item]]:
+    """Like :func:`bounded_slices`, for items that come one at a time, each with its size."""
+    batch, total = [], 0
+    for item, size in sized:
+        if batch and total + size > limit:
+            yield batch
+            batch, total = [], 0
+        batch.append(item)
+        total += size
+    if batch:
+        yield batch
+
+
 def unroll(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every integer of the ranges given by starts and lengths: the number of its range, and the integer."""
     owners = np.repeat(np.arange(len(lengths)), lengths)

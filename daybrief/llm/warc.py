@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from hashlib import sha256
 from io import BufferedReader
-from itertools import batched
 from typing import Any, NamedTuple
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.llm import documents
-from daybrief.llm.batches import Columns, chunks, map_batches
+from daybrief.llm.batches import CHUNK_BYTES, Columns, chunks, map_batches, sized_batches
 from daybrief.llm.output_files import FILE_BYTES, FILE_SCHEMA, deal_files, manifest, open_file, write_files
 from daybrief.llm.warc_records import ArchiveError, Record, format_head, pack_record, read_records, split_head
 from daybrief.storage.files import Location
@@ -50,6 +49,10 @@ class Capture(NamedTuple):
     offset: int
     length: int
 
+    def size(self) -> int:
+        """About the bytes that this capture takes in a table. Only its URL can be of any length."""
+        return documents.ROW_BYTES + len(self.url)
+
 
 def write_archives(
     pages: DataFrame,
@@ -98,7 +101,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The :class:`Capture` of every page in the archives, with its ``payload``; that of a revisit is null."""
 
     def tabulate(captures: Iterator[tuple[Capture, bytes | None]]) -> Iterator[Columns]:
-        for rows in batched(((*capture, payload) for capture, payload in captures), 256):
+        sized = (((*capture, payload), capture.size() + len(payload or b"")) for capture, payload in captures)
+        for rows in sized_batches(sized, CHUNK_BYTES):
             yield dict(zip((*Capture._fields, "payload"), zip(*rows, strict=True), strict=True))
 
     return scan_archives(spark, folder, tabulate, f"{CAPTURE_SCHEMA}, payload binary")

@@ -5,10 +5,12 @@ from collections import Counter
 from datetime import datetime, timedelta
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from daybrief.llm.batches import bounded_slices, sized_batches
 from daybrief.llm.capture_index import capture_histories, url_key
 from daybrief.llm.loser_tree import merge_runs
 from daybrief.llm.warc import read_archives, write_archives
@@ -92,6 +94,14 @@ def test_histories_are_in_order_across_runs_and_ranges(spark, tmp_path, large_sc
     assert tuples(found.select(*columns)) == tuples(expected)
 
 
+@given(st.lists(st.integers(0, 30)))
+def test_payloads_are_batched_by_size_and_a_large_one_goes_alone(sizes):
+    numbers = list(range(len(sizes)))
+    batches = list(sized_batches(enumerate(sizes), 20))
+    assert batches == [numbers[part] for part in bounded_slices(np.array(sizes), 20)]
+    assert all(len(batch) == 1 or sum(sizes[number] for number in batch) <= 20 for batch in batches)
+
+
 def test_damaged_archives_are_refused():
     record = pack_record({"WARC-Type": "resource"}, b"block" * 100)
     for damaged in (record[:-3], record[:20] + b"damage" + record[26:], gzip.compress(b"other text")):
