@@ -92,9 +92,10 @@ def poisson_quantiles(levels: np.ndarray, mean: float) -> np.ndarray:
 
 def _draw_counts(levels: pa.Array, rates: pa.Array) -> pa.Array:
     level, rate = levels.to_numpy(), rates.to_numpy()
-    counts = np.zeros(len(level), np.int64)
-    for mean in np.unique(rate):
-        counts[rate == mean] = poisson_quantiles(level[rate == mean], mean)
+    counts, by_rate = np.zeros(len(level), np.int64), np.argsort(rate)
+    means, starts = np.unique(rate[by_rate], return_index=True)
+    for mean, rows in zip(means, np.split(by_rate, starts)[1:], strict=True):
+        counts[rows] = poisson_quantiles(level[rows], mean)
     return pa.array(counts)
 
 

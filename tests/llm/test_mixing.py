@@ -41,6 +41,14 @@ def test_mix_has_the_target_weights_in_random_order(spark):
     assert {(row.doc_id, row["copy"]) for row in mixed} == {(doc, n) for doc in counts for n in range(counts[doc])}
 
 
+def test_each_of_many_sources_is_drawn_at_its_own_rate(spark):
+    docs = corpus(spark, [(n, "nine byte", "en", f"site {n % 100}") for n in range(500)])
+    mixed = mix_sources(docs, {f"site {n}": n for n in range(100)}, epochs=99)
+    drawn = Counter(dict(mixed.groupBy("source").count().collect()))
+    for n in range(100):
+        assert drawn[f"site {n}"] == pytest.approx(10 * n, abs=4 * math.sqrt(10 * n))
+
+
 def test_mix_depends_on_the_seed_but_not_on_the_plan(spark, request, monkeypatch):
     def order(partitions, seed):
         return mix_sources(corpus(spark, SKEWED, partitions), seed=seed).select("doc_id", "copy").collect()
