@@ -8,6 +8,9 @@ second keeps one. Further columns pass through unchanged, and an empty table sta
 """
 
 import argparse
+import json
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +18,13 @@ from daybrief.llm.decontamination import drop_contaminated
 from daybrief.llm.mixing import mix_sources
 from daybrief.llm.quality_rules import drop_low_quality
 from daybrief.llm.queries import read_table, tokenize_and_verify
+from daybrief.llm.resuming import file_stamps, stored_once
 from daybrief.llm.simhash import drop_near_duplicates
 from daybrief.session import build_session
 from daybrief.storage.scratch import durable_table
 
+Weights = Mapping[str | None, float]
+
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive, or outliers in their language and source."""
@@ -35,9 +41,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights | None = None) -> DataFrame:
     """Repeat and thin the sources to their target weights, in random order. Copies keep their document's id."""
-    return mix_sources(docs, annotate=False)
+    return mix_sources(docs, weights, annotate=False)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,12 +60,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, and return the summary of the token files."""
-    *selecting, (_, write) = STAGES
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    out_dir: str | None = None,
+    *,
+    work_dir: str | None = None,
+    weights: Weights | None = None,
+) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the summary of the token files.
+
+    ``weights`` are the sources' shares of the mix; without them a source weighs the square root of its size. In a
+    ``work_dir``, the documents that each stage leaves outlive the application, and a later run begins at the first
+    stage that did not finish or whose input has changed. A change to a stage's code needs a new ``work_dir``.
+    """
+    stages = dict(STAGES)
+    stages["source_mixing"] = partial(stages["source_mixing"], weights=weights)
+    *selecting, (_, write) = stages.items()
+
+    def inputs_of(name: str, docs: DataFrame) -> list[str]:
+        inputs = file_stamps(docs)
+        if name == "benchmark_decontamination":
+            inputs += file_stamps(read_table(spark, sf_dir, "benchmark"))
+        if name == "source_mixing":
+            inputs.append(repr(weights))
+        return inputs
+
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in selecting:
-        docs = durable_table(stage(spark, docs, sf_dir))
+    for name, stage in selecting:
+        if work_dir:
+            docs = stored_once(spark, f"{work_dir}/{name}", inputs_of(name, docs), partial(stage, spark, docs, sf_dir))
+        else:
+            docs = durable_table(stage(spark, docs, sf_dir))
     return write(spark, docs, sf_dir, out_dir)
 
 
@@ -67,8 +99,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn the documents of a data folder into token files.")
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
-    arguments = parser.parse_args()
-    written = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.out_dir)
+    parser.add_argument("--work-dir", help="keep each stage's result here, and reuse it while its input is unchanged")
+    parser.add_argument("--weights", type=json.loads, help='shares of the sources, such as {"web": 3, "books": 1}')
+    given = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    written = run(spark, given.data_dir, given.out_dir, work_dir=given.work_dir, weights=given.weights)
     written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
