@@ -14,6 +14,10 @@ EVIDENCE_ROWS = 20
 AUTOMATED_SCORE = 6.0
 # A trait's spread is taken to be at least this, so that a uniform population does not magnify trifles.
 MIN_SPREAD = 0.15
+# Scores are held against the moderators' verdicts at every whole threshold up to this one.
+MAX_THRESHOLD = 10
+# The verdicts by which a moderator takes a side.
+CLEAR_VERDICTS = ("automated", "person", "shared")
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
@@ -59,6 +63,40 @@ def without_automated(log: DataFrame, scores: DataFrame) -> DataFrame:
     return join_lookup(log, flagged, "user_id", "left_anti").select(*log.columns)
 
 
+def review_agreement(scores: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How far the moderators agree with the scores at each whole ``threshold``, as a basis for choosing one.
+
+    Of the ``flagged`` accounts, those whose latest clear verdict is 'automated' are ``confirmed``, and those with
+    another clear one are ``refuted``; ``missed`` ones were judged automated and score below the threshold. Case and
+    outer spaces of a verdict do not matter. Moderators look at busy accounts more often, so ``precision`` and
+    ``recall`` describe the reviewed accounts, not all.
+    """
+    verdicts = (
+        reviews.withColumn("verdict", F.lower(F.trim("verdict")))
+        .where(F.col("verdict").isin(*CLEAR_VERDICTS))
+        .groupBy("user_id")
+        .agg(F.max(F.struct("reviewed_at", "review_id", "verdict"))["verdict"].alias("verdict"))
+    )
+    bands = scores.join(verdicts, "user_id", "left").groupBy(F.floor("automation_score").alias("band"), "verdict")
+    flagged, automated = F.col("band") >= F.col("threshold"), F.col("verdict") == "automated"
+    outcomes = {
+        "flagged": flagged,
+        "confirmed": flagged & automated,
+        "refuted": flagged & ~automated,
+        "missed": ~flagged & automated,
+    }
+    confirmed = F.col("confirmed")
+    return (
+        bands.count()
+        .withColumn("threshold", F.explode(F.sequence(F.lit(1), F.lit(MAX_THRESHOLD))))
+        .groupBy("threshold")
+        .agg(*(m.sum_where(holds, "count").alias(name) for name, holds in outcomes.items()))
+        .withColumn("precision", F.try_divide(confirmed, confirmed + F.col("refuted")))
+        .withColumn("recall", F.try_divide(confirmed, confirmed + F.col("missed")))
+        .orderBy("threshold")
+    )
+
+
 def account_behaviour(activity: DataFrame) -> DataFrame:
     """Each account's pace, hours, regularity and mix of actions.
 

@@ -38,6 +38,12 @@ def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return automation.automated_account_scores(inputs.activity(spark, data_dir))
 
 
+def automation_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts each threshold of the automation score flags, and how far the moderators agree."""
+    scores = automated_account_scores(spark, data_dir)
+    return automation.review_agreement(scores, inputs.account_reviews(spark, data_dir))
+
+
 def app_daily_without_automated(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The app report's table with the accounts left out that looked automated before the run date."""
     activity = inputs.activity(spark, data_dir)

@@ -18,7 +18,7 @@ from daybrief.periods import Period
 from daybrief.plans import inputs, models
 from daybrief.plans import sql_parts as sql
 from tests.comparison import assert_same_rows, rows_of, run_plain_sql
-from tests.samples import AS_OF, action, activity_of, at, day, message, write_data_folder
+from tests.samples import AS_OF, action, activity_of, at, day, frame, message, review, write_data_folder
 
 LAST_WEEK = Period.before(AS_OF, 7)
 
@@ -173,6 +173,30 @@ def test_few_accounts_of_the_logs_look_automated(spark, data_dir):
     assert 1 <= models.automated_account_scores(spark, data_dir).where("looks_automated").count() <= 10
 
 
+def test_scores_are_held_against_each_accounts_latest_clear_verdict(spark):
+    scored = [(1, 25.0), (2, 6.0), (3, 5.99), (4, 7.0), (5, 0.0), (6, 6.5)]
+    scores = spark.createDataFrame(scored, "user_id bigint, automation_score double")
+    reviews = [
+        review(1, 1, "03-01", " AUTOMATED "),
+        review(2, 1, "03-02", "unclear"),
+        review(3, 2, "03-01", "automated"),
+        review(4, 2, "03-01", "person"),
+        review(6, 3, "03-01", "person"),
+        review(5, 3, "03-02", "automated"),
+        review(7, 4, "03-01", "shared"),
+        review(8, 6, "03-01", None),
+        review(9, None, "03-01", "automated"),
+        review(10, 999, "03-01", "automated"),
+    ]
+    found = automation.review_agreement(scores, frame(spark, "account_reviews", reviews * 2)).collect()
+    assert list(map(tuple, found)) == [
+        *((threshold, 5, 2, 2, 0, 0.5, 1.0) for threshold in range(1, 6)),
+        (6, 4, 1, 2, 1, 1 / 3, 0.5),
+        (7, 2, 1, 1, 1, 0.5, 0.5),
+        *((threshold, 1, 1, 0, 1, 1.0, 0.5) for threshold in range(8, 11)),
+    ]
+
+
 def test_the_report_leaves_out_only_accounts_that_looked_automated_before_its_run_date(spark, tmp_path):
     def views(user, start, offsets):
         return [action(user, 1, "view", at(start) + timedelta(seconds=offset)) for offset in offsets]
