@@ -50,12 +50,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``docs``, unchanged, for each of the :func:`near_duplicate_groups`: that of its first document.
 
-    If that document is repeated, one of its rows stays.
+    If that document is repeated, one of its rows stays. Folding such rows sorts all texts before they are shuffled,
+    so it is done only if the table has any.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    later = durable_table(groups.where(F.col("doc") != F.col("first")).select("doc").distinct())
-    once = documents.packed(docs, documents.key()).dropDuplicates(["doc"])
-    return once.join(later, "doc", "left_anti").select("row.*")
+    is_later, is_repeated = F.col("is_later"), F.col("count") > 1
+    counted = groups.groupBy("doc", (F.col("doc") != F.col("first")).alias("is_later")).count()
+    surplus = durable_table(counted.where(is_later | is_repeated))
+
+    rows = documents.packed(docs, documents.key())
+    if not surplus.where(is_repeated).isEmpty():
+        rows = rows.dropDuplicates(["doc"])
+    return rows.join(surplus.where(is_later), "doc", "left_anti").select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -94,5 +94,12 @@ def test_one_row_of_each_group_stays(spark):
     assert tuples(row[:2] for row in kept.collect()) == tuples(firsts)
 
 
+def test_texts_are_not_folded_if_no_row_is_repeated(spark, capsys):
+    kept = drop_near_duplicates(corpus(spark, [(1, prose(1)), (2, prose(1)), (2, prose(2))]))
+    assert tuples(kept.select("doc_id", "text")) == [(1, prose(1)), (2, prose(2))]
+    kept.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(corpus(spark)).count() == 0
