@@ -25,9 +25,10 @@ from daybrief.operators.skew import MAX_BROADCAST_ROWS
 from daybrief.storage.scratch import cached
 from daybrief.storage.table import Batch, Table
 from daybrief.streaming.job import StreamJob, add_counts, each_batch, each_new_batch
-from daybrief.streaming.state import admit, duration, first_arrivals
+from daybrief.streaming.state import admit, duration, first_cases
 
 SLIDE = timedelta(minutes=15)
+SLIDES_PER_HOUR = HOUR // SLIDE
 # How long after it happened a row is still admitted to each job.
 ACTIVITY_DELAY = timedelta(hours=2)
 SESSION_DELAY = timedelta(hours=24)
@@ -52,20 +53,15 @@ class SlidingActivity(StreamJob):
         self.windows = Table(spark, f"{folder}/windows", _WINDOW_SCHEMA)
 
     def writers(self, *logs: DataFrame) -> dict[str, DataStreamWriter]:
-        window = F.window("instant", duration(HOUR), duration(SLIDE))
         # Each log has its own watermark and Spark follows the slower, so either log may run ahead.
         rows = union_activity(*(admit(log, ACTIVITY_DELAY) for log in logs))
         kinds = {"views": m.is_view(), "likes": m.is_like(), "messages": m.is_message()}
         volumes = rows.select(
             slot_number("time", SLIDE).alias("quarter"),
-            F.lit(HOUR // SLIDE).alias("windows"),
+            F.lit(SLIDES_PER_HOUR).alias("windows"),
             *(kind.cast("long").alias(name) for name, kind in kinds.items()),
         )
-        joined = first_arrivals(rows.where(m.present("user_id")).select(window, "user_id")).select(
-            slot_number(as_wall_time("window.start"), SLIDE).alias("quarter"),
-            F.lit(1).alias("windows"),
-            F.lit(1).alias("active_users"),
-        )
+        joined = _windows_joined(rows).withColumns({"windows": F.lit(1), "active_users": F.lit(1)})
         gains = volumes.unionByName(joined, allowMissingColumns=True)
         return {"windows": each_new_batch(gains, self.windows, self._store).outputMode("update")}
 
@@ -163,6 +159,20 @@ class ViewConversion(StreamJob):
             add_counts(self.hours, hourly_view_conversion(earlier.unionByName(added)).union(before), batch)
 
 
+def _windows_joined(rows: DataFrame) -> DataFrame:
+    """The ``quarter`` at which a window starts, once for every user who is new to it.
+
+    A user's windows that start in the same clock hour share one row of state, so an event goes to two keys at most.
+    """
+    reach = F.window("instant", duration(2 * HOUR - SLIDE), duration(HOUR))
+    events = rows.where(m.present("user_id")).withColumn("quarter", slot_number("time", SLIDE))
+    first_quarter = F.call_function("div", F.unix_micros("window.start"), F.lit(SLIDE // MICROSECOND))
+    placed = events.select(reach, "user_id", "quarter").withColumn("place", F.col("quarter") - first_quarter)
+    in_window = [F.col("place").isin(*range(start, start + SLIDES_PER_HOUR)) for start in range(SLIDES_PER_HOUR)]
+    joined = first_cases(placed, ["window", "user_id"], in_window)
+    return joined.select((first_quarter + F.col("case")).alias("quarter"))
+
+
 def _describe_sessions(spans: DataFrame) -> DataFrame:
     return spans.select(
         event_day("min").alias("event_date"),

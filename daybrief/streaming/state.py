@@ -1,8 +1,9 @@
 """Streaming steps for jobs whose state expires."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions.clock import MICROSECOND, as_instant, loaded_within
@@ -40,3 +41,22 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
+
+
+def first_cases(stream: DataFrame, keys: Sequence[str], cases: Sequence[Column]) -> DataFrame:
+    """The ``keys`` with the number of each ``case``, in the micro-batch that first brings a row of both.
+
+    This is :func:`first_arrivals` for a few fixed cases, with one row of state for all cases of a key.
+    """
+    now = F.current_timestamp()
+    batch_times = {f"case_{number}": F.when(case, now) for number, case in enumerate(cases)}
+    only_times = (F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in batch_times)
+    new_bits = sum(F.when(F.col(name) == now, 1 << number).otherwise(0) for number, name in enumerate(batch_times))
+    return (
+        stream.withColumns(batch_times)
+        .groupBy(*keys)
+        .agg(*only_times)
+        .withColumn("case", F.explode(F.lit(list(range(len(cases))))))
+        .where(F.getbit(new_bits, "case") == 1)
+        .select(*keys, "case")
+    )

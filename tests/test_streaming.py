@@ -105,6 +105,14 @@ def test_one_log_may_run_days_ahead_of_the_other(tmp_path, deliver):
     assert_same_rows(windows, run_plain_sql(plain_sql(query), tmp_path / "data"))
 
 
+def test_a_user_counts_once_in_each_window_however_batches_overlap(deliver):
+    for moment in ("03-01 10:20", "03-01 10:50", "03-01 09:59", "03-01 10:20"):
+        rows = [action(1, 1, "view", moment, loaded_at="03-01 11:00")]
+        windows = deliver(streams.stream_sliding_activity, feed_actions=rows)
+    views = {"09:00": 1, "09:15": 1, "09:30": 3, "09:45": 3, "10:00": 3, "10:15": 3, "10:30": 1, "10:45": 1}
+    assert rows_of(windows) == [(at(f"03-01 {start}"), count, 0, 0, 1) for start, count in views.items()]
+
+
 def test_files_far_out_of_order_are_reported_and_a_retry_fails_too(deliver):
     for moment in ("03-08", "03-09"):
         deliver(streams.stream_drop_resends, feed_actions=[action(1, 1, "view", moment)])
