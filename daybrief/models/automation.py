@@ -14,6 +14,8 @@ EVIDENCE_ROWS = 20
 AUTOMATED_SCORE = 6.0
 # A trait's spread is taken to be at least this, so that a uniform population does not magnify trifles.
 MIN_SPREAD = 0.15
+# A pause keeps the beat if its logarithm is within this of that of the pause before.
+BEAT_TOLERANCE = 0.1
 # Scores are held against the moderators' verdicts at every whole threshold up to this one.
 MAX_THRESHOLD = 10
 # The verdicts by which a moderator takes a side.
@@ -25,10 +27,10 @@ _NORMAL_IQR = 1.349
 def automated_account_scores(activity: DataFrame, threshold: float = AUTOMATED_SCORE) -> DataFrame:
     """Each account's behaviour, its ``automation_score``, its ``main_signal`` and a verdict.
 
-    Five traits are compared with the population's median and spread: a fast pace, long hours, evenly
-    spaced actions, liking without viewing, and viewing without liking. The score is the length of the
-    vector of their excesses, discounted for accounts with few rows. To leave the accounts out of a
-    report, pass the result to :func:`without_automated`.
+    Six traits are compared with the population's median and spread: a fast pace, long hours, evenly
+    spaced actions, a steady beat between breaks, liking without viewing, and viewing without liking. The
+    score is the length of the vector of their excesses, discounted for accounts with few rows. To leave
+    the accounts out of a report, pass the result to :func:`without_automated`.
     """
     accounts = durable(account_behaviour(activity))
     views, likes = F.col("views"), F.col("likes")
@@ -37,6 +39,7 @@ def automated_account_scores(activity: DataFrame, threshold: float = AUTOMATED_S
         "pace": F.log("rows_per_hour"),
         "stamina": F.log("hours_per_day"),
         "regularity": -F.log(F.col("gap_spread") + 0.1),
+        "beat": -F.log(1.1 - F.col("beat_share")),
         "liking": like_odds,
         "scraping": -like_odds,
     }
@@ -103,6 +106,9 @@ def account_behaviour(activity: DataFrame) -> DataFrame:
     ``gap_spread`` is the standard deviation of the logarithm of the pauses between actions: 0 for a
     metronome. Pauses are taken between all successive active seconds. These are gathered by clock hour, of
     which even the busiest account fills 3,600, and each hour is handed the last second of the one before.
+
+    ``beat_share`` is the share of pauses that are about as long as the one before, of those that end in the same
+    hour as it. A script that works in shifts keeps it near 1, while its nights give it a person's ``gap_spread``.
     """
     second_before = F.lag(F.element_at("seconds", -1)).over(Window.partitionBy("user_id").orderBy("hour"))
     hours = (
@@ -123,10 +129,12 @@ def account_behaviour(activity: DataFrame) -> DataFrame:
         *m.sums("rows", "views", "likes", "messages"),
         F.count("*").alias("hours"),
         F.sum(F.size("pauses")).alias("gaps"),
+        F.sum(F.greatest(F.size("pauses") - 1, F.lit(0))).alias("gap_pairs"),
+        F.sum(F.size(F.filter("pauses", _keeps_beat))).alias("beats"),
         F.sum(F.aggregate("pauses", F.lit(0.0), lambda total, x: total + x)).alias("gap_sum"),
         F.sum(F.aggregate("pauses", F.lit(0.0), lambda total, x: total + x * x)).alias("gap_squares"),
     )
-    rows, gaps = F.sum("rows"), F.sum("gaps")
+    rows, gaps, gap_pairs = F.sum("rows"), F.sum("gaps"), F.sum("gap_pairs")
     variance = F.greatest(F.sum("gap_squares") / gaps - (F.sum("gap_sum") / gaps) ** 2, F.lit(0.0))
     return days.groupBy("user_id").agg(
         rows.alias("row_count"),
@@ -135,6 +143,7 @@ def account_behaviour(activity: DataFrame) -> DataFrame:
         (rows / F.sum("hours")).alias("rows_per_hour"),
         F.avg("hours").alias("hours_per_day"),
         F.when(gaps >= EVIDENCE_ROWS // 2, F.round(F.sqrt(variance), 6)).alias("gap_spread"),
+        F.when(gap_pairs >= EVIDENCE_ROWS, F.sum("beats") / gap_pairs).alias("beat_share"),
     )
 
 
@@ -142,6 +151,10 @@ def _log_pause(second: Column, index: Column) -> Column:
     return F.log(second - F.coalesce(F.get("seconds", index - 1), "second_before"))
 
 
+def _keeps_beat(pause: Column, index: Column) -> Column:
+    return F.abs(pause - F.get("pauses", index - 1)) <= BEAT_TOLERANCE
+
+
 def _excess(trait: Column, quartiles: list[float] | None) -> Column:
     """How many robust standard deviations a trait lies above the median; 0 if below or unknown."""
     if quartiles is None:

@@ -154,10 +154,13 @@ def test_scripted_accounts_stand_out_from_people(spark):
     for hour in range(48):
         rows += session(102, at("03-01") + timedelta(hours=hour), human_pauses(4), usual)
     rows += session(105, at("01-01"), [12 * 3600] * 138, usual)
+    for n in range(20):
+        rows += session(106, at("02-01 09:55") + timedelta(days=n), [draw.randint(59, 61) for _ in range(12)], usual)
 
     scores = automation.automated_account_scores(activity_of(spark, rows))
     flagged = rows_of(scores.where("looks_automated"), "user_id", "main_signal")
-    assert flagged == list(enumerate(["regularity", "pace", "stamina", "liking", "scraping", "regularity"], 100))
+    signals = ["regularity", "pace", "stamina", "liking", "scraping", "regularity", "beat"]
+    assert flagged == list(enumerate(signals, 100))
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10])
