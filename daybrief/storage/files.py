@@ -1,8 +1,10 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import os
 from hashlib import sha256
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # The folders that this process has made. Nothing else is ever removed.
@@ -46,14 +48,19 @@ class Location:
             stream.close()
 
     def publish(self, content: bytes) -> None:
-        """Create this file so that readers see all of it or nothing. It must not exist yet."""
+        """Create this file so that readers see all of it or nothing. It must not exist yet.
+
+        Of writers that race, exactly one succeeds on HDFS and on disks with hard links, but not on an object store.
+        """
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
+        if self._link_to(draft):
+            self._files.delete(draft, False)
+        elif self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
     def rename(self, name: str) -> None:
@@ -76,3 +83,13 @@ class Location:
     def remove_on_exit(self) -> None:
         """Have this file or folder, which this process made for itself, removed when the application ends."""
         self._files.deleteOnExit(self._path)
+
+    def _link_to(self, draft: JavaObject) -> bool:
+        """Try to make this a second name of ``draft``. Unlike a rename on a local disk, that never replaces a file."""
+        if not self.uri().startswith("file:"):
+            return False
+        try:
+            os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (draft, self._path)))
+        except OSError:
+            return False
+        return True

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybrief.storage import table as table_module
+from daybrief.storage.files import Location
 from daybrief.storage.scratch import durable, durable_table, shared_folder
 from daybrief.storage.table import Batch, RowCountError, Table
 from tests.comparison import rows_of
@@ -91,6 +93,29 @@ def test_of_two_writers_the_later_fails_instead_of_losing_the_other_change(table
     assert rows_of(table.read([1])) == [(1, 1, 10), (1, 8, 80)]
 
 
+def test_a_file_that_appears_after_the_check_is_not_replaced(spark, tmp_path, monkeypatch):
+    file = Location(spark, str(tmp_path / "a folder" / "version"))
+    file.publish(b"first")
+    assert file.read_text() == "first"
+    assert os.listdir(tmp_path / "a folder") == ["version"]
+    monkeypatch.setattr(Location, "exists", lambda _: False)
+    with pytest.raises(FileExistsError):
+        file.publish(b"second")
+    assert file.read_text() == "first"
+
+
+def test_files_are_published_on_a_disk_without_hard_links(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise PermissionError
+
+    monkeypatch.setattr(os, "link", refuse)
+    file = Location(spark, str(tmp_path / "version"))
+    file.publish(b"first")
+    with pytest.raises(FileExistsError):
+        file.publish(b"second")
+    assert file.read_text() == "first"
+
+
 def test_many_appends_are_folded(spark, tmp_path, rows, monkeypatch):
     def add_up(partial):
         return partial.groupBy("part", "key").agg(F.sum("amount").alias("amount"))
