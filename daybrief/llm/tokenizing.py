@@ -1,11 +1,12 @@
 """Encoding texts with the ``tokenizers`` library, without encoding the same word again and again.
 
 A plain byte-level BPE tokenizer never merges across a space that is followed by something other than white space.
-Its texts are cut there, and each distinct piece is encoded once and remembered. The ids are exactly those of the whole
-text. Any other kind of tokenizer is given whole texts.
+Its texts are cut there and at its added tokens, and each distinct piece is encoded once and remembered. The ids are
+exactly those of the whole text. Any other kind of tokenizer is given whole texts.
 """
 
 import json
+import re
 from functools import lru_cache
 from itertools import chain, pairwise
 
@@ -37,7 +38,10 @@ class Encoder:
         self.id_type = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
 
         self._can_cut = _is_plain_byte_level(json.loads(definition))
-        self._added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self._added = {added[number].content.encode(): np.array(number, self.id_type).tobytes() for number in added}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._at_added = re.compile(b"(%b)" % b"|".join(map(re.escape, longest_first)))
         # In a byte-level vocabulary, each character of a token stands for one byte of text.
         self._token_bytes = np.zeros(self.id_count, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -46,9 +50,13 @@ class Encoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, with no special tokens added. Bytes that are not UTF-8 are read as U+FFFD."""
         texts = [text.decode(errors="replace").encode() for text in texts]
-        to_cut = [text for text in texts if self._can_cut and text and not any(added in text for added in self._added)]
-        by_piece = dict(zip(to_cut, self._encode_by_piece(to_cut), strict=True))
-        return [by_piece.get(text) or self._ids([text]).tobytes() for text in texts]
+        if not self._can_cut:
+            return [self._ids([text]).tobytes() for text in texts]
+        parted = [self._at_added.split(text) if self._added else [text] for text in texts]
+        ids = {b"": b"", **self._added}
+        plain = [part for parts in parted for part in parts if part not in ids]
+        ids.update(zip(plain, self._encode_by_piece(plain), strict=True))
+        return [b"".join(map(ids.get, parts)) for parts in parted]
 
     def _encode_by_piece(self, texts: list[bytes]) -> list[bytes]:
         pieces = _cut(texts)
@@ -89,7 +97,7 @@ def shared_encoder(definition: str) -> Encoder:
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
@@ -98,6 +106,10 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and "merges" in model
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
+        # Added tokens must match in one pass whatever stands beside them, and never arise from joining two pieces.
+        and len({token["normalized"] for token in added}) <= 1
+        and not any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
+        and not any(" " in token["content"] for token in added)
     )
 
 

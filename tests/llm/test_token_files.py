@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from daybrief.llm import tokenizing
 from daybrief.llm.seekable import CorruptFileError, SeekableReader, SeekableWriter
@@ -46,6 +46,27 @@ def test_encoder_gives_the_ids_of_whole_texts(name, monkeypatch):
         assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == plain_ids(texts, name)
 
 
+@pytest.mark.parametrize("blank", ["  ", "\n\n"])
+@pytest.mark.parametrize("option", [None, "lstrip", "rstrip", "single_word", "normalized"])
+def test_added_tokens_that_overlap_are_found_as_the_tokenizer_finds_them(option, blank):
+    rng, tokenizer = random.Random(0), Tokenizer.from_str(definition())
+    unusual = AddedToken("<a>", **{"normalized": False, **({option: True} if option else {})})
+    tokenizer.add_tokens([unusual, *(AddedToken(text, normalized=False) for text in ("<a><b>", "a><", blank, "the"))])
+    parts = ["<a>", "<b>", "<", "a>", " ", "\n", "the", "ory", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(3000)]
+    encoded = Encoder(tokenizer.to_str()).encode([text.encode() for text in texts])
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == expected
+
+
+def test_a_long_text_with_a_special_token_never_reaches_the_tokenizer_whole(monkeypatch):
+    text, encoder, handed = f"{prose(0, 20_000)} <|endoftext|>{prose(1, 20_000)}", Encoder(definition()), []
+    encode_whole = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: handed.extend(texts) or encode_whole(texts))
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode([text.encode()])] == plain_ids([text])
+    assert max(map(len, handed)) < len(text) / 20
+
+
 def test_round_trip_of_odd_rows_in_order_of_id(spark, tmp_path):
     rows = [*odd_documents(), *((n * 37 % 101, prose(n, 20)) for n in range(101))]
     files = write_tokens(corpus(spark, rows), str(tmp_path), definition(), END_ID, file_bytes=1000)
