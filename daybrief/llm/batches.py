@@ -9,9 +9,10 @@ from zipfile import ZipFile
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 import daybrief
 from daybrief.storage.files import Location
@@ -28,15 +29,8 @@ _supplied_applications: set[str] = set()
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Hand each partition's batches to ``work``, which yields the columns of ``schema`` as arrays or lists.
-
-    Both an executor and its Python workers hold copies of a batch. So a session that has no limit of its own for
-    the size of batches is given one, a little under that of a chunk.
-    """
-    spark = rows.sparkSession
-    ship_library(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, CHUNK_BYTES * 15 // 16)
+    """Hand each partition's batches to ``work``, which yields the columns of ``schema`` as arrays or lists."""
+    _prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,6 +46,16 @@ def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schem
     return map_batches(rows, lambda batches: map(work, chunks(batches)), schema)
 
 
+def map_column(spark: SparkSession, column: Column, work: Callable[[Any], Any], result: DataType) -> Column:
+    """``work`` applied to each value of one column, a batch at a time. The other columns never leave the JVM."""
+    _prepare_workers(spark)
+
+    def run(values: pa.Array) -> pa.Array:
+        return pa.array(list(map(work, values.to_pylist())), to_arrow_type(result))
+
+    return F.arrow_udf(run, result)(column)
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -115,3 +119,10 @@ def ship_library(spark: SparkSession) -> None:
         shared.remove_on_exit()
         spark.sparkContext.addPyFile(shared.uri())
     _supplied_applications.add(spark.sparkContext.applicationId)
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """An executor and its Python workers both hold copies of a batch, so batches get a limit if they have none."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, CHUNK_BYTES * 15 // 16)

@@ -37,23 +37,20 @@ def drop_repeated_lines(
     Blank lines always stay, and a null or empty text is one blank line. A text that loses every line becomes empty.
     Repeated rows count as one document and each get its result; an empty table gives no rows.
     """
-    if min_documents < 2 or min_length < 1:
-        raise ValueError("A repeated line has at least one character and is found in at least two documents")
-    suspects = durable_table(suspected_repeats(docs, max_broadcast_bytes).where(F.length("key") >= min_length))
-
-    per_document = suspects.groupBy("key", "doc").agg(F.min("line_no").alias("line_no"), F.count("*").alias("lines"))
-    confirmed = (
-        per_document.groupBy("key")
-        .agg(F.count("*").alias("documents"), F.sum("lines").alias("weight"), F.min(_place()).alias("first"))
-        .where(F.col("documents") >= min_documents)
-    )
-    doomed = documents.look_up(suspects, confirmed, "key")
-    if keep_first:
-        doomed = doomed.where(_place() != F.col("first"))
-    dropped = durable_table(doomed.groupBy("doc").agg(F.collect_set("line_no").alias("dropped")))
+    dropped = _lines_to_drop(docs, min_documents, min_length, keep_first, max_broadcast_bytes)
     return _without_lines(docs.select(documents.key(), documents.text()).join(dropped, "doc", "left"))
 
 
+def strip_repeated_lines(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, *, min_length: int = 1, keep_first: bool = False
+) -> DataFrame:
+    """The rows of ``docs`` with all their columns, and the ``text`` that :func:`drop_repeated_lines` leaves."""
+    dropped = _lines_to_drop(docs, min_documents, min_length, keep_first, MAX_BROADCAST_BYTES)
+    marked = documents.packed(docs, documents.key()).join(dropped, "doc", "left")
+    stripped = _without_lines(marked.withColumn("text", documents.text("row.text")), "row")
+    return stripped.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
 def suspected_repeats(docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``(doc, line_no, key)`` for every line whose key occurs twice or more, and for under 1% of the others."""
     line_count = docs.agg(F.sum(F.size(F.split(documents.text(), "\n")))).first()[0] or 0
@@ -67,6 +64,26 @@ def suspected_repeats(docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_
     return _keyed_lines(texts.join(wanted, "doc")).drop("hash")
 
 
+def _lines_to_drop(
+    docs: DataFrame, min_documents: int, min_length: int, keep_first: bool, max_broadcast_bytes: int
+) -> DataFrame:
+    """A stored table of each ``doc`` that loses lines, with the numbers of those ``dropped``."""
+    if min_documents < 2 or min_length < 1:
+        raise ValueError("A repeated line has at least one character and is found in at least two documents")
+    suspects = durable_table(suspected_repeats(docs, max_broadcast_bytes).where(F.length("key") >= min_length))
+
+    per_document = suspects.groupBy("key", "doc").agg(F.min("line_no").alias("line_no"), F.count("*").alias("lines"))
+    confirmed = (
+        per_document.groupBy("key")
+        .agg(F.count("*").alias("documents"), F.sum("lines").alias("weight"), F.min(_place()).alias("first"))
+        .where(F.col("documents") >= min_documents)
+    )
+    doomed = documents.look_up(suspects, confirmed, "key")
+    if keep_first:
+        doomed = doomed.where(_place() != F.col("first"))
+    return durable_table(doomed.groupBy("doc").agg(F.collect_set("line_no").alias("dropped")))
+
+
 def _keyed_lines(texts: DataFrame) -> DataFrame:
     lines = map_chunks(texts, _split_lines, f"doc {documents.KEY_TYPE}, line_no int, key binary, hash bigint")
     return lines.withColumn("key", F.col("key").cast("string"))
@@ -92,7 +109,7 @@ def _place() -> Column:
     return F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc", "line_no")
 
 
-def _without_lines(marked: DataFrame) -> DataFrame:
+def _without_lines(marked: DataFrame, *carried: str) -> DataFrame:
     lines, dropped = F.col("lines"), F.col("dropped")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda number: lines[number])
     return marked.withColumn("lines", F.split("text", "\n")).select(
@@ -100,4 +117,5 @@ def _without_lines(marked: DataFrame) -> DataFrame:
         F.when(dropped.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.size(lines).cast("long").alias("n_lines"),
         F.coalesce(F.array_size(dropped), F.lit(0)).cast("long").alias("n_dropped"),
+        *carried,
     )

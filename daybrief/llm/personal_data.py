@@ -10,9 +10,10 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
 
 from daybrief.llm import documents
-from daybrief.llm.batches import Columns, map_chunks
+from daybrief.llm.batches import Columns, map_chunks, map_column
 from daybrief.llm.linear import FEATURES_SCHEMA, LinearScorer
 from daybrief.llm.personal_labelers import KINDS, LABELERS, Gazetteers, candidates, features, votes
 from daybrief.llm.personal_patterns import certain_spans
@@ -101,6 +102,16 @@ def find_personal_data(docs: DataFrame, detector: Detector, threshold: float = 0
     return map_chunks(docs.select(documents.doc_id(), documents.text_bytes()), find, schema)
 
 
+def mask_personal_data(docs: DataFrame, detector: Detector, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` with all their columns, and the ``text`` masked as by :func:`find_personal_data`."""
+
+    def mask(encoded: bytes) -> str:
+        text = encoded.decode(errors="replace")
+        return _masked(text, detector.spans(text, threshold))
+
+    return docs.withColumn("text", map_column(docs.sparkSession, documents.text_bytes(), mask, StringType()))
+
+
 def _decoded(chunk: pa.RecordBatch) -> list[str]:
     return [text.decode(errors="replace") for text in chunk["text"].to_pylist()]
 

@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from daybrief.llm import documents
-from daybrief.llm.batches import Columns, map_chunks
+from daybrief.llm.batches import Columns, map_chunks, map_column
 from daybrief.llm.linear import FEATURES_SCHEMA, Features, LinearScorer
 from daybrief.llm.weak_labels import ABSTAIN, AGAINST, FOR, Expectation, label_sample
 from daybrief.storage.scratch import durable_table
@@ -73,6 +74,11 @@ class QualityModel:
     scorer: LinearScorer
     accuracies: dict[str, float]
 
+    def score(self, text: bytes) -> float:
+        """The chance that a text is good; zero for one without words."""
+        profile = _Profile.of(text)
+        return self.scorer.chance(profile.features()) if profile.n_words else 0.0
+
 
 def fit_quality_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Estimate the labelers' accuracies from all of ``docs``, and train the scorer on at most ``sample_rows`` of them.
@@ -102,14 +108,17 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     """
 
     def score(chunk: pa.RecordBatch) -> Columns:
-        profiles = map(_Profile.of, chunk["text"].to_pylist())
-        scores = [model.scorer.chance(profile.features()) if profile.n_words else 0.0 for profile in profiles]
-        return {"doc_id": chunk["doc_id"], "score": scores}
+        return {"doc_id": chunk["doc_id"], "score": list(map(model.score, chunk["text"].to_pylist()))}
 
     scored = map_chunks(docs.select(documents.doc_id(), documents.text_bytes()), score, "doc_id bigint, score double")
     return scored.withColumn("kept", F.col("score") >= threshold)
 
 
+def drop_low_scores(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, unchanged and without a shuffle, that :func:`score_quality` keeps."""
+    return docs.where(map_column(docs.sparkSession, documents.text_bytes(), model.score, DoubleType()) >= threshold)
+
+
 class _Profile(NamedTuple):
     """A text's words in lower case, and the measure that each labeler judges."""
 

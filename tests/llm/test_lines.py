@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from daybrief.llm.lines import drop_repeated_lines, suspected_repeats
+from daybrief.llm.lines import drop_repeated_lines, strip_repeated_lines, suspected_repeats
 from tests.llm.corpora import corpus, odd_documents, prose, tuples
 
 
@@ -43,6 +43,12 @@ def test_a_filter_too_large_to_broadcast_gives_the_same(spark, large_scale_plans
     assert tuples(found) == tuples(plain_dedup(mixed_rows(), 2, keep_first=False))
 
 
+def test_stripped_rows_keep_their_other_columns(spark):
+    stripped = strip_repeated_lines(corpus(spark, [(*row, "en") for row in mixed_rows()]), 4)
+    expected = corpus(spark, [(*row[:2], "en") for row in plain_dedup(mixed_rows(), 4, keep_first=False)])
+    assert (stripped.dtypes, tuples(stripped)) == (expected.dtypes, tuples(expected))
+
+
 def test_the_tenth_document_decides(spark):
     rows = [(n, f"in ten\nown {n}" + "\nin nine" * 3 * (n < 9)) for n in range(10)]
     found = {row.doc_id: row[1:] for row in drop_repeated_lines(corpus(spark, rows)).collect()}

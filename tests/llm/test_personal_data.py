@@ -6,7 +6,7 @@ import time
 
 import pytest
 
-from daybrief.llm.personal_data import find_personal_data, fit_detector
+from daybrief.llm.personal_data import find_personal_data, fit_detector, mask_personal_data
 from daybrief.llm.personal_labelers import Gazetteers, candidates
 from daybrief.llm.personal_patterns import certain_spans
 from tests.llm.corpora import corpus, odd_documents, prose, tuples
@@ -98,6 +98,13 @@ def test_odd_rows_are_left_alone(spark, detector):
     assert tuples(found) == tuples((doc, [], text or "") for doc, text in odd_documents())
 
 
+def test_masked_rows_keep_their_other_columns(spark, detector):
+    masked = mask_personal_data(corpus(spark, [(1, "ask a@example.org", "en", "web"), *odd_documents()]), detector)
+    expected = corpus(spark, [(1, "ask <EMAIL>", "en", "web"), *((doc, text or "") for doc, text in odd_documents())])
+    assert (masked.dtypes, tuples(masked)) == (expected.dtypes, tuples(expected))
+    assert mask_personal_data(corpus(spark), detector).collect() == []
+
+
 def test_a_detector_that_learned_nothing_keeps_to_certain_spans(spark):
     untrained = fit_detector(corpus(spark))
     assert find_personal_data(corpus(spark), untrained).count() == 0

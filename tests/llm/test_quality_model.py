@@ -1,4 +1,4 @@
-from daybrief.llm.quality_model import LABELERS, fit_quality_model, score_quality
+from daybrief.llm.quality_model import LABELERS, drop_low_scores, fit_quality_model, score_quality
 from daybrief.llm.queries import read_table
 from tests.llm.corpora import corpus, odd_documents, prose, tuples
 
@@ -18,11 +18,14 @@ def test_learns_to_tell_junk_from_prose_without_labels(spark):
     unseen = [(n, junk(n) if n < 1040 else prose(n, n - 1030)) for n in range(1000, 1140)]
     scored = score_quality(corpus(spark, unseen), model)
     assert tuples(scored.select("doc_id", "kept")) == [(n, n >= 1040) for n, _ in unseen]
+    assert tuples(drop_low_scores(corpus(spark, unseen), model)) == tuples(corpus(spark, unseen[40:]))
 
     odd = score_quality(corpus(spark, odd_documents()), model).collect()
     assert tuples(row[:1] for row in odd) == tuples(row[:1] for row in odd_documents())
     assert all(0 <= row.score <= 1 for row in odd)
     assert [row.score for row in odd if row.doc_id in (9001, 9002, 9003)] == [0, 0, 0]
+    left = drop_low_scores(corpus(spark, odd_documents()), model)
+    assert tuples(left.select("doc_id")) == tuples(row[:1] for row in odd if row.kept)
 
 
 def test_a_corpus_without_junk_loses_nothing(spark):
@@ -41,5 +44,5 @@ def test_accuracy_on_held_out_labelled_documents(spark, data_dir):
 
 def test_empty_table(spark):
     model = fit_quality_model(corpus(spark))
-    assert score_quality(corpus(spark), model).count() == 0
+    assert score_quality(corpus(spark), model).count() == drop_low_scores(corpus(spark), model).count() == 0
     assert tuples(score_quality(corpus(spark, [(1, "word")]), model)) == [(1, 0.5, True)]
