@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from hashlib import sha256
 from io import BufferedReader
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, NamedTuple
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
@@ -108,6 +110,34 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return scan_archives(spark, folder, tabulate, f"{CAPTURE_SCHEMA}, payload binary")
 
 
+def fetch_payloads(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
+    """The ``wanted`` rows of an ``index`` of the archives in ``folder``, each with its whole ``payload``.
+
+    A revisit gets the payload of its response. Each distinct payload is read once, at its offset, and no other record
+    is unpacked. Repeated rows each get their row, and an empty selection gives none.
+    """
+    folder_uri, digest = Location(index.sparkSession, folder).uri(), "payload_digest"
+    weights = wanted.groupBy(digest).agg(F.sum(1 + F.col("payload_bytes") / documents.ROW_BYTES).alias("weight"))
+    responses = index.where(F.col("record_type") == "response")
+    places = responses.groupBy(digest).agg(F.min(F.struct("file", "offset")).alias("place")).select(digest, "place.*")
+
+    def payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, int]]:
+        for name, entries in groupby((entry for batch in batches for entry in batch.to_pylist()), itemgetter("file")):
+            with open_file(folder_uri, name) as stream:
+                for entry in entries:
+                    stream.seek(entry["offset"])
+                    capture, payload = _read_capture(next(read_records(stream)), name)
+                    yield (capture.payload_digest, entry["weight"], payload), capture.size() + len(payload)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in sized_batches(payloads(batches), CHUNK_BYTES):
+            yield dict(zip((digest, "weight", "payload"), zip(*rows, strict=True), strict=True))
+
+    needed = weights.join(places, digest).repartition(documents.shuffle_partitions(index), "file")
+    schema = f"{digest} string, weight double, payload binary"
+    return documents.look_up(wanted, map_batches(needed.sortWithinPartitions("file", "offset"), read, schema), digest)
+
+
 def scan_archives(
     spark: SparkSession,
     folder: str,

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from daybrief.llm.batches import bounded_slices, sized_batches
 from daybrief.llm.capture_index import capture_histories, url_key
 from daybrief.llm.loser_tree import merge_runs
-from daybrief.llm.warc import read_archives, write_archives
+from daybrief.llm.warc import fetch_payloads, read_archives, write_archives
 from daybrief.llm.warc_records import ArchiveError, pack_record, read_records
 from tests.llm.corpora import frame, odd_documents, tuples, with_clashing_columns
 
@@ -94,6 +94,22 @@ def test_histories_are_in_order_across_runs_and_ranges(spark, tmp_path, large_sc
     assert tuples(found.select(*columns)) == tuples(expected)
 
 
+def test_payloads_are_fetched_through_the_index_without_unpacking_other_records(spark, tmp_path, large_scale_plans):
+    htmls = {0: "unwanted " * 20, 1: None, 2: "short", 3: "short", **dict.fromkeys(range(4, 20), "shared é" * 20)}
+    write_archives(pages(spark, [(page, "http://example.org/", html) for page, html in htmls.items()]), str(tmp_path))
+    index = capture_histories(spark, str(tmp_path))
+    # The record of page 0 is deliberately corrupted for the test.
+    unwanted = index.where("page_id = 0").first()
+    with open(tmp_path / unwanted.file, "r+b") as archive:
+        archive.seek(unwanted.offset)
+        archive.write(bytes(unwanted.length))
+
+    fetched = fetch_payloads(index.where("page_id NOT IN (0, 4)"), index, str(tmp_path))
+    expected = ((page, (html or "").encode()) for page, html in htmls.items() if page not in (0, 4))
+    assert tuples(fetched.select("page_id", "payload")) == tuples(expected)
+    assert fetch_payloads(index.where("page_id < 0"), index, str(tmp_path)).count() == 0
+
+
 @given(st.lists(st.integers(0, 30)))
 def test_payloads_are_batched_by_size_and_a_large_one_goes_alone(sizes):
     numbers = list(range(len(sizes)))
