@@ -18,7 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # A context keeps its first checkpoint folder, so all suites that share one must name the same.
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "checkpoints"),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # This zone skips an hour on 2024-03-10, so any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
