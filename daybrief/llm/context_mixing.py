@@ -2,7 +2,7 @@
 
 Each bit is predicted from several contexts: the bits of its byte so far, with none, one, ... ``order`` bytes before.
 
-1. A *predictor* hashes its context into a table that counts the zeros and ones seen there, and reports their log odds.
+1. A *predictor* looks up the zeros and ones that followed its context (see ``context_counts``), and reports their log odds.
 2. The *mixer* adds up these log odds with weights. A gate picks the set of weights by the place of the bit in its
    byte, the place of the byte in its word, and how often the longest context was seen.
 3. The *refiner*, an adaptive probability map, corrects the mixed odds by the errors made at such odds before.
@@ -15,18 +15,19 @@ from these covers every byte and does not depend on how the corpus is partitione
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.llm.batches import Columns, map_batches, offsets_of
+from daybrief.llm.context_counts import EMPTY, count_bits, seen_among
+from daybrief.operators.skew import Skew
+from daybrief.storage.scratch import durable_table
 
 # Text is modelled in lower case, which leaves capitals free to mark what comes before and after it.
 START, END = b"S", b"E"
@@ -43,7 +44,7 @@ _CONFIDENCE_LEVELS = 8
 # The refiner interpolates between corrections at whole log odds up to this size.
 _MAX_ODDS = 16
 _KNOTS = 2 * _MAX_ODDS + 2
-_BLOCK_BITS = 14
+_MIN_TABLE_BITS = 14
 _CACHE_BITS = 21
 # The windows that are predicted at once; their intermediate arrays should fit the processor's cache.
 _PREDICTED_WINDOWS = 2048
@@ -53,14 +54,17 @@ _PLACES = np.arange(8)
 
 @dataclass(frozen=True)
 class Shape:
-    """The longest context in bytes, and the size of the table of counts, which takes ``8 << table_bits`` bytes."""
+    """The longest context in bytes, and the bound on the broadcast counts: ``1 << table_bits`` slots of 12 bytes.
+
+    Counts beyond the bound are joined instead, so it changes how the work is done and not the result.
+    """
 
     order: int = 5
     table_bits: int = 23
 
     def __post_init__(self) -> None:
-        if not (1 <= self.order <= 7 and _BLOCK_BITS <= self.table_bits <= 27):
-            raise ValueError(f"The order must lie from 1 to 7, and the table's bits from {_BLOCK_BITS} to 27")
+        if not (1 <= self.order <= 7 and _MIN_TABLE_BITS <= self.table_bits <= 27):
+            raise ValueError(f"The order must lie from 1 to 7, and the table's bits from {_MIN_TABLE_BITS} to 27")
 
     def windows(self, texts: Sequence[bytes]) -> np.ndarray:
         """The window of every byte of the texts, in order. Its highest byte is the one to predict."""
@@ -73,11 +77,11 @@ class Shape:
     def next_bytes(self, windows: np.ndarray) -> np.ndarray:
         return (windows >> 8 * self.order).astype(np.int64)
 
-    def homes(self, windows: np.ndarray) -> np.ndarray:
-        """For each window and predictor, the slot around which the counts of that context lie."""
+    def contexts(self, windows: np.ndarray) -> np.ndarray:
+        """For each window and predictor, the bytes of its context behind a leading one."""
         lengths = np.arange(self.order + 1, dtype=np.uint64)
         contexts = (windows[:, None] & (1 << 8 * self.order) - 1) >> 8 * (self.order - lengths)
-        return _hash(contexts << 8 | lengths + 1, self.table_bits)
+        return (1 << 8 * lengths | contexts).view(np.int64)
 
     def places_in_word(self, windows: np.ndarray) -> np.ndarray:
         """How many bytes of the current word are in each window's context."""
@@ -87,21 +91,6 @@ class Shape:
         return places
 
 
-@dataclass(frozen=True)
-class BitCounts:
-    """The zeros and ones that followed the contexts of each slot. The table travels as compressed ``blocks``."""
-
-    table_bits: int
-    blocks: dict[int, bytes]
-
-    @cached_property
-    def table(self) -> np.ndarray:
-        table = np.zeros((1 << self.table_bits - _BLOCK_BITS, 2 << _BLOCK_BITS), np.float32)
-        for number, block in self.blocks.items():
-            table[number] = np.frombuffer(zstandard.decompress(block), "<f4")
-        return table.reshape(-1, 2)
-
-
 class _Prediction(NamedTuple):
     """What was computed for each bit of some windows, as learning needs it."""
 
@@ -116,11 +105,12 @@ class _Prediction(NamedTuple):
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """A model of fixed size: broadcast :class:`BitCounts`, and the refiner's and mixer's ``parameters``."""
+    """Broadcast ``counts``, the refiner's and mixer's ``parameters``, and the ``rare`` contexts that did not fit."""
 
     shape: Shape
     counts: Broadcast
     parameters: np.ndarray
+    rare: DataFrame | None = None
 
     @classmethod
     def untrained(cls, shape: Shape, counts: Broadcast) -> "ContextMixer":
@@ -138,30 +128,79 @@ class ContextMixer:
     def weights(self) -> np.ndarray:
         return self.parameters[256 * _KNOTS :].reshape(-1, self.shape.order + 1)
 
-    def costs(self, windows: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code the last byte of each window."""
+    def for_tasks(self) -> "ContextMixer":
+        """The model without its table of rare contexts, which cannot be sent to a task."""
+        return replace(self, rare=None)
+
+    def costs(self, windows: np.ndarray, joined: pa.ListArray | None = None) -> np.ndarray:
+        """The bits that it takes to code the last byte of each window.
+
+        Without their ``joined`` counts, windows that may have a rare context get NaN; see :meth:`join_costs`.
+        """
         costs = np.empty(len(windows), np.float32)
         for start in range(0, len(windows), _PREDICTED_WINDOWS):
             part = slice(start, start + _PREDICTED_WINDOWS)
-            made = self._predict(windows[part], counted=False)
+            made = self._predict(windows[part], joined and joined[part], counted=False)
             against = np.where(made.bits, -made.refined, made.refined)
             costs[part] = np.logaddexp(0, against).sum(axis=1) / math.log(2)
+        if joined is None and not self.counts.value.whole:
+            # A shorter context is at least as frequent as the longest, so it is broadcast whenever that one is.
+            costs[self.counts.value.roots(self.shape.contexts(windows)[:, -1]) == EMPTY] = np.nan
         return costs
 
-    def learn(self, windows: np.ndarray, repeats: np.ndarray) -> None:
+    def join_costs(self, rows: DataFrame) -> DataFrame:
+        """Add the ``cost`` of each stored row's ``window``, by joining the distinct ones to the ``rare`` contexts."""
+        model = self.for_tasks()
+
+        def cost(batch: pa.RecordBatch) -> Columns:
+            return {"window": batch["window"], "cost": model.costs(_windows_in(batch), batch["joined"])}
+
+        windows = self._join_counts(durable_table(rows.select("window").distinct()))
+        costs = durable_table(map_batches(windows, lambda batches: map(cost, batches), "window bigint, cost float"))
+        return Skew.measure(rows, "window").join(rows, costs)
+
+    def learn(self, windows: np.ndarray, repeats: np.ndarray, joined: pa.ListArray | None = None) -> None:
         """Predict a stream of training windows and adapt to the errors, with steps that shrink as in AdaGrad."""
         squares = np.ones(len(self.parameters))
         importance = repeats / repeats.mean()
         for start in range(0, len(windows), STEP_WINDOWS):
             step = slice(start, start + STEP_WINDOWS)
-            gradient = self._gradient(self._predict(windows[step], counted=True), importance[step, None])
+            made = self._predict(windows[step], joined and joined[step], counted=True)
+            gradient = self._gradient(made, importance[step, None])
             squares += gradient**2
             self.parameters[:] += LEARNING_RATE * gradient / np.sqrt(squares)
 
-    def _predict(self, windows: np.ndarray, counted: bool) -> _Prediction:
+    def _join_counts(self, windows: DataFrame) -> DataFrame:
+        """Add to stored, distinct windows the zeros and ones of their rare contexts as ``joined``; null if none."""
+        shape, counts = self.shape, self.counts
+
+        def ask(batch: pa.RecordBatch) -> Columns:
+            contexts = shape.contexts(_windows_in(batch))
+            owners, lengths = np.nonzero(counts.value.roots(contexts) == EMPTY)
+            return {"window": batch["window"].take(owners), "length": lengths, "context": contexts[owners, lengths]}
+
+        def answer(batch: pa.RecordBatch) -> Columns:
+            seen = seen_among(batch["followers"], _bit_paths(shape.next_bytes(_windows_in(batch)))[1])
+            lists = pa.ListArray.from_arrays(16 * np.arange(len(seen) + 1), seen.ravel())
+            return {"window": batch["window"], "length": batch["length"], "seen": lists}
+
+        asked = map_batches(windows, lambda batches: map(ask, batches), "window bigint, length int, context bigint")
+        met = Skew.measure(asked, "context").join(asked, self.rare.hint("merge"))
+        found = (
+            map_batches(met, lambda batches: map(answer, batches), "window bigint, length int, seen array<float>")
+            .groupBy("window")
+            .agg(F.collect_list(F.struct("length", "seen")).alias("joined"))
+        )
+        return windows.join(found.hint("merge"), "window", "left")
+
+    def _predict(self, windows: np.ndarray, joined: pa.ListArray | None, counted: bool) -> _Prediction:
         """A bit that was ``counted`` is taken out of the counts first, or rare contexts would seem infallible."""
         nodes, bits = _bit_paths(self.shape.next_bytes(windows))
-        seen = self.counts.value.table.take(self.shape.homes(windows)[:, None, :] ^ nodes[:, :, None], axis=0)
+        seen = self.counts.value.seen(self.counts.value.roots(self.shape.contexts(windows)), bits)
+        if joined is not None:
+            owners = np.arange(len(windows)).repeat(joined.value_lengths().fill_null(0).to_numpy())
+            lengths, counts = joined.flatten().flatten()
+            seen[owners, :, lengths.to_numpy()] = counts.flatten().to_numpy().reshape(-1, 8, 2)
         zeros, ones = seen[..., 0], seen[..., 1]
         if counted:
             zeros, ones = zeros - (1 - bits[..., None]), ones - bits[..., None]
@@ -196,7 +235,14 @@ class Coder:
         self._costs = np.full(1 << _CACHE_BITS, model.costs(self._windows[:1])[0])
 
     def total_bits(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The bits that it takes to code each of the texts, none of which may be empty."""
+        """The bits that it takes to code each of the texts, none of which may be empty or need a rare context."""
+        bits, left = self.partial_bits(texts)
+        if len(left.values):
+            raise ValueError("These texts need counts that are not broadcast; use partial_bits and join_costs")
+        return bits
+
+    def partial_bits(self, texts: Sequence[bytes]) -> tuple[np.ndarray, pa.ListArray]:
+        """For each non-empty text, the bits of the windows that the broadcast counts settle, and all other windows."""
         windows = self.model.shape.windows(texts)
         slots = _hash(windows, _CACHE_BITS)
         costs, missed = self._costs.take(slots), np.flatnonzero(self._windows.take(slots) != windows)
@@ -206,52 +252,45 @@ class Coder:
         costs[missed] = fresh_costs[where]
         taken, winners = np.unique(_hash(fresh, _CACHE_BITS), return_index=True)
         self._windows[taken], self._costs[taken] = fresh[winners], fresh_costs[winners]
-        return np.add.reduceat(costs, offsets_of([len(text) for text in texts])[:-1], dtype=np.float64)
+
+        offsets, left = offsets_of([len(text) for text in texts]), np.flatnonzero(np.isnan(costs))
+        costs[left] = 0
+        bits = np.add.reduceat(costs, offsets[:-1], dtype=np.float64)
+        return bits, pa.ListArray.from_arrays(np.searchsorted(left, offsets), windows[left].view(np.int64))
 
 
 def fit_context_mixer(windows: DataFrame, shape: Shape) -> ContextMixer:
     """Learn from a stored table of every distinct training ``window`` with its ``count``."""
-    counts = windows.sparkSession.sparkContext.broadcast(_count_bits(windows, shape))
-    model = ContextMixer.untrained(shape, counts)
+    frequent, rare = count_bits(_events(windows, shape), 1 << shape.table_bits)
+    counts = windows.sparkSession.sparkContext.broadcast(frequent)
+    model = replace(ContextMixer.untrained(shape, counts), rare=rare)
 
     def learn(stream: pa.Table) -> pa.Table:
         stream = stream.sort_by("turn")
+        joined = None if counts.value.whole else stream["joined"].combine_chunks()
         learner = ContextMixer.untrained(shape, counts)
-        learner.learn(stream["window"].to_numpy().view(np.uint64), stream["repeats"].to_numpy())
+        learner.learn(_windows_in(stream), stream["repeats"].to_numpy(), joined)
         return pa.table({"index": np.arange(len(learner.parameters)), "value": learner.parameters})
 
-    learned = _learner_streams(windows).groupBy("learner").applyInArrow(learn, "index bigint, value float")
+    streams = _learner_streams(windows if frequent.whole else durable_table(model._join_counts(windows)))
+    learned = streams.groupBy("learner").applyInArrow(learn, "index bigint, value float")
     averaged = learned.groupBy("index").agg(F.avg("value").alias("value")).toArrow()
     model.parameters[averaged["index"].to_numpy()] = averaged["value"].to_numpy()
     return model
 
 
-def _count_bits(windows: DataFrame, shape: Shape) -> BitCounts:
-    """Count every training bit under each of its contexts. Each block of the table is totalled by one task."""
+def _events(windows: DataFrame, shape: Shape) -> DataFrame:
+    """The last byte of every window under each of its contexts, with the window's count."""
 
     def by_context(batch: pa.RecordBatch) -> Columns:
-        packed = batch["window"].to_numpy().view(np.uint64)
-        events = shape.homes(packed) << 8 | shape.next_bytes(packed)[:, None]
-        return {"event": events.ravel(), "count": batch["count"].to_numpy().repeat(shape.order + 1)}
-
-    def total_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(2 << _BLOCK_BITS)
-        for batch in batches:
-            events = batch["event"].to_numpy()
-            nodes, bits = _bit_paths(events & 255)
-            cells = ((events[:, None] >> 8 ^ nodes) * 2 + bits) % len(totals)
-            totals += np.bincount(cells.ravel(), batch["count"].to_numpy().repeat(8), len(totals))
-        yield pa.record_batch({"block": [key[0].as_py()], "totals": [zstandard.compress(totals.astype("<f4"))]})
-
-    blocks = (
-        map_batches(windows, lambda batches: map(by_context, batches), "event bigint, count bigint")
-        .groupBy("event")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("block", F.shiftright("event", 8 + _BLOCK_BITS))
-        .groupBy("block")
-        .applyInArrow(total_block, "block bigint, totals binary")
-    )
-    return BitCounts(shape.table_bits, dict(blocks.collect()))
+        packed, predictors = _windows_in(batch), shape.order + 1
+        return {
+            "context": shape.contexts(packed).ravel(),
+            "byte": shape.next_bytes(packed).repeat(predictors),
+            "count": batch["count"].to_numpy().repeat(predictors),
+        }
+
+    return map_batches(windows, lambda batches: map(by_context, batches), "context bigint, byte int, count bigint")
 
 
 def _learner_streams(windows: DataFrame) -> DataFrame:
@@ -262,11 +301,15 @@ def _learner_streams(windows: DataFrame) -> DataFrame:
     return windows.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces))).select(
         F.pmod(turn, 2 * distinct // LEARNER_WINDOWS + 1).alias("learner"),
         turn.alias("turn"),
-        "window",
+        *windows.drop("count").columns,
         (F.col("count") / pieces).alias("repeats"),
     )
 
 
+def _windows_in(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return rows["window"].to_numpy().view(np.uint64)
+
+
 def _bit_paths(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each bit of each byte, highest first: the bits before it behind a leading one, and the bit."""
     return (values[:, None] | 256) >> 8 - _PLACES, values[:, None] >> 7 - _PLACES & 1

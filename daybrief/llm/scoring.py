@@ -34,25 +34,41 @@ def score_documents(
     training rows a byte costs eight bits and the base score is zero; without ``docs`` there are no rows.
     """
     unigrams = Unigrams.of(count_tokens(training), frequent_tokens)
-    model, frequent = fit_context_mixer(count_windows(training, shape), shape), unigrams.frequent
+    model = fit_context_mixer(count_windows(training, shape), shape)
+    sent, frequent = model.for_tasks(), unigrams.frequent
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        coder = Coder(model)
+        coder = Coder(sent)
         for chunk in chunks(batches):
             tokens = _tokens(chunk)
             spelled = pa.record_batch({"text": _spell(tokens)})
             parts = chunks([spelled], limit=_SCORED_BYTES)
-            bits = np.concatenate([coder.total_bits(part["text"].to_pylist()) for part in parts])
+            bits, left = zip(*(coder.partial_bits(part["text"].to_pylist()) for part in parts), strict=True)
             yield {
                 "doc_id": chunk["doc_id"],
-                "score": -bits * math.log10(2),
-                "bits_per_byte": bits / pc.binary_length(spelled["text"]).to_numpy(),
+                "bits": np.concatenate(bits),
+                "windows": pa.concat_arrays(left),
+                "n_bytes": pc.binary_length(spelled["text"]),
                 **look_up_frequent(tokens, frequent.value),
             }
 
     texts = docs.select(documents.doc_id(), documents.text_bytes())
-    partial = map_batches(texts, score, f"doc_id bigint, score double, bits_per_byte double, {PARTIAL_SCHEMA}")
-    return unigrams.finish(partial).withColumn("train_tokens", F.lit(unigrams.total).cast("long"))
+    schema = f"doc_id bigint, bits double, windows array<bigint>, n_bytes int, {PARTIAL_SCHEMA}"
+    stored = durable_table(map_batches(texts, score, schema).withColumn("row_id", F.monotonically_increasing_id()))
+    scored, bits = unigrams.finish(stored), F.col("bits")
+    if model.rare is not None:
+        costs = model.join_costs(stored.select("row_id", F.explode("windows").alias("window")))
+        scored = scored.join(costs.groupBy("row_id").agg(F.sum("cost").alias("rare_bits")), "row_id", "left")
+        bits += F.zeroifnull("rare_bits")
+    return scored.select(
+        "doc_id",
+        (-bits * math.log10(2)).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
+        "n_tokens",
+        "n_known",
+        "base_score",
+        F.lit(unigrams.total).cast("long").alias("train_tokens"),
+    )
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:

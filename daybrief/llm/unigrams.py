@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from daybrief.llm.batches import Columns, offsets_of
 from daybrief.operators.skew import Skew
-from daybrief.storage.scratch import durable_table
 
 SMOOTHING = 0.5
 # At most this many tokens, of at most this many bytes each, are broadcast.
@@ -50,12 +49,12 @@ class Unigrams:
         context = vocabulary.sparkSession.sparkContext
         return cls(vocabulary, context.broadcast(frequent.toArrow().combine_chunks()), total, distinct)
 
-    def finish(self, partial: DataFrame) -> DataFrame:
+    def finish(self, stored: DataFrame) -> DataFrame:
         """Complete rows with the columns of :func:`look_up_frequent` to ``n_tokens``, ``n_known`` and ``base_score``.
 
-        The score is the log10 probability of the tokens, with all unknown ones sharing one smoothed count.
+        The score is the log10 probability of the tokens, with all unknown ones sharing one smoothed count. The rows
+        must be stored, each with a ``row_id`` of its own.
         """
-        stored = durable_table(partial.withColumn("row_id", F.monotonically_increasing_id()))
         rare = stored.select("row_id", F.explode("rare").alias("token"))
         gain = F.log10(F.col("count") / SMOOTHING + 1)
         found = (
@@ -69,7 +68,7 @@ class Unigrams:
             stored.join(found, "row_id", "left")
             .withColumn("n_known", F.col("n_known") + F.zeroifnull("found"))
             .withColumn("base_score", F.col("log_counts") + F.zeroifnull("gain") - F.col("n_tokens") * log_total)
-            .drop("row_id", "log_counts", "rare", "found", "gain")
+            .drop("log_counts", "rare", "found", "gain")
         )
 
 

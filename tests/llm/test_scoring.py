@@ -80,6 +80,41 @@ def test_scores_of_odd_and_scrambled_texts(spark, large_scale_plans):
     assert by_id[301].bits_per_byte > 3 * by_id[300].bits_per_byte
 
 
+def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark, low_skew_limit):
+    # Junk that is made up for the test, with far more contexts than the smaller broadcast holds.
+    junk = [(400 + n, random.Random(n).randbytes(200).hex()) for n in range(20)]
+    training = corpus(spark, [*TRAINING, *junk[:15]])
+    docs = corpus(spark, [(300, prose(300)), *junk, *junk[:2], *odd_documents()])
+
+    def scores(table_bits):
+        scored = score_documents(docs, training, Shape(table_bits=table_bits)).orderBy("doc_id", "score")
+        return np.array(scored.select("score", "bits_per_byte").collect())
+
+    assert scores(14) == pytest.approx(scores(23), rel=1e-6)
+
+
+def test_no_two_contexts_share_a_count(spark):
+    shape, texts = Shape(order=7, table_bits=14), [b" ".join(tokens(text)) for _, text in TRAINING[:3]]
+    windows = count_windows(corpus(spark, TRAINING[:3]), shape)
+    model = fit_context_mixer(windows, shape)
+    assert 0 < model.counts.value.slots <= 1 << 14 and model.rare.count()
+
+    def steps(window):
+        *context, byte = int(window).to_bytes(8, "little")
+        for place in range(8):
+            for length in range(8):
+                yield (*context[7 - length :], f"{byte:08b}"[:place]), byte >> 7 - place & 1
+
+    counted = Counter(step for window in shape.windows(texts) for step in steps(window))
+    rows = model._join_counts(windows).toArrow()
+    packed = rows["window"].to_numpy().view(np.uint64)
+    odds = [(counted[at, 1] + 0.2) / (counted[at, 0] + 0.2) for window in packed for at, _ in steps(window)]
+    made = model._predict(packed, rows["joined"].combine_chunks(), counted=False)
+    np.testing.assert_allclose(made.inputs.ravel(), np.log(odds), atol=1e-5)
+    with pytest.raises(ValueError, match="not broadcast"):
+        Coder(model).total_bits(texts)
+
+
 def test_nothing_to_learn_from(spark):
     (row,) = score_documents(corpus(spark, [(1, "two words")]), corpus(spark), SHAPE).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
