@@ -111,7 +111,7 @@ KINDS = {
         cues=_words("address live lives living resides adresse wohnt habite dirección vive"),
     ),
     "secret": Kind(
-        proposed=re.compile(r"(?<![\w/.@-])[A-Za-z0-9_-]{20,200}+(?![\w@-])"),
+        proposed=re.compile(r"(?<![\w/.@-])[A-Za-z0-9_-]{20,}+(?![\w@-])"),
         usual=None,
         test=_test_secret,
         cues=_words("key token secret password passwd bearer credential passwort contraseña"),
@@ -188,7 +188,8 @@ def candidates(text: str, certain: list[Span], lists: Gazetteers) -> Iterator[Ca
     for span in certain:
         taken[span.start : span.end] = b"\1" * (span.end - span.start)
 
-    possible = dict.fromkeys(KINDS, has_digit(text)) | {"name": True, "email": "at]" in text or "at)" in text}
+    possible = dict.fromkeys(KINDS, has_digit(text))
+    possible |= {"name": True, "secret": True, "email": "at]" in text or "at)" in text}
     for kind in filter(possible.get, KINDS):
         for found in KINDS[kind].proposed.finditer(text):
             start = _start_of_name(found, lists) if kind == "name" else found.start()

@@ -74,6 +74,13 @@ def test_hostile_texts_take_linear_time(unit):
     assert time.process_time() - started < 5
 
 
+# Both keys are made up for the test.
+@pytest.mark.parametrize("key", ["AKIA" + "QWERTYUIOPASDFGH", "ghp_" + "a1B2c3" * 500], ids=["no digit", "long"])
+def test_secrets_are_proposed_without_digits_and_at_any_length(key):
+    found = candidates(f"key = {key} here", [], Gazetteers())
+    assert [(candidate.span.kind, candidate.text) for candidate in found] == [("secret", key)]
+
+
 def test_the_classifier_adds_unseen_personal_spans_and_no_others(spark, detector):
     rng = random.Random(1)
     cases = [case for _ in range(10) for case in sentences(rng)]
