@@ -8,6 +8,8 @@ from daybrief.llm.positional_index import build_index, indexed_documents, search
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
+# The words that may be inserted into a window for it to count as a near match.
+NEAR_SLOP = 2
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -39,22 +41,25 @@ def measure_contamination(
     as the empty one; rows that share an id are one item. Repeated documents each get their row. With an empty
     benchmark all documents are clean, and an empty index gives no rows.
     """
-    hits = (
-        search(index, benchmark_windows(benchmark, window_words), slop)
-        .groupBy("doc")
-        .agg(
-            F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
-            F.sort_array(F.collect_set("query_id")).alias("items"),
-        )
-    )
-    n_hit = F.col("n_hit")
-    return (
-        indexed_documents(index)
-        .join(hits, "doc", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "items")})
-        .withColumn("n_hit", _covered(F.col("spans")))
-        .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words")))
-    )
+    return _measure(index, search(index, benchmark_windows(benchmark, window_words), slop), min_hit_percent)
+
+
+def measure_exact_and_near(
+    index: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    min_hit_percent: int = MIN_HIT_PERCENT,
+    slop: int = NEAR_SLOP,
+) -> DataFrame:
+    """The columns of :func:`measure_contamination` for exact windows, and two more from the same search.
+
+    ``n_near_hit`` and ``n_near_items`` count the words and the items that are hit if up to ``slop`` words may be
+    inserted into a window. They include the exact matches, and the inserted words count as hit.
+    """
+    matches = search(index, benchmark_windows(benchmark, window_words), slop)
+    counts = {"n_near_hit": _covered(F.col("spans")), "n_near_items": F.size("items").cast("long")}
+    near = _hits(matches).withColumns(counts).select("doc", *counts)
+    return _measure(index, matches.where("exact"), min_hit_percent).join(near, "doc", "left").fillna(0, list(counts))
 
 
 def drop_contaminated(
@@ -69,6 +74,24 @@ def drop_contaminated(
     return documents.without(docs, measured.where("contaminated"))
 
 
+def _measure(index: DataFrame, matches: DataFrame, min_hit_percent: int) -> DataFrame:
+    n_hit = F.col("n_hit")
+    return (
+        indexed_documents(index)
+        .join(_hits(matches), "doc", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "items")})
+        .withColumn("n_hit", _covered(F.col("spans")))
+        .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words")))
+    )
+
+
+def _hits(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("doc").agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
+        F.sort_array(F.collect_set("query_id")).alias("items"),
+    )
+
+
 def _covered(spans: Column) -> Column:
     """The number of positions in at least one of the sorted spans."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.llm.capture_index import capture_histories
-from daybrief.llm.decontamination import measure_contamination
+from daybrief.llm.decontamination import NEAR_SLOP, measure_exact_and_near
 from daybrief.llm.lines import drop_repeated_lines
 from daybrief.llm.mixing import mix_sources
 from daybrief.llm.personal_data import find_personal_data, fit_detector
@@ -80,7 +80,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BENCHMARK_CONTAMINATION_SQL = rf"""
-WITH texts AS (
+WITH RECURSIVE texts AS (
     SELECT doc_id, item_id,
         regexp_extract_all(translate(coalesce(text, ''), {_TO_LOWER}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)),
@@ -94,23 +94,39 @@ runs AS (
 hits AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list(DISTINCT item)) AS items
     FROM (SELECT doc_id, item, unnest(range(place, place + len(phrase))) AS hit FROM runs JOIN windows USING (phrase))
+    GROUP BY doc_id),
+stretches AS (
+    SELECT doc_id, place, words[place : place + 12 + {NEAR_SLOP}] AS nearby FROM places WHERE doc_id IS NOT NULL),
+openings AS (SELECT *, unnest(list_distinct(list_append(nearby[2 : 2 + {NEAR_SLOP}], ''))) AS follower FROM stretches),
+walks AS (
+    SELECT doc_id, item, place, phrase, nearby, 1 AS n_matched, 1 AS width
+    FROM openings JOIN windows ON nearby[1] = phrase[1] AND follower = coalesce(phrase[2], '')
+    UNION ALL
+    SELECT doc_id, item, place, phrase, nearby, n_matched + (nearby[width + 1] = phrase[n_matched + 1])::INT, width + 1
+    FROM walks WHERE n_matched < len(phrase) AND width < len(nearby) AND width - n_matched <= {NEAR_SLOP}),
+near AS (
+    SELECT doc_id, count(DISTINCT hit) AS n_near_hit, count(DISTINCT item) AS n_near_items
+    FROM (SELECT doc_id, item, unnest(range(place, place + width)) AS hit FROM walks WHERE n_matched = len(phrase))
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
     sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
-    coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
-FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL"""
+    coalesce(20 * hits.n_hit >= len(words), false) AS contaminated,
+    coalesce(n_near_hit, 0) AS n_near_hit, coalesce(n_near_items, 0) AS n_near_items
+FROM texts LEFT JOIN hits USING (doc_id) LEFT JOIN near USING (doc_id) WHERE doc_id IS NOT NULL"""
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in passages of the benchmark, and of which items."""
+    """How many words of each document lie in passages of the benchmark, and of which items: exactly, and nearly."""
     index = build_index(read_table(spark, data_dir, "documents"))
-    return measure_contamination(index, read_table(spark, data_dir, "benchmark")).select(
+    return measure_exact_and_near(index, read_table(spark, data_dir, "benchmark")).select(
         "doc.doc_id",
         "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
+        "n_near_hit",
+        "n_near_items",
     )
 
 

@@ -48,6 +48,18 @@ def test_query_matches_its_sql(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir).select(*expected.column_names), expected)
 
 
+def test_passages_with_inserted_words_are_reported_as_near(spark, tmp_path):
+    words = prose(700, 13).split()
+    rows = [(inserted, " ".join(words[:6] + ["extra"] * inserted + words[6:])) for inserted in range(4)]
+    found = queries.benchmark_contamination(spark, data_folder(spark, tmp_path, rows))
+    assert tuples(found.select("doc_id", "n_hit", "n_items", "contaminated", "n_near_hit", "n_near_items")) == [
+        (0, 13, 1, True, 13, 1),
+        (1, 0, 0, False, 14, 1),
+        (2, 0, 0, False, 15, 1),
+        (3, 0, 0, False, 0, 0),
+    ]
+
+
 def test_simhash_groups(spark, data_dir, texts):
     prints = {doc: plain_fingerprint(text) for doc, text in texts.items()}
     group = groups_of(prints.values(), near_pairs(set(prints.values()), 3))
