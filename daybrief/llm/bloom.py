@@ -8,7 +8,7 @@ The filters grow with the input and are therefore cut into shards, which are bui
 hash lie in one 64-bit word of one shard.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.llm.batches import Columns, map_chunks
+from daybrief.llm.batches import Columns, map_batches
 from daybrief.operators.skew import Skew
 from daybrief.storage.scratch import durable_table
 
@@ -40,19 +40,20 @@ class SeenTwice:
     size: int
 
     @classmethod
-    def build(cls, texts: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], expected: int) -> Self:
-        """Fill the filters with the 64-bit hashes that ``hashes_of`` finds in each chunk of ``texts``.
+    def build(cls, rows: DataFrame, expected: int) -> Self:
+        """Fill the filters with the 64-bit ``hash`` of each of the ``rows``.
 
         If there are many more than ``expected``, more hashes are suspected in vain, but no repeat is missed.
         """
         shard_count = 1 << (expected // HASHES_PER_WORD >> _SHARD_BITS).bit_length()
 
-        def fill(chunk: pa.RecordBatch) -> Columns:
-            hashes = hashes_of(chunk)
+        def fill(batch: pa.RecordBatch) -> Columns:
+            hashes = batch["hash"].to_numpy()
             bits = np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in _BIT_SHIFTS])
             return _merge(hashes >> _WORD_SHIFT & (shard_count << _SHARD_BITS) - 1, bits, np.zeros_like(bits))
 
-        partial = map_chunks(texts, fill, "word bigint, once bigint, twice bigint")
+        schema = "word bigint, once bigint, twice bigint"
+        partial = map_batches(rows.select("hash"), lambda batches: map(fill, batches), schema)
         by_shard = partial.withColumn("shard", F.shiftright("word", _SHARD_BITS)).groupBy("shard")
         shards = durable_table(by_shard.applyInArrow(_finish_shard, "shard bigint, words array<bigint>"))
         return cls(shards, shard_count, 8 * (shards.agg(F.sum(F.size("words") + 8)).first()[0] or 0))
@@ -82,9 +83,12 @@ def _merge(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> Columns:
     order = np.argsort(word)
     word, once, twice = word[order], once[order], twice[order]
     starts = np.flatnonzero(np.diff(word, prepend=-1))
-    seen_twice = np.bitwise_or.reduceat(twice, starts)
-    for bit in range(64):
-        seen_twice |= (np.add.reduceat(once >> bit & 1, starts) > 1).astype(np.int64) << bit
+    # Each entry gathers the bits of those before it in its word, from twice as far back with every pass.
+    earlier, reach = np.zeros_like(once), 1
+    while (same_word := word[reach:] == word[:-reach]).any():
+        earlier[reach:] |= np.where(same_word, earlier[:-reach] | once[:-reach], 0)
+        reach *= 2
+    seen_twice = np.bitwise_or.reduceat(twice | earlier & once, starts)
     return {"word": word[starts], "once": np.bitwise_or.reduceat(once, starts), "twice": seen_twice}
 
 

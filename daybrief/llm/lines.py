@@ -1,23 +1,27 @@
 """Removing the lines that many documents share, such as menus, notices and footers.
 
-Bloom filters pick out the lines that may be repeated. Only those are shuffled, and counted by their exact text, so
-a false alarm costs a little time and never a line.
+Bloom filters pick out the lines that may be repeated. Only their hashes are counted, and only the lines of frequent
+hashes are shuffled and counted by their exact text, so a false alarm costs a little time and never a line.
+The texts stay where they are, as long as the lines to drop are few enough to be sent to them.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 from xxhash import xxh3_64_intdigest
 
 from daybrief.llm import documents
-from daybrief.llm.batches import Columns, map_chunks
+from daybrief.llm.batches import Columns, map_chunks, map_column
 from daybrief.llm.bloom import SeenTwice
 from daybrief.storage.scratch import durable_table
 
 MIN_DOCUMENTS = 10
-# A filter of up to this many bytes is sent to every executor; a larger one is asked shard by shard.
+# A filter, or a list of hashes or lines, of up to this many bytes is sent to every executor; a larger one is joined.
 MAX_BROADCAST_BYTES = 64 << 20
+# About what a line takes in such a list, beside its text.
+_ENTRY_BYTES = 200
 
 
 def drop_repeated_lines(
@@ -37,56 +41,83 @@ def drop_repeated_lines(
     Blank lines always stay, and a null or empty text is one blank line. A text that loses every line becomes empty.
     Repeated rows count as one document and each get its result; an empty table gives no rows.
     """
-    dropped = _lines_to_drop(docs, min_documents, min_length, keep_first, max_broadcast_bytes)
-    return _without_lines(docs.select(documents.key(), documents.text()).join(dropped, "doc", "left"))
+    rows = docs.select(documents.key(), documents.text())
+    return _without_lines(_mark_lines(docs, rows, min_documents, min_length, keep_first, max_broadcast_bytes))
 
 
 def strip_repeated_lines(
     docs: DataFrame, min_documents: int = MIN_DOCUMENTS, *, min_length: int = 1, keep_first: bool = False
 ) -> DataFrame:
     """The rows of ``docs`` with all their columns, and the ``text`` that :func:`drop_repeated_lines` leaves."""
-    dropped = _lines_to_drop(docs, min_documents, min_length, keep_first, MAX_BROADCAST_BYTES)
-    marked = documents.packed(docs, documents.key()).join(dropped, "doc", "left")
-    stripped = _without_lines(marked.withColumn("text", documents.text("row.text")), "row")
+    rows = documents.packed(docs, documents.key(), documents.text())
+    marked = _mark_lines(docs, rows, min_documents, min_length, keep_first, MAX_BROADCAST_BYTES)
+    stripped = _without_lines(marked, "row")
     return stripped.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def suspected_repeats(docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``(doc, line_no, key)`` for every line whose key occurs twice or more, and for under 1% of the others."""
-    line_count = docs.agg(F.sum(F.size(F.split(documents.text(), "\n")))).first()[0] or 0
+def suspected_repeats(docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, min_lines: int = 2) -> DataFrame:
+    """``(doc, line_no, key)`` for every line whose key, or just its hash, occurs in ``min_lines`` lines or more."""
     texts = docs.select(documents.key(), documents.text_bytes())
-    seen_twice = SeenTwice.build(texts, lambda chunk: _split_lines(chunk)["hash"], line_count)
-    if seen_twice.size <= max_broadcast_bytes:
-        return seen_twice.suspects_in_place(_keyed_lines(texts)).drop("hash")
-
-    flagged = seen_twice.suspects_by_shard(_keyed_lines(texts).drop("key"))
-    wanted = flagged.groupBy("doc").agg(F.collect_set("line_no").alias("wanted"))
-    return _keyed_lines(texts.join(wanted, "doc")).drop("hash")
+    place = f"doc {documents.KEY_TYPE}, line_no int"
+    hashed = durable_table(map_chunks(texts, _split_lines, f"{place}, hash bigint"))
+    seen_twice = SeenTwice.build(hashed, hashed.count())
+    fits = seen_twice.size <= max_broadcast_bytes
+    flagged = seen_twice.suspects_in_place(hashed) if fits else seen_twice.suspects_by_shard(hashed)
+    counted = flagged.groupBy("hash").agg(F.count("*").alias("weight"))
+    frequent = durable_table(counted.where(F.col("weight") >= min_lines))
+
+    if 8 * frequent.count() <= max_broadcast_bytes:
+        hashes = docs.sparkSession.sparkContext.broadcast(np.sort(frequent.select("hash").toArrow()["hash"].to_numpy()))
+        lines = map_chunks(texts, lambda chunk: _lines_among(chunk, hashes.value), f"{place}, key binary")
+    else:
+        found = documents.look_up(flagged, frequent, "hash")
+        wanted = found.groupBy("doc").agg(F.collect_set("line_no").alias("wanted"))
+        lines = map_chunks(texts.join(wanted, "doc"), _split_lines, f"{place}, key binary")
+    return lines.withColumn("key", F.col("key").cast("string"))
 
 
-def _lines_to_drop(
-    docs: DataFrame, min_documents: int, min_length: int, keep_first: bool, max_broadcast_bytes: int
+def _mark_lines(
+    docs: DataFrame, rows: DataFrame, min_documents: int, min_length: int, keep_first: bool, max_broadcast_bytes: int
 ) -> DataFrame:
-    """A stored table of each ``doc`` that loses lines, with the numbers of those ``dropped``."""
+    """``rows``, which hold the ``doc`` and ``text`` of ``docs``, with the numbers of the lines ``dropped``, or null."""
     if min_documents < 2 or min_length < 1:
         raise ValueError("A repeated line has at least one character and is found in at least two documents")
-    suspects = durable_table(suspected_repeats(docs, max_broadcast_bytes).where(F.length("key") >= min_length))
+    lines = suspected_repeats(docs, max_broadcast_bytes, min_lines=min_documents)
+    suspects = durable_table(lines.where(F.length("key") >= min_length))
 
     per_document = suspects.groupBy("key", "doc").agg(F.min("line_no").alias("line_no"), F.count("*").alias("lines"))
-    confirmed = (
+    confirmed = durable_table(
         per_document.groupBy("key")
         .agg(F.count("*").alias("documents"), F.sum("lines").alias("weight"), F.min(_place()).alias("first"))
         .where(F.col("documents") >= min_documents)
     )
+    if (confirmed.agg(F.sum(F.octet_length("key") + _ENTRY_BYTES)).first()[0] or 0) <= max_broadcast_bytes:
+        return rows.withColumn("dropped", _numbers_in_place(confirmed, keep_first))
+
     doomed = documents.look_up(suspects, confirmed, "key")
     if keep_first:
         doomed = doomed.where(_place() != F.col("first"))
-    return durable_table(doomed.groupBy("doc").agg(F.collect_set("line_no").alias("dropped")))
+    dropped = durable_table(doomed.groupBy("doc").agg(F.collect_set("line_no").alias("dropped")))
+    return rows.join(dropped, "doc", "left")
 
 
-def _keyed_lines(texts: DataFrame) -> DataFrame:
-    lines = map_chunks(texts, _split_lines, f"doc {documents.KEY_TYPE}, line_no int, key binary, hash bigint")
-    return lines.withColumn("key", F.col("key").cast("string"))
+def _numbers_in_place(confirmed: DataFrame, keep_first: bool) -> Column:
+    """The numbers of a row's lines that have a ``confirmed`` key. The keys are broadcast, so check their size first."""
+    spark = confirmed.sparkSession
+    listed = confirmed.select(F.col("key").cast("binary"), "first.doc.*", "first.line_no").collect()
+    spared = spark.sparkContext.broadcast({bytes(key): tuple(first) if keep_first else None for key, *first in listed})
+
+    def numbers(row: dict) -> list[int] | None:
+        places, doc = spared.value, (row["doc_id"], row["text_hash"])
+        keys = enumerate(_line_keys(row["text"]))
+        return [number for number, key in keys if key in places and places[key] != (*doc, number)] or None
+
+    row = F.struct("doc.doc_id", "doc.text_hash", documents.text_bytes())
+    return map_column(spark, row, numbers, ArrayType(IntegerType()))
+
+
+def _line_keys(text: bytes) -> list[bytes]:
+    return [line.strip() for line in text.lower().split(b"\n")]
 
 
 def _split_lines(chunk: pa.RecordBatch) -> Columns:
@@ -94,9 +125,9 @@ def _split_lines(chunk: pa.RecordBatch) -> Columns:
     wanted = chunk["wanted"].to_pylist() if "wanted" in chunk.column_names else None
     rows, numbers, keys = [], [], []
     for row, text in enumerate(chunk["text"].to_pylist()):
-        lines = text.lower().split(b"\n")
+        lines = _line_keys(text)
         for number in wanted[row] if wanted else range(len(lines)):
-            if key := lines[number].strip():
+            if key := lines[number]:
                 rows.append(row)
                 numbers.append(number)
                 keys.append(key)
@@ -104,6 +135,13 @@ def _split_lines(chunk: pa.RecordBatch) -> Columns:
     return {"doc": chunk["doc"].take(np.array(rows, np.int64)), "line_no": numbers, "key": keys, "hash": hashes}
 
 
+def _lines_among(chunk: pa.RecordBatch, hashes: np.ndarray) -> Columns:
+    """The lines that have one of the sorted ``hashes``."""
+    lines = _split_lines(chunk)
+    found = np.flatnonzero(hashes.searchsorted(lines["hash"]) < hashes.searchsorted(lines["hash"], "right"))
+    return {"doc": lines["doc"].take(found)} | {name: [lines[name][n] for n in found] for name in ("line_no", "key")}
+
+
 def _place() -> Column:
     """Orders the occurrences of a line."""
     return F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc", "line_no")

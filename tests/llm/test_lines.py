@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from daybrief.llm.lines import drop_repeated_lines, strip_repeated_lines, suspected_repeats
+from tests.comparison import plan_of
 from tests.llm.corpora import corpus, odd_documents, prose, tuples
 
 
@@ -72,3 +73,20 @@ def test_empty_table(spark):
 
 def test_only_blank_texts(spark):
     assert tuples(drop_repeated_lines(corpus(spark, [(1, None), (2, "\n")]))) == [(1, "", 1, 0), (2, "\n", 2, 0)]
+
+
+def test_texts_are_not_shuffled_while_the_lines_to_drop_can_be_broadcast(spark, large_scale_plans):
+    found = drop_repeated_lines(corpus(spark, mixed_rows()).localCheckpoint(), 4)
+    assert "Exchange" not in plan_of(found)
+    assert tuples(found) == tuples(plain_dedup(mixed_rows(), 4, keep_first=False))
+
+
+def test_too_many_lines_to_broadcast_still_keep_their_first(spark, large_scale_plans):
+    found = drop_repeated_lines(corpus(spark, mixed_rows()), 4, keep_first=True, max_broadcast_bytes=2000)
+    assert "Join" in plan_of(found)
+    assert tuples(found) == tuples(plain_dedup(mixed_rows(), 4, keep_first=True))
+
+
+def test_lines_with_too_few_repeats_are_not_fetched(spark):
+    rows = [(n, f"in all\nin two {n // 2}") for n in range(6)]
+    assert [row.key for row in suspected_repeats(corpus(spark, rows), min_lines=3).collect()] == ["in all"] * 6
