@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
-from daybrief.functions.clock import event_day, slot_number
+from daybrief.functions.clock import event_day, micros_between, slot_number, slot_start
 from daybrief.operators.activity import identified, user_totals
 from daybrief.operators.quantiles import quantile, with_ranks
+from daybrief.operators.spread import spread, task_count
 from daybrief.periods import Period
 
 # A pause of this length or more ends a session.
@@ -84,36 +85,55 @@ def action_flow_daily(activity: DataFrame) -> DataFrame:
     starts with. Events are ordered within half hours, which no session ends in and no midnight cuts; only each half
     hour's first and last event are needed to connect them. So even the busiest account is never sorted in one task.
     """
-    step = F.when(m.in_messenger(), "message").otherwise(m.known_or_other("action", m.ACTIONS))
-    event = F.struct("time", F.array_position(F.lit(list(STEPS)), F.col("step")).alias("tie"), "step")
-    pairs = list(product(STEPS, STEPS))
-    inner_moves = (F.count_if((F.col("step") == one) & (F.col("next_step") == other)) for one, other in pairs)
+    names, tasks = [*STEPS, "start", "end"], task_count(activity)
+    kinds, start, end = len(STEPS), names.index("start"), names.index("end")
+
+    def step_of(event: Column | str) -> Column:
+        return F.pmod(event, F.lit(kinds))
+
+    def offset_of(event: Column | str) -> Column:
+        return F.call_function("div", event, F.lit(kinds))
+
+    def move(origin: Column | int, target: Column | int, count: Column) -> Column:
+        return F.struct(F.lit(origin).alias("from_step"), F.lit(target).alias("to_step"), count.alias("moves"))
+
+    pairs = list(product(range(kinds), repeat=2))
+    following = F.lead("event").over(Window.partitionBy("user_id", "slot").orderBy("event"))
+    # Of an event's copies, only the last is followed by a later event.
+    pair = F.when(F.col("following") > F.col("event"), step_of("event") * kinds + step_of("following"))
+    inner_moves = (F.count_if(F.col("pair") == place) for place in range(len(pairs)))
     slots = (
-        activity.where(m.present("user_id", "time"))
-        .select("user_id", slot_number("time", SESSION_GAP).alias("slot"), "time", step.alias("step"))
-        .distinct()
-        .withColumn("next_step", F.lead("step").over(Window.partitionBy("user_id", "slot").orderBy(event)))
+        spread(_numbered_events(activity), tasks, "user_id", "slot")
+        .withColumn("following", following)
+        .withColumn("pair", pair)
         .groupBy("user_id", "slot")
-        .agg(F.min(event).alias("first"), F.max(event).alias("last"), F.array(*inner_moves).alias("inner"))
+        .agg(F.min("event").alias("first"), F.max("event").alias("last"), F.array(*inner_moves).alias("inner"))
     )
 
-    def move(origin: Column | str, target: Column | str, count: Column) -> Column:
-        return F.struct(F.lit(origin).alias("from_step"), F.lit(target).alias("to_step"), count.alias("moves"))
-
-    in_order, gap = Window.partitionBy("user_id").orderBy("slot"), F.lit(SESSION_GAP)
-    starts = F.when(F.col("first.time") - F.col("before.time") < gap, 0).otherwise(1)
-    onward = F.when(F.col("after.time") - F.col("last.time") < gap, F.col("after.step")).otherwise("end")
+    # Events of neighbouring slots are less than a slot apart if the later one lies nearer to its slot's start.
+    in_order, slot = Window.partitionBy("user_id").orderBy("slot"), F.col("slot")
+    neighbours = {
+        "before": F.when(F.lag(slot).over(in_order) == slot - 1, F.lag("last").over(in_order)),
+        "after": F.when(F.lead(slot).over(in_order) == slot + 1, F.lead("first").over(in_order)),
+    }
+    starts = F.when(offset_of("first") < offset_of("before"), 0).otherwise(1)
+    onward = F.when(offset_of("after") < offset_of("last"), step_of("after")).otherwise(end)
     moves = F.array(
-        move("start", F.col("first.step"), starts),
+        move(start, step_of("first"), starts),
         *(move(one, other, F.col("inner")[place]) for place, (one, other) in enumerate(pairs)),
-        move(F.col("last.step"), onward, F.lit(1)),
+        move(step_of("last"), onward, F.lit(1)),
     )
+    keys = ["event_date", "from_step", "to_step"]
     return (
-        slots.withColumns({"before": F.lag("last").over(in_order), "after": F.lead("first").over(in_order)})
-        .select("user_id", event_day("first.time").alias("event_date"), F.inline(moves))
+        slots.repartition(tasks, "user_id")
+        .withColumns(neighbours)
+        .select("user_id", event_day(slot_start(slot, SESSION_GAP)).alias("event_date"), F.inline(moves))
         .where(F.col("moves") > 0)
-        .groupBy("event_date", "from_step", "to_step")
-        .agg(*m.sums("moves"), F.count_distinct("user_id").alias("move_users"))
+        .groupBy(*keys, "user_id")
+        .agg(*m.sums("moves"))
+        .groupBy(*keys)
+        .agg(*m.sums("moves"), F.count("*").alias("move_users"))
+        .withColumns({step: F.lit(names)[F.col(step).cast("int")] for step in ("from_step", "to_step")})
         .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("event_date", "from_step")))
     )
 
@@ -167,3 +187,15 @@ def system_versions(counts: DataFrame) -> DataFrame:
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("version"))
     return versions.select("user_id", "valid_from", valid_to.alias("valid_to"), "os", "active_days")
+
+
+def _numbered_events(activity: DataFrame) -> DataFrame:
+    """Each row's ``user_id``, half-hour ``slot`` and ``event``, a number that sorts by time and then by step.
+
+    It is the microseconds since the slot's start times the number of ``STEPS``, plus the step's place among them.
+    """
+    cases = {"message": m.in_messenger(), m.VIEW: m.is_view(), m.LIKE: m.is_like(), m.OTHER: F.lit(True)}
+    step = F.coalesce(*(F.when(case, STEPS.index(name)) for name, case in cases.items()))
+    event = micros_between(slot_start("slot", SESSION_GAP), "time") * len(STEPS) + step
+    rows = activity.where(m.present("user_id", "time")).withColumn("slot", slot_number("time", SESSION_GAP))
+    return rows.select("user_id", "slot", event.alias("event"))
