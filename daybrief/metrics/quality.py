@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybrief.functions import measures as m
 from daybrief.functions.clock import HOUR, event_day, loaded_in_time, slot_start
 from daybrief.operators.activity import hourly_audience
+from daybrief.operators.spread import spread, task_count
 from daybrief.periods import Period
 from daybrief.sources.schemas import LOGS
 
@@ -29,7 +30,8 @@ def log_quality_audit(activity: DataFrame) -> DataFrame:
         "other_os": m.known_or_other("os", m.SYSTEMS) == m.OTHER,
         "other_source": m.known_or_other("source", m.CHANNELS) == m.OTHER,
     }
-    distinct_rows = activity.groupBy(*(name for name in activity.columns if name != "event_date")).count()
+    rows = activity.drop("event_date")
+    distinct_rows = spread(rows, task_count(rows), *rows.columns).groupBy(*rows.columns).agg(*m.sums("count"))
     return distinct_rows.groupBy("log_name", event_day("loaded_at").alias("load_date")).agg(
         F.sum("count").alias("row_count"),
         *(m.sum_where(fault, "count").alias(name) for name, fault in faults.items()),

@@ -31,3 +31,7 @@ def test_many_copies_of_a_row_are_folded_in_parts(spark, low_skew_limit):
 
 def test_action_flows_get_tasks_by_their_rows(check_spread, low_skew_limit):
     check_spread("action_flow_daily")
+
+
+def test_the_audit_gets_tasks_by_its_rows(check_spread, low_skew_limit):
+    check_spread("log_quality_audit")
