@@ -90,6 +90,9 @@ class FeedSessions(StreamJob):
         # Spark joins rows that are exactly one gap apart, and here such a pause ends the session.
         session = F.session_window("instant", duration(SESSION_GAP - MICROSECOND))
         rows = admit(feed.where(m.present("user_id")).select("user_id", "time", "loaded_at"), SESSION_DELAY)
+        # A task sorts all its rows to fold them into sessions, and a file split holds too many for that.
+        # The hour parts a busy account, and the split's number parts even copies of one row.
+        rows = rows.repartition("user_id", slot_number("time", HOUR), F.spark_partition_id())
         # Named as in the state store, so that open and closed sessions are read alike.
         spans = rows.groupBy("user_id", session).agg(
             F.min("time").alias("min"), F.max("time").alias("max"), F.count("*").alias("count")

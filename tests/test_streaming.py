@@ -14,6 +14,7 @@ from daybrief.sources.schemas import FEED
 from daybrief.streaming.daily import ClosedDayAudience, FeedKpis, FirstSeenRegistry
 from daybrief.streaming.ingest import CleanFeed
 from daybrief.streaming.job import OutOfOrderError
+from daybrief.streaming.live import FeedSessions
 from tests.comparison import assert_same_rows, rows_of, run_plain_sql
 from tests.failures import stopped_after_commit, stopped_before_commit
 from tests.samples import TICK, action, add_file, at, awkward_tables, day, frame, message, write_data_folder
@@ -163,3 +164,13 @@ def test_a_job_can_start_on_an_empty_folder_and_take_one_file_per_batch(spark, t
         add_file(tmp_path, FEED.table, [action(1, 1, "view", time)])
     days = job.run(stream_log(spark, FEED, source))
     assert rows_of(days, "event_date", "views", "feed_dau") == [(day("03-09"), 2, 1), (day("12-31"), 1, 1)]
+
+
+def test_a_file_is_dealt_out_before_it_is_sorted_into_sessions(spark, tmp_path, capsys):
+    folder = write_data_folder(tmp_path / "data", feed_actions=[action(1, 1, "view", "03-09 10:00")])
+    job = FeedSessions(spark, str(tmp_path / "job"))
+    writer = job.writers(inputs.feed_stream(spark, folder))["sessions"].format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=job.checkpoint_folder("sessions"))
+    query.awaitTermination()
+    query.explain()
+    assert "REPARTITION_BY_COL" in capsys.readouterr().out.rpartition("Sort ")[2]
