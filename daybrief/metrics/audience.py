@@ -18,6 +18,7 @@ from daybrief.operators.activity import (
     user_totals,
 )
 from daybrief.operators.series import calendar, with_changes
+from daybrief.operators.spread import task_count
 from daybrief.periods import Period
 
 # The trailing windows of the active-user counts, in days.
@@ -39,7 +40,7 @@ def local_day_metrics(activity: DataFrame, zones: Sequence[str]) -> DataFrame:
     """Volumes and audience per day, with days cut at midnight in each zone. Log times are read as UTC."""
     local_dates = {zone: local_day("instant", zone) for zone in zones}
     rows = activity.where(m.present("time")).withColumn("instant", as_instant("time"))
-    totals = _totals_by_calendars(rows, local_dates, "time_zone", "local_date")
+    totals = _totals_by_calendars(rows, local_dates, "time_zone", "local_date", task_count(activity))
     return totals.select("time_zone", "local_date", "views", "likes", "messages", "app_dau")
 
 
@@ -80,7 +81,7 @@ def calendar_period_metrics(activity: DataFrame, period: Period) -> DataFrame:
     rows = activity.where(period.covers())
     posts = rows.withColumns(starts).select("log_name", "post_id", *starts).distinct()
     posts = post_totals(posts.unpivot(["log_name", "post_id"], None, *keys), *keys)
-    totals = _totals_by_calendars(rows, starts, *keys).join(posts, keys, "left")
+    totals = _totals_by_calendars(rows, starts, *keys, task_count(activity)).join(posts, keys, "left")
 
     end = F.when(is_week, F.date_add(start, 6)).otherwise(F.last_day(start))
     complete = (start >= period.first) & (end <= period.last)
@@ -142,16 +143,19 @@ def segment_cube(activity: DataFrame) -> DataFrame:
     )
 
 
-def _totals_by_calendars(activity: DataFrame, dates: Mapping[str, Column], label: str, date: str) -> DataFrame:
+def _totals_by_calendars(
+    activity: DataFrame, dates: Mapping[str, Column], label: str, date: str, tasks: int
+) -> DataFrame:
     """``activity_totals`` for each of several named ways to date a row.
 
     Users are first totalled for the stretches of time on which all the ways agree, so that those totals are
-    copied for each way and not the events.
+    copied for each way and not the events. The totals are dealt to ``tasks`` by user, so no copy is shuffled.
     """
     columns = {f"date_{number}": value for number, value in enumerate(dates.values())}
     by_name = F.map_from_arrays(F.lit(list(dates)), F.array(*columns))
-    stretches = user_totals(activity.withColumns(columns), *columns).select("*", F.explode(by_name).alias(label, date))
-    return group_totals(add_user_totals(stretches, label, date), label, date)
+    stretches = user_totals(activity.withColumns(columns), *columns).repartition(tasks, "user_id")
+    copies = stretches.select("*", F.explode(by_name).alias(label, date))
+    return group_totals(add_user_totals(copies, label, date), label, date)
 
 
 def _position(column: str, known: Sequence[str]) -> Column:

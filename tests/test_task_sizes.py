@@ -35,3 +35,8 @@ def test_action_flows_get_tasks_by_their_rows(check_spread, low_skew_limit):
 
 def test_the_audit_gets_tasks_by_its_rows(check_spread, low_skew_limit):
     check_spread("log_quality_audit")
+
+
+@pytest.mark.parametrize("name", ["local_day_metrics", "calendar_period_metrics"])
+def test_calendar_totals_get_tasks_by_their_rows(check_spread, name):
+    check_spread(name)
