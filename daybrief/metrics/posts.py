@@ -10,6 +10,7 @@ from daybrief.functions.clock import HOUR, seconds_between, slot_number, slot_st
 from daybrief.operators.asof import with_nearest_time
 from daybrief.operators.quantiles import holds_quantile, quantile, rank_bands, rank_within
 from daybrief.operators.skew import Skew
+from daybrief.operators.spread import spread, task_count
 from daybrief.periods import Period
 from daybrief.storage.scratch import durable_table
 
@@ -21,12 +22,18 @@ VIEW_BAND = timedelta(minutes=1)
 CONVERSION_WINDOW = timedelta(minutes=10)
 
 
-def post_reach(feed: DataFrame, *keys: str) -> DataFrame:
-    """Views, likes and distinct viewers of each viewed post within each group."""
-    acted = feed.where(m.present("post_id") & F.col("action").isin(*m.ACTIONS))
+def post_reach(feed: DataFrame, *keys: str, tasks: int | None = None, skew: Skew | None = None) -> DataFrame:
+    """Views, likes and distinct viewers of each viewed post within each group.
+
+    Rows are dealt out by post and user, which parts a popular post too. A known number of ``tasks`` and a known
+    ``skew`` of the posts each save a look at the feed.
+    """
+    pair = [*keys, "post_id", "user_id"]
+    acted = feed.where(m.present("post_id") & F.col("action").isin(*m.ACTIONS)).select(*pair, "action")
     return (
-        acted.groupBy(*keys, "post_id", "user_id")
-        .agg(m.views(), m.likes())
+        spread(acted, tasks or task_count(feed), *pair, skew=skew)
+        .groupBy(*pair)
+        .agg(m.sum_where(m.is_view(), "count").alias("views"), m.sum_where(m.is_like(), "count").alias("likes"))
         .groupBy(*keys, "post_id")
         .agg(*m.sums("views", "likes"), m.users_where(F.col("views") > 0).alias("viewers"))
         .where(F.col("views") > 0)
@@ -40,7 +47,7 @@ def top_posts_daily(feed: DataFrame, places: int = 10) -> DataFrame:
     """
     ranking = Window.partitionBy("event_date").orderBy(F.desc("viewers"), F.desc("views"), "post_id")
     return (
-        post_reach(feed.where(m.present("event_date")), "event_date")
+        post_reach(feed.where(m.present("event_date")), "event_date", tasks=task_count(feed))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("event_date", "place", "post_id", "viewers", "views", "likes", m.ctr().alias("ctr"))
@@ -70,7 +77,7 @@ def post_lifecycle(feed: DataFrame, period: Period) -> DataFrame:
         F.max(F.when(F.col("time") < cutoff, F.col("rank") / F.col("total"))).alias("early_share"),
         quantile("time", 50).alias("half_time"),
     )
-    return post_reach(rows).join(fading, "post_id")
+    return post_reach(rows, tasks=task_count(feed), skew=skew).join(fading, "post_id")
 
 
 def like_view_attribution(feed: DataFrame) -> DataFrame:

@@ -40,3 +40,8 @@ def test_the_audit_gets_tasks_by_its_rows(check_spread, low_skew_limit):
 @pytest.mark.parametrize("name", ["local_day_metrics", "calendar_period_metrics"])
 def test_calendar_totals_get_tasks_by_their_rows(check_spread, name):
     check_spread(name)
+
+
+@pytest.mark.parametrize("name", ["top_posts_daily", "post_lifecycle"])
+def test_post_reach_gets_tasks_by_its_rows(check_spread, low_skew_limit, name):
+    check_spread(name)
