@@ -2,20 +2,25 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybrief.functions.clock import HOUR, event_day, loaded_within, slot_number, slot_start
+from daybrief.functions.clock import HOUR, as_wall_time, event_day, loaded_within, slot_number, slot_start
 from daybrief.jobs.log_store import LogStore
+from daybrief.operators.skew import MAX_BROADCAST_ROWS
+from daybrief.operators.spread import spread, task_count
 from daybrief.sources.landing import ACCEPTED
 from daybrief.sources.schemas import FEED, LOGS
-from daybrief.storage.table import Table
+from daybrief.storage.scratch import cached
+from daybrief.storage.table import Batch, Table
 from daybrief.streaming.job import StreamJob, each_batch, each_new_batch
-from daybrief.streaming.state import admit, first_arrivals
+from daybrief.streaming.state import admit, duration, first_arrivals
 
 # How long after an event a copy of it is still recognised.
 RESEND_HORIZON = timedelta(days=7)
+# An hour's events are cut by user into this many slices.
+SLICES_PER_HOUR = 64
 
 _EVENT = ("user_id", "post_id", "action", "time", "os", "source")
 _CLEAN_SCHEMA = """
@@ -45,8 +50,10 @@ class LineIngest(StreamJob):
 class CleanFeed(StreamJob):
     """Turns the feed stream into a log that holds each repeated or resent event once.
 
-    Rows that are undated, dated after their loading or older than the horizon cannot be checked against
-    the state, and go to a side table.
+    The state does not grow with the events: it remembers only which slices of the recent hours have had any.
+    An event in a new slice can repeat only its own batch; the others are also compared with the stored log.
+
+    Rows that are undated, dated after their loading or older than the horizon go to a side table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -54,11 +61,13 @@ class CleanFeed(StreamJob):
         self.events = Table(spark, f"{folder}/events", _CLEAN_SCHEMA, partition_by="event_date")
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        fresh = first_arrivals(admit(feed, RESEND_HORIZON).select(*_EVENT, "instant"))
-        events = fresh.select(*_EVENT, event_day().alias("event_date"))
+        admitted = admit(feed, RESEND_HORIZON)
+        opened = first_arrivals(admitted.select(F.window("instant", duration(HOUR)), _user_shard().alias("shard")))
+        new_slices = opened.select(_slice(as_wall_time("window.start"), F.col("shard")).alias("new_slice"))
+        arrivals = admitted.select(*_EVENT).unionByName(new_slices, allowMissingColumns=True)
         refused = feed.where(~loaded_within(RESEND_HORIZON)).select(*FEED.schema.names)
         return {
-            "events": each_new_batch(events, self.events, self.events.append).outputMode("update"),
+            "events": each_new_batch(arrivals, self.events, self._store).outputMode("update"),
             "set_aside": refused.writeStream.format("parquet").option("path", f"{self.folder}/set_aside"),
         }
 
@@ -69,3 +78,41 @@ class CleanFeed(StreamJob):
     def set_aside(self) -> DataFrame:
         """The rows that were not admitted, unchanged."""
         return self.spark.read.schema(FEED.schema).parquet(f"{self.folder}/set_aside")
+
+    def _store(self, arrivals: DataFrame, batch: Batch) -> None:
+        """Each of the ``arrivals`` is an event, or else names a ``new_slice``."""
+        with cached(arrivals):
+            events = arrivals.where(F.col("new_slice").isNull()).select(*_EVENT)
+            originals = self._possible_originals(arrivals).withColumn("stored", F.lit(True))
+            fresh = _unstored_events(events.withColumn("stored", F.lit(False)).unionByName(originals))
+            self.events.append(fresh.withColumn("event_date", event_day()), batch)
+
+    def _possible_originals(self, arrivals: DataFrame) -> DataFrame:
+        """The stored events that a batch may repeat: by their hashes for a small batch, else by their slices."""
+        own_slice = _slice(F.col("time"), _user_shard())
+        revisited = (
+            arrivals.groupBy(F.coalesce("new_slice", own_slice).alias("mark"))
+            .agg(F.count("new_slice").alias("openings"), F.min(event_day()).alias("event_date"))
+            .where(F.col("openings") == 0)
+        )
+        days = [row.event_date for row in revisited.select("event_date").distinct().collect()]
+        stored = self.events.read(days).select(*_EVENT)
+        if arrivals.count() <= MAX_BROADCAST_ROWS:
+            mark, wanted = F.xxhash64(*_EVENT), arrivals.select(F.xxhash64(*_EVENT).alias("mark"))
+        else:
+            mark, wanted = own_slice, revisited.select("mark")
+        return stored.join(F.broadcast(wanted), mark == F.col("mark"), "left_semi")
+
+
+def _unstored_events(rows: DataFrame) -> DataFrame:
+    """Each event once, unless one of its rows is ``stored``."""
+    events = spread(rows, task_count(rows), *_EVENT).groupBy(*_EVENT).agg(F.max("stored").alias("stored"))
+    return events.where(~F.col("stored")).drop("stored")
+
+
+def _user_shard() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(SLICES_PER_HOUR))
+
+
+def _slice(time: Column, shard: Column) -> Column:
+    return slot_number(time, HOUR) * SLICES_PER_HOUR + shard

@@ -174,3 +174,22 @@ def test_a_file_is_dealt_out_before_it_is_sorted_into_sessions(spark, tmp_path,
     query.awaitTermination()
     query.explain()
     assert "REPARTITION_BY_COL" in capsys.readouterr().out.rpartition("Sort ")[2]
+
+
+def test_the_state_of_the_clean_feed_does_not_grow_with_the_events(spark, tmp_path, deliver):
+    rows = [action(user, post, "view", "03-01 10:00") for user in range(100) for post in range(5)]
+    assert deliver(streams.stream_drop_resends, feed_actions=rows * 2).count() == len(rows)
+    checkpoint = CleanFeed(spark, str(tmp_path / "job")).checkpoint_folder("events")
+    assert spark.read.load(checkpoint, "statestore").count() <= 64
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_resends_of_stored_events_are_dropped_nulls_included(tmp_path, deliver, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("daybrief.streaming.ingest.MAX_BROADCAST_ROWS", broadcast_rows)
+    query = streams.stream_drop_resends
+    stored = [(1, 1, "view", "03-01 23:59"), (None, None, None, "03-02", None, None)]
+    others = [(1, 1, "View", "03-01 23:59"), (None, None, "", "03-02", None, None), (1, 1, "view", "03-08")]
+    deliver(query, feed_actions=[action(*event) for event in stored])
+    clean = deliver(query, feed_actions=[action(*event, loaded_at="03-08 23:59") for event in stored + others * 2])
+    assert clean.count() == 5
+    assert_same_rows(clean, run_plain_sql(plain_sql(query), tmp_path / "data"))
