stream_view_conversion: work out a batch's gain in one pass

Symptom: Every batch computed the conversion twice, with and without its own rows, and looked for earlier actions even in the files it had just written.
Evidence: On 8.3 million feed rows the cached batch was scanned 8 times and its user and post pairs were shuffled 4 times, 54 MB each, to match no stored row.
Fix: Look up earlier actions once, before the batch is stored, mark them as counted, and take the gain from one sorted pass per user, post and ten-minute slot. A batch with a very busy pair is made distinct first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1318 -> 835 s, shuffle 6.61 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 11.66 -> 4.86 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 8537 -> 5340 s, shuffle 50.12 -> 30.08 GB, spill 0.65 -> 0.65 GB, read 81.15 -> 46.75 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 705 -> 612 MB; with hot keys, at 1 GB of input CPU 1312 -> 800 s, shuffle 6.03 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 4.82 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
@@ -96,30 +96,40 @@ def like_view_attribution(feed: DataFrame) -> DataFrame:
     )
 
 
-def hourly_view_conversion(feed: DataFrame, window: timedelta = CONVERSION_WINDOW) -> DataFrame:
+def hourly_view_conversion(
+    feed: DataFrame, window: timedelta = CONVERSION_WINDOW, counted: Column | None = None
+) -> DataFrame:
     """Per hour, the distinct views and those that the same user's like of the post follows within ``window``.
 
-    With time cut into slots as wide as the window, only two likes can decide a view: the last in its own
-    slot and the first in the next. So each view is joined with one row, however many likes there are.
+    If the rows that meet ``counted`` have been totalled before, the result is what the others add to those totals.
+
+    With time cut into slots as wide as the window, only a like in a view's own slot or in the next can decide it.
+    Likes are copied to the slot before, and each slot of a user and post is read once, backwards. Its rows meet in
+    one task, so a feed with very many copies of a row should be made distinct first.
     """
-    keys, time = ["user_id", "post_id", "slot"], F.col("time")
-    rows = feed.where(m.present("user_id", "post_id", "time")).withColumn("slot", slot_number(time, window))
-    likes = (
-        rows.where(m.is_like())
-        .withColumn("ahead", F.explode(F.lit([0, 1])))
-        .withColumn("slot", F.col("slot") - F.col("ahead"))
-        .groupBy(*keys)
-        .agg(
-            F.max(F.when(F.col("ahead") == 0, time)).alias("last_in_slot"),
-            F.min(F.when(F.col("ahead") == 1, time)).alias("first_in_next"),
-        )
+    keys, time, is_view = ["user_id", "post_id", "slot"], F.col("time"), F.col("is_view")
+    rows = (
+        feed.where(m.present("user_id", "post_id", "time") & F.col("action").isin(*m.ACTIONS))
+        .withColumns({"is_view": m.is_view(), "counted": F.lit(False) if counted is None else counted})
+        .withColumn("ahead", F.explode(F.when(m.is_like(), F.lit([0, 1])).otherwise(F.lit([0]))))
+        .withColumn("slot", slot_number(time, window) - F.col("ahead"))
+        .select(*keys, time, is_view, "counted")
+        .repartition(*keys)
     )
-    converted = (F.col("last_in_slot") >= time) | (F.col("first_in_next") <= time + F.lit(window))
-    return (
-        rows.where(m.is_view())
-        .select(*keys, time)
-        .distinct()
-        .join(likes, keys, "left")
-        .groupBy(slot_start(slot_number(time, HOUR), HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("views"), F.count_if(converted).alias("converted"))
+    # At equal times the likes come first, and the first copy of a view is a counted one if there is any.
+    backwards = Window.partitionBy(*keys).orderBy(time.desc(), is_view, F.desc("counted"))
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    views = rows.withColumns(
+        {
+            "is_copy": F.lag(is_view, default=False).over(backwards) & (F.lag(time).over(backwards) == time),
+            "next_like": F.min(F.when(~is_view, time)).over(so_far),
+            "next_counted_like": F.min(F.when(~is_view & F.col("counted"), time)).over(so_far),
+        }
+    ).where(is_view & ~F.col("is_copy"))
+    converted = F.col("next_like") <= time + F.lit(window)
+    was_converted = F.col("counted") & (F.col("next_counted_like") <= time + F.lit(window))
+    hours = views.groupBy(slot_number(time, HOUR).alias("hour")).agg(
+        F.count_if(~F.col("counted")).alias("views"),
+        (F.count_if(converted) - F.count_if(was_converted)).alias("converted"),
     )
+    return hours.select(slot_start("hour", HOUR).alias("hour_start"), "views", "converted")

@@ -1,8 +1,8 @@
 """Streams that follow activity within the day: the past hour, sessions, and views that turn into likes."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,7 +21,7 @@ from daybrief.functions.clock import (
 from daybrief.metrics.posts import hourly_view_conversion
 from daybrief.metrics.users import SESSION_GAP
 from daybrief.operators.activity import union_activity
-from daybrief.operators.skew import MAX_BROADCAST_ROWS
+from daybrief.operators.skew import MAX_BROADCAST_ROWS, Skew
 from daybrief.storage.scratch import cached
 from daybrief.storage.table import Batch, Table
 from daybrief.streaming.job import StreamJob, add_counts, each_batch, each_new_batch
@@ -36,6 +36,7 @@ CONVERSION_DELAY = timedelta(hours=24)
 
 _WINDOW_SCHEMA = "window_start timestamp_ntz, views bigint, likes bigint, messages bigint, active_users bigint"
 _SESSION_SCHEMA = "event_date date, user_id bigint, row_count bigint, seconds double, closed_in_batch bigint"
+_ACTION = ("user_id", "post_id", "action", "time")
 _ACTION_SCHEMA = """
     event_date date, user_id bigint, post_id bigint, action string, time timestamp_ntz, hour bigint, batch_no bigint"""
 _CONVERSION_SCHEMA = "hour_start timestamp_ntz, views bigint, converted bigint"
@@ -148,18 +149,30 @@ class ViewConversion(StreamJob):
         return self.hours.read().withColumn("conversion", F.col("converted") / F.col("views"))
 
     def _store(self, actions: DataFrame, batch: Batch) -> None:
-        with cached(actions.withColumn("batch_no", F.lit(batch.number))) as added:
-            if not (touched := self.actions.append(added, batch)):
+        with cached(actions):
+            if not (hours := actions.groupBy("event_date", "hour").agg(F.count("*").alias("size")).collect()):
                 return
-            count, first_hour, last_hour = added.agg(F.count("*"), F.min("hour"), F.max("hour")).first()
-            pairs = added.select("user_id", "post_id").distinct()
-            earlier = (
-                self.actions.read(date.fromisoformat(day) + step * DAY for day in touched for step in (-1, 0, 1))
-                .where(F.col("hour").between(first_hour - 1, last_hour + 1) & (F.col("batch_no") < batch.number))
-                .join(F.broadcast(pairs) if count <= MAX_BROADCAST_ROWS else pairs, pairs.columns, "left_semi")
-            )
-            before = hourly_view_conversion(earlier).select("hour_start", -F.col("views"), -F.col("converted"))
-            add_counts(self.hours, hourly_view_conversion(earlier.unionByName(added)).union(before), batch)
+            # Looked up before the batch is stored, so that it does not read its own files.
+            earlier = self._earlier(actions, hours, batch)
+            self.actions.append(actions.withColumn("batch_no", F.lit(batch.number)), batch)
+            # Folding costs a shuffle, which only a very busy pair is worth. None is busier than its hour.
+            skew = Skew.measure(actions, "user_id", "post_id", "hour", row_count=max(row.size for row in hours))
+            added = actions.select(*_ACTION).distinct() if skew.parts else actions.select(*_ACTION)
+            rows = earlier.withColumn("earlier", F.lit(True)).union(added.withColumn("earlier", F.lit(False)))
+            add_counts(self.hours, hourly_view_conversion(rows, counted=F.col("earlier")), batch)
+
+    def _earlier(self, actions: DataFrame, hours: list[Row], batch: Batch) -> DataFrame:
+        """The distinct actions of earlier batches by the same users on the same posts, in and around ``hours``."""
+        first_hour, last_hour = min(row.hour for row in hours), max(row.hour for row in hours)
+        pairs = actions.select("user_id", "post_id").distinct()
+        is_small = sum(row.size for row in hours) <= MAX_BROADCAST_ROWS
+        return (
+            self.actions.read(row.event_date + step * DAY for row in hours for step in (-1, 0, 1))
+            .where(F.col("hour").between(first_hour - 1, last_hour + 1) & (F.col("batch_no") < batch.number))
+            .join(F.broadcast(pairs) if is_small else pairs, pairs.columns, "left_semi")
+            .select(*_ACTION)
+            .distinct()
+        )
 
 
 def _windows_joined(rows: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The streaming jobs over several batches, with restarts and a crash in between."""
 
 import os
+import re
 import time
 from itertools import batched
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from daybrief.plans import inputs, streams
 from daybrief.plans.catalog import QUERIES, plain_sql
@@ -15,7 +17,7 @@ from daybrief.streaming.daily import ClosedDayAudience, FeedKpis, FirstSeenRegis
 from daybrief.streaming.ingest import CleanFeed
 from daybrief.streaming.job import OutOfOrderError
 from daybrief.streaming.live import FeedSessions
-from tests.comparison import assert_same_rows, rows_of, run_plain_sql
+from tests.comparison import assert_same_rows, plan_of, rows_of, run_plain_sql
 from tests.failures import stopped_after_commit, stopped_before_commit
 from tests.samples import TICK, action, add_file, at, awkward_tables, day, frame, message, write_data_folder
 
@@ -43,6 +45,19 @@ def deliver(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of the last write to each of a job's tables, by the table's name."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def write_noted(writer, path, **options):
+        plans[Path(path).parent.name] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_noted)
+    return plans
+
+
 @pytest.mark.parametrize("name", LAST_TABLE)
 def test_batches_old_files_restarts_and_a_crash_change_nothing(tmp_path, deliver, name):
     query, tables = QUERIES[name], awkward_tables() | {"report_runs": [], "account_reviews": []}
@@ -97,6 +112,29 @@ def test_views_and_likes_wait_for_each_other_across_restarts_and_midnight(delive
     assert rows_of(hours) == [(at("03-06 23:00"), 1, 1, 1.0), (at("03-08 23:00"), 1, 1, 1.0)]
 
 
+def test_stored_views_and_likes_are_read_once_and_only_by_later_batches(deliver, written_plans):
+    for kind, scans in (("view", 0), ("like", 1)):
+        hours = deliver(streams.stream_view_conversion, feed_actions=[action(1, 1, kind, "03-01 10:00")])
+        assert len(re.findall(r"ReadSchema: .*batch_no", written_plans["hours"])) == scans
+    assert rows_of(hours) == [(at("03-01 10:00"), 1, 1, 1.0)]
+
+
+@pytest.mark.parametrize("is_busy", [False, True])
+def test_a_view_converts_once_whatever_copies_and_nulls_follow(deliver, written_plans, monkeypatch, is_busy):
+    if is_busy:
+        monkeypatch.setattr("daybrief.operators.skew.MIN_PART_ROWS", 4)
+        monkeypatch.setattr("daybrief.streaming.live.MAX_BROADCAST_ROWS", 0)
+    views = [action(user, 1, "view", "03-01 10:55") for user in (1, 2, 3, None)]
+    incomplete = [action(1, None, "view", "03-01 10:55"), action(3, 1, None, "03-01 10:56"), action(3, 1, "like", None)]
+    first = [*views, action(1, 1, "like", "03-01 10:55"), action(3, 1, "like", at("03-01 11:05") + TICK)]
+    second = [*views, action(1, 1, "view", "03-01 10:50"), *(action(user, 1, "like", "03-01 11:05") for user in (1, 2))]
+    query = streams.stream_view_conversion
+    assert rows_of(deliver(query, feed_actions=incomplete)) == []
+    assert rows_of(deliver(query, feed_actions=first * 5)) == [(at("03-01 10:00"), 3, 1, 1 / 3)]
+    assert ("Functions: []" in written_plans["hours"]) == is_busy
+    assert rows_of(deliver(query, feed_actions=second * 5 + incomplete)) == [(at("03-01 10:00"), 4, 3, 0.75)]
+
+
 def test_one_log_may_run_days_ahead_of_the_other(tmp_path, deliver):
     query = streams.stream_sliding_activity
     deliver(query, feed_actions=[action(1, 1, "view", "03-01 10:00")], message_actions=[message(1, 2, "03-01 09:00")])
