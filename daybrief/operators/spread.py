@@ -16,9 +16,13 @@ from daybrief.operators.skew import Skew
 TASK_ROWS = 1_000_000
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks ``rows`` need. Counts them now, for which an unfiltered Parquet log reads no column."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / TASK_ROWS))
+def task_count(rows: DataFrame, row_count: int | None = None) -> int:
+    """How many tasks ``rows`` need. Counts them now, for which an unfiltered Parquet log reads no column.
+
+    A known ``row_count``, or an upper bound of it, saves the scan.
+    """
+    row_count = rows.count() if row_count is None else row_count
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / TASK_ROWS))
 
 
 def spread(rows: DataFrame, tasks: int, *keys: str, skew: Skew | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streams that produce logs: parsing collector lines, and dropping resent events."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybrief.functions.clock import HOUR, as_wall_time, event_day, loaded_within, slot_number, slot_start
 from daybrief.jobs.log_store import LogStore
-from daybrief.operators.skew import MAX_BROADCAST_ROWS
+from daybrief.operators.skew import MAX_BROADCAST_ROWS, Skew
 from daybrief.operators.spread import spread, task_count
 from daybrief.sources.landing import ACCEPTED
 from daybrief.sources.schemas import FEED, LOGS
+from daybrief.storage.files import Location
 from daybrief.storage.scratch import cached
 from daybrief.storage.table import Batch, Table
 from daybrief.streaming.job import StreamJob, each_batch, each_new_batch
@@ -26,6 +27,9 @@ _EVENT = ("user_id", "post_id", "action", "time", "os", "source")
 _CLEAN_SCHEMA = """
     user_id bigint, post_id bigint, action string, time timestamp_ntz, os string, source string,
     event_date date"""
+_REFUSED_SCHEMA = """
+    user_id bigint, post_id bigint, action string, time timestamp_ntz, os string, source string,
+    loaded_at timestamp_ntz, load_date date"""
 
 
 class LineIngest(StreamJob):
@@ -59,54 +63,76 @@ class CleanFeed(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.events = Table(spark, f"{folder}/events", _CLEAN_SCHEMA, partition_by="event_date")
+        self.refused = Table(spark, f"{folder}/set_aside", _REFUSED_SCHEMA, partition_by="load_date")
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         admitted = admit(feed, RESEND_HORIZON)
         opened = first_arrivals(admitted.select(F.window("instant", duration(HOUR)), _user_shard().alias("shard")))
         new_slices = opened.select(_slice(as_wall_time("window.start"), F.col("shard")).alias("new_slice"))
-        arrivals = admitted.select(*_EVENT).unionByName(new_slices, allowMissingColumns=True)
-        refused = feed.where(~loaded_within(RESEND_HORIZON)).select(*FEED.schema.names)
-        return {
-            "events": each_new_batch(arrivals, self.events, self._store).outputMode("update"),
-            "set_aside": refused.writeStream.format("parquet").option("path", f"{self.folder}/set_aside"),
-        }
+        rows = feed.select(*FEED.schema.names, (~loaded_within(RESEND_HORIZON)).alias("refused"))
+        arrivals = rows.unionByName(new_slices, allowMissingColumns=True)
+        return {"events": each_new_batch(arrivals, self.events, self._store).outputMode("update")}
 
     def read(self) -> DataFrame:
         """The clean log."""
         return self.events.read().select(*_EVENT)
 
     def set_aside(self) -> DataFrame:
-        """The rows that were not admitted, unchanged."""
-        return self.spark.read.schema(FEED.schema).parquet(f"{self.folder}/set_aside")
+        """The rows that were not admitted, unchanged, including any that a file sink has left in the same folder."""
+        rows = self.refused.read().select(*FEED.schema.names)
+        if Location(self.spark, f"{self.refused.path}/_spark_metadata").exists():
+            return rows.union(self.spark.read.schema(FEED.schema).parquet(self.refused.path))
+        return rows
 
     def _store(self, arrivals: DataFrame, batch: Batch) -> None:
-        """Each of the ``arrivals`` is an event, or else names a ``new_slice``."""
+        """Each of the ``arrivals`` is an event, is ``refused``, or else names a ``new_slice``."""
         with cached(arrivals):
-            events = arrivals.where(F.col("new_slice").isNull()).select(*_EVENT)
-            originals = self._possible_originals(arrivals).withColumn("stored", F.lit(True))
-            fresh = _unstored_events(events.withColumn("stored", F.lit(False)).unionByName(originals))
+            # The clean log comes last, since a batch that it holds is not stored again.
+            self.refused.append(arrivals.where("refused").withColumn("load_date", event_day("loaded_at")), batch)
+            events, slices = arrivals.where(~F.col("refused")).select(*_EVENT), _slice_sizes(arrivals)
+            size, largest, days = slices.agg(
+                F.coalesce(F.sum("size"), F.lit(0)),
+                F.coalesce(F.max("size"), F.lit(0)),
+                F.collect_set(F.when(F.col("revisited"), F.col("event_date"))),
+            ).first()
+            originals, most_originals = self._possible_originals(events, size, slices, days)
+            rows = events.withColumn("stored", F.lit(False)).unionByName(originals.withColumn("stored", F.lit(True)))
+            # The copies of an event all lie in one slice of the batch, but for the one that may be stored.
+            skew = Skew.measure(events, *_EVENT, row_count=largest)
+            fresh = _unstored_events(rows, task_count(rows, size + most_originals), skew)
             self.events.append(fresh.withColumn("event_date", event_day()), batch)
 
-    def _possible_originals(self, arrivals: DataFrame) -> DataFrame:
-        """The stored events that a batch may repeat: by their hashes for a small batch, else by their slices."""
-        own_slice = _slice(F.col("time"), _user_shard())
-        revisited = (
-            arrivals.groupBy(F.coalesce("new_slice", own_slice).alias("mark"))
-            .agg(F.count("new_slice").alias("openings"), F.min(event_day()).alias("event_date"))
-            .where(F.col("openings") == 0)
-        )
-        days = [row.event_date for row in revisited.select("event_date").distinct().collect()]
+    def _possible_originals(
+        self, events: DataFrame, size: int, slices: DataFrame, days: list[date]
+    ) -> tuple[DataFrame, int]:
+        """The stored events of ``days`` that a batch may repeat, and how many they are at most.
+
+        They are picked by their hashes for a batch of small ``size``, else by their slices.
+        """
         stored = self.events.read(days).select(*_EVENT)
-        if arrivals.count() <= MAX_BROADCAST_ROWS:
-            mark, wanted = F.xxhash64(*_EVENT), arrivals.select(F.xxhash64(*_EVENT).alias("mark"))
+        if not days:
+            return stored, 0
+        if size <= MAX_BROADCAST_ROWS:
+            mark, wanted, most = F.xxhash64(*_EVENT), events.select(F.xxhash64(*_EVENT).alias("mark")), size
         else:
-            mark, wanted = own_slice, revisited.select("mark")
-        return stored.join(F.broadcast(wanted), mark == F.col("mark"), "left_semi")
+            mark, wanted, most = _own_slice(), slices.where("revisited").select("mark"), stored.count()
+        return stored.join(F.broadcast(wanted), mark == F.col("mark"), "left_semi"), most
+
 
+def _slice_sizes(arrivals: DataFrame) -> DataFrame:
+    """The ``mark`` and day of each slice of a batch, its number of events, and whether an earlier batch had any."""
+    is_event = ~F.col("refused")
+    return (
+        arrivals.where(is_event | F.col("new_slice").isNotNull())
+        .groupBy(F.coalesce("new_slice", _own_slice()).alias("mark"))
+        .agg(F.count_if(is_event).alias("size"), F.bool_and(F.col("new_slice").isNull()).alias("revisited"))
+        .withColumn("event_date", event_day(slot_start(F.floor(F.col("mark") / SLICES_PER_HOUR), HOUR)))
+    )
 
-def _unstored_events(rows: DataFrame) -> DataFrame:
+
+def _unstored_events(rows: DataFrame, tasks: int, skew: Skew) -> DataFrame:
     """Each event once, unless one of its rows is ``stored``."""
-    events = spread(rows, task_count(rows), *_EVENT).groupBy(*_EVENT).agg(F.max("stored").alias("stored"))
+    events = spread(rows, tasks, *_EVENT, skew=skew).groupBy(*_EVENT).agg(F.max("stored").alias("stored"))
     return events.where(~F.col("stored")).drop("stored")
 
 
@@ -116,3 +142,7 @@ def _user_shard() -> Column:
 
 def _slice(time: Column, shard: Column) -> Column:
     return slot_number(time, HOUR) * SLICES_PER_HOUR + shard
+
+
+def _own_slice() -> Column:
+    return _slice(F.col("time"), _user_shard())

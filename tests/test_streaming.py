@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from daybrief.operators import spread
 from daybrief.plans import inputs, streams
 from daybrief.plans.catalog import QUERIES, plain_sql
 from daybrief.sources.readers import Source, stream_log
@@ -231,3 +232,46 @@ def test_resends_of_stored_events_are_dropped_nulls_included(tmp_path, deliver,
     clean = deliver(query, feed_actions=[action(*event, loaded_at="03-08 23:59") for event in stored + others * 2])
     assert clean.count() == 5
     assert_same_rows(clean, run_plain_sql(plain_sql(query), tmp_path / "data"))
+
+
+def test_a_small_batch_is_not_scanned_again_to_size_or_refuse_its_rows(spark, tmp_path, deliver, monkeypatch):
+    rows = [action(1, 1, "view", "03-01 10:00"), action(1, 1, "view", None)]
+    frames, counted = type(spark.range(0)), []
+    count = frames.count
+    monkeypatch.setattr(frames, "count", lambda frame: counted.append(frame) or count(frame))
+    for _ in range(2):
+        assert len(deliver(streams.stream_drop_resends, feed_actions=rows).collect()) == 1
+    assert not counted
+    assert [query.name for query in tmp_path.glob("job/checkpoints/*")] == ["events"]
+
+
+@pytest.mark.parametrize("stopped", [stopped_before_commit, stopped_after_commit])
+def test_refused_rows_are_set_aside_once_despite_a_crash(spark, tmp_path, deliver, stopped):
+    undated = action(None, None, None, None, None, None)
+    refused = [undated, undated, undated | {"loaded_at": None}, action(1, 1, "view", "12-31", loaded_at="03-01")]
+    never_loaded = action(2, 1, "view", "03-01") | {"loaded_at": None}
+    with stopped("set_aside"):
+        deliver(streams.stream_drop_resends, feed_actions=[*refused, never_loaded, action(1, 1, "view", "03-01")])
+    assert rows_of(deliver(streams.stream_drop_resends), "user_id", "time") == [(1, at("03-01"))]
+    assert_same_rows(CleanFeed(spark, str(tmp_path / "job")).set_aside(), frame(spark, FEED.table, refused))
+
+
+def test_rows_that_a_file_sink_has_set_aside_stay_in_the_side_table(spark, tmp_path, deliver):
+    before, after = action(1, 1, "view", None), action(2, 1, "view", None)
+    job = CleanFeed(spark, str(tmp_path / "job"))
+    feed = inputs.feed_stream(spark, write_data_folder(tmp_path / "before", feed_actions=[before]))
+    sink = feed.select(*FEED.schema.names).writeStream.trigger(availableNow=True)
+    sink.start(f"{job.folder}/set_aside", checkpointLocation=job.checkpoint_folder("set_aside")).awaitTermination()
+    assert deliver(streams.stream_drop_resends, feed_actions=[after]).isEmpty()
+    assert_same_rows(job.set_aside(), frame(spark, FEED.table, [before, after]))
+
+
+def test_a_large_batch_gets_tasks_for_its_originals_and_folds_its_copies(
+    deliver, written_plans, low_skew_limit, monkeypatch
+):
+    monkeypatch.setattr("daybrief.streaming.ingest.MAX_BROADCAST_ROWS", 0)
+    stored = [action(1, post, "view", "03-01 23:59") for post in range(90)]
+    deliver(streams.stream_drop_resends, feed_actions=stored)
+    monkeypatch.setattr(spread, "TASK_ROWS", 1)
+    assert deliver(streams.stream_drop_resends, feed_actions=stored[:1] * 10).count() == len(stored)
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", written_plans["events"]) == ["100", "100"]
