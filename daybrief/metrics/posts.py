post_lifecycle: band and rank hot posts from one scan

Symptom: The stored view times were scanned and shuffled once to total their bands and again to rank within them, although a hot post's minute bands hardly fold before a shuffle.
Evidence: For 8.3 million feed rows the query reads 45,030,294, among them the 6.7 million view times three times.
Fix: When a post is hot, deal the view times by post and band once and let both steps read that shuffle. Other logs keep their plan, since sharing raised their largest task from 253 to 287 MB.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 983 -> 788 s, shuffle 4.05 -> 2.88 GB, spill 0.01 -> 0.00 GB, read 3.02 -> 2.31 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 975 -> 975 MB; at 6 GB of input CPU 4699 -> 3487 s, shuffle 28.00 -> 18.56 GB, spill 0.00 -> 0.00 GB, read 18.19 -> 13.89 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 875 -> 875 MB; with hot keys, at 1 GB of input CPU 910 -> 778 s, shuffle 3.69 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.18 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 908 -> 908 MB.

@@ -59,8 +59,11 @@ def post_lifecycle(feed: DataFrame, period: Period) -> DataFrame:
     rows = feed.where(period.covers() & m.present("post_id"))
     views = durable_table(rows.where(m.is_view()).groupBy("post_id", "time").count())
     skew = Skew.measure(views, "post_id")
-    band = F.when(skew.is_hot(), slot_number("time", VIEW_BAND)).otherwise(0)
+    band = F.coalesce(F.when(skew.is_hot(), slot_number("time", VIEW_BAND)), F.lit(0))
     moments = views.withColumn("band", band)
+    if skew.parts:
+        # Narrow bands hardly fold before a shuffle, so totalling them shares the scan and shuffle of the ranking.
+        moments = moments.repartition("post_id", "band")
 
     post = Window.partitionBy("post_id")
     bands = rank_bands(moments, ["post_id"], "time").withColumns(

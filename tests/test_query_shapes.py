@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from daybrief.operators.skew import Skew
-from daybrief.plans.catalog import QUERIES
-from tests.comparison import plan_of
+from daybrief.plans.catalog import QUERIES, plain_sql
+from tests.comparison import assert_same_rows, plan_of, run_plain_sql
 
 REPORT_TABLES = ["feed_kpis", "feed_daily", "messenger_daily", "audience_daily", "new_users_daily", "app_daily"]
 LARGE_SHUFFLES = [
@@ -72,5 +72,12 @@ def test_hot_keys_cost_at_most_two_scans_of_a_log(spark, awkward_dir, low_skew_l
     assert scans and all(scans.count(log) <= 2 for log in scans)
 
 
+def test_hot_posts_are_banded_and_ranked_from_one_scan_of_the_view_times(spark, awkward_dir, low_skew_limit):
+    result = QUERIES["post_lifecycle"](spark, awkward_dir)
+    assert_same_rows(result, run_plain_sql(plain_sql(QUERIES["post_lifecycle"]), awkward_dir))
+    as_run = plan_of(result).partition("== Final Plan ==")[2].partition("== Initial Plan ==")[0]
+    assert len(set(re.findall(r"Scan parquet +\((\d+)\)", as_run))) == 2
+
+
 def test_bootstrap_profiles_are_spread_before_they_are_drawn(spark, awkward_dir):
     assert "REPARTITION_BY_NUM" in plan_of(QUERIES["ctr_bootstrap_interval"](spark, awkward_dir))
