post_lifecycle: shuffle ordinary posts' viewers only once

Symptom: As soon as one post was hot, the post and user pairs of all posts went through a second full shuffle.
Evidence: The plan dealt every row by post, user and part, folded it, and dealt it again by post and user, although only a hot post's users lie in more than one part.
Fix: Leave the rows in their parts, count the viewers of ordinary posts there, and bring only the hot posts' users together again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 983 -> 788 s, shuffle 4.05 -> 2.88 GB, spill 0.01 -> 0.00 GB, read 3.02 -> 2.31 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 975 -> 975 MB; at 6 GB of input CPU 4699 -> 3487 s, shuffle 28.00 -> 18.56 GB, spill 0.00 -> 0.00 GB, read 18.19 -> 13.89 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 875 -> 875 MB; with hot keys, at 1 GB of input CPU 910 -> 778 s, shuffle 3.69 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.18 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 908 -> 908 MB.

@@ -28,16 +28,21 @@ def post_reach(feed: DataFrame, *keys: str, tasks: int | None = None, skew: Skew
     Rows are dealt out by post and user, which parts a popular post too. A known number of ``tasks`` and a known
     ``skew`` of the posts each save a look at the feed.
     """
-    pair = [*keys, "post_id", "user_id"]
-    acted = feed.where(m.present("post_id") & F.col("action").isin(*m.ACTIONS)).select(*pair, "action")
-    return (
-        spread(acted, tasks or task_count(feed), *pair, skew=skew)
-        .groupBy(*pair)
-        .agg(m.sum_where(m.is_view(), "count").alias("views"), m.sum_where(m.is_like(), "count").alias("likes"))
-        .groupBy(*keys, "post_id")
-        .agg(*m.sums("views", "likes"), m.users_where(F.col("views") > 0).alias("viewers"))
-        .where(F.col("views") > 0)
+    post, is_viewer = [*keys, "post_id"], F.col("views") > 0
+    acted = feed.where(m.present("post_id") & F.col("action").isin(*m.ACTIONS)).select(*post, "user_id", "action")
+    in_parts = bool(skew and skew.parts)
+    dealt = spread(acted, tasks or task_count(feed), *post, "user_id", skew=skew, in_parts=in_parts)
+    users = dealt.groupBy(*dealt.drop("action", "count").columns).agg(
+        m.sum_where(m.is_view(), "count").alias("views"), m.sum_where(m.is_like(), "count").alias("likes")
     )
+    viewers = m.users_where(is_viewer)
+    if in_parts:
+        # Only a hot post's users can lie in several parts and must meet again. The others are counted where they are.
+        users = users.groupBy(*post, F.when(skew.is_hot(), F.col("user_id")).alias("user_id")).agg(
+            m.users_where(is_viewer & ~skew.is_hot()).alias("counted"), *m.sums("views", "likes")
+        )
+        viewers += F.sum("counted")
+    return users.groupBy(*post).agg(*m.sums("views", "likes"), viewers.alias("viewers")).where(F.col("views") > 0)
 
 
 def top_posts_daily(feed: DataFrame, places: int = 10) -> DataFrame:

@@ -25,15 +25,19 @@ def task_count(rows: DataFrame, row_count: int | None = None) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / TASK_ROWS))
 
 
-def spread(rows: DataFrame, tasks: int, *keys: str, skew: Skew | None = None) -> DataFrame:
+def spread(rows: DataFrame, tasks: int, *keys: str, skew: Skew | None = None, in_parts: bool = False) -> DataFrame:
     """The rows dealt to ``tasks`` by ``keys``, each with the ``count`` of equal rows that it stands for.
 
     If a row has too many copies for one task, they are first folded in parts; some copies may remain. To find
     that out, the rows are scanned once, now, unless a ``skew`` of some of their columns is known.
+
+    Folding takes all rows through a second shuffle. ``in_parts`` saves it for a caller that merges the parts of the
+    hot keys itself; if there are any, one more column tells them apart.
     """
     skew = skew or Skew.measure(rows, *rows.columns)
-    if not skew.parts:
-        return rows.repartition(tasks, *keys).withColumn("count", F.lit(1).cast("long"))
     parts = skew.scatter(rows, by=F.spark_partition_id())
+    if in_parts or not skew.parts:
+        part = [name for name in parts.columns if name not in rows.columns]
+        return parts.repartition(tasks, *keys, *part).withColumn("count", F.lit(1).cast("long"))
     folded = parts.repartition(tasks, *parts.columns).groupBy(*parts.columns).count()
     return folded.select(*rows.columns, "count").repartition(tasks, *keys)

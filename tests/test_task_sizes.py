@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from daybrief.metrics.posts import post_reach
 from daybrief.operators import spread
+from daybrief.operators.skew import Skew
 from daybrief.plans.catalog import QUERIES, plain_sql
-from tests.comparison import assert_same_rows, plan_of, run_plain_sql
+from tests.comparison import assert_same_rows, plan_of, rows_of, run_plain_sql
+from tests.samples import action, feed_of
 
 
 @pytest.fixture
@@ -45,3 +48,16 @@ def test_calendar_totals_get_tasks_by_their_rows(check_spread, name):
 @pytest.mark.parametrize("name", ["top_posts_daily", "post_lifecycle"])
 def test_post_reach_gets_tasks_by_its_rows(check_spread, low_skew_limit, name):
     check_spread(name)
+
+
+def test_a_hot_post_does_not_send_the_other_posts_through_a_second_shuffle(spark, low_skew_limit):
+    hot = [action(user, 1, kind, "03-01") for user, kind in ((1, "view"), (2, "view"), (None, "view"), (3, "like"))]
+    ordinary = [action(user, 2, "view", "03-01") for user in (1, 1, None)] + [action(2, 2, "like", "03-01")]
+    unviewed = [action(1, 3, "like", "03-01"), action(1, None, "view", "03-01"), action(1, 4, None, "03-01")]
+    feed = feed_of(spark, hot * 8 + ordinary + unviewed).repartition(4).localCheckpoint()
+    skew = Skew.measure(feed, "post_id")
+    reach = post_reach(feed, tasks=3, skew=skew)
+    assert list(skew.parts.values()) == [8]
+    assert plan_of(reach).count("REPARTITION_BY_NUM") == 1
+    assert rows_of(reach) == [(1, 24, 8, 2), (2, 3, 1, 1)]
+    assert post_reach(feed.limit(0), tasks=3, skew=skew).isEmpty()
